@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from skillpanel.functions.employers import normalize_employer
 from skillpanel.operators.demand import distinct_postings, postings_per_item
 from skillpanel.operators.graph import name_groups
-from skillpanel.operators.ordering import with_row_numbers
 from skillpanel.operators.postings import civilian, complete_postings
 from skillpanel.operators.similarity import approximate_neighbours, one_edit_links, sparse_vectors
 from skillpanel.operators.skills import classified_skills, clean_skills, match_postings
+from skillpanel.runtime import checkpoint
 
 # Count column -> occupation type.
 HIRING_COUNTS = {
@@ -22,7 +22,8 @@ HIRING_COUNTS = {
 
 def cleaned_names(postings: DataFrame) -> DataFrame:
     """Every advertised name with its cleaned form and its number of posting rows."""
-    counts = complete_postings(postings, "employer").groupBy("employer").agg(F.count("*").alias("n"))
+    names = complete_postings(postings, "employer")
+    counts = names.groupBy("employer").agg(F.count("*").alias("n"))
     cleaned = normalize_employer(F.col("employer")).alias("employer_clean")
     return counts.select("employer", cleaned, "n")
 
@@ -38,9 +39,9 @@ def typo_groups(postings: DataFrame, min_length: int = 8) -> DataFrame:
         .agg(F.sum("n").alias("n"))
         .where("employer_clean <> ''")
     )
-    nodes = with_row_numbers(names, [F.desc("n"), "employer_clean"], "node")
+    nodes = checkpoint(names).withColumn("node", F.monotonically_increasing_id())
     links = one_edit_links(nodes.where(f"length(employer_clean) >= {min_length}"), "employer_clean")
-    return name_groups(nodes, links, "employer_clean")
+    return name_groups(nodes, links, "employer_clean", precedence="(-n, employer_clean)")
 
 
 def concentration(postings: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def skill_adoption(postings: DataFrame, skills: DataFrame) -> DataFrame:
 def demand_profiles(
     postings: DataFrame, skills: DataFrame, level: str, min_postings: int = 5
 ) -> DataFrame:
-    """Postings ``n`` per employer and cluster or family, for employers with enough ``n_postings``."""
+    """Postings ``n`` per employer and cluster or family, if its ``n_postings`` are enough."""
     matched = match_postings(postings, classified_skills(skills, level), "employer_clean")
     return (
         postings_per_item(matched, ["employer_clean"], level)

@@ -9,51 +9,54 @@ from skillpanel.functions.periods import year_of
 from skillpanel.operators.graph import label_propagation, name_groups, pagerank
 from skillpanel.operators.ordering import with_row_numbers
 from skillpanel.operators.pairs import frequent_sets, pair_counts
-from skillpanel.operators.postings import POSTING_KEY
 from skillpanel.operators.skills import baskets, clean_skills
-from skillpanel.runtime import materialize
+from skillpanel.runtime import materialize, materialize_measured
 
 
 class SkillBaskets(NamedTuple):
-    """Distinct (posting, skill) rows, and each ``skill`` with its ``node`` number and baskets ``n``."""
+    """The stored baskets of skill names, and their number. A skill's ``node`` is its hash."""
 
-    rows: DataFrame
-    nodes: DataFrame
+    named: DataFrame
+    size: int
 
     @classmethod
-    def of(cls, skills: DataFrame, order: tuple[str, ...] = ("skill",)) -> "SkillBaskets":
-        """Number the skills of raw skill rows in the given order."""
-        rows = materialize(clean_skills(skills, ["skill"]).distinct())
-        numbered = with_row_numbers(rows.groupBy("skill").agg(F.count("*").alias("n")), order)
-        return cls(rows, materialize(numbered.selectExpr("skill", "n", "int(row_no) AS node")))
-
-    def count(self) -> int:
-        """The number of baskets."""
-        return self.rows.select(*POSTING_KEY).distinct().count()
-
-    def encoded(self, min_baskets: int = 1) -> DataFrame:
-        """Baskets as sorted node numbers, without the skills that are too rare to matter."""
-        numbered = self.rows.join(self.nodes.where(f"n >= {min_baskets}"), "skill")
-        return baskets(numbered, "node").withColumn("items", F.sort_array("items"))
-
-    def pairs(self, min_shared: int) -> DataFrame:
-        """Nodes ``a < b`` that share enough baskets, with the name and basket count of each."""
-        counts = pair_counts(self.encoded(min_shared)).where(f"n_both >= {min_shared}")
-        for end in ("a", "b"):
-            counts = counts.join(self.nodes.toDF(f"skill_{end}", f"n_{end}", end), end)
-        return counts
+    def of(cls, skills: DataFrame) -> "SkillBaskets":
+        """Gather raw skill rows into baskets."""
+        gathered = baskets(clean_skills(skills, ["skill"]))
+        named, measured = materialize_measured(gathered, n="count(*)")
+        return cls(named.withColumn("t", year_of(F.col("ym"))), measured["n"])
+
+    def nodes(self, *by: str) -> DataFrame:
+        """Each skill with its number of baskets ``n`` and its node, overall or ``by`` year."""
+        asked = self.named.selectExpr(*by, "explode(items) AS skill")
+        counts = asked.groupBy(*by, "skill").agg(F.count("*").alias("n"))
+        return materialize(counts.withColumn("node", F.xxhash64(*by, "skill")))
+
+    def links(self, *by: str) -> DataFrame:
+        """The number ``n_both`` of baskets that each two nodes ``a < b`` share, if any."""
+        nodes = F.transform("items", lambda skill: F.xxhash64(*by, skill))
+        return pair_counts(self.named.select(F.sort_array(nodes).alias("items")))
+
+
+def with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give links the columns of their two nodes, with the suffixes ``_a`` and ``_b``."""
+    for end in ("a", "b"):
+        names = [end if name == "node" else f"{name}_{end}" for name in nodes.columns]
+        links = links.join(nodes.toDF(*names), end)
+    return links
 
 
 def cooccurrence(skills: DataFrame, min_shared: int = 5) -> DataFrame:
     """Pairs of skills that share at least ``min_shared`` baskets, with lift and Jaccard overlap."""
     network = SkillBaskets.of(skills)
-    return network.pairs(min_shared).selectExpr(
-        "skill_a",
-        "skill_b",
+    pairs = with_ends(network.links().where(f"n_both >= {min_shared}"), network.nodes())
+    return pairs.selectExpr(
+        "least(skill_a, skill_b) AS skill_a",
+        "greatest(skill_a, skill_b) AS skill_b",
         "n_both",
-        "n_a",
-        "n_b",
-        f"double(n_both) * {network.count()} / (double(n_a) * n_b) AS lift",
+        "if(skill_a < skill_b, n_a, n_b) AS n_a",
+        "if(skill_a < skill_b, n_b, n_a) AS n_b",
+        f"double(n_both) * {network.size} / (double(n_a) * n_b) AS lift",
         "n_both / (n_a + n_b - n_both) AS jaccard",
     )
 
@@ -61,70 +64,65 @@ def cooccurrence(skills: DataFrame, min_shared: int = 5) -> DataFrame:
 def centrality(skills: DataFrame) -> DataFrame:
     """Each skill's number of links and its PageRank, with shared baskets as link weights."""
     network = SkillBaskets.of(skills)
-    edges = pair_counts(network.encoded()).withColumnRenamed("n_both", "weight")
-    return pagerank(network.nodes, edges).select("skill", "n_links", "score")
+    edges = network.links().withColumnRenamed("n_both", "weight")
+    return pagerank(network.nodes(), edges).select("skill", "n_links", "score")
 
 
 def link_groups(skills: DataFrame, min_shared: int = 5, one_in: int = 20) -> DataFrame:
-    """Group skills by chains of strong links.
+    """Group skills by chains of strong links, under the smallest name.
 
     A link is strong if the skills share ``min_shared`` baskets, and at least one in ``one_in`` of
     the baskets that hold either.
     """
     network = SkillBaskets.of(skills)
-    strong = network.pairs(min_shared).where(f"{one_in} * n_both >= n_a + n_b - n_both")
-    return name_groups(network.nodes.drop("n"), strong, "skill")
+    nodes = network.nodes()
+    pairs = with_ends(network.links().where(f"n_both >= {min_shared}"), nodes)
+    strong = pairs.where(f"{one_in} * n_both >= n_a + n_b - n_both")
+    return name_groups(nodes.drop("n"), strong, "skill", precedence="skill")
 
 
 def frequent_bundles(skills: DataFrame, min_baskets: int = 10, one_in: int = 500) -> DataFrame:
     """All sets of two or more skills in ``min_baskets`` baskets and one in ``one_in`` of all."""
-    network = SkillBaskets.of(skills, order=("n", "skill"))
-    n_baskets = network.count()
-    needed = max(min_baskets, -(-n_baskets // one_in))
+    network = SkillBaskets.of(skills)
+    needed = max(min_baskets, -(-network.size // one_in))
+    ranked = with_row_numbers(network.nodes().where(f"n >= {needed}"), ["n", "skill"])
+    ranks = ranked.selectExpr("skill", "int(row_no) AS rank")
+    asked = network.named.withColumn("skill", F.explode("items")).join(ranks, "skill")
     return (
-        frequent_sets(network.encoded(needed), needed)
-        .withColumn("node", F.explode("items"))
-        .join(network.nodes.drop("n"), "node")
+        frequent_sets(baskets(asked, "rank").withColumn("items", F.sort_array("items")), needed)
+        .withColumn("rank", F.explode("items"))
+        .join(ranks, "rank")
         .groupBy("items", "n")
         .agg(F.expr("sort_array(collect_list(skill)) AS skills"))
-        .selectExpr("skills", "size(skills) AS n_skills", "n", f"n / {n_baskets} AS support")
+        .selectExpr("skills", "size(skills) AS n_skills", "n", f"n / {network.size} AS support")
     )
 
 
-def yearly_communities(skills: DataFrame, min_shared: int = 2) -> DataFrame:
+def yearly_communities(skills: DataFrame, min_shared: int = 2, min_z: float = 2.0) -> DataFrame:
     """Each year's communities of linked skills, named after their most demanded ``skill``.
 
-    A link weighs the baskets shared beyond chance, relative to how common both skills are. Skills
-    that nearly every ad asks for thus do not pull all others into one community.
+    Skills are linked if they share ``min_z`` standard errors more baskets than chance predicts.
+    The link weighs that excess, relative to how common both are, so skills that nearly every ad
+    asks for do not pull all others into one community. A node is a skill in one year, and the
+    networks of all years are solved as one graph.
     """
     network = SkillBaskets.of(skills)
-    year = year_of(F.col("ym"))
-    dated = network.rows.withColumn("t", year)
-    years = dated.groupBy("t").agg(F.count_distinct(*POSTING_KEY).alias("n_baskets"))
-    # A vertex is a skill in one year, so that the networks of all years are solved as one graph.
-    vertices = materialize(
-        dated.groupBy("t", "skill")
-        .agg(F.count("*").alias("n"))
-        .join(network.nodes.drop("n"), "skill")
-        .withColumn("vertex", F.expr("shiftleft(bigint(t), 32) + node"))
-    )
-    links = pair_counts(network.encoded(min_shared).withColumn("t", year), by=("t",))
-    links = links.where(f"n_both >= {min_shared}").join(years, "t")
-    for end in ("a", "b"):
-        ends = vertices.selectExpr("t", f"node AS {end}", f"n AS n_{end}", f"vertex AS vertex_{end}")
-        links = links.join(ends, ["t", end])
-    edges = links.selectExpr(
-        "vertex_a AS a",
-        "vertex_b AS b",
-        "(n_both - n_a / n_baskets * n_b) / sqrt(double(n_a) * n_b) AS weight",
+    nodes = network.nodes("t")
+    years = network.named.groupBy(F.col("t").alias("t_a")).agg(F.count("*").alias("n_baskets"))
+    edges = (
+        with_ends(network.links("t").where(f"n_both >= {min_shared}"), nodes)
+        .join(years, "t_a")
+        .withColumn("by_chance", F.expr("n_a / n_baskets * n_b"))
+        .where(f"n_both - by_chance >= {min_z} * sqrt(by_chance)")
+        .selectExpr("a", "b", "(n_both - by_chance) / sqrt(double(n_a) * n_b) AS weight")
     )
-    labels = label_propagation(edges.where("weight > 0")).toDF("vertex", "label")
+    labels = label_propagation(edges).toDF("node", "label")
     community = Window.partitionBy("label")
-    return labels.join(vertices, "vertex").select(
+    return labels.join(nodes, "node").select(
         "t",
         "skill",
         F.col("n").alias("n_postings"),
-        F.expr("min_by(skill, struct(-n, skill))").over(community).alias("community"),
+        F.expr("min_by(skill, (-n, skill))").over(community).alias("community"),
         F.count("*").over(community).alias("community_size"),
     )
 

@@ -20,7 +20,8 @@ def skill_share_trend(skills: DataFrame) -> DataFrame:
     """Each skill's share of postings beside last year's, with a row of zeros when it vanishes."""
     dated = clean_skills(skills, ["skill"]).withColumn("t", year_of(F.col("ym")))
     counts = materialize(postings_per_item(dated, ["t"], "skill"))
-    years = beside_previous_year(counts.where("skill IS NULL"), [], "n").toDF("t", "size", "old_size")
+    totals = counts.where("skill IS NULL")
+    years = beside_previous_year(totals, [], "n").toDF("t", "size", "old_size")
     return (
         beside_previous_year(counts.where("skill IS NOT NULL"), ["skill"], "n")
         .join(years.where("size IS NOT NULL"), "t")
@@ -70,7 +71,8 @@ def shift_share(postings: DataFrame, skills: DataFrame) -> DataFrame:
     ``share_old_mix - share_before`` is the change within occupations, and ``share_old_rates -
     share_before`` the change due to the mix. Only occupations posted in both years take part.
     """
-    matched = match_postings(civilian(postings), clean_skills(skills, ["skill_family"]), "soc6", "t")
+    families = clean_skills(skills, ["skill_family"])
+    matched = match_postings(civilian(postings), families, "soc6", "t")
     counts = postings_per_item(matched, ["soc6", "t"], "skill_family")
     paired = materialize(beside_previous_year(counts, ["soc6", "skill_family"], "n"))
     year = Window.partitionBy("t")

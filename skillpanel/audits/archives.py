@@ -22,7 +22,7 @@ RECORD_COUNTS = {
 
 
 def catalog(deliveries: DataFrame, config: PanelConfig) -> DataFrame:
-    """Every archive, whether the run would choose it, and whether its month lacks the other kind."""
+    """Every archive, whether a run would choose it, and whether its month lacks the other kind."""
     archives = list_archives(deliveries)
     if "size_bytes" not in archives.columns:
         archives = archives.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))

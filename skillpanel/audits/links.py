@@ -44,7 +44,7 @@ def skill_links(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Per month, the ids that have a posting, skills or both, and where a stray id's posting is."""
     posted = identified(postings).selectExpr(*POSTING_KEY, "true AS is_posting")
     asked = usable_skill_rows(skills).selectExpr(*POSTING_KEY, "false AS is_posting")
-    first_posted = F.min(F.when(F.col("posted"), F.col("ym"))).over(Window.partitionBy("posting_id"))
+    first_posted = F.expr("min(if(posted, ym, NULL))").over(Window.partitionBy("posting_id"))
     outcome = """CASE WHEN posted AND asked THEN 'matched' WHEN posted THEN 'without_skills'
                       WHEN first_posted < ym THEN 'late' WHEN first_posted > ym THEN 'early'
                       ELSE 'orphan' END"""

@@ -27,7 +27,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     histograms = []
     for kind, names in by_type.items():
         is_marker = is_text_marker if kind == "string" else is_number_marker
-        counts = dated.unpivot("t", names, "column_name", "value").groupBy("t", "column_name", "value").count()
+        cells = dated.unpivot("t", names, "column_name", "value")
+        counts = cells.groupBy("t", "column_name", "value").count()
         histograms.append(counts.withColumn("is_marker", is_marker(F.col("value"))).drop("value"))
     return (
         reduce(DataFrame.unionByName, histograms)

@@ -36,8 +36,9 @@ def occupation_type(soc: Column) -> Column:
 
 def industry_code(naics: Column) -> Column:
     """The code as a long, so that ``511`` and ``511.0`` agree; null if it is unreadable."""
-    digits = F.regexp_extract(naics.cast("string"), r"\A([0-9]{1,9})(\.0)?\z", 1)
-    return digits.try_cast("bigint")
+    text = naics.cast("string")
+    digits = F.substring_index(text, ".", 1)
+    return F.when(matches(text, r"[0-9]{1,9}(?:\.0)?"), digits.try_cast("bigint"))
 
 
 def industry_sector(naics: Column) -> Column:

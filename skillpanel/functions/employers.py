@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skillpanel.functions.text import strip_controls
+from skillpanel.functions.text import clean_name
 
 # Legal forms of US companies, by how they may be written at the end of a name.
 PLAIN_OR_DOTTED_FORMS = ("lp", "llp", "lllp", "llc", "lc", "ltd", "co", "pllc", "rllp", "rlllp")
@@ -19,5 +19,8 @@ _TRAILING_FORMS = rf"(?<![ ,])(?:[ ,]++(?:{_SPELLINGS})\.?(?![^ ,]))++\z"
 
 
 def normalize_employer(name: Column) -> Column:
-    """Lower-case a name and remove controls, outer spaces and every legal form at its end."""
-    return F.regexp_replace(F.trim(F.lower(strip_controls(name))), _TRAILING_FORMS, "")
+    """Lower-case a name and remove controls, outer spaces and every legal form at its end.
+
+    A marker gives null; a name with nothing left gives the empty text.
+    """
+    return F.regexp_replace(F.trim(F.lower(clean_name(name))), _TRAILING_FORMS, "")

@@ -1,5 +1,7 @@
 """Missing-value markers, stray control characters and numbers written as text."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ MISSING_TEXT = ("-999", "-999.0", "na", "NA", "N/A", "NULL", "nan", "NaN", "")
 MISSING_NUMBER = -999
 
 # Tab, line feed, vertical tab, form feed and carriage return.
-CONTROLS = r"[\x09-\x0D]"
+CONTROLS = "\t\n\v\f\r"
 
 
 def is_text_marker(text: Column) -> Column:
@@ -33,12 +35,19 @@ def known_number(number: Column) -> Column:
 
 def non_empty(text: Column) -> Column:
     """The text, or null where it is empty."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def strip_controls(text: Column) -> Column:
     """Delete the control characters that stray into names. Spaces and U+0085 stay."""
-    return F.regexp_replace(text, CONTROLS, "")
+    # Few names hold one, and searching for single bytes is far cheaper than the replacement.
+    is_affected = reduce(lambda a, b: a | b, [text.contains(control) for control in CONTROLS])
+    return F.when(is_affected, F.translate(text, CONTROLS, "")).otherwise(text)
+
+
+def clean_name(text: Column) -> Column:
+    """Null for a marker, else the text without controls, even if that leaves ``na`` or nothing."""
+    return F.when(~is_text_marker(text), strip_controls(text))
 
 
 def lower_array(names: Column) -> Column:

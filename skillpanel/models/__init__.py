@@ -1 +1 @@
-"""Statistical models: wage regressions, imputation of missing codes, forecasts, latent structure."""
+"""Statistical models: wage regressions, imputation, forecasts and latent structure."""

@@ -14,7 +14,7 @@ from skillpanel.errors import InputError
 from skillpanel.functions.codes import is_well_formed_soc
 from skillpanel.models.evaluation import FIRST_TEST_YEAR, is_test_posting
 from skillpanel.operators.postings import POSTING_KEY, keyed_postings
-from skillpanel.operators.skills import clean_skills, collapse_copies
+from skillpanel.operators.skills import clean_skills, skill_profiles
 from skillpanel.runtime import materialize
 
 # Feature -> how many postings' worth of the overall label mix its own counts are blended with.
@@ -92,32 +92,48 @@ def impute_industries(postings: DataFrame) -> DataFrame:
     return naive_bayes(units, _features(rows, INDUSTRY_SMOOTHING), "naics2")
 
 
+def _prevailing_family(tallies: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The family with the largest ``n`` in each group; ties go to the smaller name."""
+    winner = F.expr(f"min_by(skill_family, (-round(n, 6), skill_family)) AS {name}")
+    return tallies.where("skill_family IS NOT NULL").groupBy(keys).agg(winner)
+
+
 def impute_skill_families(skills: DataFrame) -> DataFrame:
     """Predict each skill's family from the families of the skills that it is asked for with.
 
-    Every posting casts one vote for each of its skills, divided among the families of its other
-    skills. The votes are summed per posting first, so skills are never paired. The families of
+    Every posting casts one vote for each of its skills, divided among the families found in the
+    posting. The division is made once per posting, so skills are never paired. The families of
     held-out skills take no part.
     """
-    rows = collapse_copies(clean_skills(skills, ["skill", "skill_family"]))
-    rows = materialize(rows.withColumn("is_test", F.length("skill") % TEST_SKILL_EVERY == 0))
-    filed = rows.where("skill_family IS NOT NULL")
-    taught = filed.where("NOT is_test")
-    asked = rows.select(*POSTING_KEY, "skill", "is_test").distinct()
-
-    def prevailing(votes: DataFrame, keys: list[str], amount: str, name: str) -> DataFrame:
-        tallies = votes.groupBy(*keys, "skill_family").agg(F.expr(f"round(sum({amount}), 9) AS n"))
-        return tallies.groupBy(keys).agg(F.expr(f"min_by(skill_family, (-n, skill_family)) AS {name}"))
-
-    ballots = taught.groupBy(*POSTING_KEY, "skill_family").agg(F.count("*").alias("n_skills"))
-    voters = taught.groupBy(*POSTING_KEY).agg(F.count("*").alias("n_voters"))
-    votes = asked.join(ballots.join(voters, list(POSTING_KEY)), list(POSTING_KEY))
-    commonest = prevailing(taught, [], "copies", "family").scalar()
+    is_test = f"length(skill) % {TEST_SKILL_EVERY} = 0"
+    rows = clean_skills(skills, ["skill", "skill_family"])
+    filed = materialize(rows.groupBy("skill", "skill_family").agg(F.count("*").alias("n")))
+    taught = f"""filter(
+        array_distinct(transform(mentions, m -> (m.skill, m.skill_family))),
+        m -> length(m.skill) % {TEST_SKILL_EVERY} <> 0 AND m.skill_family IS NOT NULL
+    ).skill_family"""
+    # The last entry, a whole vote for no family, counts the skill's postings.
+    ballot = """concat(
+        transform(
+            array_distinct(taught),
+            f -> (f AS family, size(filter(taught, g -> g = f)) / size(taught) AS share)
+        ),
+        array((NULL AS family, 1D AS share))
+    )"""
+    votes = materialize(
+        skill_profiles(rows)
+        .selectExpr("array_distinct(mentions.skill) AS skills", f"{taught} AS taught")
+        .selectExpr("skills", f"inline({ballot}) AS (skill_family, share)")
+        .withColumn("skill", F.explode_outer("skills"))
+        .groupBy("skill", "skill_family")
+        .agg(F.sum("share").alias("n"))
+    )
+    sizes = filed.where(f"NOT {is_test}").groupBy("skill_family").agg(F.sum("n").alias("n"))
+    commonest = _prevailing_family(sizes, [], "family").scalar()
     return (
-        asked.groupBy("skill", "is_test")
-        .agg(F.count("*").alias("n_postings"))
-        .join(prevailing(filed, ["skill"], "copies", "family_known"), "skill", "left")
-        .join(prevailing(votes, ["skill"], "n_skills / n_voters", "voted"), "skill", "left")
-        .withColumn("family_predicted", F.coalesce("voted", commonest))
-        .select("skill", "n_postings", "is_test", "family_known", "family_predicted")
+        votes.where("skill_family IS NULL")
+        .selectExpr("skill", "bigint(n) AS n_postings", f"{is_test} AS is_test")
+        .join(_prevailing_family(filed, ["skill"], "family_known"), "skill", "left")
+        .join(_prevailing_family(votes, ["skill"], "family_predicted"), "skill", "left")
+        .withColumn("family_predicted", F.coalesce("family_predicted", commonest))
     )

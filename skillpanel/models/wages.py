@@ -24,6 +24,7 @@ PREDICTOR_PENALTIES = {
     "skill_family": 20,
     "skill_cluster": 50,
 }
+TREND_PENALTY = 1
 EMPLOYER_PENALTY = 5
 
 
@@ -36,6 +37,10 @@ def _label(kind: str, text: str) -> str:
     return f"struct('{kind}' AS kind, string({text}) AS text)"
 
 
+def _labels(kind: str, texts: str) -> str:
+    return f"transform(coalesce({texts}, array()), item -> {_label(kind, 'item')})"
+
+
 def fixed_effects(postings: DataFrame, max_direct_unknowns: int = MAX_DIRECT_UNKNOWNS) -> DataFrame:
     """Fit log pay as employer effect + occupation effect + year effect, by exact least squares.
 
@@ -73,8 +78,9 @@ def fixed_effects(postings: DataFrame, max_direct_unknowns: int = MAX_DIRECT_UNK
     for factor in ("occupation", "year"):
         cells = cells.join(effects.toDF(factor, f"{factor}_effect"), factor, "left")
     cells = cells.fillna(0.0, ["occupation_effect", "year_effect"])
+    residual = "(log_wage_mean - occupation_effect - year_effect)"
     employers = cells.groupBy("employer_clean").agg(
-        F.expr("sum(n * (log_wage_mean - occupation_effect - year_effect)) / sum(n) AS employer_effect")
+        F.expr(f"sum(n * {residual}) / sum(n) AS employer_effect")
     )
     parts = ["employer_effect", "occupation_effect", "year_effect"]
     return cells.join(employers, "employer_clean").selectExpr(
@@ -94,7 +100,7 @@ def skill_prices(postings: DataFrame, skills: DataFrame, penalty: float = 1.0) -
     )
     clusters = baskets(classified_skills(skills, "skill_cluster"), "skill_cluster")
     always = ", ".join([_label("intercept", "''"), _label("soc2", "soc2"), _label("year", "t")])
-    asked = f"transform(coalesce(items, array()), item -> {_label('cluster', 'item')})"
+    asked = _labels("cluster", "items")
     observations = materialize(
         pay.join(clusters, list(POSTING_KEY), "left").selectExpr(
             "weight", "response", f"concat(array({always}), {asked}) AS labels"
@@ -120,11 +126,12 @@ def _described_postings(postings: DataFrame, skills: DataFrame) -> DataFrame:
     codes = ["soc2", "soc6", "naics2", "fips_state", "msa"]
     parents = ["skill_family", "skill_cluster"]
     annual, hourly = F.col("wage_a"), F.col("wage_h")
+    pay = F.when(is_credible_pay(annual, hourly) & (annual > 0), annual)
     ads = (
         keyed_postings(postings, *codes, "employer_clean", "wage_a", "wage_h")
         .groupBy(*POSTING_KEY)
         .agg(
-            F.avg(F.when(is_credible_pay(annual, hourly) & (annual > 0), annual)).alias("wage_known"),
+            F.avg(pay).alias("wage_known"),
             *[F.expr(f"min({name}) AS {name}") for name in (*codes, "employer_clean")],
         )
     )
@@ -134,7 +141,7 @@ def _described_postings(postings: DataFrame, skills: DataFrame) -> DataFrame:
         .agg(*[F.expr(f"collect_set({name}) AS {name}") for name in parents])
     )
     single = ", ".join([_label("intercept", "''"), *[_label(name, name) for name in codes]])
-    several = [f"transform(coalesce({name}, array()), item -> {_label(name, 'item')})" for name in parents]
+    several = [_labels(name, name) for name in parents]
     return ads.join(asked, list(POSTING_KEY), "left").select(
         *POSTING_KEY,
         is_test_posting().alias("is_test"),
@@ -159,11 +166,14 @@ def predict_wages(postings: DataFrame, skills: DataFrame) -> DataFrame:
         raise InputError(f"no posting before {FIRST_TEST_YEAR} advertises pay to learn from")
     trend = "array(struct(xxhash64('trend') AS term, years AS value))"
     encoded = described.withColumn("terms", F.expr(f"concat({_indicators('labels')}, {trend})"))
-    training = encoded.where(is_training).selectExpr("*", "ln(wage_known) AS response", "1 AS weight")
+    training = encoded.where(is_training).selectExpr(
+        "*", "ln(wage_known) AS response", "1 AS weight"
+    )
     penalty_of = ", ".join(f"'{kind}', {penalty}" for kind, penalty in PREDICTOR_PENALTIES.items())
-    penalties = training.selectExpr("explode(labels) AS label").distinct().selectExpr(
+    labels = training.selectExpr("explode(labels) AS label").distinct()
+    penalties = labels.selectExpr(
         "xxhash64(label) AS term", f"map({penalty_of})[label.kind] AS penalty"
-    )
+    ).union(postings.sparkSession.sql(f"SELECT xxhash64('trend'), {TREND_PENALTY}"))
 
     kept = [*POSTING_KEY, "is_test", "wage_known"]
     fitted = materialize(

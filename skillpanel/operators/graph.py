@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillpanel.operators.linear import conjugate_gradient
-from skillpanel.runtime import cached, materialize, materialize_measured
+from skillpanel.operators.ordering import top_n
+from skillpanel.runtime import materialize, materialize_measured, repeatedly_joined
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))", *others)
 
 
-def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch's edges by stars to the smallest node that they connect."""
     for batch in batches:
         ends = np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()])
@@ -55,27 +56,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every task first contracts the edges that it holds. Star merging does the rest, in a number of
     passes that grows only with the logarithm of the longest chain.
     """
-    links = edges.selectExpr("bigint(a) AS a", "bigint(b) AS b")
+    links = edges.select("a", "b")
     while True:
         nearby = links.hint("rebalance", "b")
-        stars = materialize(nearby.mapInArrow(_contract_partition, "a bigint, b bigint").distinct())
-        roles = both_ways(stars).groupBy("a").agg(F.expr("count(*) > 1 AND any(a > b) AS unsettled"))
-        if roles.where("unsettled").isEmpty():
+        stars = materialize(nearby.mapInArrow(_contract_batches, "a bigint, b bigint").distinct())
+        roles = both_ways(stars).groupBy("a").agg(F.expr("count(*) > 1 AND any(a > b) AS torn"))
+        if roles.where("torn").count() == 0:
             return stars.toDF("node", "component")
         links = _merge_stars(stars)
 
 
-def name_groups(nodes: DataFrame, edges: DataFrame, name: str) -> DataFrame:
-    """Add to each ``node`` the name of its component's smallest node, and the component's size."""
-    members = connected_components(edges)
-    groups = members.groupBy("component").agg(F.expr("count(*) + 1 AS group_size"))
-    named = groups.join(nodes.selectExpr("node AS component", f"{name} AS group_name"), "component")
-    placed = nodes.join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return placed.join(named, "component", "left").selectExpr(
-        *nodes.drop("node").columns,
-        f"coalesce(group_name, {name}) AS group_name",
-        "coalesce(group_size, 1) AS group_size",
+def name_groups(nodes: DataFrame, edges: DataFrame, name: str, precedence: str) -> DataFrame:
+    """Replace ``node`` by its component's size and the name of the member that comes first in it.
+
+    ``precedence`` is the SQL expression that orders the members.
+    """
+    placed = nodes.join(connected_components(edges), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    groups = placed.groupBy("component").agg(
+        F.expr(f"min_by({name}, {precedence}) AS group_name"), F.expr("count(*) AS group_size")
     )
+    return placed.join(groups, "component").drop("component", "node")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -84,7 +86,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataF
     With degrees D and weights W the scores are proportional to D u, where (D - damping W) u = 1.
     That system is symmetric, and conjugate gradients need far fewer passes than power iteration.
     """
-    edges = materialize(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b", "double(weight) AS weight"))
+    edges = materialize(edges.selectExpr("a", "b", "double(weight) AS weight"))
     degrees = materialize(
         both_ways(edges)
         .groupBy(F.col("a").alias("node"))
@@ -106,30 +108,33 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataF
     return visits.withColumn("score", F.col("score") / visits.agg(F.sum("score")).scalar())
 
 
-def label_propagation(edges: DataFrame, max_iterations: int = 12, settled: float = 0.01) -> DataFrame:
+def label_propagation(
+    edges: DataFrame, max_iterations: int = 12, settled: float = 0.02
+) -> DataFrame:
     """The ``community`` of each linked ``node``, by weighted voting (Raghavan et al., 2007).
 
     Nodes start out with their strongest neighbour and keep half that link's ``weight`` as a vote
-    for their own label, which stops neighbours from swapping labels forever. Voting ends when at
+    for their own label, which damps the swapping of labels between neighbours. Voting ends when at
     most the share ``settled`` of the nodes still moves.
     """
-    with cached(both_ways(edges).repartition("b").sortWithinPartitions("b")) as links:
-        labels = materialize(
-            links.groupBy("a").agg(
-                F.expr("least(a, max_by(b, struct(weight, -b))) AS label"),
-                F.expr("max(weight) / 2 AS inertia"),
-            )
-        )
+    links = both_ways(materialize(edges))
+    starts, size = materialize_measured(
+        links.groupBy("a").agg(
+            F.expr("least(a, max_by(b, (weight, ~b))) AS label"),
+            F.expr("max(weight) / 2 AS inertia"),
+        ),
+        n="count(*)",
+    )
+    votes = links.unionByName(starts.selectExpr("a", "a AS b", "inertia AS weight"))
+    labels = starts
+    with repeatedly_joined(votes, size["n"], join_key="b", group_key="a") as grouped_with:
         for _ in range(max_iterations):
-            heard = links.join(labels.selectExpr("a AS b", "label"), "b").select("a", "label", "weight")
-            votes = heard.union(labels.select("a", "label", "inertia"))
             # Rounding makes ties independent of the order in which the weights were added.
-            tallies = votes.groupBy("a", "label").agg(F.expr("round(sum(weight), 9) AS tally"))
-            chosen = tallies.groupBy("a").agg(F.expr("max_by(label, struct(tally, -label)) AS chosen"))
-            moved = labels.join(chosen, "a").selectExpr(
-                "a", "chosen AS label", "inertia", "chosen <> label AS moved"
+            tallies = grouped_with(labels.selectExpr("a AS b", "label"), "label").agg(
+                F.expr("rint(sum(weight) * 1e9) AS tally"), F.expr("any(a = b) AS is_own")
             )
-            labels, measured = materialize_measured(moved, moving="avg(int(moved))")
+            winners = top_n(tallies, ["a"], [F.desc("tally"), "label"], 1)
+            labels, measured = materialize_measured(winners, moving="avg(int(NOT is_own))")
             if (measured["moving"] or 0) <= settled:
                 break
     return labels.selectExpr("a AS node", "label AS community")

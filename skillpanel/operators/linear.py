@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillpanel.operators.pairs import tiled_pairs
-from skillpanel.runtime import cached, materialize, materialize_measured
+from skillpanel.runtime import materialize_measured, repeatedly_joined
 
 # The response travels as one more term, so a single pass gives both sides of the equations.
 RESPONSE = -(2**63) + 1
@@ -49,7 +49,7 @@ def least_squares(
     if penalties is not None:
         ridge = penalties.selectExpr("term AS i", "term AS j", "double(penalty) AS value")
         products = products.unionByName(ridge).groupBy("i", "j").agg(F.expr("sum(value) AS value"))
-    products, measured = materialize_measured(products, unknowns=f"count_if(i = j AND i > {RESPONSE})")
+    products, measured = materialize_measured(products, unknowns="count_if(i = j) - 1")
     matrix = products.where(f"i > {RESPONSE}")
     right_side = products.where(f"i = {RESPONSE} AND j > i").selectExpr("j AS i", "value")
     solve = _solve_directly if measured["unknowns"] <= max_direct_unknowns else conjugate_gradient
@@ -81,33 +81,30 @@ def conjugate_gradient(
     The system is scaled to a unit diagonal. The recurrence of Chronopoulos and Gear (1989) takes
     both inner products of an iteration from the pass that multiplies by the matrix.
     """
-    scales = materialize(
-        matrix.where(f"i = j AND value > {_NO_INFORMATION}").selectExpr("i", "pow(value, -0.5) AS scale")
+    diagonal = matrix.where(f"i = j AND value > {_NO_INFORMATION}")
+    scales, size = materialize_measured(
+        diagonal.selectExpr("i", "pow(value, -0.5) AS scale"), n="count(*)"
     )
-    off_diagonal = (
-        matrix.where("i <> j")
-        .join(scales, "i")
+    entries = (
+        matrix.join(scales, "i")
         .join(scales.toDF("j", "other_scale"), "j")
         .selectExpr(
             "value * scale * other_scale AS entry",
-            "inline(array(struct(i, j), struct(j AS i, i AS j)))",
+            "inline(if(i = j, array((i, j)), array((i, j), (j AS i, i AS j))))",
         )
     )
     # x is the solution, r the residual and p the direction; ar and ap are the matrix times those.
     state = scales.join(right_side, "i", "left").selectExpr(
-        "i", "0D AS x", "coalesce(value * scale, 0) AS r", "0D AS p", "0D AS ap"
+        "i AS j", "0D AS x", "coalesce(value * scale, 0) AS r", "0D AS p", "0D AS ap"
     )
-    with cached(off_diagonal.repartition("j").sortWithinPartitions("j")) as entries:
-        first = previous = step = None
+    carried = [F.expr(f"sum(if(i = j, {name}, 0)) AS {name}") for name in ("x", "r", "p", "ap")]
+    product = F.expr("sum(entry * r) AS ar")
+    first = previous = step = None
+    with repeatedly_joined(entries, size["n"], join_key="j", group_key="i") as grouped_with:
         for _ in range(max_iterations):
-            products = entries.join(state.selectExpr("i AS j", "r"), "j").selectExpr("i", "entry * r AS ar")
-            summed = (
-                state.selectExpr("*", "r AS ar")
-                .unionByName(products, allowMissingColumns=True)
-                .groupBy("i")
-                .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("x", "r", "p", "ap", "ar")])
+            state, sums = materialize_measured(
+                grouped_with(state).agg(*carried, product), rr="sum(r * r)", rar="sum(r * ar)"
             )
-            state, sums = materialize_measured(summed, rr="sum(r * r)", rar="sum(r * ar)")
             residual = sums["rr"] or 0.0
             first = residual if first is None else first
             if residual <= tolerance**2 * first:
@@ -116,7 +113,7 @@ def conjugate_gradient(
             step = residual / (sums["rar"] - (keep * residual / step if keep else 0.0))
             previous = residual
             state = state.selectExpr(
-                "i",
+                "i AS j",
                 f"x + {step!r}D * (r + {keep!r}D * p) AS x",
                 f"r - {step!r}D * (ar + {keep!r}D * ap) AS r",
                 f"r + {keep!r}D * p AS p",

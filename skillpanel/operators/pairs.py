@@ -18,25 +18,24 @@ def tiled_pairs(rows: DataFrame, items: str, tile_size: int = TILE_SIZE) -> Data
     themselves are never shuffled: the aggregate that follows combines them in the same stage.
     """
     others = [name for name in rows.columns if name != items]
-    starts = f"sequence(1, size({items}), {tile_size})"
-    chunked = rows.where(f"size({items}) > 0").selectExpr(
-        *others, f"transform({starts}, start -> slice({items}, start, {tile_size})) AS chunks"
-    )
-    tiles = chunked.selectExpr("*", "posexplode(chunks) AS (place, side)").selectExpr(
-        *others, "side", "explode(slice(chunks, place + 1, size(chunks))) AS top"
-    )
+    starts = f"sequence(1, greatest(size({items}), 1), {tile_size})"
+    chunks = f"transform({starts}, start -> slice({items}, start, {tile_size}))"
+    # Outer explodes keep Spark from inferring filters that would compute the arrays twice.
     return (
-        tiles.repartition(full_width(rows.sparkSession))
-        .selectExpr(*others, "top", "explode(side) AS a")
-        .selectExpr(*others, "a", "explode(top) AS b")
+        rows.selectExpr(*others, f"{chunks} AS chunks")
+        .selectExpr("*", "posexplode_outer(chunks) AS (place, side)")
+        .selectExpr(*others, "side", "explode(slice(chunks, place + 1, size(chunks))) AS top")
+        .repartition(full_width(rows.sparkSession))
+        .selectExpr(*others, "top", "explode_outer(side) AS a")
+        .selectExpr(*others, "a", "explode_outer(top) AS b")
         .where("a <= b")
     )
 
 
-def pair_counts(baskets: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def pair_counts(baskets: DataFrame) -> DataFrame:
     """The number ``n_both`` of baskets, sorted arrays in ``items``, that hold items ``a < b``."""
-    pairs = tiled_pairs(baskets.select(*by, "items"), "items").where("a < b")
-    return pairs.groupBy(*by, "a", "b").agg(F.count("*").alias("n_both"))
+    pairs = tiled_pairs(baskets.select("items"), "items").where("a < b")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n_both"))
 
 
 def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
@@ -48,23 +47,26 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     integers in sorted arrays, are numbered from the rarest to the commonest.
     """
     found = []
-    projected = baskets.selectExpr("CAST(array() AS array<int>) AS prefix", "items AS tail", "1L AS n")
+    rows = baskets.selectExpr("CAST(array() AS array<int>) AS prefix", "items AS tail", "1L AS n")
+    total = F.expr("sum(n) AS n")
     while True:
-        distinct = projected.where("size(tail) > 1").groupBy("prefix", "tail").agg(F.expr("sum(n) AS n"))
-        projected = materialize(distinct).selectExpr("*", "posexplode(tail) AS (place, item)").selectExpr(
-            "concat(prefix, array(item)) AS prefix", "slice(tail, place + 2, size(tail)) AS tail", "n"
-        )
-        counts = (
-            projected.selectExpr("prefix", "explode(tail) AS item", "n")
-            .groupBy("prefix", "item")
-            .agg(F.expr("sum(n) AS n"))
+        projected = (
+            materialize(rows.where("size(tail) > 1").groupBy("prefix", "tail").agg(total))
+            .selectExpr("*", "posexplode(tail) AS (place, item)")
+            .selectExpr(
+                "concat(prefix, array(item)) AS prefix",
+                "slice(tail, place + 2, size(tail)) AS tail",
+                "n",
+            )
         )
-        frequent, measured = materialize_measured(counts.where(f"n >= {min_count}"), sets="count(*)")
+        candidates = projected.withColumn("item", F.explode("tail"))
+        counts = candidates.groupBy("prefix", "item").agg(total)
+        frequent, measured = materialize_measured(counts.where(f"n >= {min_count}"), n="count(*)")
         found.append(frequent.selectExpr("concat(prefix, array(item)) AS items", "n"))
         # A set one item larger has that many subsets of the present size, all of them frequent.
-        if measured["sets"] < len(found) + 2:
+        if measured["n"] < len(found) + 2:
             return reduce(DataFrame.unionByName, found)
         extensions = frequent.groupBy("prefix").agg(F.expr("collect_list(item) AS extensions"))
-        projected = projected.join(extensions.where("size(extensions) > 1"), "prefix").selectExpr(
+        rows = projected.join(extensions.where("size(extensions) > 1"), "prefix").selectExpr(
             "prefix", "array_intersect(tail, extensions) AS tail", "n"
         )

@@ -35,7 +35,7 @@ _RULES: dict[str, tuple[Callable[..., Column], tuple[str, ...]]] = {
     "fips": (lambda fips: codes.county_code(known_text(fips)), ("fips",)),
     "lat": (known_number, ("lat",)),
     "lon": (known_number, ("lon",)),
-    "employer_clean": (lambda name: non_empty(normalize_employer(known_text(name))), ("employer",)),
+    "employer_clean": (lambda name: non_empty(normalize_employer(name)), ("employer",)),
     "wage_a": (wage_midpoint, ("min_salary", "max_salary")),
     "wage_h": (wage_midpoint, ("min_hourly", "max_hourly")),
 }
@@ -72,8 +72,8 @@ def having(raw: DataFrame, *names: str) -> DataFrame:
 
 
 def excluding(raw: DataFrame, name: str, values: Collection) -> DataFrame:
-    """Keep postings on which a clean column has a value, but none of the given ones."""
-    return raw.where(~posting_column(name).isin(*values)) if values else having(raw, name)
+    """Drop postings on which a clean column is null or one of the values, if any are given."""
+    return raw.where(~posting_column(name).isin(*values)) if values else raw
 
 
 def civilian(raw: DataFrame) -> DataFrame:

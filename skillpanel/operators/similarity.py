@@ -24,9 +24,10 @@ _MATCH_SCHEMA = "entity string, neighbour string, cosine double, rounded double,
 
 
 def sparse_vectors(counts: DataFrame, entity: str, feature: str) -> DataFrame:
-    """One row per ``entity`` whose ``vector`` lists its features, as 64-bit hashes, with their n."""
+    """One row per ``entity`` whose ``vector`` lists its features, hashed, with their ``n``."""
     entry = f"struct(xxhash64({feature}) AS feature, double(n) AS value)"
-    return counts.groupBy(F.col(entity).alias("entity")).agg(F.expr(f"collect_list({entry}) AS vector"))
+    vectors = counts.groupBy(entity).agg(F.expr(f"collect_list({entry}) AS vector"))
+    return vectors.withColumnRenamed(entity, "entity")
 
 
 def _best_matches(block: pa.Table, k: int) -> pa.Table:
@@ -69,9 +70,8 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return top_n(matches, ["entity"], [F.desc("rounded"), "neighbour"], k)
 
 
-def _exact(seekers: DataFrame, n_seekers: int, vectors: DataFrame, n_vectors: int, k: int, block_size: int) -> DataFrame:
-    """Compare every block of seekers with every block of vectors."""
-    down, across = n_seekers // block_size + 1, n_vectors // block_size + 1
+def _exact(seekers: DataFrame, down: int, vectors: DataFrame, across: int, k: int) -> DataFrame:
+    """Compare each of ``down`` blocks of seekers with each of ``across`` blocks of vectors."""
     seeking = seekers.selectExpr(
         "*",
         "true AS seeks",
@@ -95,7 +95,8 @@ def exact_neighbours(vectors: DataFrame, k: int = 5, block_size: int = 256) -> D
     Meant for a code list such as occupations or skills; see :func:`approximate_neighbours`.
     """
     vectors, size = materialize_measured(vectors, n="count(*)")
-    return _exact(vectors, size["n"], vectors, size["n"], k, block_size)
+    blocks = size["n"] // block_size + 1
+    return _exact(vectors, blocks, vectors, blocks, k)
 
 
 def _match_nearby(vectors: DataFrame, orderings: range, k: int, block_size: int) -> DataFrame:
@@ -134,9 +135,10 @@ def approximate_neighbours(
     probes' cosines reach ``quality`` of their true total. Failing that, the search is done exactly.
     """
     vectors, size = materialize_measured(vectors, n="count(*)")
-    if size["n"] > block_size:
+    blocks = size["n"] // block_size + 1
+    if blocks > 1:
         probe_vectors = materialize(vectors.orderBy(F.xxhash64("entity")).limit(probes))
-        truth = _exact(probe_vectors, probes, vectors, size["n"], k, block_size)
+        truth = _exact(probe_vectors, 1, vectors, blocks, k)
         attainable = truth.agg(F.sum("cosine")).first()[0] or 0.0
         best, used = None, 0
         for orderings in orderings_per_pass:
@@ -150,7 +152,7 @@ def approximate_neighbours(
             log.info("%d orderings: probe cosines %.1f of %.1f", used, attained, attainable)
             if attained >= quality * attainable:
                 return best
-    return _exact(vectors, size["n"], vectors, size["n"], k, block_size)
+    return _exact(vectors, blocks, vectors, blocks, k)
 
 
 def one_edit_links(names: DataFrame, name: str) -> DataFrame:

@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillpanel.errors import require_columns
-from skillpanel.functions.text import is_text_marker, known_number, known_text, strip_controls
+from skillpanel.functions.text import (
+    clean_name,
+    is_text_marker,
+    known_number,
+    known_text,
+    strip_controls,
+)
 from skillpanel.operators.postings import POSTING_KEY, having, identified, keyed_postings
+from skillpanel.runtime import is_small
 
 
 class Level(NamedTuple):
@@ -30,32 +37,50 @@ LEVELS = (SKILL, CLUSTER, FAMILY)
 NAME_COLUMNS = tuple(level.column for level in LEVELS)
 BREADTHS = tuple(level.breadth for level in LEVELS)
 
+# The rows of one id may be sent to one task as they are, up to about this many.
+MAX_ROWS_PER_ID = 20_000
+
+
+def mark_cleaned(skills: DataFrame) -> DataFrame:
+    """Note in the schema that the names are clean, before the rows are stored for other jobs.
+
+    Those then take a name that became ``na`` or empty by cleaning for the value that it is.
+    """
+    return skills.withMetadata("skill", {"cleaned": True})
+
+
+def _is_cleaned(rows: DataFrame) -> bool:
+    return rows.schema["skill"].metadata.get("cleaned", False)
+
+
+def _having_name(raw: DataFrame, name: str) -> DataFrame:
+    require_columns(raw, [*POSTING_KEY, "skill", name], "the skill rows")
+    return raw.where(F.col(name).isNotNull() if _is_cleaned(raw) else ~is_text_marker(F.col(name)))
+
 
 def usable_skill_rows(raw: DataFrame) -> DataFrame:
     """Keep the raw rows that have a posting id and a skill."""
-    require_columns(raw, [*POSTING_KEY, "skill"], "the skill rows")
-    return identified(raw).where(~is_text_marker(F.col("skill")))
+    return identified(_having_name(raw, "skill"))
 
 
 def clean_skills(
     raw: DataFrame, names: Sequence[str] = NAME_COLUMNS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The posting key and the given names of the usable rows, with controls deleted.
-
-    Markers are judged first, so a name that only becomes ``na`` or empty by cleaning is a value.
-    """
+    """The ``keep`` columns, the posting key and the given cleaned names of the usable rows."""
     require_columns(raw, names, "the skill rows")
+    usable = usable_skill_rows(raw)
+    if _is_cleaned(raw):
+        return usable.select(*keep, *POSTING_KEY, *names)
     cleaned = [
-        strip_controls(F.col(name) if name == "skill" else known_text(F.col(name))).alias(name)
+        (strip_controls if name == "skill" else clean_name)(F.col(name)).alias(name)
         for name in names
     ]
-    return usable_skill_rows(raw).select(*keep, *POSTING_KEY, *cleaned)
+    return usable.select(*keep, *POSTING_KEY, *cleaned)
 
 
 def classified_skills(raw: DataFrame, parent: str, *names: str) -> DataFrame:
     """As :func:`clean_skills`, for the rows that have the given cluster or family column."""
-    require_columns(raw, [parent], "the skill rows")
-    return clean_skills(raw.where(~is_text_marker(F.col(parent))), [parent, *names])
+    return clean_skills(_having_name(raw, parent), [parent, *names])
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
@@ -88,17 +113,29 @@ def skill_breadth(skills: DataFrame) -> DataFrame:
     return baskets(skills).selectExpr(*POSTING_KEY, "bigint(size(items)) AS s_n")
 
 
+def has_hot_id(rows: DataFrame, max_rows: int = MAX_ROWS_PER_ID) -> bool:
+    """Whether some posting id has around ``max_rows`` rows or more, judged from a sample.
+
+    An id at the limit is missed once in 10^8 times. The answer only selects a plan.
+    """
+    sampled = rows.select("posting_id").sample(min(100 / max_rows, 1.0), seed=0)
+    return sampled.groupBy("posting_id").count().where("count >= 50").count() > 0
+
+
 def skill_profiles(skills: DataFrame) -> DataFrame:
     """One row per posting: its breadth at each level present, and its rows as ``mentions``.
 
-    Copies are collapsed before a posting's rows meet, so ``mentions`` is bounded by the
-    vocabulary however many rows share the id. ``n_mentions`` counts the rows with their copies.
+    Normally this takes a single shuffle. If a check finds a hot id, copies are collapsed in a
+    shuffle of their own first, which bounds ``mentions`` by the vocabulary however many rows share
+    the id. A small input is collapsed unchecked. ``n_mentions`` counts the rows with their copies.
     """
     levels = [level for level in LEVELS if level.column in skills.columns]
     names = [level.column for level in levels]
-    distinct = collapse_copies(skills.select(*POSTING_KEY, *names))
+    rows = skills.selectExpr(*POSTING_KEY, *names, "1L AS copies")
+    if is_small(rows) or has_hot_id(rows):
+        rows = collapse_copies(rows)
     nested = (
-        distinct.repartition("posting_id")
+        rows.repartition("posting_id")
         .groupBy(*POSTING_KEY)
         .agg(
             F.expr(f"collect_list(struct({', '.join(names)}, copies)) AS mentions"),
@@ -124,7 +161,7 @@ def join_profiles(postings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def explode_mentions(profiled: DataFrame) -> DataFrame:
-    """One row per posting and distinct skill row; ``copies`` is the product of both sides'."""
+    """One row per posting and mention; ``copies`` is the product of both sides'."""
     others = [name for name in profiled.columns if name not in ("mentions", "n_mentions", "copies")]
     rows = profiled.selectExpr(*others, "copies AS posting_copies", "inline(mentions)")
     return rows.withColumn("copies", F.expr("copies * posting_copies")).drop("posting_copies")

@@ -1,4 +1,4 @@
-"""Jobs on the zipped monthly deliveries: ingestion, redeliveries, and a panel straight from them."""
+"""Jobs on the zipped deliveries: ingestion, redeliveries, and a panel straight from them."""
 
 from functools import partial
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skillpanel.errors import InputError
 from skillpanel.functions.periods import month_label
-from skillpanel.operators.skills import clean_skills
+from skillpanel.operators.skills import clean_skills, mark_cleaned
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.panel import (
     NO_WAGE_SOURCES,
@@ -34,7 +34,7 @@ def _unpack_first_deliveries(deliveries: DataFrame, layout: Layout) -> Unpacked:
 
 def _store_by_month(rows: DataFrame, source: Unpacked, output_dir: str, name: str) -> DataFrame:
     writes = [
-        partial(store_table, rows, output_dir, name, ["ym"]),
+        partial(store_table, rows, output_dir, f"{name}.parquet", ["ym"]),
         partial(store_table, source.quarantine(), output_dir, f"{name}_quarantine"),
     ]
     return run_together(rows.sparkSession, writes)[0]
@@ -55,13 +55,13 @@ def ingest_postings(
 def ingest_skills(
     deliveries: DataFrame, output_dir: str, layout: Layout = SKILL_LAYOUT
 ) -> DataFrame:
-    """Unpack each feed month's first skill archive into the cleaned table ``skills``.
+    """Unpack each feed month's first skill archive into the cleaned table ``posting_skills``.
 
-    Unsound archives and records with surplus fields go to ``skills_quarantine``.
+    Unsound archives and records with surplus fields go to ``posting_skills_quarantine``.
     """
     unpacked = _unpack_first_deliveries(deliveries, layout)
-    rows = clean_skills(unpacked.records(), keep=["feed"])
-    return _store_by_month(rows, unpacked, output_dir, "skills")
+    rows = mark_cleaned(clean_skills(unpacked.records(), keep=["feed"]))
+    return _store_by_month(rows, unpacked, output_dir, "posting_skills")
 
 
 def months_left_out(postings: Unpacked, skills: Unpacked) -> DataFrame:
@@ -105,8 +105,9 @@ def run_panel_from_archives(
     postings, skills = run_together(spark, [scan.checkpointed for scan in scans])
 
     left_out = materialize(months_left_out(postings, skills))
-    posting_rows = postings.without(left_out.select(FEED_MONTH)).records(input_columns(config, wages))
-    skill_rows = skills.without(left_out.select(FEED_MONTH)).records()
+    unusable = left_out.select(FEED_MONTH)
+    posting_rows = postings.without(unusable).records(input_columns(config, wages))
+    skill_rows = skills.without(unusable).records()
     rejected = postings.quarantine().unionByName(skills.quarantine())
     reports = report_folder(output_dir, config)
     steps = [
@@ -139,13 +140,15 @@ class SkillRecordStore:
         judged = unpacked.verdicts().select(*FEED_MONTH, "file_path", "modified_at", "status")
         ledger = judged.unionByName(self.ledger.read()) if self.ledger.exists() else judged
         version = [*FEED_MONTH, "file_path", "modified_at"]
-        winners = materialize(_latest_sound(ledger).select(version).join(judged, version, "left_semi"))
+        latest = _latest_sound(ledger).select(version)
+        winners = materialize(latest.join(judged, version, "left_semi"))
 
         months = [row.ym for row in winners.select("ym").distinct().collect()]
         rows = clean_skills(unpacked.only(winners).records(), keep=["feed", "file_path"])
         if self.records.exists():
-            rows = rows.unionByName(self.records.read(months).join(winners, FEED_MONTH, "left_anti"))
-        self.records.replace(rows, months)
+            other_feeds = self.records.read(months).join(winners, FEED_MONTH, "left_anti")
+            rows = rows.unionByName(other_feeds)
+        self.records.replace(mark_cleaned(rows), months)
         self.ledger.replace(ledger)
 
     def summary(self) -> DataFrame:
@@ -153,7 +156,9 @@ class SkillRecordStore:
         counts = (
             self.records.read()
             .groupBy(*FEED_MONTH, "file_path")
-            .agg(F.expr("count(*) AS n_records"), F.expr("count(DISTINCT posting_id) AS n_postings"))
+            .agg(
+                F.expr("count(*) AS n_records"), F.expr("count(DISTINCT posting_id) AS n_postings")
+            )
         )
         versions = _latest_sound(self.ledger.read()).select(*FEED_MONTH, "n_versions")
         return counts.join(versions, FEED_MONTH).select(

@@ -31,8 +31,7 @@ def build_fact(raw_postings: DataFrame, raw_skills: DataFrame) -> DataFrame:
 
 def store_fact(raw_postings: DataFrame, raw_skills: DataFrame, output_dir: str) -> DataFrame:
     """Replace the table ``fact``, partitioned by year, and return it as stored."""
-    fact = build_fact(raw_postings, raw_skills).hint("rebalance", "ym")
-    return store_table(fact, output_dir, "fact", ["t"])
+    return store_table(build_fact(raw_postings, raw_skills), output_dir, "fact", ["t"])
 
 
 def build_panel_from_fact(fact: DataFrame, config: PanelConfig) -> Panel:

@@ -111,7 +111,7 @@ def build_panel(
     config: PanelConfig,
     wages: WageSources = NO_WAGE_SOURCES,
 ) -> Panel:
-    """Declare the panel of all configured months as one lazy plan.
+    """Declare the panel of all configured months as one plan.
 
     Postings without skills, and skills filed in another month than their posting, drop out.
     """

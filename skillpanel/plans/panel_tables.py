@@ -88,8 +88,8 @@ class PanelShape:
         """The declared types of a table's columns."""
         types = {"t": "int", "item": "string", "n": "bigint"}
         types |= {dim: DIMENSIONS[dim][0] for dim in self.config.dims}
-        columns = [f"{header} {types.get(name, 'double')}" for name, header in table.columns.items()]
-        return StructType.fromDDL(", ".join(columns))
+        fields = [f"{header} {types.get(name, 'double')}" for name, header in table.columns.items()]
+        return StructType.fromDDL(", ".join(fields))
 
 
 @dataclass(frozen=True)
@@ -126,10 +126,9 @@ def read_panel_tables(
     spark: SparkSession, output_dir: str, shape: PanelShape
 ) -> dict[str, DataFrame]:
     """Load the eight exported tables with their types. A missing or foreign table is refused."""
-    config = shape.config
-    folder = files.join(output_dir, config.folder_name)
+    folder, prefix = files.join(output_dir, shape.config.folder_name), shape.config.table_prefix
     return {
-        table.name: read_tsv(spark, folder, config.table_prefix + table.name, shape.schema_of(table))
+        table.name: read_tsv(spark, folder, prefix + table.name, shape.schema_of(table))
         for table in shape.tables
     }
 

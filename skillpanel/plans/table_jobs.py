@@ -131,7 +131,7 @@ def wage_moments_merge(
 def breadth_moments_finalize(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly moments of skills per posting by employer, and turn them into yearly figures."""
+    """Store monthly moments of skills per posting by employer, and derive yearly figures."""
     postings, skills = read_postings_and_skills(spark, data_dir)
     breadths = keyed_postings(having(postings, "employer"), "employer").join(
         skill_breadth(clean_skills(skills, ["skill"])), list(POSTING_KEY)

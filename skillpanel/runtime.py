@@ -11,11 +11,16 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skillpanel.sources import files
 
+# Below this size Spark reads a table in four tasks or fewer, however many rows it packs.
+SMALL_INPUT_BYTES = 16 * 2**20
+# A table of this many rows of a few numbers takes well under 100 MB on each executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
 _SCRATCH_NAME = f"skillpanel-scratch-{uuid.uuid4().hex}"
 
 
@@ -47,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """As :func:`materialize`, also taking the named SQL aggregates in the same pass."""
     observation = Observation()
     measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
@@ -79,6 +84,36 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def repeatedly_joined(
+    links: DataFrame, n_nodes: int, join_key: str, group_key: str
+) -> Iterator[Callable[..., GroupedData]]:
+    """Cache links for a loop that joins a narrow table of ``n_nodes`` rows to them and regroups.
+
+    Few nodes are broadcast, and an iteration shuffles nothing. Beyond that the links are kept in
+    join order, so that only the nodes and the partial aggregates move.
+    """
+    fits = n_nodes <= MAX_BROADCAST_ROWS
+    key = group_key if fits else join_key
+    with cached(links.repartition(key).sortWithinPartitions(key)) as held:
+
+        def grouped_with(nodes: DataFrame, *more_keys: str) -> GroupedData:
+            joined = held.join(F.broadcast(nodes) if fits else nodes, join_key)
+            return joined.groupBy(group_key, *more_keys)
+
+        yield grouped_with
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, from the sizes of the files behind them."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a batch input is so small that fixed costs outweigh the cost of its rows."""
+    return not rows.isStreaming and estimated_bytes(rows) < SMALL_INPUT_BYTES
+
+
 def full_width(spark: SparkSession) -> int:
     """Partitions for a stage whose work is large although its input is small in bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from skillpanel.errors import InputError, require_columns
 from skillpanel.functions.periods import in_months, month_in_path
-from skillpanel.runtime import checkpoint, full_width
+from skillpanel.runtime import checkpoint, full_width, is_small
 from skillpanel.sources import files, unzip
 from skillpanel.sources.layouts import Layout
 from skillpanel.sources.unzip import SOUND
@@ -166,8 +166,10 @@ def unpack(archives: DataFrame, layout: Layout, max_records: int | None = None)
         "status", F.when(lacks_columns, MISSING_COLUMNS).otherwise(F.col("status"))
     ).where(f"first_record = 0 OR status = '{SOUND}'")
     runs = judged.withColumn("run", F.expr(f"first_record DIV {RECORDS_PER_TASK}"))
-    if "ym" in archives.columns and not archives.isStreaming:
-        spread = runs.hint("rebalance", "ym", "run")
-    else:
+    if archives.isStreaming or "ym" not in archives.columns:
         spread = runs.repartition("file_path", "run")
+    elif is_small(archives):
+        spread = runs.repartition(width, "ym", "run")
+    else:
+        spread = runs.hint("rebalance", "ym", "run")
     return Unpacked(spread.drop("run"), layout)

@@ -16,7 +16,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # An empty field is null whatever the token. Naming one that never occurs keeps "" an empty text.
-_READ_OPTIONS = {**_DIALECT, "nullValue": "￿", "enforceSchema": False}
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff", "enforceSchema": False}
 
 
 def write_tsv(rows: DataFrame, folder: str, name: str) -> None:

@@ -70,4 +70,5 @@ def read_taxonomy(
     """Read a skill taxonomy by header name. Any further columns are kept as text."""
     lines = read_named_columns(spark, path, [skill_header, count_header])
     named = lines.withColumnsRenamed({skill_header: "skill", count_header: "num_categories"})
-    return named.withColumn("num_categories", F.col("num_categories").try_cast("int"))
+    count = F.col("num_categories").try_cast("double").try_cast("int")
+    return named.withColumn("num_categories", count)

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skillpanel.errors import InputError
+from skillpanel.runtime import SMALL_INPUT_BYTES, estimated_bytes
 from skillpanel.sources import files
 
 SCHEMAS = {
@@ -30,8 +32,6 @@ SCHEMAS = {
     "skill_taxonomy": "skill string, num_categories int, categories array<string>",
 }
 
-# Below this size Spark scans a table in four tasks or fewer, however many rows it packs.
-SMALL_TABLE_BYTES = 16 * 2**20
 SMALL_TABLE_BYTES_PER_TASK = 256 * 2**10
 
 
@@ -56,10 +56,10 @@ def read_postings_and_skills(spark: SparkSession, folder: str) -> list[DataFrame
 
 def _spread_if_small(rows: DataFrame) -> DataFrame:
     """Share the rows of a small table among the cores. A large table is never shuffled here."""
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    size = estimated_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // SMALL_TABLE_BYTES_PER_TASK)
-    if size > SMALL_TABLE_BYTES or tasks < 2 or "posting_id" not in rows.columns:
+    if size >= SMALL_INPUT_BYTES or tasks < 2 or "posting_id" not in rows.columns:
         return rows
     return rows.repartition(tasks, "posting_id")
 
@@ -72,3 +72,11 @@ def store_table(
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+
+
+def write_with_periods(rows: DataFrame, path: str, period: str) -> list[int]:
+    """Replace a Parquet folder, and list the years or months that its column ``period`` holds."""
+    observation = Observation()
+    observed = rows.observe(observation, F.collect_set(period).alias("periods"))
+    observed.write.parquet(path, mode="overwrite")
+    return sorted(observation.get["periods"])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 
 # Separates the fields of an unquoted record. Unicode reserves it for such internal use.
-FIELD_SEPARATOR = "￿"
+FIELD_SEPARATOR = "\uffff"
 RECORDS_PER_BLOCK = 2_000
 BLOCKS_PER_BATCH = 32
 

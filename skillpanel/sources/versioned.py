@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skillpanel.errors import InputError
-from skillpanel.runtime import cached
 from skillpanel.sources import files
+from skillpanel.sources.tables import write_with_periods
 
 _WHOLE_TABLE = ""
 
@@ -108,21 +108,18 @@ class VersionedTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: str | int) -> None:
         """Insert the changed rows or put them in place of the stored rows with their keys."""
-        with cached(changes):
-            rows = changes
-            if self.exists():
-                untouched = self._beside(changes).join(changes, list(keys), "left_anti")
-                rows = changes.unionByName(untouched)
-            self.replace(rows, batch=batch)
+        rows, periods = self._received(changes)
+        if self.exists():
+            rows = rows.unionByName(self.read(periods).join(rows, list(keys), "left_anti"))
+        self.replace(rows, batch=batch)
 
     def add(self, changes: DataFrame, amount: str, batch: str | int) -> None:
         """Add to a stored whole number, keyed by all other columns. Totals of zero are removed."""
-        keys = [name for name in changes.columns if name != amount]
-        with cached(changes):
-            periods = self._periods_of(changes)
-            rows = changes.unionByName(self.read(periods)) if self.exists() else changes
-            totals = rows.groupBy(*keys).agg(F.sum(amount).alias(amount))
-            self.replace(totals.where(f"{amount} <> 0"), periods, batch)
+        rows, periods = self._received(changes)
+        if self.exists():
+            rows = rows.unionByName(self.read(periods))
+        totals = rows.groupBy(*changes.drop(amount).columns).agg(F.sum(amount).alias(amount))
+        self.replace(totals.where(f"{amount} <> 0"), periods, batch)
 
     def superseded_folders(self) -> list[str]:
         """Version folders without current rows, which a retention policy may remove."""
@@ -130,11 +127,11 @@ class VersionedTable:
         unused = set(range(1, manifest.version)) - set(manifest.homes.values())
         return [self._folder(version) for version in sorted(unused)]
 
-    def _beside(self, changes: DataFrame) -> DataFrame:
-        return self.read(self._periods_of(changes))
-
-    def _periods_of(self, rows: DataFrame) -> list[int]:
-        return [row[0] for row in rows.select(self._partition_by[0]).distinct().collect()]
+    def _received(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Compute changes once, into a folder that each batch reuses, and list their periods."""
+        path = files.join(self._path, "incoming")
+        periods = write_with_periods(changes, path, self._partition_by[0])
+        return self._spark.read.schema(changes.schema).parquet(path), periods
 
     def _names(self, partitions: Iterable[int]) -> list[str]:
         return [f"{self._partition_by[0]}={value}" for value in partitions]

@@ -5,36 +5,32 @@ for a state store; the rows are appended to a Parquet history instead. A batch r
 postings that it touches and adds the difference that it makes to the stored totals.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpanel.functions.periods import year_of
 from skillpanel.operators.postings import POSTING_KEY, civilian, keyed_postings
 from skillpanel.operators.skills import classified_skills, clean_skills, collapse_copies
 from skillpanel.sources import files
-from skillpanel.sources.tables import store_table
+from skillpanel.sources.tables import write_with_periods
 from skillpanel.sources.versioned import VersionedTable
 from skillpanel.streaming.running import StreamJob
 
 
-def _with_earlier_rows(
-    arrived: DataFrame, history: str, batch: int, period: str, order: Sequence[str]
-) -> DataFrame:
+def _with_earlier_rows(arrived: DataFrame, history: str, batch: int, period: str) -> DataFrame:
     """Add a batch to the history, and return it with all earlier rows of its ids and periods.
 
     ``is_new`` marks the batch's own rows. A batch that is run again overwrites its own folder.
     Files are sorted by period, so their statistics let the scan skip the untouched periods.
     """
-    ordered = arrived.sortWithinPartitions(period, *order)
-    stored = store_table(ordered, history, f"batch={batch}")
+    path = files.join(history, f"batch={batch}")
+    periods = write_with_periods(arrived.sortWithinPartitions(*POSTING_KEY), path, period)
+    stored = arrived.sparkSession.read.schema(arrived.schema).parquet(path)
     fresh = stored.withColumn("is_new", F.lit(True))
     if batch == 0:
         return fresh
-    periods = [row[0] for row in stored.select(period).distinct().collect()]
     earlier = (
-        arrived.sparkSession.read.schema(stored.schema)
+        arrived.sparkSession.read.schema(arrived.schema)
         .parquet(history)
         .where(f"batch < {batch} AND {period} IN ({', '.join(map(str, periods)) or 'NULL'})")
         .join(stored.select(period, "posting_id").distinct(), [period, "posting_id"], "left_semi")
@@ -57,7 +53,7 @@ def cluster_demand(postings: DataFrame, skills: DataFrame, folder: str) -> Strea
 
     def count_first_matches(arrived: DataFrame, batch: int) -> None:
         history = files.join(folder, f"{name}_history")
-        rows = _with_earlier_rows(arrived.distinct(), history, batch, "t", POSTING_KEY)
+        rows = _with_earlier_rows(arrived.distinct(), history, batch, "t")
         posted = rows.selectExpr(*POSTING_KEY, "soc6", "t", "is_new AS newly_posted").dropna()
         asked = rows.selectExpr(*POSTING_KEY, "skill_cluster", "is_new AS newly_asked").dropna()
         first_matches = (
@@ -68,7 +64,8 @@ def cluster_demand(postings: DataFrame, skills: DataFrame, folder: str) -> Strea
         )
         table.add(first_matches.groupBy(keys).agg(F.count("*").alias("n")), "n", batch)
 
-    return StreamJob(arrivals.writeStream.foreachBatch(count_first_matches), folder, name, table.read)
+    writer = arrivals.writeStream.foreachBatch(count_first_matches)
+    return StreamJob(writer, folder, name, table.read)
 
 
 def skill_weights(skills: DataFrame, folder: str) -> StreamJob:
@@ -82,14 +79,14 @@ def skill_weights(skills: DataFrame, folder: str) -> StreamJob:
 
     def move_rows(arrived: DataFrame, batch: int) -> None:
         history = files.join(folder, f"{name}_history")
-        rows = _with_earlier_rows(collapse_copies(arrived), history, batch, "ym", ["posting_id"])
+        rows = _with_earlier_rows(collapse_copies(arrived), history, batch, "ym")
         per_skill = rows.groupBy(*POSTING_KEY, "skill").agg(
             F.expr("sum(copies) AS now"), F.expr("sum(if(is_new, NULL, copies)) AS before")
         )
-        posting = f"OVER (PARTITION BY {', '.join(POSTING_KEY)})"
+        posting = Window.partitionBy(*POSTING_KEY)
         moves = (
             per_skill.withColumn("t", year_of(F.col("ym")))
-            .selectExpr("*", f"count(now) {posting} AS s_n_now", f"count(before) {posting} AS s_n_before")
+            .withColumns({f"s_n_{when}": F.count(when).over(posting) for when in ("now", "before")})
             .selectExpr("t", "skill", "stack(2, s_n_now, now, s_n_before, -before) AS (s_n, n)")
         )
         changes = moves.dropna().groupBy("t", "skill", "s_n").agg(F.sum("n").alias("n"))
