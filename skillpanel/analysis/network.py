@@ -12,19 +12,25 @@ from skillpanel.operators.pairs import frequent_sets, pair_counts
 from skillpanel.operators.skills import baskets, clean_skills
 from skillpanel.runtime import materialize, materialize_measured
 
+# A basket with more skills is no real ad, but many ads that were filed under one id.
+GIANT_BASKET = 1_000
+
 
 class SkillBaskets(NamedTuple):
-    """The stored baskets of skill names, and their number. A skill's ``node`` is its hash."""
+    """The stored baskets of skill names and their number. A skill's ``node`` is its hash."""
 
     named: DataFrame
     size: int
+    has_giants: bool
 
     @classmethod
     def of(cls, skills: DataFrame) -> "SkillBaskets":
         """Gather raw skill rows into baskets."""
         gathered = baskets(clean_skills(skills, ["skill"]))
-        named, measured = materialize_measured(gathered, n="count(*)")
-        return cls(named.withColumn("t", year_of(F.col("ym"))), measured["n"])
+        named, counted = materialize_measured(
+            gathered, n="count(*)", giants=f"count_if(size(items) > {GIANT_BASKET})"
+        )
+        return cls(named.withColumn("t", year_of(F.col("ym"))), counted["n"], counted["giants"] > 0)
 
     def nodes(self, *by: str) -> DataFrame:
         """Each skill with its number of baskets ``n`` and its node, overall or ``by`` year."""
@@ -32,10 +38,11 @@ class SkillBaskets(NamedTuple):
         counts = asked.groupBy(*by, "skill").agg(F.count("*").alias("n"))
         return materialize(counts.withColumn("node", F.xxhash64(*by, "skill")))
 
-    def links(self, *by: str) -> DataFrame:
-        """The number ``n_both`` of baskets that each two nodes ``a < b`` share, if any."""
+    def links(self, min_shared: int, *by: str) -> DataFrame:
+        """Nodes ``a < b`` that share at least ``min_shared`` baskets, counted in ``n_both``."""
         nodes = F.transform("items", lambda skill: F.xxhash64(*by, skill))
-        return pair_counts(self.named.select(F.sort_array(nodes).alias("items")))
+        encoded = self.named.withColumn("items", F.sort_array(nodes))
+        return pair_counts(encoded, min_shared, spare_largest=self.has_giants)
 
 
 def with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -49,7 +56,7 @@ def with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def cooccurrence(skills: DataFrame, min_shared: int = 5) -> DataFrame:
     """Pairs of skills that share at least ``min_shared`` baskets, with lift and Jaccard overlap."""
     network = SkillBaskets.of(skills)
-    pairs = with_ends(network.links().where(f"n_both >= {min_shared}"), network.nodes())
+    pairs = with_ends(network.links(min_shared), network.nodes())
     return pairs.selectExpr(
         "least(skill_a, skill_b) AS skill_a",
         "greatest(skill_a, skill_b) AS skill_b",
@@ -64,7 +71,7 @@ def cooccurrence(skills: DataFrame, min_shared: int = 5) -> DataFrame:
 def centrality(skills: DataFrame) -> DataFrame:
     """Each skill's number of links and its PageRank, with shared baskets as link weights."""
     network = SkillBaskets.of(skills)
-    edges = network.links().withColumnRenamed("n_both", "weight")
+    edges = network.links(1).withColumnRenamed("n_both", "weight")
     return pagerank(network.nodes(), edges).select("skill", "n_links", "score")
 
 
@@ -76,7 +83,7 @@ def link_groups(skills: DataFrame, min_shared: int = 5, one_in: int = 20) -> Dat
     """
     network = SkillBaskets.of(skills)
     nodes = network.nodes()
-    pairs = with_ends(network.links().where(f"n_both >= {min_shared}"), nodes)
+    pairs = with_ends(network.links(min_shared), nodes)
     strong = pairs.where(f"{one_in} * n_both >= n_a + n_b - n_both")
     return name_groups(nodes.drop("n"), strong, "skill", precedence="skill")
 
@@ -110,7 +117,7 @@ def yearly_communities(skills: DataFrame, min_shared: int = 2, min_z: float = 2.
     nodes = network.nodes("t")
     years = network.named.groupBy(F.col("t").alias("t_a")).agg(F.count("*").alias("n_baskets"))
     edges = (
-        with_ends(network.links("t").where(f"n_both >= {min_shared}"), nodes)
+        with_ends(network.links(min_shared, "t"), nodes)
         .join(years, "t_a")
         .withColumn("by_chance", F.expr("n_a / n_baskets * n_b"))
         .where(f"n_both - by_chance >= {min_z} * sqrt(by_chance)")

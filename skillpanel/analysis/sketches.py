@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpanel.operators.postings import POSTING_KEY, civilian, having, keyed_postings, paid
-from skillpanel.operators.skills import classified_skills, clean_skills, match_postings
+from skillpanel.operators.skills import (
+    baskets,
+    classified_skills,
+    clean_skills,
+    collapse_copies,
+    match_postings,
+)
 from skillpanel.runtime import materialize_measured
 
 # 2^13 HyperLogLog registers give a relative standard error of about 1.1%.
 HLL_PRECISION = 13
-# Quantile sketches are off by at most one part in this many of a group's values.
+# A quantile's rank is off by at most 1/1000 for the sketch plus 1/200 for reading it.
 QUANTILE_ACCURACY = 1000
+SKETCH_READINGS = 200
 
 
 def cluster_postings(postings: DataFrame, skills: DataFrame) -> DataFrame:
@@ -40,14 +47,34 @@ def employer_reach(sketches: DataFrame) -> DataFrame:
 
 
 def skill_wage_quartiles(postings: DataFrame, skills: DataFrame) -> DataFrame:
-    """The exact number of wages advertised with each skill, and their estimated quartiles."""
-    asked = clean_skills(skills, ["skill"]).distinct()
-    quartiles = F.percentile_approx("wage_a", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    return (
-        asked.join(keyed_postings(paid(postings), "wage_a"), list(POSTING_KEY))
-        .groupBy("skill")
-        .agg(F.count("*").alias("n"), quartiles.alias("q"))
-        .selectExpr("skill", "n", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75")
+    """The exact number of wages advertised with each skill, and their estimated quartiles.
+
+    Spark's sketch takes no weights, and copies of a posting must not be joined one by one. Postings
+    with the same number of copies therefore share a sketch, which is read at evenly spaced ranks;
+    the quartiles are those of the readings, weighted by the rows that each stands for.
+    """
+    wages = collapse_copies(keyed_postings(paid(postings), "wage_a"))
+    ranks = ", ".join(f"{(i + 0.5) / SKETCH_READINGS}D" for i in range(SKETCH_READINGS))
+    sketches = (
+        wages.join(baskets(clean_skills(skills, ["skill"])), list(POSTING_KEY))
+        .withColumn("skill", F.explode("items"))
+        .groupBy("skill", "copies")
+        .agg(
+            F.expr("sum(copies) AS n"),
+            F.expr(f"percentile_approx(wage_a, array({ranks}), {QUANTILE_ACCURACY}) AS readings"),
+        )
+    )
+    of_skill = Window.partitionBy("skill")
+    ranked = (
+        sketches.withColumn("wage", F.explode("readings"))
+        .groupBy("skill", "wage")
+        .agg(F.sum("n").alias("mass"))
+        .withColumn("rank", F.sum("mass").over(of_skill.orderBy("wage")))
+        .withColumn("total", F.sum("mass").over(of_skill))
+    )
+    return ranked.groupBy("skill").agg(
+        F.expr(f"sum(mass) DIV {SKETCH_READINGS} AS n"),
+        *[F.expr(f"min(if(100 * rank >= {p} * total, wage, NULL)) AS p{p}") for p in (25, 50, 75)],
     )
 
 

@@ -32,10 +32,29 @@ def tiled_pairs(rows: DataFrame, items: str, tile_size: int = TILE_SIZE) -> Data
     )
 
 
-def pair_counts(baskets: DataFrame) -> DataFrame:
-    """The number ``n_both`` of baskets, sorted arrays in ``items``, that hold items ``a < b``."""
-    pairs = tiled_pairs(baskets.select("items"), "items").where("a < b")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n_both"))
+def pair_counts(baskets: DataFrame, min_count: int = 1, spare_largest: bool = False) -> DataFrame:
+    """Items ``a < b`` that at least ``min_count`` baskets hold, with that number ``n_both``.
+
+    ``items`` is a sorted array, and the other columns identify a basket. With ``spare_largest``,
+    the ``min_count - 1`` largest baskets are never expanded. A pair that only they hold cannot
+    qualify, so it is enough to look up in them the pairs found elsewhere, and the result is exact.
+    """
+    if not spare_largest or min_count == 1:
+        pairs = tiled_pairs(baskets.select("items"), "items").where("a < b")
+        counts = pairs.groupBy("a", "b").agg(F.count("*").alias("n_both"))
+        return counts.where(f"n_both >= {min_count}")
+    key = baskets.drop("items").columns
+    largest = materialize(baskets.orderBy(F.size("items").desc(), *key).limit(min_count - 1))
+    held = largest.select(F.struct(*key).alias("basket"), F.explode("items").alias("item"))
+    holders = held.groupBy("item").agg(F.collect_list("basket"))
+    shared = "coalesce(array_size(array_intersect(with_a, with_b)), 0)"
+    return (
+        pair_counts(baskets.join(largest.select(key), key, "left_anti"))
+        .join(holders.toDF("a", "with_a"), "a", "left")
+        .join(holders.toDF("b", "with_b"), "b", "left")
+        .selectExpr("a", "b", f"n_both + {shared} AS n_both")
+        .where(f"n_both >= {min_count}")
+    )
 
 
 def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpanel.operators.ordering import top_n, with_row_numbers
-from skillpanel.runtime import full_width, materialize, materialize_measured
+from skillpanel.runtime import checkpoint, full_width, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -106,16 +106,18 @@ def _match_nearby(vectors: DataFrame, orderings: range, k: int, block_size: int)
     share (Moulton and Jiang, 2018). Cutting it into equal blocks leaves no hot bucket.
     """
     uniform = "(shiftrightunsigned(xxhash64(e.feature, ordering), 11) + 1) / pow(2, 53)"
-    draws = f"transform(vector, e -> struct(-ln({uniform}) / pow(e.value, 2) AS wait, e.feature))"
-    signed = vectors.selectExpr(
+    wait = f"-ln({uniform}) / (pow(e.value, 2) + 1e-300) AS wait"
+    draws = f"transform(vector, e -> ({wait}, if(e.value > 0, e.feature, ~e.feature) AS feature))"
+    repeated = vectors.repartition(full_width(vectors.sparkSession), "entity").selectExpr(
         "*", f"explode(sequence({orderings[0]}, {orderings[-1]})) AS ordering"
-    ).selectExpr(
+    )
+    signed = repeated.selectExpr(
         "entity",
         "ordering",
         f"slice(sort_array({draws}).feature, 1, 6) AS signature",
         "xxhash64(entity, ordering) AS tiebreak",
     )
-    numbered = with_row_numbers(signed, ["ordering", "signature", "tiebreak"])
+    numbered = with_row_numbers(checkpoint(signed), ["ordering", "signature", "tiebreak"])
     blocks = numbered.selectExpr("entity", "ordering", f"(row_no - 1) DIV {block_size} AS block")
     rows = blocks.join(vectors, "entity").selectExpr("*", "true AS seeks", "true AS offered")
     return _match_within(rows, ["ordering", "block"], k)

@@ -48,6 +48,12 @@ class VersionedTable:
         """Whether any change has been committed."""
         return self._manifest().version > 0
 
+    def create(self, schema: StructType) -> "VersionedTable":
+        """Start the table empty unless it exists, so that it can be read before any change."""
+        if not self.exists():
+            self._commit(_Manifest(1, schema.jsonValue()))
+        return self
+
     def batches(self) -> list[str | int]:
         """The names of the batches applied so far, oldest first."""
         return self._manifest().batches
@@ -102,30 +108,27 @@ class VersionedTable:
         emptied = dict.fromkeys(self._names(partitions))
         homes = current.homes | emptied | dict.fromkeys(written, version)
         batches = current.batches if batch is None else [*current.batches, batch]
-        manifest = _Manifest(version, rows.schema.jsonValue(), homes, batches)
-        path = files.join(self._path, "manifests", f"{version:010d}.json")
-        files.publish_text(self._spark, path, json.dumps(asdict(manifest)))
+        self._commit(_Manifest(version, rows.schema.jsonValue(), homes, batches))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: str | int) -> None:
         """Insert the changed rows or put them in place of the stored rows with their keys."""
         rows, periods = self._received(changes)
-        if self.exists():
-            rows = rows.unionByName(self.read(periods).join(rows, list(keys), "left_anti"))
-        self.replace(rows, batch=batch)
+        unchanged = self.read(periods).join(rows, list(keys), "left_anti")
+        self.replace(rows.unionByName(unchanged), batch=batch)
 
     def add(self, changes: DataFrame, amount: str, batch: str | int) -> None:
         """Add to a stored whole number, keyed by all other columns. Totals of zero are removed."""
         rows, periods = self._received(changes)
-        if self.exists():
-            rows = rows.unionByName(self.read(periods))
-        totals = rows.groupBy(*changes.drop(amount).columns).agg(F.sum(amount).alias(amount))
+        both = rows.unionByName(self.read(periods))
+        totals = both.groupBy(*changes.drop(amount).columns).agg(F.sum(amount).alias(amount))
         self.replace(totals.where(f"{amount} <> 0"), periods, batch)
 
     def superseded_folders(self) -> list[str]:
         """Version folders without current rows, which a retention policy may remove."""
         manifest = self._manifest()
         unused = set(range(1, manifest.version)) - set(manifest.homes.values())
-        return [self._folder(version) for version in sorted(unused)]
+        folders = map(self._folder, sorted(unused))
+        return [folder for folder in folders if files.exists(self._spark, folder)]
 
     def _received(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
         """Compute changes once, into a folder that each batch reuses, and list their periods."""
@@ -139,6 +142,10 @@ class VersionedTable:
     def _folder(self, version: int) -> str:
         return files.join(self._path, f"v{version:010d}")
 
+    def _commit(self, manifest: _Manifest) -> None:
+        path = files.join(self._path, "manifests", f"{manifest.version:010d}.json")
+        files.publish_text(self._spark, path, json.dumps(asdict(manifest)))
+
     def _manifest(self) -> _Manifest:
         folder = files.join(self._path, "manifests")
         names = files.names_in(self._spark, folder, "*.json")

@@ -19,6 +19,8 @@ from skillpanel.streaming.running import StreamJob
 
 
 def _upserting(totals: DataFrame, table: VersionedTable, keys: Sequence[str]) -> DataStreamWriter:
+    table.create(totals.schema)
+
     def upsert(changed: DataFrame, batch: int) -> None:
         table.upsert(changed, keys, batch)
 

@@ -7,6 +7,7 @@ postings that it touches and adds the difference that it makes to the stored tot
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skillpanel.functions.periods import year_of
 from skillpanel.operators.postings import POSTING_KEY, civilian, keyed_postings
@@ -44,7 +45,8 @@ def cluster_demand(postings: DataFrame, skills: DataFrame, folder: str) -> Strea
     Either side may arrive first. A posting is counted in the batch that completes its first match.
     """
     name, keys = "cluster_demand", ["soc6", "t", "skill_cluster"]
-    table = VersionedTable(postings.sparkSession, folder, name, ["t"])
+    schema = StructType.fromDDL("soc6 string, t int, skill_cluster string, n bigint")
+    table = VersionedTable(postings.sparkSession, folder, name, ["t"]).create(schema)
     arrivals = (
         keyed_postings(civilian(postings), "soc6")
         .unionByName(classified_skills(skills, "skill_cluster"), allowMissingColumns=True)
@@ -75,7 +77,8 @@ def skill_weights(skills: DataFrame, folder: str) -> StreamJob:
     breadth to its new one, so no rounding error builds up however often it is revised.
     """
     name = "skill_weights"
-    table = VersionedTable(skills.sparkSession, folder, name, ["t"])
+    schema = StructType.fromDDL("t int, skill string, s_n bigint, n bigint")
+    table = VersionedTable(skills.sparkSession, folder, name, ["t"]).create(schema)
 
     def move_rows(arrived: DataFrame, batch: int) -> None:
         history = files.join(folder, f"{name}_history")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from skillpanel.errors import InputError
-from skillpanel.models import forecast, imputation, jobs, latent, wages
+from skillpanel.models import embeddings, forecast, imputation, jobs, latent, wages
 from skillpanel.sources.tables import read_table
 from tests.brute_force import employer_profiles
 from tests.builders import bag, posting, skill, table
@@ -239,16 +239,24 @@ def _two_trades(spark):
 
 
 def test_embeddings_put_skills_of_one_trade_together(spark):
-    embeddings = latent.skill_embeddings(_two_trades(spark)[1], dimensions=4)
-    vectors = {row.skill: row.embedding for row in embeddings.collect()}
+    learned = embeddings.skill_embeddings(_two_trades(spark)[1])
+    vectors = {row.skill: row.embedding for row in learned.collect()}
     assert [np.linalg.norm(vector) for vector in vectors.values()] == approx([1] * 17)
-    related = latent.related_skills(embeddings).where(F.col("skill") != "lone").collect()
+    related = embeddings.related_skills(learned).where(F.col("skill") != "lone").collect()
     assert len(related) == 16 * 5
     for row in related:
         assert row.skill[:4] == row.related_skill[:4]
         assert row.cosine == approx(np.dot(vectors[row.skill], vectors[row.related_skill]))
 
 
+def test_related_skills_mostly_share_a_family_that_the_model_never_saw(spark, data_dir):
+    common = """SELECT skill, mode(skill_family) AS family FROM skill_rows
+                GROUP BY skill HAVING count(*) >= 10 AND family IS NOT NULL"""
+    family = dict(query(data_dir, common))
+    pairs = jobs.related_skills(spark, data_dir).select("skill", "related_skill").collect()
+    assert np.mean([family[a] == family[b] for a, b in pairs if {a, b} <= family.keys()]) >= 0.7
+
+
 def test_topics_follow_an_occupation_that_changes_trade(spark):
     found = latent.occupation_topics(*_two_trades(spark), topics=2).toPandas()
     assert found.groupby(["soc6", "t"]).share.sum().to_numpy() == approx(1)

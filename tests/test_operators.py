@@ -57,6 +57,15 @@ def test_pair_counts_of_baskets_that_span_tiles(spark):
     assert found == brute_force.shared_baskets(baskets)
 
 
+def test_sparing_the_largest_baskets_loses_no_pair(spark):
+    rng = random.Random(7)
+    baskets = [sorted(rng.sample(range(100), size)) for size in [90, 80, 70, 70, *[6] * 50]]
+    table = spark.createDataFrame(list(enumerate(baskets)), "basket int, items array<int>")
+    found = bag(pairs.pair_counts(table, 4, spare_largest=True))
+    shared = brute_force.shared_baskets(baskets)
+    assert found == Counter((a, b, n) for (a, b), n in shared.items() if n >= 4)
+
+
 def test_frequent_sets_have_no_size_limit(spark):
     rng = random.Random(2)
     baskets = [sorted(rng.sample(range(14), rng.randint(1, 5))) for _ in range(60)]
