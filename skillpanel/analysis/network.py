@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpanel.functions.periods import year_of
-from skillpanel.operators.graph import label_propagation, name_groups, pagerank
+from skillpanel.operators.graph import modularity_communities, name_groups, pagerank
 from skillpanel.operators.ordering import with_row_numbers
 from skillpanel.operators.pairs import frequent_sets, pair_counts
 from skillpanel.operators.skills import baskets, clean_skills
@@ -121,9 +121,10 @@ def yearly_communities(skills: DataFrame, min_shared: int = 2, min_z: float = 2.
         .join(years, "t_a")
         .withColumn("by_chance", F.expr("n_a / n_baskets * n_b"))
         .where(f"n_both - by_chance >= {min_z} * sqrt(by_chance)")
-        .selectExpr("a", "b", "(n_both - by_chance) / sqrt(double(n_a) * n_b) AS weight")
+        .withColumn("weight", F.expr("(n_both - by_chance) / sqrt(double(n_a) * n_b)"))
+        .selectExpr("t_a AS graph", "a", "b", "weight")
     )
-    labels = label_propagation(edges).toDF("node", "label")
+    labels = modularity_communities(edges).withColumnRenamed("community", "label")
     community = Window.partitionBy("label")
     return labels.join(nodes, "node").select(
         "t",

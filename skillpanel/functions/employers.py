@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skillpanel.functions.text import clean_name
+from skillpanel.functions.text import clean_name, is_text_marker
 
 # Legal forms of US companies, by how they may be written at the end of a name.
 PLAIN_OR_DOTTED_FORMS = ("lp", "llp", "lllp", "llc", "lc", "ltd", "co", "pllc", "rllp", "rlllp")
@@ -24,3 +24,8 @@ def normalize_employer(name: Column) -> Column:
     A marker gives null; a name with nothing left gives the empty text.
     """
     return F.regexp_replace(F.trim(F.lower(clean_name(name))), _TRAILING_FORMS, "")
+
+
+def names_an_employer(name: Column) -> Column:
+    """Whether normalizing leaves something. Few names need more than a look at their start."""
+    return ~is_text_marker(name) & (name.rlike(r"\A[^\s,]") | (normalize_employer(name) != ""))

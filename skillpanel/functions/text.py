@@ -15,7 +15,9 @@ CONTROLS = "\t\n\v\f\r"
 
 def is_text_marker(text: Column) -> Column:
     """Whether a text cell spells "missing"; null for a null cell."""
-    return text.isin(*MISSING_TEXT)
+    # Unlike IN, this compiles to a short loop, and stages with many columns stay small enough
+    # for the JVM to optimize.
+    return F.array_contains(F.expr(f"array{MISSING_TEXT}"), text)
 
 
 def is_number_marker(number: Column) -> Column:

@@ -5,9 +5,9 @@ number of employers or skills, and each is learned in one aggregation.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillpanel.errors import InputError
@@ -24,72 +24,63 @@ INDUSTRY_SMOOTHING = {"employer_clean": 0.1, "soc2": 20, "fips_state": 5000}
 TEST_SKILL_EVERY = 5
 
 
-def _features(rows: DataFrame, smoothing: Mapping[str, float]) -> DataFrame:
-    """Each posting's distinct non-null values of the given columns, hashed."""
-    entries = ", ".join(
-        f"struct(if({name} IS NULL, NULL, xxhash64('{name}', {name})) AS feature,"
-        f" {float(strength)}D AS smoothing)"
+def _value_sets(names: Iterable[str]) -> list[Column]:
+    return [F.expr(f"collect_set({name}) AS {name}") for name in names]
+
+
+def _features(smoothing: Mapping[str, float]) -> str:
+    """The values in a posting's sets as hashes, and one that all postings have."""
+    hashed = [
+        f"transform({name}, x -> (xxhash64('{name}', x) AS feature, {strength}D AS smoothing))"
         for name, strength in smoothing.items()
-    )
-    return rows.selectExpr(*POSTING_KEY, f"inline(array({entries}))").dropna().distinct()
+    ]
+    return f"concat(array((0L AS feature, 1D AS smoothing)), {', '.join(hashed)})"
 
 
-def naive_bayes(units: DataFrame, features: DataFrame, target: str) -> DataFrame:
+def naive_bayes(units: DataFrame, smoothing: Mapping[str, float], target: str) -> DataFrame:
     """Predict a two-digit code for every posting, learning from the ``label`` of earlier ones.
 
-    ``units`` has one row per posting and ``features`` its distinct ``feature`` values with their
-    ``smoothing``. A posting without a known feature gets the commonest label.
+    ``units`` has one row per posting, with a set of values in each column that ``smoothing`` names.
+    A posting without a known value gets the commonest label.
     """
-    units = materialize(units.withColumn("is_test", is_test_posting()))
-    training = units.where("NOT is_test AND label IS NOT NULL")
-    sizes = dict(training.groupBy("label").count().collect())
-    named = [*POSTING_KEY, "is_test", f"label AS {target}_known"]
-    if not sizes:
-        if units.isEmpty():
-            return units.selectExpr(*named, f"label AS {target}_predicted")
+    keys = [*POSTING_KEY, "is_test", "label"]
+    units = units.withColumn("is_test", is_test_posting())
+    units = materialize(units.selectExpr(*keys, f"{_features(smoothing)} AS features"))
+    is_training = "NOT is_test AND label IS NOT NULL"
+    sizes = dict(units.where(is_training).groupBy("label").count().collect())
+    if not sizes and not units.isEmpty():
         raise InputError(f"no posting before {FIRST_TEST_YEAR} has a {target} to learn from")
-    priors = {label: sizes[label] / sum(sizes.values()) for label in sorted(sizes)}
+    priors = {label: size / sum(sizes.values()) for label, size in sizes.items()} or {"0": 1.0}
 
-    evidence = [
-        F.expr(f"log1p(count_if(label = {label!r}) / (smoothing * {prior!r}D)) AS for_{place}")
-        for place, (label, prior) in enumerate(priors.items())
-    ]
-    labelled = features.join(training, list(POSTING_KEY))
-    model = materialize(labelled.groupBy("feature", "smoothing").agg(*evidence).drop("smoothing"))
-    scores = ", ".join(
-        f"struct(sum(for_{place}) + {math.log(prior)!r}D AS score, {label!r} AS label)"
-        for place, (label, prior) in enumerate(priors.items())
-    )
-    verdicts = (
-        features.join(model, "feature")
-        .groupBy(*POSTING_KEY)
-        .agg(F.expr(f"array_max(array({scores})).label AS verdict"))
-    )
-    predicted = F.coalesce("verdict", F.lit(max(priors, key=priors.get)))
-    return units.join(verdicts, list(POSTING_KEY), "left").select(
-        *map(F.expr, named),
-        predicted.cast(units.schema["label"].dataType).alias(f"{target}_predicted"),
-    )
+    features = units.selectExpr(*keys, "inline(features)")
+    evidence, scores = [], []
+    for i, (label, prior) in enumerate(sorted(priors.items())):
+        seen = f"sum(if(label = {label!r}, count, 0))"
+        evidence.append(F.expr(f"log1p({seen} / (smoothing * {prior}D)) AS for_{i}"))
+        scores.append(f"(sum(for_{i}) + {math.log(prior)}D AS score, {label!r} AS guess)")
+    counts = features.where(is_training).groupBy("feature", "smoothing", "label").count()
+    model = materialize(counts.groupBy("feature", "smoothing").agg(*evidence).drop("smoothing"))
+    best = F.expr(f"greatest({', '.join(scores)}, NULL).guess").cast(units.schema["label"].dataType)
+    predictions = features.join(model, "feature").groupBy(keys).agg(best.alias("guess"))
+    return predictions.toDF(*POSTING_KEY, "is_test", f"{target}_known", f"{target}_predicted")
 
 
 def impute_occupations(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Predict the occupation family of every posting that has skills, from those skills alone."""
-    features = materialize(_features(clean_skills(skills), OCCUPATION_SMOOTHING))
-    family = F.when(is_well_formed_soc(F.col("soc")), F.col("soc2"))
-    units = (
-        keyed_postings(postings, "soc", "soc2")
-        .groupBy(*POSTING_KEY)
-        .agg(F.min(family).alias("label"))
-        .join(features.select(*POSTING_KEY).distinct(), list(POSTING_KEY))
-    )
-    return naive_bayes(units, features, "soc2")
+    family = F.min(F.when(is_well_formed_soc(F.col("soc")), F.col("soc2"))).alias("label")
+    labels = keyed_postings(postings, "soc", "soc2").groupBy(*POSTING_KEY).agg(family)
+    asked = clean_skills(skills).groupBy(*POSTING_KEY).agg(*_value_sets(OCCUPATION_SMOOTHING))
+    return naive_bayes(labels.join(asked, list(POSTING_KEY)), OCCUPATION_SMOOTHING, "soc2")
 
 
 def impute_industries(postings: DataFrame) -> DataFrame:
     """Predict the sector of every posting from its employer, occupation family and state."""
-    rows = materialize(keyed_postings(postings, "naics2", *INDUSTRY_SMOOTHING).distinct())
-    units = rows.groupBy(*POSTING_KEY).agg(F.min("naics2").alias("label"))
-    return naive_bayes(units, _features(rows, INDUSTRY_SMOOTHING), "naics2")
+    units = (
+        keyed_postings(postings, "naics2", *INDUSTRY_SMOOTHING)
+        .groupBy(*POSTING_KEY)
+        .agg(F.min("naics2").alias("label"), *_value_sets(INDUSTRY_SMOOTHING))
+    )
+    return naive_bayes(units, INDUSTRY_SMOOTHING, "naics2")
 
 
 def _prevailing_family(tallies: DataFrame, keys: list[str], name: str) -> DataFrame:

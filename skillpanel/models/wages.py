@@ -16,6 +16,7 @@ from skillpanel.runtime import materialize, materialize_measured
 # How strongly each kind of predictor is shrunk: the rarer its values, the more.
 PREDICTOR_PENALTIES = {
     "intercept": 0,
+    "trend": 1,
     "soc2": 1,
     "soc6": 3,
     "naics2": 10,
@@ -24,13 +25,12 @@ PREDICTOR_PENALTIES = {
     "skill_family": 20,
     "skill_cluster": 50,
 }
-TREND_PENALTY = 1
 EMPLOYER_PENALTY = 5
 
 
-def _indicators(labels: str) -> str:
-    """Terms of value 1 for an array of (kind, text) structs."""
-    return f"transform({labels}, label -> struct(xxhash64(label) AS term, 1D AS value))"
+def _terms(value: str = "1D") -> str:
+    """The model terms of a row's ``labels``, an array of (kind, text) structs."""
+    return f"transform(labels, label -> struct(xxhash64(label) AS term, {value} AS value))"
 
 
 def _label(kind: str, text: str) -> str:
@@ -113,7 +113,7 @@ def skill_prices(postings: DataFrame, skills: DataFrame, penalty: float = 1.0) -
         .withColumn("term", F.xxhash64("label"))
     )
     coefficients = least_squares(
-        observations.withColumn("terms", F.expr(_indicators("labels"))),
+        observations.withColumn("terms", F.expr(_terms())),
         terms.where("label.kind <> 'intercept'").withColumn("penalty", F.lit(penalty)),
     )
     return terms.join(coefficients, "term").selectExpr(
@@ -140,7 +140,8 @@ def _described_postings(postings: DataFrame, skills: DataFrame) -> DataFrame:
         .groupBy(*POSTING_KEY)
         .agg(*[F.expr(f"collect_set({name}) AS {name}") for name in parents])
     )
-    single = ", ".join([_label("intercept", "''"), *[_label(name, name) for name in codes]])
+    always = [_label(kind, "''") for kind in ("intercept", "trend")]
+    single = ", ".join(always + [_label(name, name) for name in codes])
     several = [_labels(name, name) for name in parents]
     return ads.join(asked, list(POSTING_KEY), "left").select(
         *POSTING_KEY,
@@ -164,21 +165,20 @@ def predict_wages(postings: DataFrame, skills: DataFrame) -> DataFrame:
     )
     if measured["rows"] and not measured["training"]:
         raise InputError(f"no posting before {FIRST_TEST_YEAR} advertises pay to learn from")
-    trend = "array(struct(xxhash64('trend') AS term, years AS value))"
-    encoded = described.withColumn("terms", F.expr(f"concat({_indicators('labels')}, {trend})"))
-    training = encoded.where(is_training).selectExpr(
-        "*", "ln(wage_known) AS response", "1 AS weight"
-    )
+    value = "if(label.kind = 'trend', years, 1)"
+    training = described.where(is_training).withColumn("response", F.log("wage_known"))
     penalty_of = ", ".join(f"'{kind}', {penalty}" for kind, penalty in PREDICTOR_PENALTIES.items())
     labels = training.selectExpr("explode(labels) AS label").distinct()
-    penalties = labels.selectExpr(
-        "xxhash64(label) AS term", f"map({penalty_of})[label.kind] AS penalty"
-    ).union(postings.sparkSession.sql(f"SELECT xxhash64('trend'), {TREND_PENALTY}"))
+    coefficients = least_squares(
+        training.selectExpr(f"{_terms(value)} AS terms", "response", "1 AS weight"),
+        labels.selectExpr("xxhash64(label) AS term", f"map({penalty_of})[label.kind] AS penalty"),
+    )
 
     kept = [*POSTING_KEY, "is_test", "wage_known"]
     fitted = materialize(
-        encoded.selectExpr(*kept, "employer_clean", "inline(terms)")
-        .join(least_squares(training, penalties), "term")
+        described.withColumn("label", F.explode("labels"))
+        .withColumns({"term": F.xxhash64("label"), "value": F.expr(value)})
+        .join(coefficients, "term")
         .groupBy(*kept, "employer_clean")
         .agg(F.expr("sum(value * coefficient) AS log_wage"))
     )

@@ -1,19 +1,19 @@
 """Components, PageRank and communities of undirected graphs, as joins and aggregates.
 
 Nodes are longs. An edge list has each link once, in columns ``a`` and ``b``. No step gathers a
-node's neighbours in one row, so a hub costs no more than its edges.
+node's neighbours in one row.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpanel.operators.linear import conjugate_gradient
 from skillpanel.operators.ordering import top_n
-from skillpanel.runtime import materialize, materialize_measured, repeatedly_joined
+from skillpanel.runtime import materialize, materialize_measured
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -108,33 +108,42 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataF
     return visits.withColumn("score", F.col("score") / visits.agg(F.sum("score")).scalar())
 
 
-def label_propagation(
-    edges: DataFrame, max_iterations: int = 12, settled: float = 0.02
+def _best_mergers(links: DataFrame, resolution: float) -> DataFrame:
+    """Each community ``a`` whose best partner ``b``, by gain in modularity, is the stronger one."""
+    gains = (
+        links.withColumn("other", F.sum("weight").over(Window.partitionBy("b")))
+        .withColumn("strength", F.sum("weight").over(Window.partitionBy("a")))
+        .withColumn("gain", F.expr(f"weight - {resolution}D * strength / total * other"))
+    )
+    best = top_n(gains.where("a <> b AND gain > 0"), ["a"], [F.desc("gain"), "b"], 1)
+    return best.where("other > strength OR other = strength AND b < a").select("a", "b")
+
+
+def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    joined = rows.join(moves.toDF(column, "target"), column, "left")
+    return joined.withColumn(column, F.coalesce("target", column)).select(rows.columns)
+
+
+def modularity_communities(
+    edges: DataFrame, resolution: float = 1.0, max_levels: int = 12
 ) -> DataFrame:
-    """The ``community`` of each linked ``node``, by weighted voting (Raghavan et al., 2007).
+    """The ``community`` of each linked ``node``, by greedy agglomeration (Clauset et al., 2004).
 
-    Nodes start out with their strongest neighbour and keep half that link's ``weight`` as a vote
-    for their own label, which damps the swapping of labels between neighbours. Voting ends when at
-    most the share ``settled`` of the nodes still moves.
+    Edges have a ``weight`` and belong to a ``graph``; all graphs are solved together. On each
+    level every community joins its best partner, if that one is stronger and stays put itself, and
+    the graph is contracted. A higher ``resolution`` gives smaller communities.
     """
-    links = both_ways(materialize(edges))
-    starts, size = materialize_measured(
-        links.groupBy("a").agg(
-            F.expr("least(a, max_by(b, (weight, ~b))) AS label"),
-            F.expr("max(weight) / 2 AS inertia"),
-        ),
-        n="count(*)",
-    )
-    votes = links.unionByName(starts.selectExpr("a", "a AS b", "inertia AS weight"))
-    labels = starts
-    with repeatedly_joined(votes, size["n"], join_key="b", group_key="a") as grouped_with:
-        for _ in range(max_iterations):
-            # Rounding makes ties independent of the order in which the weights were added.
-            tallies = grouped_with(labels.selectExpr("a AS b", "label"), "label").agg(
-                F.expr("rint(sum(weight) * 1e9) AS tally"), F.expr("any(a = b) AS is_own")
-            )
-            winners = top_n(tallies, ["a"], [F.desc("tally"), "label"], 1)
-            labels, measured = materialize_measured(winners, moving="avg(int(NOT is_own))")
-            if (measured["moving"] or 0) <= settled:
-                break
-    return labels.selectExpr("a AS node", "label AS community")
+    # Whole numbers make ties independent of the order in which weights are added.
+    edges = materialize(edges.withColumn("weight", F.ceil(F.col("weight") * 1e6)))
+    totals = edges.groupBy("graph").agg(F.expr("2 * sum(weight) AS total"))
+    links = materialize(both_ways(edges.join(totals, "graph").select("a", "b", "total", "weight")))
+    members = links.selectExpr("a AS node", "a AS community").distinct()
+    for _ in range(max_levels):
+        wishes, counted = materialize_measured(_best_mergers(links, resolution), n="count(*)")
+        if not counted["n"]:
+            break
+        moves = wishes.join(wishes.selectExpr("a AS b"), "b", "left_anti").select("a", "b")
+        members = _moved(members, "community", moves)
+        contracted = _moved(_moved(links, "a", moves), "b", moves).groupBy("a", "b", "total")
+        links = materialize(contracted.agg(F.sum("weight").alias("weight")))
+    return members

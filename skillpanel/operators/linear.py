@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillpanel.operators.pairs import tiled_pairs
-from skillpanel.runtime import materialize_measured, repeatedly_joined
+from skillpanel.runtime import cached, materialize_measured
 
 # The response travels as one more term, so a single pass gives both sides of the equations.
 RESPONSE = -(2**63) + 1
 # Up to this many unknowns the summed equations, at most 128 MiB, are solved directly.
 MAX_DIRECT_UNKNOWNS = 4096
+# Up to this many, the vectors of an iterative solution are broadcast: well under 100 MB.
+MAX_BROADCAST_UNKNOWNS = 1_000_000
 # A sum of squares below this is rounding noise: the data say nothing about that unknown.
 _NO_INFORMATION = 1e-6
 
@@ -100,10 +102,14 @@ def conjugate_gradient(
     carried = [F.expr(f"sum(if(i = j, {name}, 0)) AS {name}") for name in ("x", "r", "p", "ap")]
     product = F.expr("sum(entry * r) AS ar")
     first = previous = step = None
-    with repeatedly_joined(entries, size["n"], join_key="j", group_key="i") as grouped_with:
+    # With broadcast vectors an iteration shuffles nothing. Without, the matrix still stays put.
+    fits = size["n"] <= MAX_BROADCAST_UNKNOWNS
+    home = "i" if fits else "j"
+    with cached(entries.repartition(home).sortWithinPartitions(home)) as held:
         for _ in range(max_iterations):
+            joined = held.join(F.broadcast(state) if fits else state, "j")
             state, sums = materialize_measured(
-                grouped_with(state).agg(*carried, product), rr="sum(r * r)", rar="sum(r * ar)"
+                joined.groupBy("i").agg(*carried, product), rr="sum(r * r)", rar="sum(r * ar)"
             )
             residual = sums["rr"] or 0.0
             first = residual if first is None else first

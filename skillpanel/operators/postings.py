@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skillpanel.errors import require_columns
 from skillpanel.functions import codes
-from skillpanel.functions.employers import normalize_employer
+from skillpanel.functions.employers import names_an_employer, normalize_employer
 from skillpanel.functions.periods import year_of
 from skillpanel.functions.text import MISSING_NUMBER, known_number, known_text, non_empty
 from skillpanel.functions.wages import is_credible_pay, wage_midpoint
@@ -66,6 +66,8 @@ def having(raw: DataFrame, *names: str) -> DataFrame:
     for name in names:
         if name == "posting_id":
             raw = identified(raw)
+        elif name == "employer_clean":
+            raw = raw.where(names_an_employer(F.col("employer")))
         elif name not in ("ym", "t"):
             raw = raw.where(posting_column(name).isNotNull())
     return raw

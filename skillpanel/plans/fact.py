@@ -18,13 +18,13 @@ FACT_DIMENSIONS = ("soc6", "soc4", "soc2", "occ_type", "naics3", "naics2", "empl
 def build_fact(raw_postings: DataFrame, raw_skills: DataFrame) -> DataFrame:
     """One row per pair of a posting row and a skill row of the same id and month.
 
-    No posting is dropped for a missing dimension. Repeated rows stay repeated here, so the join is
-    left to adaptive execution, which splits a hot posting among tasks.
+    No posting is dropped for a missing dimension. Repeated rows stay repeated here, so the last
+    join is a merge join, in which adaptive execution splits a hot posting among tasks.
     """
     skills = clean_skills(raw_skills)
     breadths = skill_profiles(skills).select(*POSTING_KEY, *BREADTHS)
     postings = keyed_postings(raw_postings, "t", *FACT_DIMENSIONS).join(breadths, list(POSTING_KEY))
-    return postings.join(skills, list(POSTING_KEY)).selectExpr(
+    return postings.join(skills.hint("merge"), list(POSTING_KEY)).selectExpr(
         "posting_id", "ym", "t", *FACT_DIMENSIONS, *NAME_COLUMNS, *BREADTHS
     )
 

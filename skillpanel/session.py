@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Many stages explode compact arrays, so few shuffled bytes can still mean much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM only interprets methods beyond this size, which is slower than unfused operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

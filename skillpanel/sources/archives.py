@@ -24,9 +24,6 @@ from skillpanel.sources.unzip import SOUND
 MISSING_COLUMNS = "missing_columns"
 SURPLUS_FIELDS = "surplus_fields"
 
-# A larger archive is parsed by several tasks, in runs of this many records.
-RECORDS_PER_TASK = 200_000
-
 _BLOCK_SCHEMA = from_arrow_schema(pa.schema(unzip.BLOCK_FIELDS))
 
 
@@ -155,8 +152,7 @@ def unpack(archives: DataFrame, layout: Layout, max_records: int | None = None)
     if not set(unzip.CONTENT_COLUMNS) & set(archives.columns):
         raise InputError("the deliveries need a column file_bytes or file_uri")
     encoding, member = layout.encoding, layout.member
-    width = full_width(archives.sparkSession)
-    blocks = archives.repartition(width, "file_path").mapInArrow(
+    blocks = archives.repartition(full_width(archives.sparkSession), "file_path").mapInArrow(
         lambda batches: unzip.inflate(batches, encoding, member, max_records),
         StructType([*archives.drop(*unzip.CONTENT_COLUMNS).schema, *_BLOCK_SCHEMA]),
     )
@@ -165,11 +161,17 @@ def unpack(archives: DataFrame, layout: Layout, max_records: int | None = None)
     judged = blocks.withColumn(
         "status", F.when(lacks_columns, MISSING_COLUMNS).otherwise(F.col("status"))
     ).where(f"first_record = 0 OR status = '{SOUND}'")
-    runs = judged.withColumn("run", F.expr(f"first_record DIV {RECORDS_PER_TASK}"))
-    if archives.isStreaming or "ym" not in archives.columns:
-        spread = runs.repartition("file_path", "run")
-    elif is_small(archives):
-        spread = runs.repartition(width, "ym", "run")
-    else:
-        spread = runs.hint("rebalance", "ym", "run")
-    return Unpacked(spread.drop("run"), layout)
+    return Unpacked(_spread_blocks(judged, adaptively=not is_small(archives)), layout)
+
+
+def _spread_blocks(blocks: DataFrame, adaptively: bool) -> DataFrame:
+    """Gather the first blocks of archives by month, and deal the others out in runs.
+
+    An archive of n blocks makes about sqrt(n) runs: many tasks, yet few files where it is stored.
+    """
+    place = f"floor(sqrt(first_record DIV {unzip.RECORDS_PER_BLOCK}))"
+    home = "ym" if "ym" in blocks.columns else "file_path"
+    runs = blocks.selectExpr("*", f"if({place} = 0, hash({home}), hash(file_path, {place})) AS run")
+    if adaptively and not blocks.isStreaming:
+        return runs.hint("rebalance", "run").drop("run")
+    return runs.repartition(full_width(blocks.sparkSession), "run").drop("run")

@@ -116,12 +116,11 @@ class VersionedTable:
         unchanged = self.read(periods).join(rows, list(keys), "left_anti")
         self.replace(rows.unionByName(unchanged), batch=batch)
 
-    def add(self, changes: DataFrame, amount: str, batch: str | int) -> None:
-        """Add to a stored whole number, keyed by all other columns. Totals of zero are removed."""
+    def add(self, changes: DataFrame, keys: Sequence[str], batch: str | int) -> None:
+        """Add the changes' other columns to the stored ones of the same keys."""
         rows, periods = self._received(changes)
-        both = rows.unionByName(self.read(periods))
-        totals = both.groupBy(*changes.drop(amount).columns).agg(F.sum(amount).alias(amount))
-        self.replace(totals.where(f"{amount} <> 0"), periods, batch)
+        sums = [F.sum(name).alias(name) for name in changes.drop(*keys).columns]
+        self.replace(rows.unionByName(self.read(periods)).groupBy(*keys).agg(*sums), batch=batch)
 
     def superseded_folders(self) -> list[str]:
         """Version folders without current rows, which a retention policy may remove."""

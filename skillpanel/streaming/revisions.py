@@ -5,7 +5,7 @@ for a state store; the rows are appended to a Parquet history instead. A batch r
 postings that it touches and adds the difference that it makes to the stored totals.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,26 +17,27 @@ from skillpanel.sources.tables import write_with_periods
 from skillpanel.sources.versioned import VersionedTable
 from skillpanel.streaming.running import StreamJob
 
+# Weights are kept in fixed point, so that taking back an earlier contribution leaves no residue.
+WEIGHT_TYPE = "decimal(38, 18)"
 
-def _with_earlier_rows(arrived: DataFrame, history: str, batch: int, period: str) -> DataFrame:
-    """Add a batch to the history, and return it with all earlier rows of its ids and periods.
+
+def _remember(
+    spark: SparkSession, arrived: DataFrame, history: str, batch: int, period: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a batch to the history. Return all rows of its periods, and the ids that it touches.
 
     ``is_new`` marks the batch's own rows. A batch that is run again overwrites its own folder.
-    Files are sorted by period, so their statistics let the scan skip the untouched periods.
+    Files are sorted by month, so their statistics let the scan skip the other periods.
     """
-    path = files.join(history, f"batch={batch}")
-    periods = write_with_periods(arrived.sortWithinPartitions(*POSTING_KEY), path, period)
-    stored = arrived.sparkSession.read.schema(arrived.schema).parquet(path)
-    fresh = stored.withColumn("is_new", F.lit(True))
-    if batch == 0:
-        return fresh
-    earlier = (
-        arrived.sparkSession.read.schema(arrived.schema)
+    ordered = arrived.sortWithinPartitions(*POSTING_KEY)
+    periods = write_with_periods(ordered, files.join(history, f"batch={batch}"), period)
+    rows = (
+        spark.read.schema(arrived.schema)
         .parquet(history)
-        .where(f"batch < {batch} AND {period} IN ({', '.join(map(str, periods)) or 'NULL'})")
-        .join(stored.select(period, "posting_id").distinct(), [period, "posting_id"], "left_semi")
+        .where(f"{period} IN ({', '.join(map(str, periods)) or 'NULL'})")
+        .withColumn("is_new", F.col("batch") == batch)
     )
-    return fresh.unionByName(earlier.drop("batch").withColumn("is_new", F.lit(False)))
+    return rows, rows.where("is_new").select(period, "posting_id").distinct()
 
 
 def cluster_demand(postings: DataFrame, skills: DataFrame, folder: str) -> StreamJob:
@@ -44,28 +45,33 @@ def cluster_demand(postings: DataFrame, skills: DataFrame, folder: str) -> Strea
 
     Either side may arrive first. A posting is counted in the batch that completes its first match.
     """
-    name, keys = "cluster_demand", ["soc6", "t", "skill_cluster"]
+    spark, name, keys = postings.sparkSession, "cluster_demand", ["soc6", "t", "skill_cluster"]
     schema = StructType.fromDDL("soc6 string, t int, skill_cluster string, n bigint")
-    table = VersionedTable(postings.sparkSession, folder, name, ["t"]).create(schema)
-    arrivals = (
-        keyed_postings(civilian(postings), "soc6")
-        .unionByName(classified_skills(skills, "skill_cluster"), allowMissingColumns=True)
-        .withColumn("t", year_of(F.col("ym")))
-    )
+    table = VersionedTable(spark, folder, name, ["t"]).create(schema)
+    history = files.join(folder, f"{name}_history")
 
     def count_first_matches(arrived: DataFrame, batch: int) -> None:
-        history = files.join(folder, f"{name}_history")
-        rows = _with_earlier_rows(arrived.distinct(), history, batch, "t")
-        posted = rows.selectExpr(*POSTING_KEY, "soc6", "t", "is_new AS newly_posted").dropna()
-        asked = rows.selectExpr(*POSTING_KEY, "skill_cluster", "is_new AS newly_asked").dropna()
+        rows, touched = _remember(spark, arrived.distinct(), history, batch, "t")
+        posted = rows.where("soc6 IS NOT NULL").join(touched, touched.columns, "left_semi")
+        asked = rows.where("skill_cluster IS NOT NULL").selectExpr(
+            *touched.columns, "skill_cluster", "ym AS asked_ym", "is_new AS newly_asked"
+        )
+        # Comparing months outside the join key keeps all listings of an id and year together.
         first_matches = (
-            posted.join(asked, list(POSTING_KEY))
+            posted.drop("skill_cluster")
+            .join(asked, touched.columns)
+            .where("ym - asked_ym = 0")
             .groupBy(*keys, "posting_id")
-            .agg(F.expr("every(newly_posted OR newly_asked) AS is_first"))
+            .agg(F.expr("every(is_new OR newly_asked) AS is_first"))
             .where("is_first")
         )
-        table.add(first_matches.groupBy(keys).agg(F.count("*").alias("n")), "n", batch)
+        table.add(first_matches.groupBy(keys).agg(F.count("*").alias("n")), keys, batch)
 
+    arrivals = (
+        keyed_postings(civilian(postings), "soc6")
+        .unionByName(classified_skills(skills, "skill_cluster"), allowMissingColumns=True)
+        .withColumn("t", year_of(F.col("ym")))
+    )
     writer = arrivals.writeStream.foreachBatch(count_first_matches)
     return StreamJob(writer, folder, name, table.read)
 
@@ -73,31 +79,35 @@ def cluster_demand(postings: DataFrame, skills: DataFrame, folder: str) -> Strea
 def skill_weights(skills: DataFrame, folder: str) -> StreamJob:
     """Keep each skill's yearly rows and weight, the sum of 1 / distinct skills of the posting.
 
-    Rows are stored as whole numbers per breadth. When a posting grows, its rows move from its old
-    breadth to its new one, so no rounding error builds up however often it is revised.
+    When a posting grows, what its rows weighed before is taken back and their new weight added.
     """
-    name = "skill_weights"
-    schema = StructType.fromDDL("t int, skill string, s_n bigint, n bigint")
-    table = VersionedTable(skills.sparkSession, folder, name, ["t"]).create(schema)
-
-    def move_rows(arrived: DataFrame, batch: int) -> None:
-        history = files.join(folder, f"{name}_history")
-        rows = _with_earlier_rows(collapse_copies(arrived), history, batch, "ym")
-        per_skill = rows.groupBy(*POSTING_KEY, "skill").agg(
-            F.expr("sum(copies) AS now"), F.expr("sum(if(is_new, NULL, copies)) AS before")
-        )
+    spark, name, keys = skills.sparkSession, "skill_weights", ["t", "skill"]
+    schema = StructType.fromDDL(f"t int, skill string, n bigint, weight {WEIGHT_TYPE}")
+    table = VersionedTable(spark, folder, name, ["t"]).create(schema)
+    history = files.join(folder, f"{name}_history")
+
+    def revise(arrived: DataFrame, batch: int) -> None:
+        rows, touched = _remember(spark, collapse_copies(arrived), history, batch, "ym")
         posting = Window.partitionBy(*POSTING_KEY)
-        moves = (
-            per_skill.withColumn("t", year_of(F.col("ym")))
-            .withColumns({f"s_n_{when}": F.count(when).over(posting) for when in ("now", "before")})
-            .selectExpr("t", "skill", "stack(2, s_n_now, now, s_n_before, -before) AS (s_n, n)")
+        weights = {
+            f"weight_{when}": (F.col(when) / F.count(when).over(posting)).cast("decimal(30, 18)")
+            for when in ("now", "before")
+        }
+        changes = (
+            rows.join(touched, touched.columns, "left_semi")
+            .groupBy(*POSTING_KEY, "skill")
+            .agg(F.expr("sum(copies) AS now"), F.expr("sum(if(is_new, NULL, copies)) AS before"))
+            .withColumns(weights | {"t": year_of(F.col("ym"))})
+            .groupBy(keys)
+            .agg(
+                F.expr("sum(now - coalesce(before, 0)) AS n"),
+                F.expr("sum(weight_now - coalesce(weight_before, 0)) AS weight"),
+            )
         )
-        changes = moves.dropna().groupBy("t", "skill", "s_n").agg(F.sum("n").alias("n"))
-        table.add(changes, "n", batch)
+        table.add(changes, keys, batch)
 
-    def weights() -> DataFrame:
-        by_skill = table.read().groupBy("t", "skill")
-        return by_skill.agg(F.expr("sum(n) AS n"), F.expr("sum(n / s_n) AS weight"))
+    def current_weights() -> DataFrame:
+        return table.read().withColumn("weight", F.col("weight").cast("double"))
 
-    arrivals = clean_skills(skills, ["skill"])
-    return StreamJob(arrivals.writeStream.foreachBatch(move_rows), folder, name, weights)
+    writer = clean_skills(skills, ["skill"]).writeStream.foreachBatch(revise)
+    return StreamJob(writer, folder, name, current_weights)

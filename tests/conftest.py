@@ -51,7 +51,7 @@ def as_on_a_cluster(spark, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     monkeypatch.setattr("skillpanel.runtime.SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr("skillpanel.runtime.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("skillpanel.operators.linear.MAX_BROADCAST_UNKNOWNS", 0)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -225,14 +225,13 @@ def test_limits_count_rejected_records_and_unusable_months_are_reported(
     assert ("b", "201501", "missing", "sound") in left_out
 
 
-def test_one_large_archive_is_parsed_by_many_tasks(spark, monkeypatch, as_on_a_cluster):
-    monkeypatch.setattr("skillpanel.sources.archives.RECORDS_PER_TASK", 2_000)
-    content = zipped({"s.txt": tsv(SKILL_HEADER, *[(i, "a", "C", "F") for i in range(1, 30_001)])})
+def test_one_large_archive_is_parsed_by_many_tasks(spark, as_on_a_cluster):
+    content = zipped({"s.txt": tsv(SKILL_HEADER, *[(i, "a", "C", "F") for i in range(1, 99_001)])})
     deliveries = table(spark, "feed_archives", [delivery("a/Skill/2015-01.zip", content)])
     entries = unpack(monthly_archives(deliveries, SKILL_LAYOUT), SKILL_LAYOUT).entries()
     placed = entries.where("record_no = posting_id").selectExpr("spark_partition_id() AS task")
     sizes = dict(placed.groupBy("task").count().collect())
-    assert sum(sizes.values()) == 30_000 and len(sizes) > 3
+    assert sum(sizes.values()) == 99_000 and len(sizes) > 3
 
 
 def test_redelivered_months(spark, folder):

@@ -34,12 +34,12 @@ def test_versioned_table_replaces_only_the_named_periods(spark, tmp_path):
     assert stored.partitions() == {1, 2, 3} and stored.read([3, 4]).count() == 0
 
     for _ in range(2):
-        stored.add(rows((1, "a", -1), (2, "b", 5), (2, "c", 1)), "n", batch=0)
+        stored.add(rows((1, "a", -1), (2, "b", 5), (2, "c", 1)), ["t", "name"], batch=0)
     stored.upsert(rows((2, "c", 9)), ["t", "name"], batch=1)
     stored.upsert(rows(), ["t", "name"], batch=2)
-    assert bag(stored.read()) == Counter([(2, "b", 7), (2, "c", 9)])
+    assert bag(stored.read()) == Counter([(1, "a", 0), (2, "b", 7), (2, "c", 9)])
     assert stored.batches() == [0, 1, 2]
-    assert [int(Path(folder).name[1:]) for folder in stored.superseded_folders()] == [1, 2, 3]
+    assert [int(Path(folder).name[1:]) for folder in stored.superseded_folders()] == [1, 2]
 
 
 def test_a_batch_of_values_offered_twice_counts_once(spark, tmp_path):
