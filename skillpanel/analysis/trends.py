@@ -9,6 +9,7 @@ from skillpanel.operators.postings import civilian, keyed_postings
 from skillpanel.operators.skills import (
     clean_skills,
     explode_mentions,
+    has_hot_id,
     join_profiles,
     match_postings,
     skill_profiles,
@@ -42,6 +43,7 @@ def occupation_skill_change(postings: DataFrame, skills: DataFrame) -> DataFrame
     profiled = join_profiles(
         keyed_postings(civilian(postings), "soc6", "t"),
         skill_profiles(clean_skills(skills, ["skill"])),
+        hot=has_hot_id(postings),
     )
     weights = (
         explode_mentions(profiled)

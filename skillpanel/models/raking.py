@@ -1,4 +1,4 @@
-"""Calibrate posting weights by iterative proportional fitting (Deming and Stephan, 1940)."""
+"""Calibrate posting weights by iterative proportional fitting, also known as raking."""
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window

@@ -75,7 +75,7 @@ def summary_rows(fact: DataFrame, dims: Sequence[str], wages: Sequence[str] = ()
         F.expr("sum(copies) AS n"),
         *[part for wage in wages for part in state_aggregates(wage, f"{wage}_", "copies")],
     )
-    states = histogram.repartition(full_width(fact.sparkSession), *keys).selectExpr(
+    states = histogram.repartition(full_width(fact), *keys).selectExpr(
         "*",
         *[f"n AS {name}_n" for name in BREADTHS],
         *[f"double({name}) AS {name}_mean" for name in BREADTHS],

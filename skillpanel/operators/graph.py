@@ -1,7 +1,8 @@
 """Components, PageRank and communities of undirected graphs, as joins and aggregates.
 
 Nodes are longs. An edge list has each link once, in columns ``a`` and ``b``. No step gathers a
-node's neighbours in one row.
+node's neighbours in one row. Aggregates are stored before they are joined back, because adaptive
+execution can split the rows of a hub only if both sides of a join come straight from a shuffle.
 """
 
 from collections.abc import Iterable, Iterator
@@ -41,7 +42,7 @@ def _merge_stars(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges with ``a > b`` (Kiveris et al., 2014)."""
 
     def lowest_neighbours(links: DataFrame) -> DataFrame:
-        return links.groupBy("a").agg(F.min("b").alias("lowest"))
+        return materialize(links.groupBy("a").agg(F.min("b").alias("lowest")))
 
     shortcuts = edges.join(lowest_neighbours(edges).toDF("b", "lowest"), "b", "left")
     large = materialize(shortcuts.selectExpr("a", "coalesce(lowest, b) AS b").distinct())
@@ -77,7 +78,7 @@ def name_groups(nodes: DataFrame, edges: DataFrame, name: str, precedence: str)
     groups = placed.groupBy("component").agg(
         F.expr(f"min_by({name}, {precedence}) AS group_name"), F.expr("count(*) AS group_size")
     )
-    return placed.join(groups, "component").drop("component", "node")
+    return placed.join(materialize(groups), "component").drop("component", "node")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -25,7 +25,7 @@ def tiled_pairs(rows: DataFrame, items: str, tile_size: int = TILE_SIZE) -> Data
         rows.selectExpr(*others, f"{chunks} AS chunks")
         .selectExpr("*", "posexplode_outer(chunks) AS (place, side)")
         .selectExpr(*others, "side", "explode(slice(chunks, place + 1, size(chunks))) AS top")
-        .repartition(full_width(rows.sparkSession))
+        .repartition(full_width(rows))
         .selectExpr(*others, "top", "explode_outer(side) AS a")
         .selectExpr(*others, "a", "explode_outer(top) AS b")
         .where("a <= b")

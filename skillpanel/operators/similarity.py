@@ -62,7 +62,7 @@ def _best_matches(block: pa.Table, k: int) -> pa.Table:
 
 
 def _match_within(rows: DataFrame, block: Sequence[str], k: int) -> DataFrame:
-    spread = rows.repartition(full_width(rows.sparkSession), *block)
+    spread = rows.repartition(full_width(rows), *block)
     return spread.groupBy(*block).applyInArrow(lambda rows: _best_matches(rows, k), _MATCH_SCHEMA)
 
 
@@ -108,7 +108,7 @@ def _match_nearby(vectors: DataFrame, orderings: range, k: int, block_size: int)
     uniform = "(shiftrightunsigned(xxhash64(e.feature, ordering), 11) + 1) / pow(2, 53)"
     wait = f"-ln({uniform}) / (pow(e.value, 2) + 1e-300) AS wait"
     draws = f"transform(vector, e -> ({wait}, if(e.value > 0, e.feature, ~e.feature) AS feature))"
-    repeated = vectors.repartition(full_width(vectors.sparkSession), "entity").selectExpr(
+    repeated = vectors.repartition(full_width(vectors), "entity").selectExpr(
         "*", f"explode(sequence({orderings[0]}, {orderings[-1]})) AS ordering"
     )
     signed = repeated.selectExpr(
@@ -168,7 +168,7 @@ def one_edit_links(names: DataFrame, name: str) -> DataFrame:
     before = f"substring({name}, 1, slot DIV 2)"
     after = f"substring({name}, (slot + 1) DIV 2 + 1)"
     hashed = (
-        names.repartition(full_width(names.sparkSession), "node")
+        names.repartition(full_width(names), "node")
         .selectExpr("node", name, f"explode(sequence(0, 2 * length({name}))) AS slot")
         .selectExpr("node", "slot", f"xxhash64(slot DIV 2, {before}, {after}) AS pattern")
     )

@@ -19,7 +19,7 @@ from skillpanel.functions.text import (
     strip_controls,
 )
 from skillpanel.operators.postings import POSTING_KEY, having, identified, keyed_postings
-from skillpanel.runtime import is_small
+from skillpanel.runtime import full_width, is_small
 
 
 class Level(NamedTuple):
@@ -37,8 +37,9 @@ LEVELS = (SKILL, CLUSTER, FAMILY)
 NAME_COLUMNS = tuple(level.column for level in LEVELS)
 BREADTHS = tuple(level.breadth for level in LEVELS)
 
-# The rows of one id may be sent to one task as they are, up to about this many.
-MAX_ROWS_PER_ID = 20_000
+# An id with more skill rows, or more posting rows, than this is hot: one task should not get them.
+MAX_SKILL_ROWS_PER_ID = 20_000
+MAX_POSTING_ROWS_PER_ID = 2_000
 
 
 def mark_cleaned(skills: DataFrame) -> DataFrame:
@@ -113,12 +114,12 @@ def skill_breadth(skills: DataFrame) -> DataFrame:
     return baskets(skills).selectExpr(*POSTING_KEY, "bigint(size(items)) AS s_n")
 
 
-def has_hot_id(rows: DataFrame, max_rows: int = MAX_ROWS_PER_ID) -> bool:
+def has_hot_id(rows: DataFrame, max_rows: int = MAX_POSTING_ROWS_PER_ID) -> bool:
     """Whether some posting id has around ``max_rows`` rows or more, judged from a sample.
 
     An id at the limit is missed once in 10^8 times. The answer only selects a plan.
     """
-    sampled = rows.select("posting_id").sample(min(100 / max_rows, 1.0), seed=0)
+    sampled = identified(rows).select("posting_id").sample(min(100 / max_rows, 1.0), seed=0)
     return sampled.groupBy("posting_id").count().where("count >= 50").count() > 0
 
 
@@ -132,7 +133,7 @@ def skill_profiles(skills: DataFrame) -> DataFrame:
     levels = [level for level in LEVELS if level.column in skills.columns]
     names = [level.column for level in levels]
     rows = skills.selectExpr(*POSTING_KEY, *names, "1L AS copies")
-    if is_small(rows) or has_hot_id(rows):
+    if is_small(rows) or has_hot_id(rows, MAX_SKILL_ROWS_PER_ID):
         rows = collapse_copies(rows)
     nested = (
         rows.repartition("posting_id")
@@ -149,14 +150,20 @@ def skill_profiles(skills: DataFrame) -> DataFrame:
     return nested.selectExpr("*", *breadths)
 
 
-def join_profiles(postings: DataFrame, profiles: DataFrame) -> DataFrame:
+def join_profiles(postings: DataFrame, profiles: DataFrame, hot: bool) -> DataFrame:
     """Join clean postings to the skill profile of their id and month, with their ``copies``.
 
     The month is compared outside the join key. The result thus stays partitioned by id alone, and
     counting distinct ids over the months of a year needs no further shuffle of the joined rows.
+    If the postings have a ``hot`` id, that is given up: adaptive execution may split the join, and
+    its rows are dealt out evenly before their mentions are exploded.
     """
-    distinct = collapse_copies(postings).repartition("posting_id")
-    joined = distinct.join(profiles.withColumnRenamed("ym", "skills_ym"), "posting_id")
+    distinct = collapse_copies(postings)
+    if hot:
+        joined = distinct.join(profiles.hint("merge"), list(POSTING_KEY))
+        return joined.repartition(full_width(joined))
+    by_id = distinct.repartition("posting_id")
+    joined = by_id.join(profiles.withColumnRenamed("ym", "skills_ym"), "posting_id")
     return joined.where("ym - skills_ym = 0").drop("skills_ym")
 
 

@@ -22,6 +22,7 @@ from skillpanel.operators.skills import (
     clean_skills,
     collapse_copies,
     explode_mentions,
+    has_hot_id,
     join_profiles,
     skill_profiles,
 )
@@ -117,7 +118,7 @@ def build_panel(
     """
     postings = prepare_postings(raw_postings, config, wages)
     skills = clean_skills(raw_skills).where(in_months(config.file_months))
-    profiled = join_profiles(postings, skill_profiles(skills))
+    profiled = join_profiles(postings, skill_profiles(skills), hot=has_hot_id(raw_postings))
     by_posting = profiled.drop("mentions").withColumn("copies", F.expr("copies * n_mentions"))
     shape = PanelShape(config, survey_wages=wages.survey is not None)
     return measure_panel(explode_mentions(profiled), by_posting, shape)

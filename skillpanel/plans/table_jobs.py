@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from skillpanel.functions.periods import year_of
 from skillpanel.operators.moments import finalize_moments, merge_moments, moments
 from skillpanel.operators.ordering import with_row_numbers
-from skillpanel.operators.postings import (
-    POSTING_KEY,
-    complete_postings,
-    having,
-    keyed_postings,
-    paid,
-)
+from skillpanel.operators.postings import complete_postings, paid
 from skillpanel.operators.skills import clean_skills, match_postings, skill_breadth
 from skillpanel.plans import deliveries
 from skillpanel.plans.fact import store_fact
@@ -133,10 +127,9 @@ def breadth_moments_finalize(
 ) -> DataFrame:
     """Store monthly moments of skills per posting by employer, and derive yearly figures."""
     postings, skills = read_postings_and_skills(spark, data_dir)
-    breadths = keyed_postings(having(postings, "employer"), "employer").join(
-        skill_breadth(clean_skills(skills, ["skill"])), list(POSTING_KEY)
-    )
-    monthly = moments(breadths, ["employer", "ym"], "s_n")
+    breadths = match_postings(postings, skill_breadth(clean_skills(skills, ["skill"])), "employer")
+    states = breadths.selectExpr("employer", "ym", "copies AS n", "double(s_n) AS mean", "0D AS m2")
+    monthly = merge_moments(states, ["employer", "ym"])
     stored = store_table(monthly, output_folder(spark, output_dir), "breadth_moment_states")
     yearly = merge_moments(stored.withColumn("t", year_of(F.col("ym"))), ["employer", "t"])
     return finalize_moments(yearly)

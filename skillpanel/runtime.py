@@ -92,10 +92,14 @@ def is_small(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) < SMALL_INPUT_BYTES
 
 
-def full_width(spark: SparkSession) -> int:
-    """Partitions for a stage whose work is large although its input is small in bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+def full_width(rows: DataFrame) -> int:
+    """Partitions for a stage that does much work per byte: one per MiB, and one per core at least.
+
+    Adaptive execution would merge such partitions, since it goes by their bytes alone.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(estimated_bytes(rows) // 2**20, most))
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:

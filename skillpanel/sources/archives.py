@@ -152,7 +152,7 @@ def unpack(archives: DataFrame, layout: Layout, max_records: int | None = None)
     if not set(unzip.CONTENT_COLUMNS) & set(archives.columns):
         raise InputError("the deliveries need a column file_bytes or file_uri")
     encoding, member = layout.encoding, layout.member
-    blocks = archives.repartition(full_width(archives.sparkSession), "file_path").mapInArrow(
+    blocks = archives.repartition(full_width(archives), "file_path").mapInArrow(
         lambda batches: unzip.inflate(batches, encoding, member, max_records),
         StructType([*archives.drop(*unzip.CONTENT_COLUMNS).schema, *_BLOCK_SCHEMA]),
     )
@@ -174,4 +174,4 @@ def _spread_blocks(blocks: DataFrame, adaptively: bool) -> DataFrame:
     runs = blocks.selectExpr("*", f"if({place} = 0, hash({home}), hash(file_path, {place})) AS run")
     if adaptively and not blocks.isStreaming:
         return runs.hint("rebalance", "run").drop("run")
-    return runs.repartition(full_width(blocks.sparkSession), "run").drop("run")
+    return runs.repartition(full_width(blocks), "run").drop("run")

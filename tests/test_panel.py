@@ -13,6 +13,7 @@ from skillpanel.operators.skills import has_hot_id, skill_profiles
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.fact import build_fact, build_panel_from_fact
 from skillpanel.plans.panel import WageSources, build_panel, run_panel
+from skillpanel.plans.panel_definitions import PANEL_EMPLOYER
 from skillpanel.plans.panel_store import PanelStore
 from skillpanel.plans.panel_tables import PanelShape, read_panel_tables, stack_tables
 from skillpanel.plans.table_jobs import skill_counts_ordered_export
@@ -26,7 +27,7 @@ from tests.builders import (
     table,
     write_tables,
 )
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_sql
 
 POSTINGS = {
     "2015-01": [
@@ -227,6 +228,16 @@ def test_a_hot_posting_is_found_and_its_copies_are_collapsed(spark, as_on_a_clus
     assert (hot.s_n, hot.n_mentions) == (2, 30_000)
 
 
+def test_an_id_on_thousands_of_different_postings_gives_the_same_panel(spark, tmp_path):
+    ads = [posting(1, 201501 + i % 2, employer=f"Firm {i % 1_501}") for i in range(4_000)]
+    asked = [skill(1, "a", "C"), skill(1, "b", "C"), skill(1, "a", "C", ym=201502)]
+    folder = write_tables(tmp_path, postings=ads, posting_skills=asked)
+    postings, skills = read_postings_and_skills(spark, folder)
+    assert has_hot_id(postings)
+    panel = build_panel(postings, skills, PanelConfig(dims=("employer",)))
+    assert_same_table(panel.rows, run_sql(folder, PANEL_EMPLOYER))
+
+
 def test_scans_are_pruned_and_the_join_needs_no_new_shuffle(spark, messy_dir, as_on_a_cluster):
     panel = build_panel(*read_postings_and_skills(spark, messy_dir), PanelConfig(years=(2015,)))
     plan = spark._jvm.PythonSQLUtils.explainString(panel.rows._jdf.queryExecution(), "formatted")
