@@ -9,7 +9,7 @@ from skillpanel.operators.graph import name_groups
 from skillpanel.operators.postings import civilian, complete_postings
 from skillpanel.operators.similarity import approximate_neighbours, one_edit_links, sparse_vectors
 from skillpanel.operators.skills import classified_skills, clean_skills, match_postings
-from skillpanel.runtime import checkpoint
+from skillpanel.runtime import checkpoint, materialize
 
 # Count column -> occupation type.
 HIRING_COUNTS = {
@@ -44,6 +44,13 @@ def typo_groups(postings: DataFrame, min_length: int = 8) -> DataFrame:
     return name_groups(nodes, links, "employer_clean", precedence="(-n, employer_clean)")
 
 
+def with_grouped_employers(postings: DataFrame) -> DataFrame:
+    """Raw postings whose ``employer`` is the name of its typo group, or null if it has none."""
+    groups = cleaned_names(postings).join(typo_groups(postings), "employer_clean")
+    joined = postings.join(materialize(groups.select("employer", "group_name")), "employer", "left")
+    return joined.withColumn("employer", F.col("group_name")).select(postings.columns)
+
+
 def concentration(postings: DataFrame) -> DataFrame:
     """The Herfindahl index and the largest employer of each metro area, occupation and year."""
     market = ["msa", "soc6", "t"]

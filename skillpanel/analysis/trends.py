@@ -7,6 +7,7 @@ from skillpanel.functions.periods import month_at, month_index, year_of
 from skillpanel.operators.demand import beside_previous_year, postings_per_item
 from skillpanel.operators.postings import civilian, keyed_postings
 from skillpanel.operators.skills import (
+    SKILL,
     clean_skills,
     explode_mentions,
     has_hot_id,
@@ -42,7 +43,7 @@ def occupation_skill_change(postings: DataFrame, skills: DataFrame) -> DataFrame
     """How far each occupation's mix of weighted skills lies from its mix of the year before."""
     profiled = join_profiles(
         keyed_postings(civilian(postings), "soc6", "t"),
-        skill_profiles(clean_skills(skills, ["skill"])),
+        skill_profiles(skills, [SKILL]),
         hot=has_hot_id(postings),
     )
     weights = (

@@ -14,7 +14,7 @@ from skillpanel.errors import InputError
 from skillpanel.functions.codes import is_well_formed_soc
 from skillpanel.models.evaluation import FIRST_TEST_YEAR, is_test_posting
 from skillpanel.operators.postings import POSTING_KEY, keyed_postings
-from skillpanel.operators.skills import clean_skills, skill_profiles
+from skillpanel.operators.skills import clean_skills
 from skillpanel.runtime import materialize
 
 # Feature -> how many postings' worth of the overall label mix its own counts are blended with.
@@ -92,32 +92,21 @@ def _prevailing_family(tallies: DataFrame, keys: list[str], name: str) -> DataFr
 def impute_skill_families(skills: DataFrame) -> DataFrame:
     """Predict each skill's family from the families of the skills that it is asked for with.
 
-    Every posting casts one vote for each of its skills, divided among the families found in the
-    posting. The division is made once per posting, so skills are never paired. The families of
-    held-out skills take no part.
+    Every posting casts one vote for each of its skills, divided evenly among the families found in
+    the posting, so skills are never paired. The families of held-out skills take no part.
     """
     is_test = f"length(skill) % {TEST_SKILL_EVERY} = 0"
     rows = clean_skills(skills, ["skill", "skill_family"])
     filed = materialize(rows.groupBy("skill", "skill_family").agg(F.count("*").alias("n")))
-    taught = f"""filter(
-        array_distinct(transform(mentions, m -> (m.skill, m.skill_family))),
-        m -> length(m.skill) % {TEST_SKILL_EVERY} <> 0 AND m.skill_family IS NOT NULL
-    ).skill_family"""
-    # The last entry, a whole vote for no family, counts the skill's postings.
-    ballot = """concat(
-        transform(
-            array_distinct(taught),
-            f -> (f AS family, size(filter(taught, g -> g = f)) / size(taught) AS share)
-        ),
-        array((NULL AS family, 1D AS share))
-    )"""
+    # The last entry of a ballot, a whole vote for no family, counts the skill's postings.
     votes = materialize(
-        skill_profiles(rows)
-        .selectExpr("array_distinct(mentions.skill) AS skills", f"{taught} AS taught")
-        .selectExpr("skills", f"inline({ballot}) AS (skill_family, share)")
-        .withColumn("skill", F.explode_outer("skills"))
+        rows.withColumn("family", F.expr(f"if({is_test}, NULL, skill_family)"))
+        .groupBy(*POSTING_KEY)
+        .agg(F.collect_set("skill").alias("skills"), F.collect_set("family").alias("families"))
+        .withColumn("skill_family", F.expr("explode(concat(families, array(NULL)))"))
+        .withColumn("skill", F.explode("skills"))
         .groupBy("skill", "skill_family")
-        .agg(F.sum("share").alias("n"))
+        .agg(F.expr("sum(if(skill_family IS NULL, 1, 1 / size(families))) AS n"))
     )
     sizes = filed.where(f"NOT {is_test}").groupBy("skill_family").agg(F.sum("n").alias("n"))
     commonest = _prevailing_family(sizes, [], "family").scalar()

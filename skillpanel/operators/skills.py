@@ -19,7 +19,7 @@ from skillpanel.functions.text import (
     strip_controls,
 )
 from skillpanel.operators.postings import POSTING_KEY, having, identified, keyed_postings
-from skillpanel.runtime import full_width, is_small
+from skillpanel.runtime import full_width, spread_if_small
 
 
 class Level(NamedTuple):
@@ -61,7 +61,7 @@ def _having_name(raw: DataFrame, name: str) -> DataFrame:
 
 def usable_skill_rows(raw: DataFrame) -> DataFrame:
     """Keep the raw rows that have a posting id and a skill."""
-    return identified(_having_name(raw, "skill"))
+    return spread_if_small(identified(_having_name(raw, "skill")), "posting_id")
 
 
 def clean_skills(
@@ -117,23 +117,23 @@ def skill_breadth(skills: DataFrame) -> DataFrame:
 def has_hot_id(rows: DataFrame, max_rows: int = MAX_POSTING_ROWS_PER_ID) -> bool:
     """Whether some posting id has around ``max_rows`` rows or more, judged from a sample.
 
-    An id at the limit is missed once in 10^8 times. The answer only selects a plan.
+    An id at the limit shows 100 times on average, and below 50 about once in 10^8 samples. The
+    answer only selects a plan and never changes a result.
     """
     sampled = identified(rows).select("posting_id").sample(min(100 / max_rows, 1.0), seed=0)
-    return sampled.groupBy("posting_id").count().where("count >= 50").count() > 0
+    return not sampled.groupBy("posting_id").count().where("count >= 50").isEmpty()
 
 
-def skill_profiles(skills: DataFrame) -> DataFrame:
-    """One row per posting: its breadth at each level present, and its rows as ``mentions``.
+def skill_profiles(raw: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
+    """One row per posting: its breadth at each level, and its cleaned rows as ``mentions``.
 
-    Normally this takes a single shuffle. If a check finds a hot id, copies are collapsed in a
-    shuffle of their own first, which bounds ``mentions`` by the vocabulary however many rows share
-    the id. A small input is collapsed unchecked. ``n_mentions`` counts the rows with their copies.
+    Normally this takes a single shuffle. If a check of the id column finds a hot id, copies are
+    collapsed in a shuffle of their own first, which bounds ``mentions`` by the vocabulary however
+    many rows share the id. ``n_mentions`` counts the rows with their copies.
     """
-    levels = [level for level in LEVELS if level.column in skills.columns]
     names = [level.column for level in levels]
-    rows = skills.selectExpr(*POSTING_KEY, *names, "1L AS copies")
-    if is_small(rows) or has_hot_id(rows, MAX_SKILL_ROWS_PER_ID):
+    rows = clean_skills(raw, names).selectExpr("*", "1L AS copies")
+    if has_hot_id(raw, MAX_SKILL_ROWS_PER_ID):
         rows = collapse_copies(rows)
     nested = (
         rows.repartition("posting_id")

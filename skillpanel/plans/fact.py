@@ -22,7 +22,7 @@ def build_fact(raw_postings: DataFrame, raw_skills: DataFrame) -> DataFrame:
     join is a merge join, in which adaptive execution splits a hot posting among tasks.
     """
     skills = clean_skills(raw_skills)
-    breadths = skill_profiles(skills).select(*POSTING_KEY, *BREADTHS)
+    breadths = skill_profiles(raw_skills).select(*POSTING_KEY, *BREADTHS)
     postings = keyed_postings(raw_postings, "t", *FACT_DIMENSIONS).join(breadths, list(POSTING_KEY))
     return postings.join(skills.hint("merge"), list(POSTING_KEY)).selectExpr(
         "posting_id", "ym", "t", *FACT_DIMENSIONS, *NAME_COLUMNS, *BREADTHS

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from skillpanel.operators.postings import (
     source_columns,
 )
 from skillpanel.operators.skills import (
-    clean_skills,
+    NAME_COLUMNS,
     collapse_copies,
     explode_mentions,
     has_hot_id,
@@ -36,6 +37,7 @@ from skillpanel.plans.panel_tables import (
     export_panel,
 )
 from skillpanel.plans.reports import write_report
+from skillpanel.runtime import run_together
 from skillpanel.sources import files
 
 
@@ -112,13 +114,18 @@ def build_panel(
     config: PanelConfig,
     wages: WageSources = NO_WAGE_SOURCES,
 ) -> Panel:
-    """Declare the panel of all configured months as one plan.
+    """Declare the panel of all configured months as one plan, after a check for hot posting ids.
 
     Postings without skills, and skills filed in another month than their posting, drop out.
     """
     postings = prepare_postings(raw_postings, config, wages)
-    skills = clean_skills(raw_skills).where(in_months(config.file_months))
-    profiled = join_profiles(postings, skill_profiles(skills), hot=has_hot_id(raw_postings))
+    require_columns(raw_skills, [*POSTING_KEY, *NAME_COLUMNS], "the skill rows")
+    wanted = in_months(config.file_months)
+    checks = [
+        partial(skill_profiles, raw_skills.where(wanted)),
+        partial(has_hot_id, raw_postings.where(wanted)),
+    ]
+    profiled = join_profiles(postings, *run_together(postings.sparkSession, checks))
     by_posting = profiled.drop("mentions").withColumn("copies", F.expr("copies * n_mentions"))
     shape = PanelShape(config, survey_wages=wages.survey is not None)
     return measure_panel(explode_mentions(profiled), by_posting, shape)

@@ -6,6 +6,7 @@ the panel in long form.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillpanel.analysis.employers import with_grouped_employers
 from skillpanel.operators.wages import clean_survey
 from skillpanel.plans.config import MONTHLY, PanelConfig, delivered_years
 from skillpanel.plans.deliveries import run_panel_from_archives
@@ -49,6 +50,16 @@ def panel_employer(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _run(spark, data_dir, output_dir, PanelConfig(dims=("employer",))).rows
 
 
+def panel_employer_groups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Yearly skill demand by employer, with legal forms, case and typing errors merged."""
+    postings, skills = read_postings_and_skills(spark, data_dir)
+    config = PanelConfig(dims=("employer",), table_prefix="grouped_")
+    folder = output_folder(spark, output_dir)
+    return run_panel(with_grouped_employers(postings), skills, config, folder).rows
+
+
 def panel_county(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Yearly skill demand by county."""
     return _run(spark, data_dir, output_dir, PanelConfig(dims=("fips",))).rows

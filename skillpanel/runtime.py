@@ -92,6 +92,14 @@ def is_small(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) < SMALL_INPUT_BYTES
 
 
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Share the rows of a few small files among the cores. A large input is never shuffled here."""
+    if not is_small(rows):
+        return rows
+    tasks = min(estimated_bytes(rows) // 2**18, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, key) if 0 < len(rows.inputFiles()) < tasks else rows
+
+
 def full_width(rows: DataFrame) -> int:
     """Partitions for a stage that does much work per byte: one per MiB, and one per core at least.
 
@@ -99,7 +107,8 @@ def full_width(rows: DataFrame) -> int:
     """
     spark = rows.sparkSession
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(estimated_bytes(rows) // 2**20, most))
+    needed = most if rows.isStreaming else min(estimated_bytes(rows) // 2**20, most)
+    return max(needed, spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skillpanel.errors import InputError
-from skillpanel.runtime import SMALL_INPUT_BYTES, estimated_bytes
 from skillpanel.sources import files
 
 SCHEMAS = {
@@ -32,16 +31,13 @@ SCHEMAS = {
     "skill_taxonomy": "skill string, num_categories int, categories array<string>",
 }
 
-SMALL_TABLE_BYTES_PER_TASK = 256 * 2**10
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table, raw as it was delivered."""
     path = files.join(folder, f"{name}.parquet")
     if not files.exists(spark, path):
         raise InputError(f"missing table {path}")
-    rows = spark.read.parquet(path)
-    return _spread_if_small(rows) if name == "posting_skills" else rows
+    return spark.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -54,16 +50,6 @@ def read_postings_and_skills(spark: SparkSession, folder: str) -> list[DataFrame
     return read_tables(spark, folder, "postings", "posting_skills")
 
 
-def _spread_if_small(rows: DataFrame) -> DataFrame:
-    """Share the rows of a small table among the cores. A large table is never shuffled here."""
-    size = estimated_bytes(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // SMALL_TABLE_BYTES_PER_TASK)
-    if size >= SMALL_INPUT_BYTES or tasks < 2 or "posting_id" not in rows.columns:
-        return rows
-    return rows.repartition(tasks, "posting_id")
-
-
 def store_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

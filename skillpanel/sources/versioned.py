@@ -54,10 +54,6 @@ class VersionedTable:
             self._commit(_Manifest(1, schema.jsonValue()))
         return self
 
-    def batches(self) -> list[str | int]:
-        """The names of the batches applied so far, oldest first."""
-        return self._manifest().batches
-
     def partitions(self) -> set[int]:
         """The periods that have been loaded, with or without rows."""
         return {int(name.partition("=")[2]) for name in self._manifest().homes}

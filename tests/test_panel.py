@@ -9,11 +9,12 @@ from pytest import approx
 
 from skillpanel.cli import main
 from skillpanel.errors import InputError
-from skillpanel.operators.skills import has_hot_id, skill_profiles
+from skillpanel.operators.skills import SKILL, has_hot_id, skill_profiles
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.fact import build_fact, build_panel_from_fact
 from skillpanel.plans.panel import WageSources, build_panel, run_panel
 from skillpanel.plans.panel_definitions import PANEL_EMPLOYER
+from skillpanel.plans.panel_jobs import panel_employer_groups
 from skillpanel.plans.panel_store import PanelStore
 from skillpanel.plans.panel_tables import PanelShape, read_panel_tables, stack_tables
 from skillpanel.plans.table_jobs import skill_counts_ordered_export
@@ -205,6 +206,15 @@ def test_only_a_trial_run_strips_controls_from_employers(spark):
         assert bag(counts) == Counter([(name, 2015, "a", 1)])
 
 
+def test_spellings_of_one_employer_share_their_rows_in_the_grouped_panel(spark, tmp_path):
+    names = ["Velmor Foods", "VELMOR FOODS, Inc.", "Velmor Fods", "Tarn", "Tern", ", Inc.", None]
+    ads = [posting(number, employer=name) for number, name in enumerate(names)]
+    asked = [skill(number, "a") for number in range(len(names))]
+    rows = panel_employer_groups(spark, write_tables(tmp_path, postings=ads, posting_skills=asked))
+    counts = rows.where("row_kind = 'skill'").select("employer", "n")
+    assert dict(counts.collect()) == {"velmor foods": 3, "tarn": 1, "tern": 1}
+
+
 def test_months_without_predicted_wages_are_reported(spark, tmp_path):
     ads = [posting(1, 201701), posting(2, 201702), posting(None, 201703), posting(3, 202301)]
     estimates = [
@@ -223,7 +233,7 @@ def test_a_hot_posting_is_found_and_its_copies_are_collapsed(spark, as_on_a_clus
         "201501 AS ym", "if(id % 3 = 0, -1, id) AS posting_id", "string(id % 2) AS skill"
     )
     assert not has_hot_id(rows.where("posting_id >= 0"))
-    hot = skill_profiles(rows).where("posting_id = -1").first()
+    hot = skill_profiles(rows, [SKILL]).where("posting_id = -1").first()
     assert sorted(map(tuple, hot.mentions)) == [("0", 15_000), ("1", 15_000)]
     assert (hot.s_n, hot.n_mentions) == (2, 30_000)
 

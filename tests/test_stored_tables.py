@@ -38,7 +38,6 @@ def test_versioned_table_replaces_only_the_named_periods(spark, tmp_path):
     stored.upsert(rows((2, "c", 9)), ["t", "name"], batch=1)
     stored.upsert(rows(), ["t", "name"], batch=2)
     assert bag(stored.read()) == Counter([(1, "a", 0), (2, "b", 7), (2, "c", 9)])
-    assert stored.batches() == [0, 1, 2]
     assert [int(Path(folder).name[1:]) for folder in stored.superseded_folders()] == [1, 2]
 
 
