@@ -12,6 +12,7 @@ from skillpanel.functions.text import is_number_marker, is_text_marker, known_te
 from skillpanel.operators.postings import posting_column
 from skillpanel.operators.skills import NAME_COLUMNS, clean_skills
 from skillpanel.operators.wages import detailed_occupations
+from skillpanel.runtime import spread_if_small
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     by_type = defaultdict(list)
     for name, kind in table.drop("ym").dtypes:
         by_type[kind].append(name)
-    dated = table.withColumn("t", year_of(F.col("ym")))
+    dated = spread_if_small(table.withColumn("t", year_of(F.col("ym"))), "t")
     histograms = []
     for kind, names in by_type.items():
         is_marker = is_text_marker if kind == "string" else is_number_marker
