@@ -44,10 +44,11 @@ LOOK_ALIKES = {
 
 # Costs are whole numbers of this fraction of a nat, so that sums do not depend on their order.
 NAT = 64
-# The channel: a look-alike; a digit or a symbol that is meant as such; a separator inside a word,
-# in a span that is spelled out and in any other; a repeat in a run of three or more, and of two.
-_LOOK_ALIKE, _DIGIT, _SYMBOL = 3 * NAT, 5 * NAT, 2 * NAT
-_SPELLED_OUT, _SPACER = 0, 4 * NAT
+# A look-alike; and a digit or a symbol that is meant as such although it stands among letters.
+_LOOK_ALIKE, _DIGIT, _SYMBOL = 2 * NAT, 9 * NAT, 4 * NAT
+# A separator that parts no words; or that does, in a span that is spelled out letter by letter.
+_ODD_SEPARATOR = 4 * NAT
+# A repeat in a run of three or more, and in a run of two.
 _STRETCHED, _DOUBLED = 1 * NAT, 6 * NAT
 
 # The model's symbols are the word boundary, a to z without accents, and five classes of other
@@ -135,17 +136,20 @@ def lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         readings[places, 1 : 1 + len(letters)] = _code_points(letters)
         costs[places, 1 : 1 + len(letters)] = _LOOK_ALIKE
 
-    span, glyphs_before = owners(offsets), offsets_of(is_glyph)
-    span_glyphs = glyphs_before[offsets]
-    is_inside = (span_glyphs[span] < glyphs_before[1:]) & (glyphs_before[1:] < span_glyphs[span + 1])
+    span, before = owners(offsets), offsets_of(is_glyph)
+    is_inside = (before[offsets][span] < before[1:]) & (before[1:] < before[offsets][span + 1])
+    separators = np.flatnonzero(is_inside & ~is_glyph)
     in_syllable = is_letter & np.roll(is_letter, 1) & np.roll(is_letter, -1)
-    spacing = np.where(np.logical_or.reduceat(in_syllable, offsets[:-1]), _SPACER, _SPELLED_OUT)
-    is_spacer = is_inside & ~is_glyph
-    costs[is_spacer, 3] = spacing[span[is_spacer]]
+    spelled_out = ~np.logical_or.reduceat(in_syllable, offsets[:-1])[span[separators]]
+    costs[separators, 0] = _ODD_SEPARATOR * spelled_out
+    costs[separators, 3] = _ODD_SEPARATOR * ~spelled_out
 
     repeats = is_glyph & (points == np.roll(points, 1))
-    stretched = np.roll(repeats, 1) | np.roll(repeats, -1)
+    runs = np.diff(run_offsets(points))
+    stretched = np.repeat(runs > 2, runs)
     costs[repeats, 3] = np.where(stretched[repeats], _STRETCHED, _DOUBLED)
+    # A row of symbols is an ornament.
+    costs[stretched & is_glyph & (costs[:, 0] == _SYMBOL), 0] = 0
     return readings, costs
 
 

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from skillpanel.errors import InputError
 from skillpanel.llm.arrays import (
@@ -22,6 +24,8 @@ from skillpanel.llm.arrays import (
 )
 from skillpanel.llm.words import LocatedWords, numbered_words
 
+SKETCH = "n_shingles long, signature binary"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,6 +57,12 @@ class Similarity:
         """The values in a signature."""
         return self.bands * self.band_rows
 
+    def buckets(self) -> Column:
+        """An array with a key for each band of the column ``signature``."""
+        starts = range(1, self.n_hashes + 1, self.band_rows)
+        bands = [F.xxhash64(F.lit(at), F.substring("signature", at, self.band_rows)) for at in starts]
+        return F.array(*bands)
+
     def posterior(self, matches: int, compared: int) -> float:
         """The chance that a pair with so many matches is linked, under a uniform prior.
 

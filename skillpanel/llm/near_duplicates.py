@@ -32,7 +32,13 @@ from skillpanel.llm.arrays import (
     whole_groups,
 )
 from skillpanel.llm.frames import boxed, with_text_results
-from skillpanel.llm.minhash import Similarity, confirmed_links, plausible_pairs, sketch_texts
+from skillpanel.llm.minhash import (
+    SKETCH,
+    Similarity,
+    confirmed_links,
+    plausible_pairs,
+    sketch_texts,
+)
 from skillpanel.operators.graph import name_groups
 from skillpanel.runtime import materialize
 
@@ -55,12 +61,7 @@ def _signatures(column: pa.ChunkedArray) -> np.ndarray:
 
 def _candidates(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share ``buckets`` with others, each with its ``text`` and its ``pivot``."""
-    rows = similarity.band_rows
-    keys = [
-        F.xxhash64(F.lit(band), F.substring("signature", band * rows + 1, rows))
-        for band in range(similarity.bands)
-    ]
-    banded = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    banded = nodes.select("node", F.posexplode(similarity.buckets()).alias("band", "bucket"))
     shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
     members = materialize(
         banded.join(shared, "bucket")
@@ -223,8 +224,8 @@ def _group_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
     """Each row's ``digest`` and ``n_shingles``; and each digest's ``first_id`` and component."""
     require_columns(docs, ["doc_id", "text"], "documents")
     keyed = docs.select("doc_id", F.col("text").cast("string"), _digest().alias("digest"))
-    sketch, columns = partial(sketch_texts, similarity=similarity), "n_shingles long, signature binary"
-    sketches = materialize(with_text_results(keyed, sketch, columns, 2**19).drop("text"))
+    sketch = partial(sketch_texts, similarity=similarity)
+    sketches = materialize(with_text_results(keyed, sketch, SKETCH, 2**19).drop("text"))
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "signature")

@@ -1,7 +1,9 @@
 """Toxicity scores of deobfuscated text, from cues that are learned from labels.
 
-A *cue* is a word or the first letters of one. One insult makes a document toxic however long it is,
-so the model is a noisy OR: each cue that is present raises the alarm with a chance of its own.
+A *cue* is a word or the first letters of one. One clear insult makes a document toxic however long
+it is, so the cues combine as a noisy OR: each raises the *alarm* with a chance of its own. A small
+logistic regression then weighs the alarm against the density of the cues, because a word that can
+be innocent will turn up once in many a long text.
 """
 
 import math
@@ -25,52 +27,64 @@ from skillpanel.llm.arrays import (
 )
 from skillpanel.llm.deobfuscation import deobfuscate, restore_texts, train_character_model
 from skillpanel.llm.frames import uniform, with_text_results
-from skillpanel.llm.minhash import Similarity, sketch_texts
+from skillpanel.llm.minhash import SKETCH, Similarity, sketch_texts
 from skillpanel.llm.words import numbered_words
 from skillpanel.runtime import materialize, materialize_measured
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 10)
 
 # Examples that agree on one of these bands count as copies of each other.
 _COPIES = Similarity(shingle_words=3, bands=12, band_rows=4)
+# An example vouches for a cue at most this often, so that a repeated line proves nothing.
+_MAX_VOTES = 2
+_EVIDENCE = "cues array<long>, n_hits long, n_words long"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``characters`` model, the ``cues`` with their ``chances``, and the ``leak`` without any.
-
-    A cue that ends in a space is a whole word; any other is the start of one.
+    """The ``characters`` model; the ``cues`` with their ``chances``, and the ``leak`` without any;
+    and the ``weights`` of the regression. A cue that ends in a space is a whole word.
     """
 
     characters: np.ndarray
     cues: list[str]
     chances: np.ndarray
     leak: float
-
-
-def _find_cues(restored: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Array, pa.Array]:
-    """Each text's distinct cues as places in a list: in ``cues``, or else in one of all it finds."""
-    tokens = numbered_words(restored)
-    is_word = pc.utf8_is_alpha(tokens.vocabulary).to_numpy(zero_copy_only=False)
-    parts = pc.split_pattern_regex(tokens.vocabulary.filter(~is_word), r"[^\pL\pM]+")
-    words = pa.concat_arrays([tokens.vocabulary.filter(is_word), parts.flatten()])
-    token = np.append(np.flatnonzero(is_word), np.flatnonzero(~is_word)[parts.value_parent_indices()])
-    whole = pc.binary_join_element_wise(words.cast(pa.string()), " ", "")
-    stems = [pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS]
-    offered = pa.concat_arrays([whole, *stems])
-    if cues is None:
-        cues = offered.unique()
-        cues = cues.filter(pc.not_equal(cues, " "))
-    cue = pc.index_in(offered, cues).fill_null(-1).to_numpy()
-    by_token = sorted_distinct((np.tile(token, 1 + len(stems)) << 32 | cue)[cue >= 0])
-    n_cues = np.bincount(by_token >> 32, minlength=len(tokens.vocabulary))
-
-    used = sorted_distinct((owners(tokens.offsets) << 32 | tokens.ids)[n_cues[tokens.ids] > 0])
-    text, token = used >> 32, used & 0xFFFFFFFF
-    cue = by_token[ranges(offsets_of(n_cues)[token], n_cues[token])] & 0xFFFFFFFF
-    found = sorted_distinct(np.repeat(text, n_cues[token]) << 32 | cue)
-    offsets = pa.array(np.searchsorted(found >> 32, np.arange(len(restored) + 1)), pa.int32())
-    return pa.ListArray.from_arrays(offsets, found & 0xFFFFFFFF), cues
+    weights: np.ndarray
+
+
+class _Hits:
+    """Where the ``cues`` occur in restored texts. Without a list, every possible cue counts."""
+
+    def __init__(self, restored: pa.Array, cues: list[str] | None = None):
+        ids, offsets, tokens = numbered_words(restored)
+        is_word = pc.utf8_is_alpha(tokens).to_numpy(zero_copy_only=False)
+        parts = pc.split_pattern_regex(tokens.filter(~is_word), r"[^\pL\pM]+")
+        words = pa.concat_arrays([tokens.filter(is_word), parts.flatten()]).cast(pa.string())
+        split = np.flatnonzero(~is_word)[parts.value_parent_indices()]
+        whole = pc.binary_join_element_wise(words, " ", "")
+        stems = [pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS]
+        offered = pa.concat_arrays([whole, *stems])
+        self.cues = offered.unique() if cues is None else pa.array(cues, pa.string())
+        self.cues = self.cues.filter(pc.not_equal(self.cues, " "))
+
+        cue = pc.index_in(offered, self.cues).fill_null(-1).to_numpy()
+        token = np.tile(np.append(np.flatnonzero(is_word), split), 1 + len(stems))
+        by_token = sorted_distinct((token << 32 | cue)[cue >= 0])
+        n_cues = np.bincount(by_token >> 32, minlength=len(tokens))
+        is_hit = n_cues[ids] > 0
+        text, token = owners(offsets)[is_hit], ids[is_hit]
+        cue = by_token[ranges(offsets_of(n_cues)[token], n_cues[token])] & 0xFFFFFFFF
+        pairs = np.repeat(text, n_cues[token]) << 32 | cue
+        found, self.counts = np.unique(pairs, return_counts=True)
+        self.text, self.cue = found >> 32, found & 0xFFFFFFFF
+        self._n_hits, self._n_words = np.bincount(text, minlength=len(restored)), np.diff(offsets)
+
+    def evidence(self) -> dict:
+        """For each text: its distinct ``cues`` by place, the words that have any, and all words."""
+        offsets = np.searchsorted(self.text, np.arange(len(self._n_words) + 1))
+        cues = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), self.cue)
+        return {"cues": cues, "n_hits": self._n_hits, "n_words": self._n_words}
 
 
 def _alarm(cue: np.ndarray, offsets: np.ndarray, chances: np.ndarray, leak: float) -> np.ndarray:
@@ -78,6 +92,18 @@ def _alarm(cue: np.ndarray, offsets: np.ndarray, chances: np.ndarray, leak: floa
     return 1 - (1 - leak) * np.exp(silence)
 
 
+def _features(evidence: pa.Table, chances: np.ndarray, leak: float) -> np.ndarray:
+    """The log odds of the alarm; and, for a text with cues, 1 and the logs of its hits and words."""
+    alarm = _alarm(*flat_lists(evidence["cues"]), chances, leak).clip(max=0.999)
+    n_hits, n_words = evidence["n_hits"].to_numpy(), evidence["n_words"].to_numpy()
+    density = [np.ones(len(alarm)), np.log(n_hits.clip(1)), np.log(n_words.clip(1) / 100)]
+    return np.column_stack([np.log(alarm / (1 - alarm)), *(np.array(density) * (n_hits > 0))])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """At most ``max_examples`` labelled texts, one per id."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -95,33 +121,31 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
 
 def _without_copies(examples: DataFrame) -> DataFrame:
     """Thin out groups of near copies, whose every word would look like independent evidence."""
-    sketched = with_text_results(
-        examples, lambda t: sketch_texts(t, _COPIES), "n_shingles long, signature binary", 2**19
-    )
-    stored, rows = materialize(sketched), _COPIES.band_rows
-    bands = [F.substring("signature", band * rows + 1, rows) for band in range(_COPIES.bands)]
-    banded = stored.select("draw", "toxic", F.posexplode(F.array(*bands)).alias("band", "key"))
-    firsts = banded.groupBy("toxic", "band", "key").agg(F.min("draw").alias("draw"))
+    sketched = with_text_results(examples, lambda t: sketch_texts(t, _COPIES), SKETCH, 2**19)
+    stored = materialize(sketched)
+    banded = stored.select("draw", "toxic", F.explode(_COPIES.buckets()).alias("bucket"))
+    firsts = banded.groupBy("toxic", "bucket").agg(F.min("draw").alias("draw"))
     originals = firsts.groupBy("draw").count().where(F.col("count") == _COPIES.bands)
     return stored.join(F.broadcast(materialize(originals)), "draw", "left_semi")
 
 
-def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in sized_tables(batches, 2**22):
-        found, cues = _find_cues(rows["text"])
-        cue, offsets = flat_lists(found)
-        in_toxic = rows["toxic"].to_numpy()[owners(offsets)]
-        n, n_toxic = (np.bincount(some, minlength=len(cues)) for some in (cue, cue[in_toxic]))
-        yield pa.record_batch({"cue": cues, "n": n, "n_toxic": n_toxic})
+def _count_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in sized_tables(batches, 2**21):
+        hits = _Hits(rows["text"])
+        votes, in_toxic = hits.counts.clip(max=_MAX_VOTES), rows["toxic"].to_numpy()[hits.text]
+        tallies = {"n_texts": np.ones(len(votes)), "n": votes, "n_toxic": votes * in_toxic}
+        sums = {name: np.bincount(hits.cue, v, len(hits.cues)) for name, v in tallies.items()}
+        yield pa.record_batch({"cue": hits.cues} | {name: v.astype(int) for name, v in sums.items()})
 
 
 def _select_cues(examples: DataFrame, max_cues: int) -> list[str]:
     """The cues that mostly occur in toxic texts, more surely than luck explains among so many."""
-    counts, totals = materialize_measured(
-        examples.mapInArrow(_count_cues, "cue string, n long, n_toxic long")
+    tallies = ["n_texts", "n", "n_toxic"]
+    votes, totals = materialize_measured(
+        examples.mapInArrow(_count_votes, "cue string, n_texts long, n long, n_toxic long")
         .groupBy("cue")
-        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .where("n > 2"),
+        .agg(*[F.sum(name).alias(name) for name in tallies])
+        .where("n_texts > 2"),
         n_cues="count(*)",
         base="(sum(n_toxic) + 1) / (sum(n) + 2)",
     )
@@ -130,30 +154,40 @@ def _select_cues(examples: DataFrame, max_cues: int) -> list[str]:
     base, share = totals["base"], F.col("n_toxic") / F.col("n")
     surprise = share * F.log(share / base) + (1 - share) * F.log((1 - share + 1e-12) / (1 - base))
     significant = (
-        counts.where(share > max(0.5, base))
-        .withColumn("evidence", F.col("n") * surprise)
-        .where(F.col("evidence") > math.log(totals["n_cues"]))
+        votes.where(share > max(0.5, base))
+        .withColumn("surprise", F.col("n") * surprise)
+        .where(F.col("surprise") > math.log(totals["n_cues"]))
     )
-    return sorted(row.cue for row in significant.orderBy(F.desc("evidence"), "cue").take(max_cues))
+    return sorted(row.cue for row in significant.orderBy(F.desc("surprise"), "cue").take(max_cues))
 
 
-def fit_noisy_or(patterns: pa.Table, n_cues: int, passes: int = 100) -> tuple[np.ndarray, float]:
+def fit_noisy_or(examples: pa.Table, n_cues: int, passes: int = 100) -> tuple[np.ndarray, float]:
     """The cues' chances and the leak, by expectation-maximisation with one undecided prior case.
 
-    ``patterns`` has each list of ``cues`` that occurs, with its ``n`` examples, ``n_toxic`` of them
-    toxic. A cue that only accompanies the real ones is explained away by its clean examples.
+    A cue that only accompanies the real ones is explained away by its clean examples.
     """
-    cue, offsets = flat_lists(patterns["cues"])
-    n, n_toxic, pattern = patterns["n"].to_numpy(), patterns["n_toxic"].to_numpy(), owners(offsets)
-    exposure = np.bincount(cue, n[pattern], n_cues)
+    (cue, offsets), toxic = flat_lists(examples["cues"]), examples["toxic"].to_numpy()
+    example, exposure = owners(offsets), np.bincount(cue, minlength=n_cues)
     chances, leak = np.full(n_cues, 0.5), 0.1
     for _ in range(passes):
-        blame = n_toxic / _alarm(cue, offsets, chances, leak)
-        chances = (chances * np.bincount(cue, blame[pattern], n_cues) + 0.5) / (exposure + 1)
-        leak = (leak * blame.sum() + 0.1) / (n.sum() + 1)
+        blame = toxic / _alarm(cue, offsets, chances, leak)
+        chances = (chances * np.bincount(cue, blame[example], n_cues) + 0.5) / (exposure + 1)
+        leak = (leak * blame.sum() + 0.1) / (len(toxic) + 1)
     return chances, float(leak)
 
 
+def fit_weights(features: np.ndarray, toxic: np.ndarray, passes: int = 50) -> np.ndarray:
+    """Logistic weights by damped Newton steps, shrunk towards taking the alarm as it is."""
+    prior = weights = np.eye(features.shape[1])[0]
+    for _ in range(passes):
+        chance = _logistic(features @ weights)
+        slope = features.T @ (toxic - chance) - (weights - prior)
+        curvature = features.T * (chance * (1 - chance)) @ features + np.eye(len(prior))
+        step = np.linalg.solve(curvature, slope)
+        weights = weights + step / (1 + np.linalg.norm(step))
+    return weights
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -175,32 +209,30 @@ def train_toxicity(
     examples = _without_copies(restored.selectExpr("draw", "toxic", "restored AS text"))
     cues = _select_cues(examples.select("toxic", "text"), max_cues)
 
-    def cues_of(texts: pa.Array) -> dict:
-        return {"cues": _find_cues(texts, pa.array(cues, pa.string()))[0]}
-
-    patterns = (
-        with_text_results(examples, cues_of, "cues array<long>", 2**22)
-        .groupBy("cues")
-        .agg(F.count("*").alias("n"), F.count_if("toxic").alias("n_toxic"), F.min("draw").alias("at"))
-    )
-    chances, leak = fit_noisy_or(patterns.toArrow().sort_by("at"), len(cues))
-    return ToxicityModel(characters, cues, chances, leak)
+    judged = with_text_results(examples, lambda t: _Hits(t, cues).evidence(), _EVIDENCE, 2**22)
+    sample = judged.select("draw", "toxic", "cues", "n_hits", "n_words").toArrow().sort_by("draw")
+    chances, leak = fit_noisy_or(sample, len(cues))
+    weights = fit_weights(_features(sample, chances, leak), sample["toxic"].to_numpy())
+    return ToxicityModel(characters, cues, chances, leak, weights)
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> dict:
-    found, cues = _find_cues(restore_texts(texts, model.characters), pa.array(model.cues, pa.string()))
-    cue, offsets = flat_lists(found)
-    named = pa.ListArray.from_arrays(found.offsets, cues.take(cue))
-    return {"score": _alarm(cue, offsets, model.chances, model.leak), "cues": named}
+    hits = _Hits(restore_texts(texts, model.characters), model.cues)
+    evidence = hits.evidence()
+    features = _features(pa.table(evidence), model.chances, model.leak)
+    return {
+        "score": _logistic((features * model.weights).sum(axis=1)),
+        "cues": pa.ListArray.from_arrays(evidence["cues"].offsets, hits.cues.take(hits.cue)),
+    }
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` from 0 to 1 of each whole text once restored, and the ``cues`` behind it.
 
     Only ``text`` is read, so equal texts get equal scores; nothing is shuffled. A null or empty
-    text, like any without cues, scores the model's leak. An empty table gives no rows.
+    text scores like any other without cues. An empty table gives no rows.
     """
     require_columns(docs, ["text"], "documents")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "score double, cues array<string>"
-    return with_text_results(docs, lambda texts: _scores(texts, shared.value), schema, 2**23)
+    return with_text_results(docs, lambda texts: _scores(texts, shared.value), schema, 2**22)
