@@ -10,30 +10,42 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillpanel.analysis.network import SkillBaskets
+from skillpanel.operators.postings import POSTING_KEY
 from skillpanel.operators.similarity import approximate_neighbours
 from skillpanel.runtime import materialize
 
-# Every skill gets a vector, but at most this many are broadcast as context: 64 MiB by default.
-MAX_CONTEXT_SKILLS = 2**17
+# The vectors of this many of the commonest skills are broadcast: 64 MiB by default. Those of all
+# other skills are joined to their baskets, so the join has no hot key.
+MAX_BROADCAST_SKILLS = 2**17
+
+_UNIT_VECTOR = """aggregate(
+    vector, 1e-300, (squares, x) -> squares + x * x,
+    squares -> transform(vector, x -> x / sqrt(squares))
+)"""
 
 
 def _gather_company(
-    batches: Iterable[pa.RecordBatch], context: Broadcast
+    batches: Iterable[pa.RecordBatch], commonest: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """Per skill in a batch of baskets, the sum of the vectors beside it. Each basket weighs 1."""
-    known, vectors = context.value
+    known, known_vectors = commonest.value
     for batch in batches:
         nodes, skill = np.unique(batch["nodes"].flatten().to_numpy(), return_inverse=True)
+        vectors = known_vectors[np.searchsorted(known, nodes).clip(max=len(known) - 1)]
+        if "rare" in batch.schema.names:
+            rare, joined = batch["rare"].flatten().flatten()
+            places = np.searchsorted(nodes, rare.to_numpy())
+            vectors[places] = pc.list_flatten(joined).to_numpy().reshape(-1, vectors.shape[1])
         basket = batch["nodes"].value_parent_indices().to_numpy()
         size = np.bincount(basket)[basket]
-        places = np.searchsorted(known, nodes).clip(max=len(known) - 1)
         sums = []
-        for dimension in (vectors[places] * (known[places] == nodes)[:, None]).T:
+        for dimension in vectors.T:
             own = dimension[skill]
             # A skill that stands alone in a posting is its own company.
             company = np.where(size > 1, np.bincount(basket, own)[basket] - own, own)
@@ -41,42 +53,64 @@ def _gather_company(
         yield pa.record_batch({"node": nodes, "vector": list(np.stack(sums, axis=1))})
 
 
-def _as_context(skills: DataFrame, n_baskets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted nodes and the vectors of the commonest skills, the rarer ones weighing more.
+def _vector_sum(dimensions: int, weight: str = "1") -> Column:
+    sums = ", ".join(f"sum({weight} * vector[{i}])" for i in range(dimensions))
+    return F.expr(f"array({sums}) AS vector")
+
+
+def _as_context(skills: DataFrame, n_baskets: int, dimensions: int) -> tuple[DataFrame, int]:
+    """What each skill lends to its company, the rarer ones weighing more; and how many there are.
 
     The direction that all share is taken out, or it would soon drown every other.
     """
-    commonest = skills.select("node", "n", "vector").orderBy(F.desc("n"), "node")
-    table = commonest.limit(MAX_CONTEXT_SKILLS).toArrow().sort_by("node")
-    counts, vectors = table["n"].to_numpy(), np.stack(table["vector"].to_numpy())
-    vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
-    rarity = np.log1p(n_baskets / counts)
-    shared = np.average(vectors, axis=0, weights=counts * rarity) if len(counts) > 1 else 0
-    return table["node"].to_numpy(), (vectors - shared) * rarity[:, None]
+    units = skills.selectExpr(
+        "node", "n", f"log1p({n_baskets} / n) AS rarity", f"{_UNIT_VECTOR} AS vector"
+    )
+    total, weight, count = units.agg(
+        _vector_sum(dimensions, "n * rarity"), F.expr("sum(n * rarity)"), F.count("*")
+    ).first()
+    shared = ", ".join(f"{x / weight if count > 1 else 0}D" for x in total)
+    centred = f"zip_with(vector, array({shared}), (x, mean) -> (x - mean) * rarity) AS vector"
+    return units.selectExpr("node", "n", centred), count
+
+
+def _company(baskets: DataFrame, context: DataFrame, n_skills: int, dimensions: int) -> DataFrame:
+    """For each ``node``, the sum of the context vectors beside it."""
+    commonest = context.orderBy(F.desc("n"), "node").limit(MAX_BROADCAST_SKILLS)
+    table = commonest.toArrow().sort_by("node")
+    arrays = table["node"].to_numpy(), np.stack(table["vector"].to_numpy())
+    shared = baskets.sparkSession.sparkContext.broadcast(arrays)
+    if n_skills > MAX_BROADCAST_SKILLS:
+        rare = (
+            baskets.select(*POSTING_KEY, F.explode("nodes").alias("node"))
+            .join(F.broadcast(commonest.select("node")), "node", "left_anti")
+            .join(context, "node")
+            .groupBy(*POSTING_KEY)
+            .agg(F.expr("collect_list(struct(node, vector)) AS rare"))
+        )
+        baskets = baskets.join(rare, list(POSTING_KEY), "left")
+    sums = baskets.drop(*POSTING_KEY).mapInArrow(
+        partial(_gather_company, commonest=shared), "node bigint, vector array<double>"
+    )
+    totals = materialize(sums.groupBy("node").agg(_vector_sum(dimensions)))
+    shared.unpersist()
+    return totals
 
 
 def skill_embeddings(
     skills: DataFrame, dimensions: int = 64, passes: int = 3, seed: int = 1
 ) -> DataFrame:
-    """A unit ``embedding`` for every skill, with its number of postings."""
+    """A unit ``embedding`` for every skill, with its number of postings. All skills are context."""
     network = SkillBaskets.of(skills)
     nodes = network.nodes()
-    baskets = network.named.selectExpr("transform(items, skill -> xxhash64(skill)) AS nodes")
+    hashed = "transform(items, skill -> xxhash64(skill)) AS nodes"
+    baskets = network.named.selectExpr(*POSTING_KEY, hashed)
     draws = f"transform(sequence(1, {dimensions}), i -> xxhash64(node, i, {seed}) / pow(2, 63))"
-    total = F.expr(f"array({', '.join(f'sum(vector[{i}])' for i in range(dimensions))}) AS vector")
     vectors = nodes.withColumn("vector", F.expr(draws))
     for _ in range(passes if network.size else 0):
-        context = skills.sparkSession.sparkContext.broadcast(_as_context(vectors, network.size))
-        sums = baskets.mapInArrow(
-            partial(_gather_company, context=context), "node bigint, vector array<double>"
-        )
-        vectors = nodes.join(materialize(sums.groupBy("node").agg(total)), "node")
-        context.unpersist()
-    to_unit_length = """aggregate(
-        vector, 1e-300, (squares, x) -> squares + x * x,
-        squares -> transform(vector, x -> x / sqrt(squares))
-    )"""
-    return vectors.selectExpr("skill", "n AS n_postings", f"{to_unit_length} AS embedding")
+        context, n_skills = _as_context(vectors, network.size, dimensions)
+        vectors = nodes.join(_company(baskets, context, n_skills, dimensions), "node")
+    return vectors.selectExpr("skill", "n AS n_postings", f"{_UNIT_VECTOR} AS embedding")
 
 
 def related_skills(embeddings: DataFrame, k: int = 5) -> DataFrame:

@@ -5,17 +5,21 @@ node's neighbours in one row. Aggregates are stored before they are joined back,
 execution can split the rows of a hub only if both sides of a join come straight from a shuffle.
 """
 
+import itertools
+import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillpanel.operators.linear import conjugate_gradient
 from skillpanel.operators.ordering import top_n
 from skillpanel.runtime import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each link once from either end."""
@@ -111,40 +115,54 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataF
 
 def _best_mergers(links: DataFrame, resolution: float) -> DataFrame:
     """Each community ``a`` whose best partner ``b``, by gain in modularity, is the stronger one."""
+    strengths = materialize(links.groupBy("a").agg(F.sum("weight").alias("strength")))
     gains = (
-        links.withColumn("other", F.sum("weight").over(Window.partitionBy("b")))
-        .withColumn("strength", F.sum("weight").over(Window.partitionBy("a")))
-        .withColumn("gain", F.expr(f"weight - {resolution}D * strength / total * other"))
+        links.where("a <> b")
+        .join(strengths.toDF("b", "other"), "b")
+        .join(strengths, "a")
+        .withColumn("gain", F.expr(f"weight - {resolution}D * (double(strength) * other) / total"))
     )
-    best = top_n(gains.where("a <> b AND gain > 0"), ["a"], [F.desc("gain"), "b"], 1)
+    best = top_n(gains.where("gain > 0"), ["a"], [F.desc("gain"), "b"], 1)
     return best.where("other > strength OR other = strength AND b < a").select("a", "b")
 
 
+def _granted(wishes: DataFrame, level: int) -> DataFrame:
+    """The mergers that form stars around communities which stay put.
+
+    A community is willing to move if its partner has no wish of its own, or draws a higher number.
+    About a third of a chain of wishes is granted on each level, however long the chain is.
+    """
+    partners = wishes.selectExpr("a AS b", "true AS has_wish")
+    willing = wishes.join(partners, "b", "left").where(
+        f"has_wish IS NULL OR xxhash64(b, {level}) > xxhash64(a, {level})"
+    )
+    return willing.join(willing.selectExpr("a AS b"), "b", "left_anti").select("a", "b")
+
+
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     joined = rows.join(moves.toDF(column, "target"), column, "left")
     return joined.withColumn(column, F.coalesce("target", column)).select(rows.columns)
 
 
-def modularity_communities(
-    edges: DataFrame, resolution: float = 1.0, max_levels: int = 12
-) -> DataFrame:
+def modularity_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """The ``community`` of each linked ``node``, by greedy agglomeration (Clauset et al., 2004).
 
     Edges have a ``weight`` and belong to a ``graph``; all graphs are solved together. On each
     level every community joins its best partner, if that one is stronger and stays put itself, and
-    the graph is contracted. A higher ``resolution`` gives smaller communities.
+    the graph is contracted, until no merger gains anything. A higher ``resolution`` gives smaller
+    communities.
     """
     # Whole numbers make ties independent of the order in which weights are added.
     edges = materialize(edges.withColumn("weight", F.ceil(F.col("weight") * 1e6)))
     totals = edges.groupBy("graph").agg(F.expr("2 * sum(weight) AS total"))
     links = materialize(both_ways(edges.join(totals, "graph").select("a", "b", "total", "weight")))
     members = links.selectExpr("a AS node", "a AS community").distinct()
-    for _ in range(max_levels):
+    for level in itertools.count():
         wishes, counted = materialize_measured(_best_mergers(links, resolution), n="count(*)")
         if not counted["n"]:
-            break
-        moves = wishes.join(wishes.selectExpr("a AS b"), "b", "left_anti").select("a", "b")
+            log.info("communities are final after %d levels", level)
+            return members
+        moves = materialize(_granted(wishes, level))
         members = _moved(members, "community", moves)
         contracted = _moved(_moved(links, "a", moves), "b", moves).groupBy("a", "b", "total")
         links = materialize(contracted.agg(F.sum("weight").alias("weight")))
-    return members

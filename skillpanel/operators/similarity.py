@@ -123,38 +123,60 @@ def _match_nearby(vectors: DataFrame, orderings: range, k: int, block_size: int)
     return _match_within(rows, ["ordering", "block"], k)
 
 
+def _match_acquainted(vectors: DataFrame, best: DataFrame, blocks: int, k: int) -> DataFrame:
+    """Match the neighbours of each entity with each other (Dong, Charikar and Li, 2011).
+
+    A circle is an entity with its ``2 * k`` closest known partners in either direction, so even a
+    hub has a small one. Circles are dealt to ``blocks`` blocks.
+    """
+    ends = "array((entity AS hub, neighbour AS member), (neighbour AS hub, entity AS member))"
+    partners = best.selectExpr("rounded", f"inline({ends})").distinct()
+    circles = top_n(partners, ["hub"], [F.desc("rounded"), "member"], 2 * k).selectExpr(
+        f"pmod(xxhash64(hub), {blocks}) AS block", "explode(array(hub, member)) AS entity"
+    )
+    rows = circles.distinct().join(vectors, "entity")
+    return _match_within(rows.selectExpr("*", "true AS seeks", "true AS offered"), ["block"], k)
+
+
 def approximate_neighbours(
     vectors: DataFrame,
     k: int = 5,
     quality: float = 0.98,
     block_size: int = 512,
-    orderings_per_pass: Sequence[int] = (8, 16, 32, 64),
+    orderings_per_pass: int = 8,
     probes: int = 256,
+    patience: int = 8,
 ) -> DataFrame:
     """Up to ``k`` near neighbours of each entity with their true cosines, in linear work per pass.
 
-    The exact neighbours of a few probe entities measure the result: passes are added until the
-    probes' cosines reach ``quality`` of their true total. Failing that, the search is done exactly.
+    A pass tries new orderings, and the neighbours of the neighbours found so far. The exact
+    neighbours of a few probe entities measure the result, and passes are added until the probes'
+    cosines reach ``quality`` of their true total. ``patience`` passes in a row that gain nothing
+    are an error.
     """
     vectors, size = materialize_measured(vectors, n="count(*)")
     blocks = size["n"] // block_size + 1
-    if blocks > 1:
-        probe_vectors = materialize(vectors.orderBy(F.xxhash64("entity")).limit(probes))
-        truth = _exact(probe_vectors, 1, vectors, blocks, k)
-        attainable = truth.agg(F.sum("cosine")).first()[0] or 0.0
-        best, used = None, 0
-        for orderings in orderings_per_pass:
-            found = _match_nearby(vectors, range(used, used + orderings), k, block_size)
-            used += orderings
-            known = found if best is None else found.unionByName(best.drop("place"))
-            distinct = known.repartition("entity").dropDuplicates(["entity", "neighbour"])
-            best = materialize(_ranked(distinct, k))
-            probed = best.join(probe_vectors, "entity", "left_semi")
-            attained = probed.agg(F.sum("cosine")).first()[0] or 0.0
-            log.info("%d orderings: probe cosines %.1f of %.1f", used, attained, attainable)
-            if attained >= quality * attainable:
-                return best
-    return _exact(vectors, blocks, vectors, blocks, k)
+    probe_vectors = materialize(vectors.orderBy(F.xxhash64("entity")).limit(probes))
+
+    def probed_total(matches: DataFrame) -> float:
+        probed = matches.join(probe_vectors, "entity", "left_semi")
+        return round(probed.agg(F.sum("cosine")).first()[0] or 0.0, TIE_DECIMALS)
+
+    attainable = probed_total(_exact(probe_vectors, 1, vectors, blocks, k))
+    best, attained = None, []
+    while len(attained) <= patience or attained[-1] > attained[-1 - patience]:
+        first = len(attained) * orderings_per_pass
+        found = _match_nearby(vectors, range(first, first + orderings_per_pass), k, block_size)
+        if best is not None:
+            acquainted = _match_acquainted(vectors, best, blocks * (2 * k + 1), k)
+            found = found.unionByName(acquainted).unionByName(best.drop("place"))
+        distinct = found.repartition("entity").dropDuplicates(["entity", "neighbour"])
+        best = materialize(_ranked(distinct, k))
+        attained.append(probed_total(best))
+        log.info("pass %d: probe cosines %.1f of %.1f", len(attained), attained[-1], attainable)
+        if attained[-1] >= quality * attainable:
+            return best
+    raise RuntimeError(f"the search stalled at {attained[-1] / attainable:.1%} of the true cosines")
 
 
 def one_edit_links(names: DataFrame, name: str) -> DataFrame:

@@ -249,6 +249,14 @@ def test_embeddings_put_skills_of_one_trade_together(spark):
         assert row.cosine == approx(np.dot(vectors[row.skill], vectors[row.related_skill]))
 
 
+def test_skills_beyond_the_broadcast_are_context_all_the_same(spark, monkeypatch):
+    skills = _two_trades(spark)[1]
+    broadcast = sorted(embeddings.skill_embeddings(skills).collect())
+    monkeypatch.setattr(embeddings, "MAX_BROADCAST_SKILLS", 2)
+    joined = sorted(embeddings.skill_embeddings(skills).collect())
+    assert [row.embedding for row in joined] == [approx(row.embedding) for row in broadcast]
+
+
 def test_related_skills_mostly_share_a_family_that_the_model_never_saw(spark, data_dir):
     common = """SELECT skill, mode(skill_family) AS family FROM skill_rows
                 GROUP BY skill HAVING count(*) >= 10 AND family IS NOT NULL"""
@@ -264,3 +272,12 @@ def test_topics_follow_an_occupation_that_changes_trade(spark):
     coding = found[found.top_skills.str[0].str.startswith("code")].set_index(["soc6", "t"])
     assert coding.share["35", 2015] < 0.1 and np.isnan(coding.change["35", 2015])
     assert coding.change["35", 2016] > 0.8 and abs(coding.change["15", 2016]) < 0.1
+
+
+def test_topics_of_the_given_tables_tell_occupation_families_apart(spark, data_dir):
+    found = jobs.occupation_skill_topics(spark, data_dir).select("soc6", "topic", "share").toPandas()
+    mixes = found.pivot_table("share", "soc6", "topic")
+    unit = mixes.to_numpy() / np.linalg.norm(mixes, axis=1, keepdims=True)
+    family = mixes.index.str[:2].to_numpy()
+    related, cosines = family[:, None] == family, unit @ unit.T
+    assert cosines[related & ~np.eye(len(unit), dtype=bool)].mean() > 2 * cosines[~related].mean()

@@ -88,6 +88,16 @@ def test_planted_communities_are_found_and_followed(spark):
     ]
 
 
+def test_communities_of_the_given_tables_follow_the_skill_families(spark, data_dir):
+    family = dict(query(data_dir, "SELECT skill, mode(skill_family) FROM skill_rows GROUP BY skill"))
+    members = [row for row in jobs.skill_communities(spark, data_dir).collect() if family[row.skill]]
+    agreement = defaultdict(list)
+    for a, b in combinations(members, 2):
+        if a.t == b.t:
+            agreement[a.community == b.community].append(family[a.skill] == family[b.skill])
+    assert np.mean(agreement[True]) > 4 * np.mean(agreement[False])
+
+
 def test_employer_name_groups(spark, data_dir):
     sizes = dict(query(data_dir, "SELECT employer_clean, count(*) FROM ads GROUP BY ALL"))
     sizes.pop(None, None)
