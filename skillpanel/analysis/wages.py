@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skillpanel.functions.text import known_number
 from skillpanel.operators.demand import distinct_postings
+from skillpanel.operators.lookups import left_join_skewed
 from skillpanel.operators.moments import (
     merge_moments,
     running_moments,
@@ -48,10 +49,10 @@ def running_wage_moments(postings: DataFrame) -> DataFrame:
 
 def skill_wage_premium(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """The mean pay of postings with a skill, and its ratio to their occupation's pay that year."""
-    wages = positive_pay(postings, "soc6", "t")
-    norms = wages.groupBy("soc6", "t").agg(F.avg("wage_a").alias("norm"))
+    wages = positive_pay(postings, "soc6", "t").withColumn("market", F.struct("soc6", "t"))
+    norms = wages.groupBy("market").agg(F.count("*").alias("n"), F.avg("wage_a").alias("norm"))
     per_posting = (
-        wages.join(norms, ["soc6", "t"])
+        left_join_skewed(wages, norms, "market")
         .groupBy(*POSTING_KEY)
         .agg(
             F.expr("count(*) AS n"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skillpanel.errors import InputError
 from skillpanel.functions.codes import is_well_formed_soc
 from skillpanel.models.evaluation import FIRST_TEST_YEAR, is_test_posting
+from skillpanel.operators.lookups import left_join_skewed
 from skillpanel.operators.postings import POSTING_KEY, keyed_postings
 from skillpanel.operators.skills import clean_skills
 from skillpanel.runtime import materialize
@@ -29,12 +30,12 @@ def _value_sets(names: Iterable[str]) -> list[Column]:
 
 
 def _features(smoothing: Mapping[str, float]) -> str:
-    """The values in a posting's sets as hashes, and one that all postings have."""
+    """The values in a posting's sets as hashes."""
     hashed = [
         f"transform({name}, x -> (xxhash64('{name}', x) AS feature, {strength}D AS smoothing))"
         for name, strength in smoothing.items()
     ]
-    return f"concat(array((0L AS feature, 1D AS smoothing)), {', '.join(hashed)})"
+    return f"concat({', '.join(hashed)})"
 
 
 def naive_bayes(units: DataFrame, smoothing: Mapping[str, float], target: str) -> DataFrame:
@@ -52,16 +53,18 @@ def naive_bayes(units: DataFrame, smoothing: Mapping[str, float], target: str) -
         raise InputError(f"no posting before {FIRST_TEST_YEAR} has a {target} to learn from")
     priors = {label: size / sum(sizes.values()) for label, size in sizes.items()} or {"0": 1.0}
 
-    features = units.selectExpr(*keys, "inline(features)")
+    features = units.selectExpr(*keys, "inline_outer(features)")
     evidence, scores = [], []
     for i, (label, prior) in enumerate(sorted(priors.items())):
-        seen = f"sum(if(label = {label!r}, count, 0))"
+        seen = f"sum(if(taught = {label!r}, count, 0))"
         evidence.append(F.expr(f"log1p({seen} / (smoothing * {prior}D)) AS for_{i}"))
-        scores.append(f"(sum(for_{i}) + {math.log(prior)}D AS score, {label!r} AS guess)")
-    counts = features.where(is_training).groupBy("feature", "smoothing", "label").count()
-    model = materialize(counts.groupBy("feature", "smoothing").agg(*evidence).drop("smoothing"))
+        scores.append(f"(nvl(sum(for_{i}), 0) + {math.log(prior)}D AS score, {label!r} AS guess)")
+    taught = F.expr("if(is_test, NULL, label) AS taught")
+    counts = features.groupBy("feature", "smoothing", taught).count()
+    model = counts.groupBy("feature", "smoothing").agg(F.sum("count").alias("n"), *evidence)
     best = F.expr(f"greatest({', '.join(scores)}, NULL).guess").cast(units.schema["label"].dataType)
-    predictions = features.join(model, "feature").groupBy(keys).agg(best.alias("guess"))
+    judged = left_join_skewed(features, model.drop("smoothing"), "feature")
+    predictions = judged.groupBy(keys).agg(best.alias("guess"))
     return predictions.toDF(*POSTING_KEY, "is_test", f"{target}_known", f"{target}_predicted")
 
 

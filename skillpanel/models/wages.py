@@ -9,6 +9,7 @@ from skillpanel.functions.periods import month_index
 from skillpanel.functions.wages import is_credible_pay
 from skillpanel.models.evaluation import FIRST_TEST_YEAR, is_test_posting
 from skillpanel.operators.linear import MAX_DIRECT_UNKNOWNS, least_squares
+from skillpanel.operators.lookups import left_join_skewed
 from skillpanel.operators.postings import POSTING_KEY, keyed_postings
 from skillpanel.operators.skills import baskets, classified_skills, clean_skills
 from skillpanel.runtime import materialize, materialize_measured
@@ -182,11 +183,11 @@ def predict_wages(postings: DataFrame, skills: DataFrame) -> DataFrame:
         .groupBy(*kept, "employer_clean")
         .agg(F.expr("sum(value * coefficient) AS log_wage"))
     )
-    employers = (
-        fitted.where(is_training)
-        .groupBy("employer_clean")
-        .agg(F.expr(f"sum(ln(wage_known) - log_wage) / (count(*) + {EMPLOYER_PENALTY}) AS premium"))
+    residual = f"if({is_training}, ln(wage_known) - log_wage, NULL)"
+    employers = fitted.groupBy("employer_clean").agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"sum({residual}) / (count_if({is_training}) + {EMPLOYER_PENALTY}) AS premium"),
     )
-    return fitted.join(materialize(employers), "employer_clean", "left").selectExpr(
+    return left_join_skewed(fitted, employers, "employer_clean").selectExpr(
         *kept, "exp(log_wage + coalesce(premium, 0)) AS wage_predicted"
     )
