@@ -28,7 +28,19 @@ class _Manifest:
     schema: dict | None = None
     # Partition folder name -> the version that holds it, or None if it was loaded without rows.
     homes: dict[str, int | None] = field(default_factory=dict)
+    # The named changes, and the latest numbered one: a stream's numbers only rise.
     batches: list[str | int] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+    def has_applied(self, batch: str | int | None) -> bool:
+        if isinstance(batch, int):
+            return any(isinstance(done, int) and done >= batch for done in self.batches)
+        return batch in self.batches
+
+    def batches_with(self, batch: str | int | None) -> list[str | int]:
+        if isinstance(batch, int):
+            return [*(done for done in self.batches if isinstance(done, str)), batch]
+        return self.batches if batch is None else [*self.batches, batch]
 
 
 class VersionedTable:
@@ -43,6 +55,7 @@ class VersionedTable:
         self._spark = spark
         self._path = files.join(folder, name)
         self._partition_by = list(partition_by)
+        self._latest: _Manifest | None = None
 
     def exists(self) -> bool:
         """Whether any change has been committed."""
@@ -58,6 +71,10 @@ class VersionedTable:
         """The periods that have been loaded, with or without rows."""
         return {int(name.partition("=")[2]) for name in self._manifest().homes}
 
+    def notes(self) -> dict:
+        """What the committed changes have noted about the table."""
+        return self._manifest().notes
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The committed rows, optionally of some periods only."""
         manifest = self._manifest()
@@ -87,14 +104,19 @@ class VersionedTable:
         return folder
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[int] = (), batch: str | int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[int] = (),
+        batch: str | int | None = None,
+        notes: dict | None = None,
     ) -> None:
         """Replace the periods that the rows fall in, and empty any other listed ``partitions``.
 
-        A change that names a ``batch`` is applied once, however often it is offered.
+        A change that names a ``batch`` is applied once, however often it is offered. Its
+        ``notes`` are committed with it.
         """
         current = self._manifest()
-        if batch in current.batches:
+        if current.has_applied(batch):
             return
         folder = self.stage(rows)
         version = current.version + 1
@@ -103,8 +125,8 @@ class VersionedTable:
             written = files.names_in(self._spark, folder, "*=*")
         emptied = dict.fromkeys(self._names(partitions))
         homes = current.homes | emptied | dict.fromkeys(written, version)
-        batches = current.batches if batch is None else [*current.batches, batch]
-        self._commit(_Manifest(version, rows.schema.jsonValue(), homes, batches))
+        batches, notes = current.batches_with(batch), current.notes | (notes or {})
+        self._commit(_Manifest(version, rows.schema.jsonValue(), homes, batches, notes))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: str | int) -> None:
         """Insert the changed rows or put them in place of the stored rows with their keys."""
@@ -137,13 +159,18 @@ class VersionedTable:
     def _folder(self, version: int) -> str:
         return files.join(self._path, f"v{version:010d}")
 
+    def _manifest_path(self, version: int) -> str:
+        return files.join(self._path, "manifests", f"{version:010d}.json")
+
     def _commit(self, manifest: _Manifest) -> None:
-        path = files.join(self._path, "manifests", f"{manifest.version:010d}.json")
+        path = self._manifest_path(manifest.version)
         files.publish_text(self._spark, path, json.dumps(asdict(manifest)))
 
     def _manifest(self) -> _Manifest:
-        folder = files.join(self._path, "manifests")
-        names = files.names_in(self._spark, folder, "*.json")
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(files.read_text(self._spark, files.join(folder, names[-1]))))
+        """The latest manifest. The folder is listed once; after that only successors are sought."""
+        if self._latest is None:
+            names = files.names_in(self._spark, files.join(self._path, "manifests"), "*.json")
+            self._latest = _Manifest(int(names[-1].removesuffix(".json")) - 1 if names else 0)
+        while files.exists(self._spark, path := self._manifest_path(self._latest.version + 1)):
+            self._latest = _Manifest(**json.loads(files.read_text(self._spark, path)))
+        return self._latest

@@ -1,11 +1,12 @@
 """Totals that a late row revises, because it changes what earlier rows of its posting count for.
 
 Any posting may still get another row, so these jobs must remember all of them. That is too much
-for a state store; the rows are appended to a Parquet history instead. A batch reads back only the
-postings that it touches and adds the difference that it makes to the stored totals.
+for a state store; the rows are appended to a Parquet history instead, in a folder per year and
+bucket of ids. A batch lists and reads only the folders that it touches, and adds the difference
+that it makes to the stored totals.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,31 +14,51 @@ from skillpanel.functions.periods import year_of
 from skillpanel.operators.postings import POSTING_KEY, civilian, keyed_postings
 from skillpanel.operators.skills import classified_skills, clean_skills, collapse_copies
 from skillpanel.sources import files
-from skillpanel.sources.tables import write_with_periods
 from skillpanel.sources.versioned import VersionedTable
 from skillpanel.streaming.running import StreamJob
 
 # Weights are kept in fixed point, so that taking back an earlier contribution leaves no residue.
 WEIGHT_TYPE = "decimal(38, 18)"
 
+# Ids are dealt to buckets in runs. Suppliers number their ads in order, so a delivery touches few
+# buckets, where hashing would spread it over all. An existing history depends on both numbers.
+ID_BUCKETS = 256
+IDS_PER_RUN = 2**18
+
 
 def _remember(
     spark: SparkSession, arrived: DataFrame, history: str, batch: int, period: str
-) -> tuple[DataFrame, DataFrame]:
-    """Add a batch to the history. Return all rows of its periods, and the ids that it touches.
+) -> DataFrame:
+    """Add a batch to the history, and return all rows of its ids in the same year or month.
 
-    ``is_new`` marks the batch's own rows. A batch that is run again overwrites its own folder.
-    Files are sorted by month, so their statistics let the scan skip the other periods.
+    ``is_new`` marks the batch's own rows. A batch that is run again overwrites its own folders.
+    Files are sorted, so their statistics let the scan skip other months and ranges of ids.
     """
-    ordered = arrived.sortWithinPartitions(*POSTING_KEY)
-    periods = write_with_periods(ordered, files.join(history, f"batch={batch}"), period)
+    bucket = F.expr(f"int(pmod(posting_id DIV {IDS_PER_RUN}, {ID_BUCKETS}))")
+    placed = arrived.withColumns({"t": year_of(F.col("ym")), "bucket": bucket, "batch": F.lit(batch)})
+    observation = Observation()
+    observed = placed.hint("rebalance", "t", "bucket").observe(
+        observation,
+        F.expr("collect_set('t=' || t || '/bucket=' || bucket) AS folders"),
+        F.collect_set(period).alias("periods"),
+        F.expr("array(min(posting_id), max(posting_id)) AS ids"),
+    )
+    layout = ["t", "bucket", "batch"]
+    writer = observed.sortWithinPartitions(*layout, *POSTING_KEY).write.partitionBy(layout)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(history, mode="overwrite")
+
+    touched = observation.get
+    if not touched["folders"]:
+        return spark.createDataFrame([], placed.schema).withColumn("is_new", F.lit(True))
     rows = (
-        spark.read.schema(arrived.schema)
-        .parquet(history)
-        .where(f"{period} IN ({', '.join(map(str, periods)) or 'NULL'})")
+        spark.read.schema(placed.schema)
+        .option("basePath", history)
+        .parquet(*[files.join(history, folder) for folder in touched["folders"]])
+        .where(F.col(period).isin(*touched["periods"]) & F.col("posting_id").between(*touched["ids"]))
         .withColumn("is_new", F.col("batch") == batch)
     )
-    return rows, rows.where("is_new").select(period, "posting_id").distinct()
+    ids = rows.where("is_new").select(period, "posting_id").distinct()
+    return rows.join(ids, ids.columns, "left_semi")
 
 
 def cluster_demand(postings: DataFrame, skills: DataFrame, folder: str) -> StreamJob:
@@ -51,26 +72,22 @@ def cluster_demand(postings: DataFrame, skills: DataFrame, folder: str) -> Strea
     history = files.join(folder, f"{name}_history")
 
     def count_first_matches(arrived: DataFrame, batch: int) -> None:
-        rows, touched = _remember(spark, arrived.distinct(), history, batch, "t")
-        posted = rows.where("soc6 IS NOT NULL").join(touched, touched.columns, "left_semi")
+        rows = _remember(spark, arrived.distinct(), history, batch, "t")
         asked = rows.where("skill_cluster IS NOT NULL").selectExpr(
-            *touched.columns, "skill_cluster", "ym AS asked_ym", "is_new AS newly_asked"
+            *POSTING_KEY, "skill_cluster", "is_new AS newly_asked"
         )
-        # Comparing months outside the join key keeps all listings of an id and year together.
         first_matches = (
-            posted.drop("skill_cluster")
-            .join(asked, touched.columns)
-            .where("ym - asked_ym = 0")
+            rows.where("soc6 IS NOT NULL")
+            .drop("skill_cluster")
+            .join(asked, list(POSTING_KEY))
             .groupBy(*keys, "posting_id")
             .agg(F.expr("every(is_new OR newly_asked) AS is_first"))
             .where("is_first")
         )
         table.add(first_matches.groupBy(keys).agg(F.count("*").alias("n")), keys, batch)
 
-    arrivals = (
-        keyed_postings(civilian(postings), "soc6")
-        .unionByName(classified_skills(skills, "skill_cluster"), allowMissingColumns=True)
-        .withColumn("t", year_of(F.col("ym")))
+    arrivals = keyed_postings(civilian(postings), "soc6").unionByName(
+        classified_skills(skills, "skill_cluster"), allowMissingColumns=True
     )
     writer = arrivals.writeStream.foreachBatch(count_first_matches)
     return StreamJob(writer, folder, name, table.read)
@@ -87,15 +104,14 @@ def skill_weights(skills: DataFrame, folder: str) -> StreamJob:
     history = files.join(folder, f"{name}_history")
 
     def revise(arrived: DataFrame, batch: int) -> None:
-        rows, touched = _remember(spark, collapse_copies(arrived), history, batch, "ym")
+        rows = _remember(spark, collapse_copies(arrived), history, batch, "ym")
         posting = Window.partitionBy(*POSTING_KEY)
         weights = {
             f"weight_{when}": (F.col(when) / F.count(when).over(posting)).cast("decimal(30, 18)")
             for when in ("now", "before")
         }
         changes = (
-            rows.join(touched, touched.columns, "left_semi")
-            .groupBy(*POSTING_KEY, "skill")
+            rows.groupBy(*POSTING_KEY, "skill")
             .agg(F.expr("sum(copies) AS now"), F.expr("sum(if(is_new, NULL, copies)) AS before"))
             .withColumns(weights | {"t": year_of(F.col("ym"))})
             .groupBy(keys)

@@ -113,6 +113,25 @@ def test_a_late_skill_lowers_the_weights_of_earlier_ones(inbox, tmp_path, crash)
     assert bag(job.result()) == Counter(expected)
 
 
+def test_a_batch_reads_only_its_own_part_of_the_history(inbox, tmp_path):
+    job = revisions.skill_weights(inbox.stream("posting_skills"), str(tmp_path))
+    ids = [run * revisions.IDS_PER_RUN for run in range(5)]
+    inbox.deliver("posting_skills", *[skill(i, "a", ym=ym) for i in ids for ym in (201501, 201601)])
+    job.catch_up()
+    # Made-up damage in every other folder: opening any of these files would fail the batch.
+    others = [
+        path
+        for path in (tmp_path / "skill_weights_history").rglob("*.parquet")
+        if "t=2015/bucket=0/" not in path.as_posix()
+    ]
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    inbox.deliver("posting_skills", skill(0, "b"))
+    job.catch_up()
+    expected = [(2015, "a", 5, 4.5), (2015, "b", 1, 0.5), (2016, "a", 5, 5.0)]
+    assert len(others) == 9 and bag(job.result()) == Counter(expected)
+
+
 def test_archives_land_once_and_rejects_are_quarantined(inbox, tmp_path):
     job = appends.archive_landing(inbox.stream("feed_archives"), str(tmp_path))
     ad = {"JobId": 1, "NAICS3": "511.0"}
