@@ -20,6 +20,7 @@ from skillpanel.sources import files
 SMALL_INPUT_BYTES = 16 * 2**20
 
 _SCRATCH_NAME = f"skillpanel-scratch-{uuid.uuid4().hex}"
+_own_checkpoints: list[str] = []
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -64,12 +65,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     folder = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _own_checkpoints.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables that this process made. Call it once all results are written."""
+    """Remove the scratch tables and checkpoints that this process made, once results are written."""
     files.delete(spark, files.join(shared_dir(spark), _SCRATCH_NAME))
+    while _own_checkpoints:
+        files.delete(spark, _own_checkpoints.pop())
 
 
 @contextmanager
@@ -100,14 +105,15 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if 0 < len(rows.inputFiles()) < tasks else rows
 
 
-def full_width(rows: DataFrame) -> int:
+def full_width(rows: DataFrame, n_bytes: int | None = None) -> int:
     """Partitions for a stage that does much work per byte: one per MiB, and one per core at least.
 
     Adaptive execution would merge such partitions, since it goes by their bytes alone.
+    ``n_bytes`` replaces the estimate where the rows only point to the data.
     """
     spark = rows.sparkSession
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = most if rows.isStreaming else min(estimated_bytes(rows) // 2**20, most)
+    needed = most if rows.isStreaming else min((n_bytes or estimated_bytes(rows)) // 2**20, most)
     return max(needed, spark.sparkContext.defaultParallelism)
 
 

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pytest import approx
@@ -103,7 +104,11 @@ def test_clearing_scratch_space_spares_everything_else(spark, tmp_path, monkeypa
     (tmp_path / "of another job").mkdir()
     assert runtime.materialize(spark.range(3)).count() == 3
     assert len(list(tmp_path.iterdir())) == 2
+    own, foreign = runtime.checkpoint(spark.range(3)), spark.range(4).checkpoint()
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert own.count() == 3 and len(list(checkpoints.iterdir())) >= 2
     runtime.clear_scratch(spark)
+    assert foreign.count() == 4 and len(list(checkpoints.iterdir())) == 1
     assert [path.name for path in tmp_path.iterdir()] == ["of another job"]
 
 
