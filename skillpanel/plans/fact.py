@@ -5,27 +5,39 @@ from pyspark.sql import functions as F
 
 from skillpanel.errors import InputError
 from skillpanel.functions.periods import in_months
-from skillpanel.operators.postings import POSTING_KEY, keyed_postings
-from skillpanel.operators.skills import BREADTHS, NAME_COLUMNS, clean_skills, skill_profiles
+from skillpanel.operators.postings import keyed_postings
+from skillpanel.operators.skills import (
+    BREADTHS,
+    NAME_COLUMNS,
+    explode_mentions,
+    has_hot_id,
+    join_profiles,
+    skill_profiles,
+)
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.panel import measure_panel, with_period
 from skillpanel.plans.panel_tables import Panel, PanelShape
 from skillpanel.sources.tables import store_table
 
 FACT_DIMENSIONS = ("soc6", "soc4", "soc2", "occ_type", "naics3", "naics2", "employer", "fips")
+# Copies of a row are made this many at a time, which keeps the arrays that count them small.
+_AT_ONCE = 10_000
 
 
 def build_fact(raw_postings: DataFrame, raw_skills: DataFrame) -> DataFrame:
     """One row per pair of a posting row and a skill row of the same id and month.
 
-    No posting is dropped for a missing dimension. Repeated rows stay repeated here, so the last
-    join is a merge join, in which adaptive execution splits a hot posting among tasks.
+    No posting is dropped for a missing dimension. The tables are joined once, with their repeats
+    counted. While still nested, the result is gathered by year into tasks of even size, so that it
+    is stored in few files; only then are the repeats spelled out again.
     """
-    skills = clean_skills(raw_skills)
-    breadths = skill_profiles(raw_skills).select(*POSTING_KEY, *BREADTHS)
-    postings = keyed_postings(raw_postings, "t", *FACT_DIMENSIONS).join(breadths, list(POSTING_KEY))
-    return postings.join(skills.hint("merge"), list(POSTING_KEY)).selectExpr(
-        "posting_id", "ym", "t", *FACT_DIMENSIONS, *NAME_COLUMNS, *BREADTHS
+    postings = keyed_postings(raw_postings, "t", *FACT_DIMENSIONS)
+    profiled = join_profiles(postings, skill_profiles(raw_skills), has_hot_id(raw_postings))
+    return (
+        explode_mentions(profiled.hint("rebalance", "t"))
+        .withColumn("done", F.expr(f"explode(sequence(0L, copies - 1, {_AT_ONCE}L))"))
+        .withColumn("copy", F.expr(f"explode(sequence(1L, least(copies - done, {_AT_ONCE})))"))
+        .select("posting_id", "ym", "t", *FACT_DIMENSIONS, *NAME_COLUMNS, *BREADTHS)
     )
 
 
