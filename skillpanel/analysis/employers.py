@@ -1,11 +1,12 @@
 """Employers, identified by their cleaned names: spellings, market power, hiring and peers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpanel.functions.employers import normalize_employer
 from skillpanel.operators.demand import distinct_postings, postings_per_item
 from skillpanel.operators.graph import name_groups
+from skillpanel.operators.lookups import left_join_skewed
 from skillpanel.operators.postings import civilian, complete_postings
 from skillpanel.operators.similarity import approximate_neighbours, one_edit_links, sparse_vectors
 from skillpanel.operators.skills import classified_skills, clean_skills, match_postings
@@ -44,11 +45,11 @@ def typo_groups(postings: DataFrame, min_length: int = 8) -> DataFrame:
     return name_groups(nodes, links, "employer_clean", precedence="(-n, employer_clean)")
 
 
-def with_grouped_employers(postings: DataFrame) -> DataFrame:
-    """Raw postings whose ``employer`` is the name of its typo group, or null if it has none."""
-    groups = cleaned_names(postings).join(typo_groups(postings), "employer_clean")
-    joined = postings.join(materialize(groups.select("employer", "group_name")), "employer", "left")
-    return joined.withColumn("employer", F.col("group_name")).select(postings.columns)
+def with_employer_groups(postings: DataFrame) -> DataFrame:
+    """Add to raw postings the ``employer_group`` of :func:`typo_groups`; null without a name."""
+    groups = typo_groups(postings).selectExpr("employer_clean", "group_name AS employer_group")
+    spellings = cleaned_names(postings).join(groups, "employer_clean").drop("employer_clean")
+    return left_join_skewed(postings, spellings, "employer")
 
 
 def concentration(postings: DataFrame) -> DataFrame:
@@ -103,6 +104,50 @@ def skill_adoption(postings: DataFrame, skills: DataFrame) -> DataFrame:
     )
 
 
+def adoption_events(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """Manager shares of the employers that first ask for a family in year ``cohort``, and of others.
+
+    Each year ``t`` is compared with the year before the cohort, on the employers that hire in both.
+    Controls are those that have not asked for the family by then, nor by the cohort year. They are
+    all employers less the earlier adopters, so no employer is paired with another or a cohort.
+    """
+    # In fixed point, subtracting the adopters from the total leaves no residue.
+    share = "struct(t, CAST(manager_share AS decimal(19, 18)) AS share)"
+    histories = materialize(
+        management_mix(postings).groupBy("employer_clean").agg(F.expr(f"collect_list({share}) years"))
+    )
+    classified = classified_skills(skills, "skill_family")
+    matched = match_postings(postings, classified, "employer_clean", "t")
+    adoptions = matched.groupBy("employer_clean", "skill_family").agg(F.min("t").alias("adopted"))
+
+    def year_pairs(employers: DataFrame) -> DataFrame:
+        return (
+            employers.selectExpr("*", "inline(years) AS (base_year, base)")
+            .selectExpr("*", "base_year + 1 AS cohort", "inline(years)")
+            .where("t <> base_year")
+        )
+
+    def tally(group: str, condition: str = "true") -> list[Column]:
+        sums = {"n": "count(*)", "base": "sum(base)", "share": "sum(share)"}
+        return [F.expr(f"{sql} FILTER (WHERE {condition}) {group}_{of}") for of, sql in sums.items()]
+
+    everyone = year_pairs(histories).groupBy("cohort", "t").agg(*tally("all"))
+    means = [f"double(new_{of}) / n_adopters AS adopter_{of}" for of in ("base", "share")] + [
+        f"try_divide(double(all_{of} - early_{of}), n_controls) AS control_{of}"
+        for of in ("base", "share")
+    ]
+    return (
+        year_pairs(adoptions.join(histories, "employer_clean"))
+        .where("adopted <= greatest(cohort, t)")
+        .groupBy("skill_family", "cohort", "t")
+        .agg(*tally("early"), *tally("new", "adopted = cohort"))
+        .where("new_n > 0")
+        .join(everyone, ["cohort", "t"])
+        .withColumns({"n_adopters": F.col("new_n"), "n_controls": F.expr("all_n - early_n")})
+        .selectExpr("skill_family", "cohort", "t", "n_adopters", "n_controls", *means)
+    )
+
+
 def demand_profiles(
     postings: DataFrame, skills: DataFrame, level: str, min_postings: int = 5
 ) -> DataFrame:

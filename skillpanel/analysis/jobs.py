@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillpanel.analysis import demand, employers, network, sketches, trends, wages
+from skillpanel.analysis import demand, employers, network, places, sketches, trends, wages
 from skillpanel.operators.skills import join_taxonomy, tagged
 from skillpanel.runtime import output_folder
 from skillpanel.sources.tables import read_postings_and_skills, read_table, read_tables, store_table
@@ -86,6 +86,16 @@ def rolling_cluster_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rolling_cluster_demand(read_table(spark, data_dir, "posting_skills"))
 
 
+def cluster_demand_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every year's cluster demand under each skill's current classification, beside the filed."""
+    return trends.restated_cluster_demand(read_table(spark, data_dir, "posting_skills"))
+
+
+def metro_area_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest metro area of each posting that has coordinates but no metro area."""
+    return places.nearest_metro_areas(read_table(spark, data_dir, "postings"))
+
+
 def employer_name_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every advertised employer name with its lower-case form without legal suffixes."""
     return employers.cleaned_names(read_table(spark, data_dir, "postings"))
@@ -111,6 +121,11 @@ def employer_skill_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return employers.skill_adoption(*read_postings_and_skills(spark, data_dir))
 
 
+def adoption_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hiring of managers around the first demand for a skill family, against later adopters."""
+    return employers.adoption_events(*read_postings_and_skills(spark, data_dir))
+
+
 def approx_employer_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer's five closest competitors for talent, found without comparing all."""
     return employers.peers(*read_postings_and_skills(spark, data_dir))

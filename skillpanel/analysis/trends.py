@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpanel.functions.periods import month_at, month_index, year_of
-from skillpanel.operators.demand import beside_previous_year, postings_per_item
+from skillpanel.operators.demand import beside_previous_year, distinct_postings, postings_per_item
+from skillpanel.operators.lookups import left_join_skewed
 from skillpanel.operators.postings import civilian, keyed_postings
 from skillpanel.operators.skills import (
     SKILL,
@@ -131,3 +132,32 @@ def rolling_cluster_demand(skills: DataFrame) -> DataFrame:
         .withColumn("ym", month_at(F.col("month")))
         .selectExpr("skill_cluster", "ym", "n", "n_12m", "n_12m / all_12m AS share_12m")
     )
+
+
+def restated_cluster_demand(skills: DataFrame) -> DataFrame:
+    """Yearly postings per cluster as filed, and as if every skill always had its current cluster.
+
+    That is the one it has on most postings in the latest year in which it has any. ``n_gained``
+    and ``n_lost`` count the postings that only the restated or only the filed figure includes.
+    """
+    rows = clean_skills(skills, ["skill", "skill_cluster"]).withColumn("t", year_of(F.col("ym")))
+    filings = distinct_postings(rows, ["skill", "t", "skill_cluster"])
+    precedence = "struct(skill_cluster IS NULL, -t, -n, skill_cluster)"
+    current = filings.groupBy("skill").agg(
+        F.expr(f"min_by(skill_cluster, {precedence}) AS current"), F.sum("n").alias("n")
+    )
+    return (
+        left_join_skewed(rows, current, "skill")
+        .selectExpr("t", "posting_id", "stack(2, skill_cluster, true, current, false)")
+        .toDF("t", "posting_id", "skill_cluster", "as_filed")
+        .where("skill_cluster IS NOT NULL")
+        .groupBy("t", "skill_cluster", "posting_id")
+        .agg(F.expr("any(as_filed) AS filed"), F.expr("any(NOT as_filed) AS restated"))
+        .groupBy("t", "skill_cluster")
+        .agg(
+            F.expr("count_if(filed) AS n_filed"),
+            F.expr("count_if(restated) AS n_restated"),
+            F.expr("count_if(NOT filed) AS n_gained"),
+            F.expr("count_if(NOT restated) AS n_lost"),
+        )
+    )

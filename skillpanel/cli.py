@@ -14,12 +14,14 @@ from skillpanel.errors import InputError
 from skillpanel.operators.wages import SURVEY_YEARS
 from skillpanel.plans import deliveries
 from skillpanel.plans.config import DIMENSIONS, MONTHLY, YEARLY, PanelConfig
+from skillpanel.plans.folder_run import run_panel_from_folder
 from skillpanel.plans.panel import WageSources, run_panel
 from skillpanel.plans.panel_store import PanelStore
+from skillpanel.plans.taxonomy import apply_taxonomy_file
 from skillpanel.plans.wage_releases import refresh_survey
 from skillpanel.runtime import clear_scratch
 from skillpanel.session import build_session
-from skillpanel.sources.archives import discover_files
+from skillpanel.sources.folders import discover_files
 from skillpanel.sources.layouts import POSTING_LAYOUT, SKILL_LAYOUT, Layout
 from skillpanel.sources.side_files import read_predicted_wages, read_survey_cache
 from skillpanel.sources.tables import read_postings_and_skills, read_table, store_table
@@ -78,6 +80,8 @@ def _layouts(args: argparse.Namespace) -> tuple[Layout, Layout]:
 
 def panel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the eight tab-separated tables of skill demand."""
+    if args.tables and (args.debug or args.strict):
+        raise InputError("--debug and --strict apply to archives, not to --tables")
     config = _config(args).for_debugging() if args.debug else _config(args)
     wages = _wages(spark, args)
     if args.tables:
@@ -102,10 +106,18 @@ def store(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Unpack the posting and skill archives into Parquet tables stored by month."""
-    packed = _packed(spark, args, "feed_archives")
-    posting_layout, skill_layout = _layouts(args)
-    deliveries.ingest_postings(packed, args.output, posting_layout)
-    deliveries.ingest_skills(packed, args.output, skill_layout)
+    deliveries.ingest(_packed(spark, args, "feed_archives"), args.output, _layouts(args))
+
+
+def walk(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the main panel for all feeds below a folder, and account for every file there."""
+    found = run_panel_from_folder(spark, args.root, args.output)
+    found.groupBy("is_archive", "is_chosen", "status").count().show()
+
+
+def taxonomy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a skill taxonomy from text, tag the skill rows, and measure demand by category."""
+    apply_taxonomy_file(args.file, *read_postings_and_skills(spark, args.tables), args.output)
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -169,7 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("jobs", help="List the named jobs.").set_defaults(action=None)
     of = {}
-    for action in (panel, store, ingest, check, wages, run, stream):
+    for action in (panel, store, ingest, walk, check, wages, taxonomy, run, stream):
         of[action] = commands.add_parser(action.__name__, help=action.__doc__)
         of[action].set_defaults(action=action)
         of[action].add_argument("--output", required=True, metavar="DIR")
@@ -180,7 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
         of[action].add_argument("--id-header", default="JobId", help="header of the posting id")
     for action in (panel, store):
         _add_panel_settings(of[action])
-    for action in (store, run):
+    for action in (store, taxonomy, run):
         of[action].add_argument("--tables", required=True, metavar="DIR")
 
     of[panel].add_argument("--debug", action="store_true", help="a short trial, with prefix test_")
@@ -189,6 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
     of[store].add_argument("--replace", action="store_true", help="redo finished years too")
     of[store].add_argument("--years-per-step", type=int, default=1)
     of[wages].add_argument("--years", type=numbers, default=SURVEY_YEARS, help="default: 2010-2018")
+    of[walk].add_argument("--root", required=True, metavar="DIR", help="holds a folder per feed")
+    of[taxonomy].add_argument("--file", required=True, help="with Skill, NumCategories, Categories")
     of[run].add_argument("job", choices=JOBS, metavar="JOB")
     of[stream].add_argument("job", choices=[job.__name__ for job in STREAMS])
     of[stream].add_argument("--inbox", required=True, metavar="DIR")

@@ -36,6 +36,8 @@ _RULES: dict[str, tuple[Callable[..., Column], tuple[str, ...]]] = {
     "lat": (known_number, ("lat",)),
     "lon": (known_number, ("lon",)),
     "employer_clean": (lambda name: non_empty(normalize_employer(name)), ("employer",)),
+    # The group's name is clean already, and counts as a name even if it reads like a marker.
+    "employer_group": (lambda _, group: group, ("employer", "employer_group")),
     "wage_a": (wage_midpoint, ("min_salary", "max_salary")),
     "wage_h": (wage_midpoint, ("min_hourly", "max_hourly")),
 }

@@ -24,6 +24,7 @@ DIMENSIONS = {
     "naics6": ("bigint", "naics3"),
     "employer": ("string", "employer"),
     "employer_clean": ("string", "employer_clean"),
+    "employer_group": ("string", "employer_group"),
     "fips": ("string", "fips"),
     "fips_state": ("string", "fips"),
     "fips_county": ("string", "fips"),

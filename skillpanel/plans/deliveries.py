@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillpanel.errors import InputError
@@ -16,9 +16,10 @@ from skillpanel.plans.panel import (
     report_folder,
     run_panel,
 )
+from skillpanel.plans.panel_store import PanelStore
 from skillpanel.plans.panel_tables import Panel
 from skillpanel.plans.reports import write_report
-from skillpanel.runtime import materialize, run_together
+from skillpanel.runtime import materialize, materialize_measured, run_together
 from skillpanel.sources.archives import Unpacked, first_per_month, monthly_archives, unpack
 from skillpanel.sources.layouts import POSTING_LAYOUT, SKILL_LAYOUT, Layout
 from skillpanel.sources.tables import store_table
@@ -57,11 +58,27 @@ def ingest_skills(
 ) -> DataFrame:
     """Unpack each feed month's first skill archive into the cleaned table ``posting_skills``.
 
-    Unsound archives and records with surplus fields go to ``posting_skills_quarantine``.
+    The skill type flags are null where an archive lacks them. Unsound archives and records with
+    surplus fields go to ``posting_skills_quarantine``.
     """
     unpacked = _unpack_first_deliveries(deliveries, layout)
-    rows = mark_cleaned(clean_skills(unpacked.records(), keep=["feed"]))
-    return _store_by_month(rows, unpacked, output_dir, "posting_skills")
+    flags = [field.column for field in layout.fields if not field.required]
+    rows = mark_cleaned(clean_skills(unpacked.records(), keep=["feed", *flags]))
+    ordered = rows.select(*rows.drop(*flags).columns, *flags)
+    return _store_by_month(ordered, unpacked, output_dir, "posting_skills")
+
+
+def ingest(
+    deliveries: DataFrame,
+    output_dir: str,
+    layouts: tuple[Layout, Layout] = (POSTING_LAYOUT, SKILL_LAYOUT),
+) -> list[DataFrame]:
+    """Store the postings and the skill rows side by side, and return both as stored."""
+    steps = [
+        partial(step, deliveries, output_dir, layout)
+        for step, layout in zip((ingest_postings, ingest_skills), layouts)
+    ]
+    return run_together(deliveries.sparkSession, steps)
 
 
 def months_left_out(postings: Unpacked, skills: Unpacked) -> DataFrame:
@@ -118,6 +135,42 @@ def run_panel_from_archives(
     return run_together(spark, steps)[0]
 
 
+def revise_panel_for_redeliveries(
+    deliveries: DataFrame,
+    config: PanelConfig,
+    output_dir: str,
+    layouts: tuple[Layout, Layout] = (POSTING_LAYOUT, SKILL_LAYOUT),
+) -> DataFrame:
+    """Store the panel of the first sound deliveries, update it to the last, and report the changes.
+
+    Only the years with a redelivery are computed again. An unsound archive replaces nothing.
+    """
+    spark = deliveries.sparkSession
+    scans = [unpack(monthly_archives(deliveries, of, config.file_months), of) for of in layouts]
+    postings, skills = run_together(spark, [scan.checkpointed for scan in scans])
+    version = "struct(modified_at, file_path)"
+    versions, redelivered = materialize_measured(
+        postings.verdicts()
+        .unionByName(skills.verdicts())
+        .where(F.col("status") == SOUND)
+        .groupBy(*FEED_MONTH, "dataset")
+        .agg(F.expr(f"min({version}).file_path AS old"), F.expr(f"max({version}).file_path AS new"))
+        .withColumn("n_datasets", F.count("*").over(Window.partitionBy(FEED_MONTH)))
+        .where("n_datasets = 2"),
+        years="collect_set(if(old = new, NULL, int(ym DIV 100)))",
+    )
+
+    def edition(name: str) -> tuple[DataFrame, DataFrame]:
+        chosen = versions.selectExpr(f"{name} AS file_path")
+        return postings.only(chosen).records(input_columns(config)), skills.only(chosen).records()
+
+    store = PanelStore(spark, output_dir, config)
+    load_no = store.next_load_no()
+    store.load(*edition("old"), config.years, load_no)
+    changes = store.revise(*edition("new"), sorted(redelivered["years"]), load_no + 1)
+    return store_table(changes, report_folder(output_dir, config), "revisions")
+
+
 class SkillRecordStore:
     """Skill records that follow redeliveries: each feed month holds its latest sound archive.
 

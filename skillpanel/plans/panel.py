@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillpanel.analysis.employers import with_employer_groups
 from skillpanel.errors import require_columns
 from skillpanel.functions.periods import in_months, month_label, year_of
 from skillpanel.functions.text import strip_controls
@@ -74,6 +75,8 @@ def prepare_postings(
     raw: DataFrame, config: PanelConfig, wages: WageSources = NO_WAGE_SOURCES
 ) -> DataFrame:
     """The postings that a panel covers, with their key, period, dimensions and wages."""
+    if "employer_group" in config.dims:
+        raw = with_employer_groups(raw)
     require_columns(raw, input_columns(config, wages), "the postings")
     kept = having(raw.where(in_months(config.file_months)), *config.required)
     if "soc" in config.required:

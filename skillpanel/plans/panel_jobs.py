@@ -6,10 +6,9 @@ the panel in long form.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillpanel.analysis.employers import with_grouped_employers
 from skillpanel.operators.wages import clean_survey
 from skillpanel.plans.config import MONTHLY, PanelConfig, delivered_years
-from skillpanel.plans.deliveries import run_panel_from_archives
+from skillpanel.plans.deliveries import revise_panel_for_redeliveries, run_panel_from_archives
 from skillpanel.plans.fact import build_panel_from_fact, store_fact
 from skillpanel.plans.panel import NO_WAGE_SOURCES, WageSources, run_panel
 from skillpanel.plans.panel_store import PanelStore
@@ -54,10 +53,8 @@ def panel_employer_groups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Yearly skill demand by employer, with legal forms, case and typing errors merged."""
-    postings, skills = read_postings_and_skills(spark, data_dir)
-    config = PanelConfig(dims=("employer",), table_prefix="grouped_")
-    folder = output_folder(spark, output_dir)
-    return run_panel(with_grouped_employers(postings), skills, config, folder).rows
+    panel = _run(spark, data_dir, output_dir, PanelConfig(dims=("employer_group",)))
+    return panel.rows.withColumnRenamed("employer_group", "employer")
 
 
 def panel_county(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -161,3 +158,12 @@ def panel_year_upsert(
     store.load(*inputs, delivered_years(2020), load_no=1, last_month=202006)
     store.load(*inputs, range(2020, 2024), load_no=2)
     return store.rows()
+
+
+def panel_revision_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Update the stored main panel for redelivered months, and list the figures that change."""
+    deliveries = read_table(spark, data_dir, "feed_archives")
+    folder = output_folder(spark, output_dir)
+    return revise_panel_for_redeliveries(deliveries, PanelConfig(), folder)

@@ -5,15 +5,16 @@ unit of work: it is computed whole, and its eight tables become visible together
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillpanel.errors import InputError
 from skillpanel.functions.periods import year_of
 from skillpanel.plans.config import MONTHLY, PanelConfig
 from skillpanel.plans.panel import NO_WAGE_SOURCES, WageSources, build_panel
-from skillpanel.plans.panel_tables import Panel, PanelShape, Table, merge_measures
+from skillpanel.plans.panel_tables import Panel, PanelShape, Table, merge_measures, revisions
 from skillpanel.sources.versioned import VersionedTable
 
 
@@ -33,8 +34,17 @@ class PanelStore:
         self._stored = VersionedTable(spark, folder, name, ["year", "table_name"])
 
     def finished_years(self) -> set[int]:
-        """The years that some load has committed, including those that gave no rows."""
-        return self._stored.partitions()
+        """The years that are stored with all their configured months, even if without rows."""
+        loaded = self._stored.notes()
+        return {
+            year
+            for year in self._stored.partitions()
+            if set(self._narrowed([year]).file_months) <= set(loaded.get(str(year), ()))
+        }
+
+    def next_load_no(self) -> int:
+        """The number after that of the latest load."""
+        return self._stored.notes().get("load_no", 0) + 1
 
     def load(
         self,
@@ -46,11 +56,23 @@ class PanelStore:
     ) -> None:
         """Compute the given years and put them in place of any stored ones.
 
-        A load that is offered again under its number, for the same years, is skipped.
+        A load that is offered again under its number, for the same months, is skipped.
         """
-        panel = self._compute(raw_postings, raw_skills, years, last_month)
-        rows = self._by_table(panel, self.shape.tables, load_no)
-        self._stored.replace(rows, years, batch=f"load {load_no} of {sorted(years)}")
+        months = {str(year): self._narrowed([year], last_month).file_months for year in years}
+        notes = {"settings": self._checked_settings(), "load_no": load_no, **months}
+        config = self._narrowed(years, last_month)
+        panel = build_panel(raw_postings, raw_skills, config, self._wages)
+        batch = f"load {load_no} of {sorted(years)} through {max(config.file_months, default=None)}"
+        self._stored.replace(self._by_table(panel, self.shape.tables, load_no), years, batch, notes)
+
+    def revise(
+        self, raw_postings: DataFrame, raw_skills: DataFrame, years: Sequence[int], load_no: int
+    ) -> DataFrame:
+        """Load some years anew, and list the figures that this adds, removes or changes."""
+        before = self.rows(years)
+        if years:
+            self.load(raw_postings, raw_skills, years, load_no)
+        return revisions(before, self.rows(years), self.shape)
 
     def resume(
         self, raw_postings: DataFrame, raw_skills: DataFrame, attempt: int, years_per_step: int = 1
@@ -59,6 +81,7 @@ class PanelStore:
 
         Each step is committed on its own, so a failure loses at most ``years_per_step`` years.
         """
+        self._checked_settings()
         pending = sorted(set(self.shape.config.years) - self.finished_years())
         for start in range(0, len(pending), years_per_step):
             self.load(raw_postings, raw_skills, pending[start : start + years_per_step], attempt)
@@ -76,7 +99,7 @@ class PanelStore:
 
         Readers of the store do not see them, and the next load replaces them.
         """
-        panel = self._compute(raw_postings, raw_skills, years, None)
+        panel = build_panel(raw_postings, raw_skills, self._narrowed(years), self._wages)
         return self._stored.stage(self._by_table(panel, tables, load_no))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -87,17 +110,27 @@ class PanelStore:
             for table in self.shape.tables
         }
 
-    def rows(self) -> DataFrame:
+    def rows(self, years: Sequence[int] | None = None) -> DataFrame:
         """The committed panel in long form, with the ``load_no`` that wrote each row."""
-        merged = merge_measures(self._stored.read().drop("year", "table_name"), self.shape)
+        merged = merge_measures(self._stored.read(years).drop("year", "table_name"), self.shape)
         return merged.selectExpr(*self.shape.columns, "load_no")
 
-    def _compute(
-        self, postings: DataFrame, skills: DataFrame, years: Sequence[int], last_month: int | None
-    ) -> Panel:
+    def _narrowed(self, years: Sequence[int], last_month: int | None = None) -> PanelConfig:
         config = self.shape.config
-        narrowed = replace(config, years=tuple(years), last_month=last_month or config.last_month)
-        return build_panel(postings, skills, narrowed, self._wages)
+        return replace(config, years=tuple(years), last_month=last_month or config.last_month)
+
+    def _checked_settings(self) -> dict:
+        """All that decides a year's figures besides its months. It must be what is stored."""
+        wages = {"predicted": len(self._wages.predicted), "survey": self.shape.survey_wages}
+        settings = {
+            name: list(value) if isinstance(value, tuple) else value
+            for name, value in (asdict(self.shape.config) | wages).items()
+            if name not in ("years", "last_month")
+        }
+        stored = self._stored.notes().get("settings", settings)
+        if other := [f"{name}={value}" for name, value in stored.items() if value != settings[name]]:
+            raise InputError(f"the stored panel was built with {', '.join(other)}")
+        return settings
 
     def _by_table(self, panel: Panel, tables: Sequence[Table], load_no: int) -> DataFrame:
         """One copy of each row per table that it belongs to, holding that table's measures."""

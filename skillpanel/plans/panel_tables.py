@@ -150,3 +150,25 @@ def merge_measures(rows: DataFrame, shape: PanelShape) -> DataFrame:
     """Make one row of each item's count and its weight, which lie in different tables."""
     measures = [name for name in rows.columns if name not in shape.keys]
     return rows.groupBy(*shape.keys).agg(*[F.expr(f"max({name}) AS {name}") for name in measures])
+
+
+def revisions(
+    old: DataFrame, new: DataFrame, shape: PanelShape, tolerance: float = 1e-6
+) -> DataFrame:
+    """The rows of two long forms that were ``added``, ``removed`` or ``changed``."""
+    measures = ["weight", *shape.statistics]
+    old, new = (
+        rows.select(F.struct(shape.keys).alias("key"), F.struct("n", *measures).alias(name))
+        for rows, name in ((old, "old"), (new, "new"))
+    )
+    moved = " OR ".join(
+        f"nvl(abs(old.{name} - new.{name}) > {tolerance}D, old.{name} IS DISTINCT FROM new.{name})"
+        for name in measures
+    )
+    compared = old.join(new, "key", "full").selectExpr(
+        "key.*",
+        f"""CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+                 WHEN old.n <> new.n OR {moved} THEN 'changed' END AS revision""",
+        *[f"{side}.{name} AS {name}_{side}" for name in ("n", "weight") for side in ("old", "new")],
+    )
+    return compared.where("revision IS NOT NULL")

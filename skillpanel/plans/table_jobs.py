@@ -7,11 +7,12 @@ what it stored.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillpanel.analysis.demand import skill_type_mix
 from skillpanel.functions.periods import year_of
 from skillpanel.operators.moments import finalize_moments, merge_moments, moments
 from skillpanel.operators.ordering import with_row_numbers
-from skillpanel.operators.postings import complete_postings, paid
-from skillpanel.operators.skills import clean_skills, match_postings, skill_breadth
+from skillpanel.operators.postings import POSTING_KEY, complete_postings, paid
+from skillpanel.operators.skills import NAME_COLUMNS, clean_skills, match_postings, skill_breadth
 from skillpanel.plans import deliveries
 from skillpanel.plans.fact import store_fact
 from skillpanel.plans.sampling import store_sample
@@ -38,7 +39,16 @@ def ingest_skill_archives(
 ) -> DataFrame:
     """Unpack the skill archives once into a cleaned table stored by month."""
     archives = read_table(spark, data_dir, "feed_archives")
-    return deliveries.ingest_skills(archives, output_folder(spark, output_dir))
+    stored = deliveries.ingest_skills(archives, output_folder(spark, output_dir))
+    return stored.select("feed", *POSTING_KEY, *NAME_COLUMNS)
+
+
+def skill_types_from_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Unpack all archives, skill type flags included, and report the type mix of those tables."""
+    archives = read_table(spark, data_dir, "feed_archives")
+    return skill_type_mix(*deliveries.ingest(archives, output_folder(spark, output_dir)))
 
 
 def redelivered_month_merge(

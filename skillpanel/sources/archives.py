@@ -4,50 +4,29 @@ A table of deliveries has a ``file_path`` of the form ``feed/dataset/.../name``
 content in ``file_bytes`` or a ``file_uri`` that executors stream it from.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from skillpanel.errors import InputError, require_columns
 from skillpanel.functions.periods import in_months, month_in_path
-from skillpanel.runtime import checkpoint, full_width, is_small
-from skillpanel.sources import files, unzip
+from skillpanel.runtime import SMALL_INPUT_BYTES, checkpoint, full_width, is_small
+from skillpanel.sources import unzip
 from skillpanel.sources.layouts import Layout
 from skillpanel.sources.unzip import SOUND
 
 MISSING_COLUMNS = "missing_columns"
 SURPLUS_FIELDS = "surplus_fields"
+UNENDED_RECORD = "unended_record"
 
 _BLOCK_SCHEMA = from_arrow_schema(pa.schema(unzip.BLOCK_FIELDS))
 
 
-def discover_files(spark: SparkSession, feed_dirs: Sequence[str]) -> DataFrame:
-    """List the non-empty zip files at any depth below each feed's folder, without opening them."""
-    listings = {}
-    for folder in feed_dirs:
-        if not files.exists(spark, folder):
-            raise InputError(f"missing folder {folder}")
-        parent, _, feed = files.qualified(spark, folder).rpartition("/")
-        if feed in listings:
-            raise InputError(f"two feed folders are named {feed}")
-        found = spark.read.load(
-            str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip*"
-        )
-        listings[feed] = found.selectExpr(
-            f"substring(path, {len(parent) + 2}) AS file_path",
-            "modificationTime AS modified_at",
-            "length AS size_bytes",
-            "path AS file_uri",
-        )
-    return reduce(DataFrame.unionByName, listings.values())
-
-
 def list_archives(deliveries: DataFrame) -> DataFrame:
     """Keep the zip files in or below a dataset folder, adding ``feed``, ``dataset`` and ``ym``."""
     require_columns(deliveries, ["file_path"], "the deliveries")
@@ -125,7 +104,7 @@ class Unpacked:
         )
 
     def records(self, columns: Collection[str] | None = None) -> DataFrame:
-        """The typed records of the sound archives, except those with surplus fields."""
+        """The typed records of the sound archives, except overlong and unended ones."""
         accepted = self.entries(columns).where("extra_fields <= 0")
         return accepted.drop("status", "record_no", "fields", "extra_fields")
 
@@ -139,7 +118,11 @@ class Unpacked:
 def rejection_reason() -> Column:
     """Why a row of :meth:`Unpacked.entries` cannot be used, or null if it can."""
     status = F.col("status")
-    return F.when(status != SOUND, status).when(F.col("extra_fields") > 0, SURPLUS_FIELDS)
+    return (
+        F.when(status != SOUND, status)
+        .when(F.col("extra_fields") > 0, SURPLUS_FIELDS)
+        .when(F.expr("record_no > 0 AND fields IS NULL"), UNENDED_RECORD)
+    )
 
 
 def unpack(archives: DataFrame, layout: Layout, max_records: int | None = None) -> Unpacked:
@@ -152,7 +135,12 @@ def unpack(archives: DataFrame, layout: Layout, max_records: int | None = None)
     if not set(unzip.CONTENT_COLUMNS) & set(archives.columns):
         raise InputError("the deliveries need a column file_bytes or file_uri")
     encoding, member = layout.encoding, layout.member
-    blocks = archives.repartition(full_width(archives), "file_path").mapInArrow(
+    width, is_large = full_width(archives), not is_small(archives)
+    if "size_bytes" in archives.columns and not archives.isStreaming:
+        # A listing is tiny however large its files are, so Spark's estimate says nothing.
+        n_bytes = archives.agg(F.sum("size_bytes")).first()[0] or 0
+        width, is_large = full_width(archives, n_bytes), n_bytes >= SMALL_INPUT_BYTES
+    blocks = archives.repartition(width, "file_path").mapInArrow(
         lambda batches: unzip.inflate(batches, encoding, member, max_records),
         StructType([*archives.drop(*unzip.CONTENT_COLUMNS).schema, *_BLOCK_SCHEMA]),
     )
@@ -161,7 +149,7 @@ def unpack(archives: DataFrame, layout: Layout, max_records: int | None = None)
     judged = blocks.withColumn(
         "status", F.when(lacks_columns, MISSING_COLUMNS).otherwise(F.col("status"))
     ).where(f"first_record = 0 OR status = '{SOUND}'")
-    return Unpacked(_spread_blocks(judged, adaptively=not is_small(archives)), layout)
+    return Unpacked(_spread_blocks(judged, adaptively=is_large), layout)
 
 
 def _spread_blocks(blocks: DataFrame, adaptively: bool) -> DataFrame:

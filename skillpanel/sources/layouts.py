@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from skillpanel.functions.codes import industry_code
 from skillpanel.functions.text import (
@@ -44,6 +45,12 @@ def _amount(text: Column) -> Column:
     return known_number(parse_number(text))
 
 
+def _flag(text: Column) -> Column:
+    # Nearly every cell is a plain digit, which needs no pattern.
+    number = F.when(text.isin("0", "1"), text.cast("double")).otherwise(parse_number(text))
+    return F.when(number.isin(0, 1), number.cast("int"))
+
+
 POSTING_LAYOUT = Layout(
     "Main",
     (
@@ -81,6 +88,9 @@ SKILL_LAYOUT = Layout(
         Field("Skill", "skill"),
         Field("SkillCluster", "skill_cluster"),
         Field("SkillClusterFamily", "skill_family"),
+        Field("IsSpecialized", "is_specialized", _flag, required=False),
+        Field("IsBaseline", "is_baseline", _flag, required=False),
+        Field("IsSoftware", "is_software", _flag, required=False),
     ),
 )
 

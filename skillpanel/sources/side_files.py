@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillpanel.functions.text import known_number
+from skillpanel.functions.text import known_number, non_empty
 from skillpanel.sources import files
 from skillpanel.sources.delimited import read_named_columns, write_tsv
 from skillpanel.sources.tables import store_table
@@ -64,11 +64,21 @@ def read_survey_cache(spark: SparkSession, folder: str) -> DataFrame:
 def read_taxonomy(
     spark: SparkSession,
     path: str,
-    skill_header: str = "skill",
-    count_header: str = "num_categories",
+    skill_header: str = "Skill",
+    count_header: str = "NumCategories",
+    labels_header: str = "Categories",
 ) -> DataFrame:
-    """Read a skill taxonomy by header name. Any further columns are kept as text."""
+    """Read a skill taxonomy by header name. Only empty fields are null; no record is dropped.
+
+    Labels joined by ``|`` become the array ``categories``, if the file has them. Any further
+    columns are kept as text.
+    """
+    headers = {skill_header: "skill", count_header: "num_categories", labels_header: "categories"}
     lines = read_named_columns(spark, path, [skill_header, count_header])
-    named = lines.withColumnsRenamed({skill_header: "skill", count_header: "num_categories"})
-    count = F.col("num_categories").try_cast("double").try_cast("int")
-    return named.withColumn("num_categories", count)
+    typed = {
+        "skill": non_empty(F.col("skill")),
+        "num_categories": F.col("num_categories").try_cast("double").try_cast("int"),
+    }
+    if labels_header in lines.columns:
+        typed["categories"] = F.expr("array_remove(split(nvl(categories, ''), '[|]'), '')")
+    return lines.withColumnsRenamed(headers).withColumns(typed)

@@ -12,16 +12,21 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-# Separates the fields of an unquoted record. Unicode reserves it for such internal use.
+# Separate the fields and the records of unquoted text. Unicode reserves both for internal use.
 FIELD_SEPARATOR = "\uffff"
+_RECORD_END = "\ufffe"
 RECORDS_PER_BLOCK = 2_000
 BLOCKS_PER_BATCH = 32
+CHUNK_CHARACTERS = 2**20
+# A record that is still open after this many characters has lost its closing quote or line end.
+MAX_RECORD_CHARACTERS = 2**22
 
 SOUND = "sound"
 UNREADABLE = "unreadable"
@@ -43,62 +48,114 @@ _DAMAGE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
-# One field with its leading tab: quoted text, the closing quote, and unquoted text.
-_FIELD = re.compile(r'\t(?:"([^"]*(?:""[^"]*)*)("?))?([^\t]*)')
+# A quote that opens a field, the quoted text, and the closing quote if there is one.
+_QUOTED = re.compile(r'"(?<![^\t\n]")([^"]*(?:""[^"]*)*)("?)')
+_EMPTY_LINES = re.compile(r"\n\n+")
 
 
-def _ends_inside_quotes(line: str) -> bool:
-    *_, last = _FIELD.finditer("\t" + line)
-    return last[2] == ""
+class StorageError(Exception):
+    """A read from storage failed. That says nothing about the archive, so the task is retried."""
 
 
-def _unquote(record: str) -> str:
-    fields = _FIELD.findall("\t" + record)
-    return FIELD_SEPARATOR.join(quoted.replace('""', '"') + plain for quoted, _, plain in fields)
+class _StoredFile(io.RawIOBase):
+    """A file whose read errors cannot be taken for those of a damaged archive."""
 
+    def __init__(self, file: BinaryIO):
+        self._file = file
 
-def _without_line_end(line: str) -> str:
-    return line[:-2] if line.endswith("\r\n") else line.removesuffix("\n")
+    def seekable(self) -> bool:
+        return True
 
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except ValueError as error:
+            # The zip module probes before the start of short files, and expects this error.
+            raise OSError(str(error)) from error
 
-def frame_records(lines: Iterable[str]) -> Iterator[str]:
-    """Join lines that a quoted field spans, skip empty lines and resolve the quoting."""
-    pending: list[str] = []
-    for line in lines:
-        if not pending and '"' not in line:
-            if record := _without_line_end(line):
-                yield record.replace("\t", FIELD_SEPARATOR)
-            continue
-        still_open = _ends_inside_quotes('"' + line if pending else line)
-        pending.append(line)
-        if not still_open:
-            yield _unquote(_without_line_end("".join(pending)))
-            pending = []
-    if pending:
-        yield _unquote("".join(pending))
+    def readinto(self, buffer) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system through which a task reaches a qualified path, and the path in it."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
+
+
+def _whole_records_end(text: str) -> int:
+    """The place behind the last line break that lies outside quotes, or 0."""
+    end = plain_start = 0
+    for quoted in _QUOTED.finditer(text):
+        end = text.rfind("\n", plain_start, quoted.start()) + 1 or end
+        plain_start = quoted.end()
+    return text.rfind("\n", plain_start) + 1 or end
+
+
+def _split_records(text: str) -> list[str]:
+    """The records of a text that ends with one. Only quoted fields cost a step in Python."""
+    parts = _QUOTED.split("\n" + text)
+    plain = (_EMPTY_LINES.sub("\n", part.replace("\r\n", "\n")) for part in parts[::3])
+    parts[::3] = [part.replace("\t", FIELD_SEPARATOR).replace("\n", _RECORD_END) for part in plain]
+    parts[1::3] = [part.replace('""', '"') for part in parts[1::3]]
+    has_last_line_end = parts[-1].endswith(_RECORD_END)
+    del parts[2::3]
+    return "".join(parts).split(_RECORD_END)[1 : -1 if has_last_line_end else None]
+
+
+def _framed(chunks: Iterable[str]) -> Iterator[list[str | None]]:
+    rest, in_lost_line = "", False
+    for chunk in chunks:
+        rest += chunk
+        while rest:
+            if in_lost_line:
+                _, line_end, rest = rest.partition("\n")
+                in_lost_line = not line_end
+            end = _whole_records_end(rest)
+            yield _split_records(rest[:end])
+            rest = rest[end:]
+            if len(rest) <= MAX_RECORD_CHARACTERS:
+                break
+            yield [None]
+            in_lost_line = True
+    yield _split_records(rest)
+
+
+def frame_records(chunks: Iterable[str]) -> Iterator[str | None]:
+    """The records of a text that comes in arbitrary chunks, without empty lines and quoting.
+
+    A record that outgrows :data:`MAX_RECORD_CHARACTERS` is given as None. Only its first line is
+    lost, and reading goes on behind that.
+    """
+    return itertools.chain.from_iterable(_framed(chunks))
 
 
 def _open(file_bytes: bytes | None, file_uri: str | None) -> BinaryIO:
     if file_uri is None:
         return io.BytesIO(file_bytes)
-    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file_uri), safe="/:@"))
-    return system.open_input_file(path)
+    system, path = file_system(file_uri)
+    return _StoredFile(system.open_input_file(path))
 
 
 def _choose_member(source: BinaryIO, member: str | None) -> tuple[str, zipfile.ZipInfo | None]:
     """Verify every checksum first, so that no record of a damaged archive is ever emitted."""
-    # A failed read from storage says nothing about the archive: it fails the task, to be retried.
-    damage = (*_DAMAGE, OSError) if isinstance(source, io.BytesIO) else _DAMAGE
     try:
         with zipfile.ZipFile(source) as archive:
             if archive.testzip() is not None:
                 return UNREADABLE, None
             members = archive.infolist()
-    except damage:
+    except _DAMAGE:
         return UNREADABLE, None
     if member is None:
         return (SOUND, members[0]) if len(members) == 1 else (MEMBER_COUNT, None)
@@ -115,8 +172,9 @@ def _blocks(
         yield {"status": status, "first_record": 0}
         return
     with zipfile.ZipFile(source) as archive, archive.open(chosen) as content:
-        records = frame_records(io.TextIOWrapper(content, encoding, "replace", newline="\n"))
-        about = {"status": status, "header": next(records, "").split(FIELD_SEPARATOR)}
+        text = io.TextIOWrapper(content, encoding, "replace", newline="\n")
+        records = frame_records(iter(partial(text.read, CHUNK_CHARACTERS), ""))
+        about = {"status": status, "header": (next(records, "") or "").split(FIELD_SEPARATOR)}
         yield {**about, "first_record": 0}
         wanted = itertools.islice(records, max_records)
         first_record = 1

@@ -14,7 +14,7 @@ from skillpanel.sources.layouts import POSTING_LAYOUT, SKILL_LAYOUT
 from skillpanel.sources.tables import SCHEMAS
 
 POSTING_HEADER = [field.header for field in POSTING_LAYOUT.fields]
-SKILL_HEADER = [field.header for field in SKILL_LAYOUT.fields]
+SKILL_HEADER = [field.header for field in SKILL_LAYOUT.fields if field.required]
 
 _TYPES = {
     "bigint": pa.int64(),

@@ -14,7 +14,11 @@ from skillpanel.cli import main
 from skillpanel.plans import panel_definitions, panel_jobs, table_jobs
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.deliveries import SkillRecordStore, run_panel_from_archives
+from skillpanel.plans.folder_run import account_for_files, run_panel_from_folder
 from skillpanel.plans.panel import build_panel
+from skillpanel.plans.panel_store import PanelStore
+from skillpanel.plans.panel_tables import PanelShape, read_panel_tables, stack_tables
+from skillpanel.sources import unzip
 from skillpanel.sources.archives import monthly_archives, unpack
 from skillpanel.sources.layouts import SKILL_LAYOUT
 from skillpanel.sources.tables import read_postings_and_skills, read_table
@@ -95,13 +99,15 @@ def folder(request):
 
 
 @given(
-    st.lists(st.lists(st.text('ab"\t\r\n\\\x85', max_size=6), min_size=2, max_size=4), max_size=5),
+    st.lists(st.lists(st.text('ab"\t\r\n\\\x85', max_size=6), min_size=1, max_size=4), max_size=5),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+    st.integers(1, 40),
 )
-def test_framing_undoes_a_csv_writer(records, quoting):
+def test_framing_undoes_a_csv_writer(records, quoting, chunk_size):
     written = io.StringIO(newline="")
     csv.writer(written, delimiter="\t", quoting=quoting).writerows(records)
-    framed = frame_records(io.StringIO(written.getvalue(), newline="\n"))
+    written.seek(0)
+    framed = frame_records(iter(lambda: written.read(chunk_size), ""))
     assert [record.split(FIELD_SEPARATOR) for record in framed] == records
 
 
@@ -111,6 +117,61 @@ def test_framing_of_stray_quotes_and_carriage_returns():
     assert records == [['5" nail', "a\rb"], ["ab", "never\nclosed\n"]]
 
 
+def test_an_unclosed_quote_costs_one_line_and_bounded_memory(spark, monkeypatch):
+    monkeypatch.setattr(unzip, "CHUNK_CHARACTERS", 50)
+    monkeypatch.setattr(unzip, "MAX_RECORD_CHARACTERS", 200)
+    records = [(i, '"open' if i == 3 else "x" * 500 if i == 70 else "a") for i in range(100)]
+    deliveries = table(spark, "feed_archives", [delivery("a/Skill/s.zip", skill_archive(*records))])
+    unpacked = unpack(deliveries, SKILL_LAYOUT)
+    assert {row.posting_id for row in unpacked.records().collect()} == set(range(100)) - {3, 70}
+    rejected = unpacked.quarantine().select("record_no", "reason")
+    assert set(bag(rejected)) == {(4, "unended_record"), (71, "unended_record")}
+
+
+def test_a_failing_disk_is_not_taken_for_a_damaged_archive():
+    class FailingFile(io.BytesIO):
+        def readinto(self, buffer):
+            raise OSError("made-up failure")
+
+    with pytest.raises(unzip.StorageError):
+        unzip._choose_member(unzip._StoredFile(FailingFile(skill_archive())), None)
+
+
+def test_folders_give_what_the_table_of_their_files_gives(spark, tmp_path):
+    # The garbled archive is made up for the test.
+    asked = tsv(SKILL_HEADER, *[(1, f"skill {i}", "C", "F") for i in range(99)])
+    garbled = bytearray(zipped({"s.txt": asked}, compression=zipfile.ZIP_BZIP2))
+    garbled[60:70] = bytes(10)
+    ads = posting_archive({"JobId": 1, "SOC": "15-1132", "NAICS3": "511"})
+    hidden = {"_late/s_2015-01.zip": 1, ".s_2015-02.zip": 2, "_s 100%_2015-03.zip": 3}
+    deliveries = [
+        *_awkward_deliveries(),
+        *[delivery(f"c/Main/2015-0{month}.zip", ads) for month in (1, 2, 3, 4)],
+        *[delivery(f"c/Skill/{name}", skill_archive((1, f"hidden {n}"))) for name, n in hidden.items()],
+        delivery("c/Skill/s_2015-04.zip", bytes(garbled)),
+        delivery("notes.txt", b""),
+    ]
+    for row in deliveries:
+        path = tmp_path / "root" / row["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row["file_bytes"])
+    packed, output = table(spark, "feed_archives", deliveries), str(tmp_path / "out")
+
+    found = run_panel_from_folder(spark, str(tmp_path / "root"), output)
+    sized = packed.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes")
+    assert_same_table(found, account_for_files(sized, PanelConfig()))
+    account = {row.file_path: row[1:] for row in found.collect()}
+    assert account["notes.txt"] == (0, False, False, None, None)
+    assert account["a/Skill/s_2015-02.zip"] == (0, True, True, "unreadable", None)
+    assert account["c/Skill/s_2015-04.zip"][3] == "unreadable"
+    assert all(account[f"c/Skill/{name}"][1:] == (True, True, "sound", 1) for name in hidden)
+
+    shape = PanelShape(PanelConfig())
+    folder = write_tables(tmp_path / "packed", feed_archives=deliveries)
+    written = stack_tables(read_panel_tables(spark, output, shape), shape)
+    assert_same_table(written.rows, _expected_panel(folder, shape.config, tmp_path / "expected"))
+
+
 def test_validation(spark, folder):
     def counts(archive):
         records = archive.records
@@ -183,9 +244,26 @@ def test_ingested_tables_give_the_panel_of_the_archives(spark, tmp_path):
     assert bag(demand) == Counter([("skill", 511, "na"), ("cluster", 511, "")])
 
 
-def _expected_panel(folder, config, scratch):
+def test_skill_types_survive_ingestion(spark, tmp_path):
+    ads = posting_archive({"JobId": 1, "SOC": "15-1132", "Sector": "51"})
+    flagged = skill_archive(
+        (1, "a", "C", "F", "1.0", "2"),
+        (1, "n\x0ba", "C", "F", "-0", "yes"),
+        header=[*SKILL_HEADER, "IsSoftware", "IsBaseline"],
+    )
+    packed = [delivery(f"a/Main/2015-0{month}.zip", ads) for month in (1, 2)]
+    packed.append(delivery("a/Skill/2015-01.zip", flagged))
+    packed.append(delivery("b/Skill/2015-02.zip", skill_archive((1, "a", "C", "F"))))
+    source, output = write_tables(tmp_path / "in", feed_archives=packed), str(tmp_path / "out")
+    expected = Counter([("51", "15", 2015, 3, None, None, 0.5)])
+    assert bag(table_jobs.skill_types_from_archives(spark, source, output)) == expected
+    assert main(["run", "skill_type_mix", "--tables", output, "--output", output]) == 0
+    assert bag(read_table(spark, output, "skill_type_mix")) == expected
+
+
+def _expected_panel(folder, config, scratch, choose=first_archives):
     archives = read_archives(folder)
-    ads, asked = first_archives(archives, "Main"), first_archives(archives, "Skill")
+    ads, asked = choose(archives, "Main"), choose(archives, "Skill")
     postings, skills, limit = [], [], config.max_records_per_archive
     for feed, ym in ads.keys() & asked.keys():
         if ym in config.file_months and ads[feed, ym].status == asked[feed, ym].status == "sound":
@@ -202,6 +280,34 @@ def test_panel_from_archives(spark, data_dir, tmp_path):
     assert_same_table(panel_jobs.panel_from_archives(spark, data_dir), expected)
 
 
+def test_revisions_are_the_differences_between_two_whole_editions(spark, folder, tmp_path):
+    def edition(latest):
+        def choose(archives, dataset):
+            sound = [a for a in archives if a.dataset == dataset and a.status == "sound"]
+            sound.sort(key=lambda a: (a.modified_at, a.path), reverse=not latest)
+            return {(a.feed, a.ym): a for a in sound}
+
+        panel = _expected_panel(folder, PanelConfig(), tmp_path / str(latest), choose)
+        rows = [tuple(row.values()) for row in panel.to_pylist()]
+        return {row[:5]: row[5:] for row in rows}
+
+    old, new, expected = edition(latest=False), edition(latest=True), {}
+    for key in old.keys() | new.keys():
+        before, after = old.get(key, (None, None)), new.get(key, (None, None))
+        if before != after and before != pytest.approx(after, abs=1e-6):
+            kind = "added" if key not in old else "changed" if key in new else "removed"
+            expected[key] = pytest.approx((kind, before[0], after[0], before[1], after[1]))
+    report = panel_jobs.panel_revision_report(spark, folder, str(tmp_path)).collect()
+    assert expected and {row[:5]: row[5:] for row in report} == expected
+
+
+def test_without_redeliveries_nothing_is_revised(spark, tmp_path):
+    packed = [row for row in _awkward_deliveries() if "_v2" not in row["file_path"]]
+    folder = write_tables(tmp_path, feed_archives=packed)
+    assert panel_jobs.panel_revision_report(spark, folder, folder).count() == 0
+    assert set(bag(PanelStore(spark, folder, PanelConfig()).rows().select("load_no"))) == {(1,)}
+
+
 def test_trial_run(spark, data_dir, tmp_path):
     expected = _expected_panel(data_dir, PanelConfig().for_debugging(), tmp_path)
     assert_same_table(panel_jobs.panel_debug_run(spark, data_dir), expected)

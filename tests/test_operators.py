@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from skillpanel.operators import graph, linear, moments, ordering, pairs, similarity
+from skillpanel.operators import graph, linear, lookups, moments, ordering, pairs, similarity
+from skillpanel.operators.nearest_place import nearest_places
 from tests import brute_force
 from tests.builders import bag
 
@@ -117,10 +118,11 @@ def test_ridge_regression(spark, as_on_a_cluster, max_direct_unknowns):
 
 @pytest.mark.parametrize(
     ("settings", "least_share"),
-    [({}, 0.95), ({"quality": 1.1, "orderings_per_pass": (1, 1)}, 1 - 1e-9)],
-    ids=["approximate", "exact as a last resort"],
+    [({}, 0.95), ({"quality": 0.999, "orderings_per_pass": 1}, 0.995)],
+    ids=["default", "first pass falls short"],
 )
-def test_approximate_neighbours(spark, settings, least_share):
+def test_approximate_neighbours(spark, settings, least_share, caplog):
+    caplog.set_level("INFO", similarity.__name__)
     rng = np.random.default_rng(6)
     tastes = rng.dirichlet(np.full(40, 0.1), 12)
     counts = np.array([rng.multinomial(25, tastes[i % 12]) for i in range(600)])
@@ -136,3 +138,57 @@ def test_approximate_neighbours(spark, settings, least_share):
         assert row.cosine == approx(cosines[int(row.entity[1:]), int(row.neighbour[1:])])
     assert len({row[:2] for row in found}) == len(found) <= 5 * 600
     assert sum(row.cosine for row in found) >= least_share * np.sort(cosines)[:, -5:].sum()
+    assert not settings or len(caplog.messages) > 1
+
+
+def test_a_search_that_cannot_reach_its_quality_says_so(spark):
+    table = spark.createDataFrame([("a", "f", 1), ("b", "f", 2)], "name string, f string, n int")
+    with pytest.raises(RuntimeError, match="stalled"):
+        vectors = similarity.sparse_vectors(table, "name", "f")
+        similarity.approximate_neighbours(vectors, quality=1.1, patience=1)
+
+
+def test_a_rising_chain_ends_without_a_gainful_merger_in_few_levels(spark, caplog):
+    caplog.set_level("INFO", graph.__name__)
+    links = [(0, node, node + 1, 1.0 + node) for node in range(200)]
+    edges = spark.createDataFrame(links, "graph int, a bigint, b bigint, weight double")
+    community = dict(graph.modularity_communities(edges).collect())
+
+    strength, between = Counter(), Counter()
+    for _, a, b, weight in links:
+        strength.update({community[a]: weight})
+        strength.update({community[b]: weight})
+        between[community[a], community[b]] += weight
+    for (a, b), weight in between.items():
+        assert a == b or weight <= strength[a] * strength[b] / strength.total()
+    assert len(community) == 201 and caplog.records[-1].args[0] <= 12
+
+
+def test_heavy_and_missing_keys_are_spread_in_a_lookup(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(lookups, "HEAVY_KEYS", 2)
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS name"
+    rows = spark.range(6_000).selectExpr("201501 AS ym", "id AS posting_id", key)
+    table = rows.groupBy("name").count().selectExpr("name", "count AS n", "name || '!' AS loud")
+    joined = lookups.left_join_skewed(rows, table.where("name IS DISTINCT FROM '1'"), "name")
+    found = joined.selectExpr("name", "loud", "spark_partition_id() AS task").collect()
+    assert all(loud == (None if name in (None, "1") else name + "!") for name, loud, _ in found)
+    assert len(found) == 6_000 and max(Counter(row.task for row in found).values()) < 1_000
+
+
+def test_nearest_places_across_the_date_line_the_pole_and_the_globe(spark):
+    def located(*rows):
+        return spark.createDataFrame(rows, "lat double, lon double, name string")
+
+    places = located(
+        (0.0, -179.9, "east"),
+        (0.0, 179.0, "west"),
+        (89.9, 0.0, "pole"),
+        (10.0, 1.0, "b"),
+        (10.0, -1.0, "a"),
+    )
+    points = located((0.0, 179.9, "east"), (89.9, 180.0, "pole"), (10.0, 0.0, "a"), (10.0, 1.0, "b"))
+    found = nearest_places(points, places, "name")
+    assert bag(found.drop("distance_km")) == bag(points)
+    assert sorted(row.distance_km for row in found.collect())[:3] == approx([0, 22.239, 22.239], 1e-4)
+    antipode = nearest_places(located((-10.0, 179.0, None)), places.where("name = 'a'"), "name")
+    assert antipode.first().distance_km == approx(6371 * np.pi)

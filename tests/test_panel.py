@@ -215,6 +215,24 @@ def test_spellings_of_one_employer_share_their_rows_in_the_grouped_panel(spark,
     assert dict(counts.collect()) == {"velmor foods": 3, "tarn": 1, "tern": 1}
 
 
+def test_a_cleaned_name_that_reads_like_a_marker_stays_in_the_grouped_panel(spark):
+    names = ["Nan, Inc.", "NA Corp", "Na", "Tarn", "na"]
+    postings = table(spark, "postings", [posting(i, employer=name) for i, name in enumerate(names)])
+    skills = table(spark, "posting_skills", [skill(i, "a") for i in range(len(names))])
+    grouped, cleaned = (
+        build_panel(postings, skills, PanelConfig(dims=(dim,))).rows
+        for dim in ("employer_group", "employer_clean")
+    )
+    assert bag(grouped) == bag(cleaned)
+    assert grouped.where("row_kind = 'period'").first().n == 4
+
+
+@pytest.mark.parametrize("option", ["--debug", "--strict"])
+def test_options_for_archives_are_refused_with_tables(spark, tmp_path, capsys, option):
+    assert main(["panel", "--tables", write_tables(tmp_path), "--output", str(tmp_path), option]) == 2
+    assert "apply to archives" in capsys.readouterr().err
+
+
 def test_months_without_predicted_wages_are_reported(spark, tmp_path):
     ads = [posting(1, 201701), posting(2, 201702), posting(None, 201703), posting(3, 202301)]
     estimates = [
@@ -300,6 +318,17 @@ class TestPanelStore:
         assert bag(tables["skill_counts"]) == Counter([("15", 2014, "a", 1), ("15", 2015, "a", 2)])
         assert bag(tables["cluster_weights"]) == Counter([("15", 2014, "C", 1.0)])
 
+    def test_half_a_year_is_not_finished(self, spark, tmp_path):
+        inputs = self.inputs(spark, 201503, 201509)
+        store = PanelStore(spark, str(tmp_path), PanelConfig(dims=("soc2",), years=(2015,)))
+        store.load(*inputs, [2015], load_no=1, last_month=201506)
+        assert store.resume(*inputs, attempt=1) == [2015] and store.finished_years() == {2015}
+        assert bag(store.tables()["skill_counts"]) == Counter([("15", 2015, "a", 2)])
+
+        other = PanelStore(spark, str(tmp_path), PanelConfig(dims=("soc2",), exclude_soc2=()))
+        with pytest.raises(InputError, match="exclude_soc2"):
+            other.resume(*inputs, attempt=2)
+
     def test_the_command_stores_a_monthly_panel_by_year(self, spark, tmp_path):
         tables = write_tables(tmp_path, postings=[posting(1)], posting_skills=[skill(1, "a")])
         settings = ["--dims", "soc2", "--grain", "m", "--years", "2015", "--load-no", "1"]

@@ -16,12 +16,14 @@ from skillpanel.errors import InputError
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.panel_tables import PanelShape, read_panel_tables
 from skillpanel.plans.table_jobs import survey_refresh
+from skillpanel.plans.taxonomy import apply_taxonomy_file
 from skillpanel.plans.wage_releases import refresh_survey
 from skillpanel.sources.side_files import (
     load_predicted_wage_files,
     read_predicted_wages,
     read_taxonomy,
 )
+from skillpanel.sources.tables import read_postings_and_skills, read_table
 from tests.builders import bag, posting, skill, table, tsv, write_tables, zipped
 from tests.comparison import assert_same_table, run_sql
 
@@ -117,6 +119,26 @@ def test_taxonomy_keeps_its_other_columns(spark, tmp_path):
     assert bag(taxonomy) == Counter([("1", "Tea\tm", 2), ("0", "Élan", None)])
 
 
+def test_a_taxonomy_file_feeds_both_taxonomy_jobs(spark, tmp_path):
+    records = [("Social||é|", '"a\r\n""b"', 2)] * 2 + [("", "", ""), ("X", "na", 1), ("X", " c", 0)]
+    path = tmp_path / "taxonomy.txt"
+    path.write_bytes(tsv(("Categories", "Skill", "NumCategories"), *records).encode())
+    asked = [skill(1, 'a\r\n"b'), skill(None, 'a\r\n"b'), skill(1, "n\ta"), skill(1, " c")]
+    folder = write_tables(tmp_path / "in", postings=[posting(1)], posting_skills=asked)
+    inputs, output = read_postings_and_skills(spark, folder), str(tmp_path / "out")
+
+    loaded = apply_taxonomy_file(str(path), *inputs, output).collect()
+    assert sorted(map(tuple, loaded), key=str) == [
+        (" c", 0, ["X"], 0),
+        *[('a\r\n"b', 2, ["Social", "é"], 2)] * 2,
+        ("na", 1, ["X"], 0),
+        (None, None, [], 0),
+    ]
+    assert main(["taxonomy", "--file", str(path), "--tables", folder, "--output", output]) == 0
+    assert read_table(spark, output, "tagged_skill_rows").count() == 4
+    assert read_table(spark, output, "taxonomy_category_demand").first().category == "x"
+
+
 def test_commands_combine_predicted_and_surveyed_wages(spark, tmp_path):
     (tmp_path / "releases").mkdir()
     (tmp_path / "releases" / "w10nat.zip").write_bytes(zipped({"national": OLD_LAYOUT}, "utf-8"))
