@@ -3,21 +3,27 @@
 Each stage takes a session, the documents that its predecessor kept, and the folder of the input
 tables. All but the last return the columns that they got. Extra columns pass through whatever
 their names, and an empty table gives an empty one.
+
+    python corpus_pipeline.py --tables DIR --output DIR
 """
 
+import argparse
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillpanel.cli import run_in_session
 from skillpanel.llm.frames import boxed, unboxed
 from skillpanel.llm.jobs import SOURCE_WEIGHTS, production_vocabulary
 from skillpanel.llm.language import identify_languages, train_languages
 from skillpanel.llm.minhash import Similarity
 from skillpanel.llm.mixing import cyclic_weights, mix_sources
 from skillpanel.llm.near_duplicates import drop_near_duplicates
-from skillpanel.llm.packing import pack_documents
+from skillpanel.llm.packing import assemble_sequences, pack_documents
 from skillpanel.llm.suffix_dedup import remove_repeated_bytes
 from skillpanel.runtime import materialize, spread_if_small
-from skillpanel.sources.tables import read_table
+from skillpanel.sources.tables import read_table, store_table
 
 # Text whose matches with its best language are shorter on average is in none of the languages.
 MIN_MATCH_BYTES = 1.5
@@ -90,3 +96,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> int:
+    """Store the padded sequences of a folder's documents as ``<output>/sequences.parquet``."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("--tables", required=True, metavar="DIR")
+    parser.add_argument("--output", required=True, metavar="DIR")
+    args = parser.parse_args()
+
+    def store_sequences(spark: SparkSession) -> None:
+        store_table(assemble_sequences(run(spark, args.tables)), args.output, "sequences.parquet")
+
+    return run_in_session(store_sequences)
+
+
+if __name__ == "__main__":
+    sys.exit(main())
