@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -212,19 +212,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    args = build_parser().parse_args(argv)
-    if args.action is None:
-        for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job)}")
-        return 0
+def run_in_session(action: Callable[[SparkSession], object]) -> int:
+    """Run an action and return the exit status. A session of its own leaves no scratch data."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("skillpanel").setLevel(logging.INFO)
     borrowed = SparkSession.getActiveSession()
     spark = borrowed or build_session()
     try:
-        args.action(spark, args)
+        action(spark)
     except InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
@@ -233,3 +228,13 @@ def main(argv: Sequence[str] | None = None) -> int:
             clear_scratch(spark)
             spark.stop()
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = build_parser().parse_args(argv)
+    if args.action is None:
+        for name, job in JOBS.items():
+            print(f"{name:32}{inspect.getdoc(job)}")
+        return 0
+    return run_in_session(lambda spark: args.action(spark, args))
