@@ -27,7 +27,7 @@ _RADIUS_GROWTH = 2.0
 
 
 def collision_threshold(n_projections: int, miss_probability: float) -> int:
-    """The most collisions that a row on the rim of the radius still reaches, but for that chance."""
+    """The most collisions that a row on the rim of the radius reaches, but for that chance."""
     inside = math.erf(_HALF_WINDOW / math.sqrt(2))
     chances = np.ones(1)
     for _ in range(n_projections):
@@ -59,7 +59,8 @@ class ProjectionIndex:
     def windows(self, centres: np.ndarray, radius: float) -> list[list[int]]:
         """Where the window around each centre starts, and where it ends."""
         edges = centres + np.array([[-1], [1]]) * _HALF_WINDOW * radius
-        return np.searchsorted(self.values, edges.clip(-self.reach, self.reach) + self.lanes).tolist()
+        in_lanes = edges.clip(-self.reach, self.reach) + self.lanes
+        return np.searchsorted(self.values, in_lanes).tolist()
 
     def new_collisions(self, narrow: list[list[int]], wide: list[list[int]]) -> np.ndarray:
         """How many of the wide windows hold each row, but not the narrow ones inside them."""

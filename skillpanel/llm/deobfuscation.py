@@ -198,7 +198,7 @@ def _decode(spans: list[str], model: np.ndarray) -> list[str]:
 
 
 def restore_spans(spans: list[str], model: np.ndarray) -> list[str]:
-    """Decode the spans that have a letter and more than one reading; the others stay as they are."""
+    """Decode the spans that have a letter and several readings; the others stay as they are."""
     restored, parts, places = list(spans), [], []
     for place, span in enumerate(spans):
         if _SUSPECT.search(span) and any(map(str.isalpha, span)):
@@ -241,6 +241,8 @@ def deobfuscate(docs: DataFrame, model: np.ndarray) -> DataFrame:
     """Add ``restored``: the :func:`restore_texts` of ``text`` under a trained character model."""
     require_columns(docs, ["text"], "documents")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_results(
-        docs, lambda texts: {"restored": restore_texts(texts, shared.value)}, "restored string", 2**23
-    )
+
+    def restore(texts: pa.Array) -> dict:
+        return {"restored": restore_texts(texts, shared.value)}
+
+    return with_text_results(docs, restore, "restored string", 2**23)

@@ -119,3 +119,17 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(nvl(text, X''), 256) AS kept_sha256",
     )
+
+
+JOBS = (
+    exact_top_matches,
+    source_mixture,
+    toxicity_scores,
+    near_duplicate_components,
+    byte_balanced_shards,
+    packed_pieces,
+    language_predictions,
+    approximate_neighbours,
+    repeated_phrase_removal,
+    repeated_byte_removal,
+)

@@ -128,7 +128,8 @@ def train_languages(
     """
     require_columns(labelled, ["text", "lang"], "labelled documents")
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
-    rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", uniform(F.lit(seed), "text"))
+    has_letter = F.col("text").rlike(r"\p{L}")
+    rows = rows.where(has_letter).withColumn("draw", uniform(F.lit(seed), "text"))
     counts = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise InputError(f"the labels name more than {MAX_LANGUAGES} languages")

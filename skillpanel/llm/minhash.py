@@ -60,8 +60,8 @@ class Similarity:
     def buckets(self) -> Column:
         """An array with a key for each band of the column ``signature``."""
         starts = range(1, self.n_hashes + 1, self.band_rows)
-        bands = [F.xxhash64(F.lit(at), F.substring("signature", at, self.band_rows)) for at in starts]
-        return F.array(*bands)
+        bands = [(F.lit(at), F.substring("signature", at, self.band_rows)) for at in starts]
+        return F.array(*[F.xxhash64(*band) for band in bands])
 
     def posterior(self, matches: int, compared: int) -> float:
         """The chance that a pair with so many matches is linked, under a uniform prior.
@@ -69,10 +69,8 @@ class Similarity:
         The similarity then follows Beta(matches + 1, mismatches + 1), whose tail is a binomial sum
         (Satuluri and Parthasarathy, 2012).
         """
-        share, trials = self.percent / 100, compared + 1
-        return sum(
-            math.comb(trials, k) * share**k * (1 - share) ** (trials - k) for k in range(matches + 1)
-        )
+        p, n = self.percent / 100, compared + 1
+        return sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(matches + 1))
 
     def checkpoints(self) -> list[tuple[int, int]]:
         """After each batch: the values compared so far, and the fewest matches that survive."""

@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, from MinHash bands with sequential Bayesian verification.
 
-Each distinct text is a *node*, and nodes that agree on a band share a *bucket*. No bucket is capped,
-yet a large group of near copies is never expanded into its pairs:
+Each distinct text is a *node*, and nodes that agree on a band share a *bucket*. No bucket is
+capped, yet a large group of near copies is never expanded into its pairs:
 
 1. Each node is tested against one *pivot*, the most central node of its largest bucket. That takes
    one test per node and connects most of every group.

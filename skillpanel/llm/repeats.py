@@ -64,6 +64,7 @@ _STRETCH = np.dtype([("first", "<i4"), ("count", "<i4"), ("n_bytes", "<i4"), ("r
 _VERDICT = np.dtype([("first", "<i4"), ("count", "<i4"), ("like", "<i4")])
 
 _SENT = "shard long, block long, stretches binary, text binary, echoes binary"
+_JUDGED = "block long, repeats binary, echoes binary"
 _RESULTS = "text binary, n_units long, n_removed long, spans array<struct<start: long, end: long>>"
 
 
@@ -327,12 +328,15 @@ def _removed_spans(
     return doc[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]
 
 
-def _cut_block(block: pa.Table, verdicts: pa.Table, matcher: Matcher, schema: pa.Schema) -> pa.Table:
+def _cut_block(
+    block: pa.Table, verdicts: pa.Table, matcher: Matcher, schema: pa.Schema
+) -> pa.Table:
     rows = _open_block(block["rows"][0])
     units = matcher.read(rows["text"])
     doc, starts, ends = _removed_spans(units, verdicts, matcher.window)
     by_doc = np.searchsorted(doc, np.arange(len(rows) + 1))
-    spans = pa.record_batch({"start": starts - units.offsets[doc], "end": ends - units.offsets[doc]})
+    doc_starts = units.offsets[doc]
+    spans = pa.record_batch({"start": starts - doc_starts, "end": ends - doc_starts})
 
     cuts = np.column_stack(units.byte_ranges(starts, ends))
     lengths = np.diff(cuts.ravel(), prepend=0, append=len(units.data))
@@ -392,7 +396,7 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, count_name: str) -> DataFr
         .cogroup(_by_block(graded.select("block", "first", "grades")))
         .applyInArrow(lambda b, g: _send_stretches(b, g, matcher, n_shards, sent_schema), _SENT)
         .groupBy("shard")
-        .applyInArrow(lambda s: _judge_shard(s, matcher), "block long, repeats binary, echoes binary")
+        .applyInArrow(lambda shard: _judge_shard(shard, matcher), _JUDGED)
     )
 
     schema = StructType([rows.schema["row"], *StructType.fromDDL(_RESULTS)])

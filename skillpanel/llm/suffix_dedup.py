@@ -1,4 +1,4 @@
-"""Remove byte strings that an earlier document holds, with suffix arrays (after Lee et al., 2022)."""
+"""Remove byte strings that an earlier document holds, with suffix arrays (Lee et al., 2022)."""
 
 from functools import partial
 

@@ -93,7 +93,7 @@ def _alarm(cue: np.ndarray, offsets: np.ndarray, chances: np.ndarray, leak: floa
 
 
 def _features(evidence: pa.Table, chances: np.ndarray, leak: float) -> np.ndarray:
-    """The log odds of the alarm; and, for a text with cues, 1 and the logs of its hits and words."""
+    """The log odds of the alarm; for a text with cues also 1 and the logs of its hits and words."""
     alarm = _alarm(*flat_lists(evidence["cues"]), chances, leak).clip(max=0.999)
     n_hits, n_words = evidence["n_hits"].to_numpy(), evidence["n_words"].to_numpy()
     density = [np.ones(len(alarm)), np.log(n_hits.clip(1)), np.log(n_words.clip(1) / 100)]
@@ -135,14 +135,14 @@ def _count_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         votes, in_toxic = hits.counts.clip(max=_MAX_VOTES), rows["toxic"].to_numpy()[hits.text]
         tallies = {"n_texts": np.ones(len(votes)), "n": votes, "n_toxic": votes * in_toxic}
         sums = {name: np.bincount(hits.cue, v, len(hits.cues)) for name, v in tallies.items()}
-        yield pa.record_batch({"cue": hits.cues} | {name: v.astype(int) for name, v in sums.items()})
+        yield pa.record_batch({"cue": hits.cues, **sums})
 
 
 def _select_cues(examples: DataFrame, max_cues: int) -> list[str]:
     """The cues that mostly occur in toxic texts, more surely than luck explains among so many."""
     tallies = ["n_texts", "n", "n_toxic"]
     votes, totals = materialize_measured(
-        examples.mapInArrow(_count_votes, "cue string, n_texts long, n long, n_toxic long")
+        examples.mapInArrow(_count_votes, "cue string, n_texts double, n double, n_toxic double")
         .groupBy("cue")
         .agg(*[F.sum(name).alias(name) for name in tallies])
         .where("n_texts > 2"),

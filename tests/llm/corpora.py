@@ -21,7 +21,7 @@ DOCUMENTS = pa.schema(
     ]
 )
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "\0", "É \x85 \U0001f600", "1234 !!", "a\vb\fc"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "\0", "É\xa0\x85 \U0001f600", "1234 !!", "a\vb\fc"]
 
 # Names that the operators use for their own working columns, and some that need quoting.
 CLASHING_NAMES = [

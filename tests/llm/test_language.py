@@ -85,7 +85,8 @@ def test_the_sample_is_bounded_and_ties_go_to_the_first_language(spark):
     docs = documents(spark, [(i, prose(i, 80), name) for i in range(200) for name in ("yy", "xx")])
     twins = train_languages(docs, max_passages=10, passage_chars=50)
     assert all(400 < language.reference_bytes <= 511 for language in twins)
-    assert {(r.lang_pred, r.score) for r in identify_languages(docs, twins).collect()} == {("xx", 0.5)}
+    found = identify_languages(docs, twins).collect()
+    assert {(row.lang_pred, row.score) for row in found} == {("xx", 0.5)}
 
 
 def test_nothing_to_learn_or_to_identify(spark, languages):

@@ -37,7 +37,7 @@ def assert_mixture(rows):
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in expected_targets(sizes).items():
         own = by_source[source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in own)
         taken, copies = sum(r.size * r.copies for r in own), [r.copies for r in own]
         assert abs(taken - target) <= max(r.size for r in own) / 2 + 1e-6
         assert max(copies) <= min(3, min(copies) + 1)

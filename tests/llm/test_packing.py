@@ -24,7 +24,7 @@ from skillpanel.llm.packing import (
 from skillpanel.llm.tokens import TOKEN, Encoder, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 
-TRICKY = [*" \t\n\v\f\r\x1c\x85 ́ 'sΣİe.9\0\U0001f600", "'ll", "<|endoftext|>", "the"]
+TRICKY = [*" \t\n\v\f\r\x1c\x85\xa0\u0301\u2003'sΣİe.9\0\U0001f600", "'ll", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -109,7 +109,8 @@ def test_odd_and_repeated_rows_round_trip_through_several_pools(spark, monkeypat
     monkeypatch.setattr("skillpanel.llm.packing.TASK_BYTES", 60_000)
     monkeypatch.setattr("skillpanel.llm.packing.POOL_BYTES", 2_000)
     vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=50256)
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (20, prose(1, 20_000)), *[(9, prose(2, 30))] * 90]
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (20, prose(1, 20_000))]
+    rows += [(9, prose(2, 30))] * 90
     docs = with_clashing_columns(documents(spark, rows), "start", "ids")
     pieces = pack_documents(docs, vocabulary, Layout((32, 128), replicas=2, tokens_per_replica=128))
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, pad_id=7).collect()}
@@ -121,7 +122,8 @@ def test_odd_and_repeated_rows_round_trip_through_several_pools(spark, monkeypat
         return bytes(sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length])
 
     instances = gapless(pieces.collect(), "instance", "start").values()
-    found, encode = [(o[0].doc_id, b"".join(map(stored, o))) for o in instances], plain_encoder(vocabulary)
+    found = [(own[0].doc_id, b"".join(map(stored, own))) for own in instances]
+    encode = plain_encoder(vocabulary)
     assert Counter(found) == Counter((doc_id, encode(text)) for doc_id, text in rows)
 
 

@@ -67,7 +67,8 @@ def repetitive_corpus():
         *[" ".join(page.split()[i : i + 30 + i]) for i in range(10)],
         page.replace(" ", " \n\t"),
         *[prose("once", 60) + " and " + prose("once", 60)],
-        *["a" * 5000, "a" * 49, "a" * 51, "la " * 900, "ho " * 36, "hi " * 35, "\0" * 70, "\0" * 60],
+        *["a" * 5000, "a" * 49, "a" * 51, "\0" * 70, "\0" * 60],
+        *["la " * 900, "ho " * 36, "hi " * 35],
         *["".join(draw.choices("ab ", k=2500)) for _ in range(4)],
         *["é" * 40 + "è", "ê" + "é" * 40 + "ç"],
         prose("long", 30_000) + " " + passage,
@@ -97,13 +98,14 @@ def test_the_cover_has_every_difference():
 
 @settings(max_examples=150, deadline=None)
 @given(
-    st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xffa", b"abc"]), st.integers(1, 90))),
+    st.lists(st.tuples(st.sampled_from(b"\0 a ab \xffa abc".split()), st.integers(1, 90))),
     st.integers(8, 200),
 )
 def test_buckets_make_up_the_suffix_array(runs, bucket_size):
     text = b"".join(part * count for part, count in runs)
     sorter = SuffixSorter(np.frombuffer(text, np.uint8))
-    found = [s for bucket in sorter.sorted_buckets(np.arange(len(text)), bucket_size) for s in bucket]
+    buckets = sorter.sorted_buckets(np.arange(len(text)), bucket_size)
+    found = [start for bucket in buckets for start in bucket]
     assert found == sorted(range(len(text)), key=lambda start: text[start:])
 
 

@@ -54,7 +54,7 @@ def test_exact_job_matches_its_definition(spark, data_dir):
 def test_sparse_scores_are_exact_across_tiles(spark, small_tiles, unit, kind):
     draw = np.random.default_rng(0)
     terms = [draw.zipf(1.4, i % 7).clip(max=10**6).tolist() for i in range(150)]
-    rows = [(i, t, [unit * int(w) for w in draw.integers(-2, 3, len(t))]) for i, t in enumerate(terms)]
+    rows = [(i, t, (unit * draw.integers(-2, 3, len(t))).tolist()) for i, t in enumerate(terms)]
     broken = [(200, None, None), (201, [1, 2], [unit]), (202, [None], [unit]), (None, [1], [unit])]
     corpus = spark.createDataFrame(
         rows + rows[:9] + broken, f"vec_id long, terms array<long>, weights array<{kind}>"
