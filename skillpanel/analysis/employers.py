@@ -105,7 +105,7 @@ def skill_adoption(postings: DataFrame, skills: DataFrame) -> DataFrame:
 
 
 def adoption_events(postings: DataFrame, skills: DataFrame) -> DataFrame:
-    """Manager shares of the employers that first ask for a family in year ``cohort``, and of others.
+    """Manager shares of employers that first ask for a family in year ``cohort``, and of others.
 
     Each year ``t`` is compared with the year before the cohort, on the employers that hire in both.
     Controls are those that have not asked for the family by then, nor by the cohort year. They are
@@ -113,9 +113,8 @@ def adoption_events(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """
     # In fixed point, subtracting the adopters from the total leaves no residue.
     share = "struct(t, CAST(manager_share AS decimal(19, 18)) AS share)"
-    histories = materialize(
-        management_mix(postings).groupBy("employer_clean").agg(F.expr(f"collect_list({share}) years"))
-    )
+    years = F.expr(f"collect_list({share}) AS years")
+    histories = materialize(management_mix(postings).groupBy("employer_clean").agg(years))
     classified = classified_skills(skills, "skill_family")
     matched = match_postings(postings, classified, "employer_clean", "t")
     adoptions = matched.groupBy("employer_clean", "skill_family").agg(F.min("t").alias("adopted"))
@@ -129,7 +128,8 @@ def adoption_events(postings: DataFrame, skills: DataFrame) -> DataFrame:
 
     def tally(group: str, condition: str = "true") -> list[Column]:
         sums = {"n": "count(*)", "base": "sum(base)", "share": "sum(share)"}
-        return [F.expr(f"{sql} FILTER (WHERE {condition}) {group}_{of}") for of, sql in sums.items()]
+        only = f"FILTER (WHERE {condition})"
+        return [F.expr(f"{total} {only} AS {group}_{of}") for of, total in sums.items()]
 
     everyone = year_pairs(histories).groupBy("cohort", "t").agg(*tally("all"))
     means = [f"double(new_{of}) / n_adopters AS adopter_{of}" for of in ("base", "share")] + [

@@ -10,10 +10,12 @@ latest AS (
     QUALIFY row_number() OVER (PARTITION BY skill ORDER BY t DESC, n DESC, skill_cluster) = 1
 ),
 filed AS (
-    SELECT DISTINCT t, skill_cluster, posting_id, 1 AS was FROM dated WHERE skill_cluster IS NOT NULL
+    SELECT DISTINCT t, skill_cluster, posting_id, 1 AS was
+    FROM dated WHERE skill_cluster IS NOT NULL
 ),
 restated AS (
-    SELECT DISTINCT t, latest.skill_cluster, posting_id, 1 AS now FROM dated JOIN latest USING (skill)
+    SELECT DISTINCT t, latest.skill_cluster, posting_id, 1 AS now
+    FROM dated JOIN latest USING (skill)
 )
 SELECT t, skill_cluster, count(was) AS n_filed, count(now) AS n_restated,
     count(*) - count(was) AS n_gained, count(*) - count(now) AS n_lost

@@ -4,7 +4,8 @@ WITH located AS (
     FROM postings WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
 ),
 rural AS (
-    SELECT DISTINCT ym, posting_id, lat, lon FROM located WHERE posting_id IS NOT NULL AND msa IS NULL
+    SELECT DISTINCT ym, posting_id, lat, lon
+    FROM located WHERE posting_id IS NOT NULL AND msa IS NULL
 ),
 distances AS (
     SELECT p.lat, p.lon, msa, 2 * 6371 * asin(least(1, sqrt(

@@ -11,10 +11,8 @@ from skillpanel.operators.skills import (
     SKILL,
     clean_skills,
     explode_mentions,
-    has_hot_id,
     join_profiles,
     match_postings,
-    skill_profiles,
 )
 from skillpanel.runtime import materialize
 
@@ -42,11 +40,8 @@ def skill_share_trend(skills: DataFrame) -> DataFrame:
 
 def occupation_skill_change(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """How far each occupation's mix of weighted skills lies from its mix of the year before."""
-    profiled = join_profiles(
-        keyed_postings(civilian(postings), "soc6", "t"),
-        skill_profiles(skills, [SKILL]),
-        hot=has_hot_id(postings),
-    )
+    occupations = keyed_postings(civilian(postings), "soc6", "t")
+    profiled = join_profiles(occupations, postings, skills, [SKILL])
     weights = (
         explode_mentions(profiled)
         .groupBy("soc6", "skill", "t")

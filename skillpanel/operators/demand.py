@@ -1,7 +1,7 @@
 """The measures of a panel: demand for each skill, cluster and family, and summaries of breadth.
 
-Both operators read postings joined to their skills, where each row stands for ``copies`` joined
-rows. Rows with a null dimension belong to no entity but still count for their period.
+They start from postings joined to their skills, where each row stands for ``copies`` joined rows.
+Rows with a null dimension belong to no entity but still count for their period.
 """
 
 from collections.abc import Sequence
@@ -15,67 +15,80 @@ from skillpanel.operators.moments import (
     state_aggregates,
     with_anchors,
 )
-from skillpanel.operators.skills import BREADTHS, LEVELS, SKILL, Level
-from skillpanel.runtime import full_width
+from skillpanel.operators.skills import BREADTHS, LEVELS, SKILL
 
 ENTITY = "entity"
 PERIOD = "period"
+ROW_KINDS = (*(level.kind for level in LEVELS), ENTITY, PERIOD)
 
+_IS_SUMMARY = f"kind >= {len(LEVELS)}"
+_ROW_KIND = f"array{ROW_KINDS}[kind] AS row_kind"
 
-def _has_entity(dims: Sequence[str]) -> str:
-    return " AND ".join(f"{dim} IS NOT NULL" for dim in dims)
 
+def _entry(kind: str, **fields: str) -> str:
+    names = ["item", *BREADTHS, "share", "n"]
+    values = ", ".join(f"{fields.get(name, 'NULL')} AS {name}" for name in names)
+    return f"({ROW_KINDS.index(kind)} AS kind, {values})"
 
-def demand_rows(
-    fact: DataFrame, dims: Sequence[str], levels: Sequence[Level] = LEVELS
-) -> DataFrame:
-    """Count and weight per ``row_kind``, entity, period ``t`` and ``item``, in one pass.
+
+def panel_cells(fact: DataFrame, dims: Sequence[str], wages: Sequence[str] = ()) -> DataFrame:
+    """Reduce the joined rows to all that a panel needs, in one pass and one aggregate.
+
+    ``kind`` is a place in :data:`ROW_KINDS`. The cells of a summary are a histogram of breadths
+    with moment states of the wages, which stays small for the largest entity. Only rows with
+    ``n_joined`` enter it, and they count that often.
+    """
+    has_entity = " AND ".join(f"{dim} IS NOT NULL" for dim in dims)
+    breadths = {name: name for name in BREADTHS}
+    entries = [
+        _entry(
+            level.kind,
+            item=level.column,
+            share=f"try_divide(copies, {level.breadth})",
+            n=f"if({has_entity} AND {level.column} IS NOT NULL, copies, NULL)",
+        )
+        for level in LEVELS
+    ]
+    entries.append(_entry(ENTITY, n=f"if({has_entity}, n_joined, NULL)", **breadths))
+    entries.append(_entry(PERIOD, n="n_joined", **breadths))
+    scoped = {
+        **{dim: F.expr(f"if(kind = {ROW_KINDS.index(PERIOD)}, NULL, {dim})") for dim in dims},
+        **{wage: F.expr(f"if({_IS_SUMMARY}, {wage}, NULL)") for wage in wages},
+        "each": F.expr(f"if({_IS_SUMMARY}, n, NULL)"),
+    }
+    return (
+        fact.selectExpr(*dims, "t", "posting_id", *wages, f"inline(array({', '.join(entries)}))")
+        .where("n IS NOT NULL")
+        .withColumns(scoped)
+        .groupBy("kind", *dims, "t", "item", *BREADTHS, *(["each"] if wages else []))
+        .agg(
+            F.expr("count(DISTINCT posting_id) AS n_postings"),
+            F.expr("sum(n) AS n"),
+            F.expr("sum(share) AS weight"),
+            *[part for wage in wages for part in state_aggregates(wage, f"{wage}_", "each")],
+        )
+    )
+
+
+def demand_rows(cells: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Count and weight per ``row_kind``, entity, period ``t`` and ``item``.
 
     ``n`` counts joined rows for a skill. For a cluster or family it counts distinct postings, so
     an ad full of related buzzwords counts once. ``weight`` adds 1 / breadth for every joined row.
     """
-    entries = ", ".join(
-        f"struct({i} AS level, {level.column} AS item, {level.breadth} AS breadth)"
-        for i, level in enumerate(levels)
-    )
-    mentions = (
-        fact.where(_has_entity(dims))
-        .selectExpr(*dims, "t", "posting_id", "copies", f"inline(array({entries}))")
-        .where("item IS NOT NULL")
-    )
-    totals = mentions.groupBy("level", *dims, "t", "item").agg(
-        F.expr("count(DISTINCT posting_id) AS n_postings"),
-        F.expr("sum(copies) AS n_rows"),
-        F.expr("sum(copies / breadth) AS weight"),
-    )
-    kinds = ", ".join(f"'{level.kind}'" for level in levels)
-    return totals.selectExpr(
-        f"array({kinds})[level] AS row_kind",
-        *dims,
-        "t",
-        "item",
-        f"if(row_kind = '{SKILL.kind}', n_rows, n_postings) AS n",
-        "weight",
-    )
+    n = f"if(kind = {ROW_KINDS.index(SKILL.kind)}, n, n_postings) AS n"
+    return cells.where(f"NOT {_IS_SUMMARY}").selectExpr(_ROW_KIND, *dims, "t", "item", n, "weight")
 
 
-def summary_rows(fact: DataFrame, dims: Sequence[str], wages: Sequence[str] = ()) -> DataFrame:
+def summary_rows(cells: DataFrame, dims: Sequence[str], wages: Sequence[str] = ()) -> DataFrame:
     """Statistics over joined rows per entity and period, and per period alone.
 
     Gives the row count ``n``, the mean, sample deviation and exact median of each breadth, and
-    the mean and sample deviation of each wage column. The rows are first reduced to a histogram
-    of breadths, which stays small for the largest entity.
+    the mean and sample deviation of each wage column.
     """
     keys = ["row_kind", *dims, "t"]
-    kinds = f"if({_has_entity(dims)}, array('{ENTITY}', '{PERIOD}'), array('{PERIOD}'))"
-    scoped = fact.withColumn("row_kind", F.expr(f"explode({kinds})")).withColumns(
-        {dim: F.expr(f"CASE WHEN row_kind = '{ENTITY}' THEN {dim} END") for dim in dims}
-    )
-    histogram = scoped.groupBy(*keys, *BREADTHS, *(["copies"] if wages else [])).agg(
-        F.expr("sum(copies) AS n"),
-        *[part for wage in wages for part in state_aggregates(wage, f"{wage}_", "copies")],
-    )
-    states = histogram.repartition(full_width(fact), *keys).selectExpr(
+    histogram = cells.where(_IS_SUMMARY).selectExpr(_ROW_KIND, "*")
+    states = histogram.selectExpr(
         "*",
         *[f"n AS {name}_n" for name in BREADTHS],
         *[f"double({name}) AS {name}_mean" for name in BREADTHS],

@@ -35,14 +35,14 @@ def _cell(level: int) -> str:
 def _cells(places: DataFrame) -> DataFrame:
     """Each occupied cell under its parent, with a ball that holds all its places."""
     levels = range(1, len(_CELLS_PER_RADIUS))
-    paths = ", ".join(f"({i} AS level, {_cell(i - 1)} AS parent, {_cell(i)} AS cell)" for i in levels)
+    path = [f"({i} AS level, {_cell(i - 1)} AS parent, {_cell(i)} AS cell)" for i in levels]
     corners = [
         F.struct([extreme(f"place.{axis}").alias(axis) for axis in _AXES]).alias(name)
         for extreme, name in ((F.min, "low"), (F.max, "high"))
     ]
     middle = ", ".join(f"(low.{axis} + high.{axis}) / 2 AS {axis}" for axis in _AXES)
     return materialize(
-        places.selectExpr("place", f"inline(array({paths}))")
+        places.selectExpr("place", f"inline(array({', '.join(path)}))")
         .groupBy("level", "parent", "cell")
         .agg(*corners)
         .selectExpr("*", f"({middle}) AS centre", f"{_length('high', '-', 'low')} / 2 AS radius")

@@ -5,9 +5,10 @@ that comes a million times crosses a shuffle once per task and is joined once.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillpanel.errors import require_columns
@@ -19,7 +20,7 @@ from skillpanel.functions.text import (
     strip_controls,
 )
 from skillpanel.operators.postings import POSTING_KEY, having, identified, keyed_postings
-from skillpanel.runtime import full_width, spread_if_small
+from skillpanel.runtime import full_width, run_together, spread_if_small
 
 
 class Level(NamedTuple):
@@ -124,23 +125,31 @@ def has_hot_id(rows: DataFrame, max_rows: int = MAX_POSTING_ROWS_PER_ID) -> bool
     return not sampled.groupBy("posting_id").count().where("count >= 50").isEmpty()
 
 
-def skill_profiles(raw: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
-    """One row per posting: its breadth at each level, and its cleaned rows as ``mentions``.
+def _mention_rows(raw: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    """The posting key and the ``mention`` of each usable skill row: its names and ``copies``.
 
-    Normally this takes a single shuffle. If a check of the id column finds a hot id, copies are
-    collapsed in a shuffle of their own first, which bounds ``mentions`` by the vocabulary however
-    many rows share the id. ``n_mentions`` counts the rows with their copies.
+    If a check of the id column finds a hot id, copies are collapsed in a shuffle of their own,
+    which bounds a posting's mentions by the vocabulary however many rows share its id.
     """
     names = [level.column for level in levels]
     rows = clean_skills(raw, names).selectExpr("*", "1L AS copies")
     if has_hot_id(raw, MAX_SKILL_ROWS_PER_ID):
         rows = collapse_copies(rows)
+    return rows.selectExpr(*POSTING_KEY, f"struct({', '.join(names)}, copies) AS mention")
+
+
+def _nested(rows: DataFrame, levels: Sequence[Level], *also: Column) -> DataFrame:
+    """Gather rows by id and month, in partitions by id alone.
+
+    Counting distinct ids over the months of a year then needs no further shuffle of the rows.
+    """
     nested = (
         rows.repartition("posting_id")
         .groupBy(*POSTING_KEY)
         .agg(
-            F.expr(f"collect_list(struct({', '.join(names)}, copies)) AS mentions"),
-            F.expr("sum(copies) AS n_mentions"),
+            F.expr("collect_list(mention) AS mentions"),
+            F.expr("sum(mention.copies) AS n_mentions"),
+            *also,
         )
     )
     breadths = [
@@ -150,27 +159,51 @@ def skill_profiles(raw: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFram
     return nested.selectExpr("*", *breadths)
 
 
-def join_profiles(postings: DataFrame, profiles: DataFrame, hot: bool) -> DataFrame:
-    """Join clean postings to the skill profile of their id and month, with their ``copies``.
+def skill_profiles(raw: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
+    """One row per posting: its breadth at each level, and its cleaned rows as ``mentions``.
+
+    ``n_mentions`` counts the rows with their copies.
+    """
+    return _nested(_mention_rows(raw, levels), levels)
+
+
+def join_profiles(
+    postings: DataFrame,
+    raw_postings: DataFrame,
+    raw_skills: DataFrame,
+    levels: Sequence[Level] = LEVELS,
+) -> DataFrame:
+    """Give clean postings the :func:`skill_profiles` of their id and month, and their ``copies``.
 
-    The month is compared outside the join key. The result thus stays partitioned by id alone, and
-    counting distinct ids over the months of a year needs no further shuffle of the joined rows.
-    If the postings have a ``hot`` id, that is given up: adaptive execution may split the join, and
-    its rows are dealt out evenly before their mentions are exploded.
+    Normally both tables cross one shuffle together, and the aggregate that nests a posting's skills
+    also picks up the posting. If ``raw_postings`` has a hot id, a merge join takes over: adaptive
+    execution may split it, and its rows are dealt out evenly before their mentions are exploded.
     """
-    distinct = collapse_copies(postings)
-    if hot:
-        joined = distinct.join(profiles.hint("merge"), list(POSTING_KEY))
+    checks = [partial(_mention_rows, raw_skills, levels), partial(has_hot_id, raw_postings)]
+    mentions, is_hot = run_together(postings.sparkSession, checks)
+    if is_hot:
+        profiles = _nested(mentions, levels).hint("merge")
+        joined = collapse_copies(postings).join(profiles, list(POSTING_KEY))
         return joined.repartition(full_width(joined))
-    by_id = distinct.repartition("posting_id")
-    joined = by_id.join(profiles.withColumnRenamed("ym", "skills_ym"), "posting_id")
-    return joined.where("ym - skills_ym = 0").drop("skills_ym")
+    counted = postings if "copies" in postings.columns else postings.selectExpr("*", "1L AS copies")
+    posting = F.struct(counted.drop(*POSTING_KEY).columns).alias("posting")
+    both = mentions.unionByName(counted.select(*POSTING_KEY, posting), allowMissingColumns=True)
+    nested = _nested(both, levels, F.expr("collect_list(posting) AS postings"))
+    return nested.where("n_mentions > 0").selectExpr("*", "inline(postings)").drop("postings")
 
 
 def explode_mentions(profiled: DataFrame) -> DataFrame:
-    """One row per posting and mention; ``copies`` is the product of both sides'."""
+    """One row per posting and mention; ``copies`` is the product of both sides'.
+
+    A posting's first mention has the joined rows of all its mentions in ``n_joined``.
+    """
     others = [name for name in profiled.columns if name not in ("mentions", "n_mentions", "copies")]
-    rows = profiled.selectExpr(*others, "copies AS posting_copies", "inline(mentions)")
+    rows = profiled.selectExpr("*", "posexplode(mentions) AS (place, mention)").selectExpr(
+        *others,
+        "mention.*",
+        "copies AS posting_copies",
+        "if(place = 0, copies * n_mentions, NULL) AS n_joined",
+    )
     return rows.withColumn("copies", F.expr("copies * posting_copies")).drop("posting_copies")
 
 

@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from skillpanel.errors import InputError
 from skillpanel.functions.periods import in_months
 from skillpanel.operators.postings import keyed_postings
-from skillpanel.operators.skills import (
-    BREADTHS,
-    NAME_COLUMNS,
-    explode_mentions,
-    has_hot_id,
-    join_profiles,
-    skill_profiles,
-)
+from skillpanel.operators.skills import BREADTHS, NAME_COLUMNS, explode_mentions, join_profiles
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.panel import measure_panel, with_period
 from skillpanel.plans.panel_tables import Panel, PanelShape
@@ -32,7 +25,7 @@ def build_fact(raw_postings: DataFrame, raw_skills: DataFrame) -> DataFrame:
     is stored in few files; only then are the repeats spelled out again.
     """
     postings = keyed_postings(raw_postings, "t", *FACT_DIMENSIONS)
-    profiled = join_profiles(postings, skill_profiles(raw_skills), has_hot_id(raw_postings))
+    profiled = join_profiles(postings, raw_postings, raw_skills)
     return (
         explode_mentions(profiled.hint("rebalance", "t"))
         .withColumn("done", F.expr(f"explode(sequence(0L, copies - 1, {_AT_ONCE}L))"))
@@ -55,5 +48,5 @@ def build_panel_from_fact(fact: DataFrame, config: PanelConfig) -> Panel:
     for required in config.required:
         name, excluded = exclusions.get(required, (required, ()))
         rows = rows.where(F.col(name).isNotNull() & ~F.col(name).isin(*excluded))
-    rows = with_period(rows, config).withColumn("copies", F.lit(1))
-    return measure_panel(rows, rows, PanelShape(config))
+    rows = with_period(rows, config).selectExpr("*", "1L AS copies", "1L AS n_joined")
+    return measure_panel(rows, PanelShape(config))

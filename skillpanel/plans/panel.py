@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from skillpanel.analysis.employers import with_employer_groups
 from skillpanel.errors import require_columns
 from skillpanel.functions.periods import in_months, month_label, year_of
 from skillpanel.functions.text import strip_controls
-from skillpanel.operators.demand import PERIOD, demand_rows, summary_rows
+from skillpanel.operators.demand import PERIOD, demand_rows, panel_cells, summary_rows
 from skillpanel.operators.postings import (
     POSTING_KEY,
     excluding,
@@ -24,9 +23,7 @@ from skillpanel.operators.skills import (
     NAME_COLUMNS,
     collapse_copies,
     explode_mentions,
-    has_hot_id,
     join_profiles,
-    skill_profiles,
 )
 from skillpanel.operators.wages import join_predicted_wages, join_survey_wages
 from skillpanel.plans.config import MONTHLY, PanelConfig
@@ -38,7 +35,7 @@ from skillpanel.plans.panel_tables import (
     export_panel,
 )
 from skillpanel.plans.reports import write_report
-from skillpanel.runtime import run_together
+from skillpanel.runtime import materialize
 from skillpanel.sources import files
 
 
@@ -95,43 +92,46 @@ def prepare_postings(
     return with_period(postings, config)
 
 
-def measure_panel(by_skill: DataFrame, by_posting: DataFrame, shape: PanelShape) -> Panel:
-    """Compute the long form from two views of the joined rows, both weighted by ``copies``.
-
-    The summaries need no names, so ``by_posting`` may fold the skills of a posting into one row.
-    """
+def measure_panel(fact: DataFrame, shape: PanelShape) -> Panel:
+    """The long form of the joined rows, which are read once and stored as small cells by kind."""
     dims = shape.config.dims
-    summaries = summary_rows(by_posting, dims, shape.wages)
+    cells = materialize(panel_cells(fact, dims, shape.wages), partition_by=["kind"])
+    summaries = summary_rows(cells, dims, shape.wages)
     if shape.survey_wages:
         is_period = F.col("row_kind") == PERIOD
         summaries = summaries.withColumns(
             {name: F.when(is_period, F.col(name)) for name in PERIOD_ONLY_MEASURES}
         )
-    rows = demand_rows(by_skill, dims).unionByName(summaries, allowMissingColumns=True)
+    rows = demand_rows(cells, dims).unionByName(summaries, allowMissingColumns=True)
     return Panel(rows.selectExpr(*shape.columns), shape)
 
 
-def build_panel(
+def joined_rows(
     raw_postings: DataFrame,
     raw_skills: DataFrame,
     config: PanelConfig,
     wages: WageSources = NO_WAGE_SOURCES,
-) -> Panel:
-    """Declare the panel of all configured months as one plan, after a check for hot posting ids.
+) -> DataFrame:
+    """The postings of all configured months with their skills, after a check for hot posting ids.
 
     Postings without skills, and skills filed in another month than their posting, drop out.
     """
     postings = prepare_postings(raw_postings, config, wages)
     require_columns(raw_skills, [*POSTING_KEY, *NAME_COLUMNS], "the skill rows")
     wanted = in_months(config.file_months)
-    checks = [
-        partial(skill_profiles, raw_skills.where(wanted)),
-        partial(has_hot_id, raw_postings.where(wanted)),
-    ]
-    profiled = join_profiles(postings, *run_together(postings.sparkSession, checks))
-    by_posting = profiled.drop("mentions").withColumn("copies", F.expr("copies * n_mentions"))
+    profiled = join_profiles(postings, raw_postings.where(wanted), raw_skills.where(wanted))
+    return explode_mentions(profiled)
+
+
+def build_panel(
+    raw_postings: DataFrame,
+    raw_skills: DataFrame,
+    config: PanelConfig,
+    wages: WageSources = NO_WAGE_SOURCES,
+) -> Panel:
+    """Compute the panel of all configured months, in one pass over their :func:`joined_rows`."""
     shape = PanelShape(config, survey_wages=wages.survey is not None)
-    return measure_panel(explode_mentions(profiled), by_posting, shape)
+    return measure_panel(joined_rows(raw_postings, raw_skills, config, wages), shape)
 
 
 def months_without_predicted_wages(

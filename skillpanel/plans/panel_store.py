@@ -128,7 +128,7 @@ class PanelStore:
             if name not in ("years", "last_month")
         }
         stored = self._stored.notes().get("settings", settings)
-        if other := [f"{name}={value}" for name, value in stored.items() if value != settings[name]]:
+        if other := [f"{name}={was}" for name, was in stored.items() if was != settings[name]]:
             raise InputError(f"the stored panel was built with {', '.join(other)}")
         return settings
 

@@ -107,19 +107,26 @@ class Panel:
 def export_panel(panel: Panel, output_dir: str) -> Panel:
     """Replace the eight tab-separated tables, each ordered by period, dimensions and item.
 
-    The panel is computed and range-sorted once for all of them. The returned panel reads that
-    result, so using it repeats no work.
+    The rows of each kind are sorted once, and read only by the tables of that kind. The returned
+    panel reads those results, so using it repeats no work.
     """
-    config = panel.shape.config
-    ordered = checkpoint(panel.rows.orderBy("row_kind", "t", *config.dims, "item"))
-    finished = Panel(ordered, panel.shape)
-    folder = files.join(output_dir, config.folder_name)
-    writes = [
-        partial(write_tsv, table, folder, config.table_prefix + name)
-        for name, table in finished.tables().items()
-    ]
-    run_together(ordered.sparkSession, writes)
-    return finished
+    shape, spark = panel.shape, panel.rows.sparkSession
+    folder, prefix = files.join(output_dir, shape.config.folder_name), shape.config.table_prefix
+    order = ["t", *shape.config.dims, "item"]
+
+    def export(kinds: list[str]) -> DataFrame:
+        tables = [table for table in shape.tables if table.row_kind in kinds]
+        columns = dict.fromkeys(name for table in tables for name in table.columns)
+        rows = panel.rows.where(F.col("row_kind").isin(kinds)).orderBy(order)
+        ordered = checkpoint(rows.select("row_kind", *columns))
+        writes = [partial(write_tsv, t.select(ordered), folder, prefix + t.name) for t in tables]
+        run_together(spark, writes)
+        return ordered
+
+    groups = [[ENTITY, PERIOD], *([level.kind] for level in LEVELS)]
+    parts = run_together(spark, [partial(export, kinds) for kinds in groups])
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return Panel(stacked.selectExpr(*shape.columns), shape)
 
 
 def read_panel_tables(

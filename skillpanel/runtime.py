@@ -40,14 +40,14 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or files.join(shared_dir(spark), f"skillpanel-output-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a scratch table and return a scan of it.
 
     This cuts the lineage, and later joins are planned from the table's true size.
     """
     spark = rows.sparkSession
     path = files.join(shared_dir(spark), _SCRATCH_NAME, uuid.uuid4().hex)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -71,7 +71,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables and checkpoints that this process made, once results are written."""
+    """Remove the scratch tables and checkpoints that this process made. Call it last."""
     files.delete(spark, files.join(shared_dir(spark), _SCRATCH_NAME))
     while _own_checkpoints:
         files.delete(spark, _own_checkpoints.pop())

@@ -72,7 +72,7 @@ def files_below(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discover_files(spark: SparkSession, feed_dirs: Sequence[str]) -> DataFrame:
-    """The files with ``.zip`` in their name below each feed's folder, by their path from above it."""
+    """The files with ``.zip`` in their name below each feed's folder, as ``feed/...``."""
     feeds = {}
     for folder in feed_dirs:
         feed = files.qualified(spark, folder).rpartition("/")[2]

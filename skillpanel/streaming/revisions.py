@@ -35,7 +35,8 @@ def _remember(
     Files are sorted, so their statistics let the scan skip other months and ranges of ids.
     """
     bucket = F.expr(f"int(pmod(posting_id DIV {IDS_PER_RUN}, {ID_BUCKETS}))")
-    placed = arrived.withColumns({"t": year_of(F.col("ym")), "bucket": bucket, "batch": F.lit(batch)})
+    layout = {"t": year_of(F.col("ym")), "bucket": bucket, "batch": F.lit(batch)}
+    placed = arrived.withColumns(layout)
     observation = Observation()
     observed = placed.hint("rebalance", "t", "bucket").observe(
         observation,
@@ -43,8 +44,7 @@ def _remember(
         F.collect_set(period).alias("periods"),
         F.expr("array(min(posting_id), max(posting_id)) AS ids"),
     )
-    layout = ["t", "bucket", "batch"]
-    writer = observed.sortWithinPartitions(*layout, *POSTING_KEY).write.partitionBy(layout)
+    writer = observed.sortWithinPartitions(*layout, *POSTING_KEY).write.partitionBy(*layout)
     writer.option("partitionOverwriteMode", "dynamic").parquet(history, mode="overwrite")
 
     touched = observation.get
@@ -54,7 +54,8 @@ def _remember(
         spark.read.schema(placed.schema)
         .option("basePath", history)
         .parquet(*[files.join(history, folder) for folder in touched["folders"]])
-        .where(F.col(period).isin(*touched["periods"]) & F.col("posting_id").between(*touched["ids"]))
+        .where(F.col(period).isin(*touched["periods"]))
+        .where(F.col("posting_id").between(*touched["ids"]))
         .withColumn("is_new", F.col("batch") == batch)
     )
     ids = rows.where("is_new").select(period, "posting_id").distinct()

@@ -147,7 +147,7 @@ def test_folders_give_what_the_table_of_their_files_gives(spark, tmp_path):
     deliveries = [
         *_awkward_deliveries(),
         *[delivery(f"c/Main/2015-0{month}.zip", ads) for month in (1, 2, 3, 4)],
-        *[delivery(f"c/Skill/{name}", skill_archive((1, f"hidden {n}"))) for name, n in hidden.items()],
+        *[delivery(f"c/Skill/{name}", skill_archive((1, f"s{n}"))) for name, n in hidden.items()],
         delivery("c/Skill/s_2015-04.zip", bytes(garbled)),
         delivery("notes.txt", b""),
     ]

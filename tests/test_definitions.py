@@ -22,13 +22,30 @@ def test_the_definitions_are_found():
     assert len(DEFINITIONS) >= 54
 
 
+@pytest.fixture
+def executed_plans(spark):
+    """A function that gives the plans of all that the test has run, stored steps included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    first = latest_id() + 1
+    return lambda: [
+        store.execution(number).get().physicalPlanDescription()
+        for number in range(first, latest_id() + 1)
+    ]
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, messy_dir, name):
-    result = JOBS[name](spark, messy_dir)
-    assert_same_table(result, run_sql(messy_dir, DEFINITIONS[name]))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_job_matches_its_definition(spark, messy_dir, executed_plans, name):
+    assert_same_table(JOBS[name](spark, messy_dir), run_sql(messy_dir, DEFINITIONS[name]))
+    plans = "".join(executed_plans())
+    assert messy_dir in plans
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+        assert operator not in plans
 
 
 @pytest.mark.parametrize(

@@ -275,8 +275,8 @@ def test_topics_follow_an_occupation_that_changes_trade(spark):
 
 
 def test_topics_of_the_given_tables_tell_occupation_families_apart(spark, data_dir):
-    found = jobs.occupation_skill_topics(spark, data_dir).select("soc6", "topic", "share").toPandas()
-    mixes = found.pivot_table("share", "soc6", "topic")
+    found = jobs.occupation_skill_topics(spark, data_dir).select("soc6", "topic", "share")
+    mixes = found.toPandas().pivot_table("share", "soc6", "topic")
     unit = mixes.to_numpy() / np.linalg.norm(mixes, axis=1, keepdims=True)
     family = mixes.index.str[:2].to_numpy()
     related, cosines = family[:, None] == family, unit @ unit.T

@@ -89,8 +89,8 @@ def test_planted_communities_are_found_and_followed(spark):
 
 
 def test_communities_of_the_given_tables_follow_the_skill_families(spark, data_dir):
-    family = dict(query(data_dir, "SELECT skill, mode(skill_family) FROM skill_rows GROUP BY skill"))
-    members = [row for row in jobs.skill_communities(spark, data_dir).collect() if family[row.skill]]
+    family = dict(query(data_dir, "SELECT skill, mode(skill_family) FROM skill_rows GROUP BY 1"))
+    members = [r for r in jobs.skill_communities(spark, data_dir).collect() if family[r.skill]]
     agreement = defaultdict(list)
     for a, b in combinations(members, 2):
         if a.t == b.t:

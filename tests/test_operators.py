@@ -186,9 +186,12 @@ def test_nearest_places_across_the_date_line_the_pole_and_the_globe(spark):
         (10.0, 1.0, "b"),
         (10.0, -1.0, "a"),
     )
-    points = located((0.0, 179.9, "east"), (89.9, 180.0, "pole"), (10.0, 0.0, "a"), (10.0, 1.0, "b"))
+    points = located(
+        (0.0, 179.9, "east"), (89.9, 180.0, "pole"), (10.0, 0.0, "a"), (10.0, 1.0, "b")
+    )
     found = nearest_places(points, places, "name")
     assert bag(found.drop("distance_km")) == bag(points)
-    assert sorted(row.distance_km for row in found.collect())[:3] == approx([0, 22.239, 22.239], 1e-4)
+    distances = sorted(row.distance_km for row in found.collect())
+    assert distances[:3] == approx([0, 22.239, 22.239], 1e-4)
     antipode = nearest_places(located((-10.0, 179.0, None)), places.where("name = 'a'"), "name")
     assert antipode.first().distance_km == approx(6371 * np.pi)

@@ -1,6 +1,7 @@
 """The panel on seven made-up postings whose tables were worked out by hand, and its files."""
 
 import csv
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -9,10 +10,11 @@ from pytest import approx
 
 from skillpanel.cli import main
 from skillpanel.errors import InputError
+from skillpanel.operators.demand import panel_cells
 from skillpanel.operators.skills import SKILL, has_hot_id, skill_profiles
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.fact import build_fact, build_panel_from_fact
-from skillpanel.plans.panel import WageSources, build_panel, run_panel
+from skillpanel.plans.panel import WageSources, build_panel, joined_rows, run_panel
 from skillpanel.plans.panel_definitions import PANEL_EMPLOYER
 from skillpanel.plans.panel_jobs import panel_employer_groups
 from skillpanel.plans.panel_store import PanelStore
@@ -229,7 +231,8 @@ def test_a_cleaned_name_that_reads_like_a_marker_stays_in_the_grouped_panel(spar
 
 @pytest.mark.parametrize("option", ["--debug", "--strict"])
 def test_options_for_archives_are_refused_with_tables(spark, tmp_path, capsys, option):
-    assert main(["panel", "--tables", write_tables(tmp_path), "--output", str(tmp_path), option]) == 2
+    folder = write_tables(tmp_path)
+    assert main(["panel", "--tables", folder, "--output", folder, option]) == 2
     assert "apply to archives" in capsys.readouterr().err
 
 
@@ -266,14 +269,22 @@ def test_an_id_on_thousands_of_different_postings_gives_the_same_panel(spark, tm
     assert_same_table(panel.rows, run_sql(folder, PANEL_EMPLOYER))
 
 
-def test_scans_are_pruned_and_the_join_needs_no_new_shuffle(spark, messy_dir, as_on_a_cluster):
-    panel = build_panel(*read_postings_and_skills(spark, messy_dir), PanelConfig(years=(2015,)))
-    plan = spark._jvm.PythonSQLUtils.explainString(panel.rows._jdf.queryExecution(), "formatted")
+def test_a_panel_scans_and_shuffles_each_input_once_and_pruned(spark, messy_dir, as_on_a_cluster):
+    config = PanelConfig(years=(2015,))
+    joined = joined_rows(*read_postings_and_skills(spark, messy_dir), config)
+    cells = panel_cells(joined, config.dims)
+    plan = spark._jvm.PythonSQLUtils.explainString(cells._jdf.queryExecution(), "formatted")
     assert "struct<posting_id:bigint,ym:int,soc:string,naics3:string>" in plan
     assert "is_software" not in plan
-    assert "In(ym, [201501," in plan
-    by_id = [line for line in plan.splitlines() if "hashpartitioning(posting_id" in line]
-    assert by_id and all("REPARTITION_BY_COL" in line for line in by_id)
+    assert plan.count("ReadSchema") == plan.count("In(ym, [201501,") == 2
+    assert plan.count("hashpartitioning(posting_id") == 1 and plan.count("hashpartitioning(") == 2
+    assert re.search(r"Keys \[2\]: \[ym#\d+, posting_id#\d+L\]", plan) and "Join" not in plan
+
+
+def test_the_fact_table_scans_and_matches_its_inputs_once(spark, messy_dir, as_on_a_cluster):
+    fact = build_fact(*read_postings_and_skills(spark, messy_dir))
+    plan = spark._jvm.PythonSQLUtils.explainString(fact._jdf.queryExecution(), "formatted")
+    assert plan.count("ReadSchema") == 2 and plan.count("hashpartitioning(posting_id") == 1
 
 
 class TestPanelStore:
