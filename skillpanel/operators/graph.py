@@ -115,15 +115,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataF
 
 def _best_mergers(links: DataFrame, resolution: float) -> DataFrame:
     """Each community ``a`` whose best partner ``b``, by gain in modularity, is the stronger one."""
-    strengths = materialize(links.groupBy("a").agg(F.sum("weight").alias("strength")))
-    gains = (
-        links.where("a <> b")
-        .join(strengths.toDF("b", "other"), "b")
-        .join(strengths, "a")
-        .withColumn("gain", F.expr(f"weight - {resolution}D * (double(strength) * other) / total"))
-    )
-    best = top_n(gains.where("gain > 0"), ["a"], [F.desc("gain"), "b"], 1)
-    return best.where("other > strength OR other = strength AND b < a").select("a", "b")
+    gain = F.expr(f"weight - {resolution}D * (double(a_strength) * b_strength) / total")
+    best = top_n(links.where(gain > 0), ["a"], [gain.desc(), "b"], 1)
+    stronger = best.where("b_strength > a_strength OR b_strength = a_strength AND b < a")
+    return stronger.select("a", "b", "a_strength", "b_strength")
 
 
 def _granted(wishes: DataFrame, level: int) -> DataFrame:
@@ -133,15 +128,26 @@ def _granted(wishes: DataFrame, level: int) -> DataFrame:
     About a third of a chain of wishes is granted on each level, however long the chain is.
     """
     partners = wishes.selectExpr("a AS b", "true AS has_wish")
+    # As text, the level stays out of the generated code, which is then compiled only once.
     willing = wishes.join(partners, "b", "left").where(
-        f"has_wish IS NULL OR xxhash64(b, {level}) > xxhash64(a, {level})"
+        f"has_wish IS NULL OR xxhash64(b, '{level}') > xxhash64(a, '{level}')"
     )
-    return willing.join(willing.selectExpr("a AS b"), "b", "left_anti").select("a", "b")
+    return willing.join(willing.selectExpr("a AS b"), "b", "left_anti")
+
 
+def _moves(mergers: DataFrame) -> DataFrame:
+    """Each ``node`` of a star, its centre included, with the star's ``target`` and ``strength``."""
+    ends = "array((a AS node, a_strength AS own), (b AS node, b_strength AS own))"
+    members = mergers.selectExpr("b AS target", f"inline({ends})").distinct()
+    stars = members.groupBy("target").agg(F.sum("own").alias("strength"))
+    return members.join(stars, "target").select("node", "target", "strength")
 
-def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    joined = rows.join(moves.toDF(column, "target"), column, "left")
-    return joined.withColumn(column, F.coalesce("target", column)).select(rows.columns)
+
+def _moved(rows: DataFrame, end: str, moves: DataFrame) -> DataFrame:
+    joined = rows.join(moves.withColumnRenamed("node", end), end, "left")
+    changes = {end: "target", f"{end}_strength": "strength"}
+    updates = {old: F.nvl(new, old) for old, new in changes.items() if old in rows.columns}
+    return joined.withColumns(updates).select(rows.columns)
 
 
 def modularity_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -155,14 +161,20 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0) -> DataFra
     # Whole numbers make ties independent of the order in which weights are added.
     edges = materialize(edges.withColumn("weight", F.ceil(F.col("weight") * 1e6)))
     totals = edges.groupBy("graph").agg(F.expr("2 * sum(weight) AS total"))
-    links = materialize(both_ways(edges.join(totals, "graph").select("a", "b", "total", "weight")))
-    members = links.selectExpr("a AS node", "a AS community").distinct()
+    strengths = materialize(both_ways(edges).groupBy("a").agg(F.sum("weight").alias("a_strength")))
+    links = materialize(
+        both_ways(edges.join(totals, "graph").select("a", "b", "total", "weight"))
+        .join(strengths, "a")
+        .join(strengths.toDF("b", "b_strength"), "b")
+    )
+    members = strengths.selectExpr("a AS node", "a AS community")
     for level in itertools.count():
         wishes, counted = materialize_measured(_best_mergers(links, resolution), n="count(*)")
+        log.info("level %d: %d communities wish to merge", level, counted["n"])
         if not counted["n"]:
-            log.info("communities are final after %d levels", level)
             return members
-        moves = materialize(_granted(wishes, level))
+        moves = materialize(_moves(_granted(wishes, level)))
         members = _moved(members, "community", moves)
-        contracted = _moved(_moved(links, "a", moves), "b", moves).groupBy("a", "b", "total")
+        between = _moved(_moved(links, "a", moves), "b", moves).where("a <> b")
+        contracted = between.groupBy(links.drop("weight").columns)
         links = materialize(contracted.agg(F.sum("weight").alias("weight")))

@@ -58,7 +58,7 @@ def _read(content, dataset):
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             members = [archive.read(info) for info in archive.infolist()]
-    except (zipfile.BadZipFile, zlib.error, EOFError):
+    except (OSError, zipfile.BadZipFile, zlib.error, EOFError):
         return "unreadable", []
     if len(members) != 1:
         return "member_count", []
