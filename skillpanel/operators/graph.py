@@ -20,6 +20,9 @@ from skillpanel.runtime import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
+# Half a million edges, at Spark's default size of an Arrow batch.
+_BATCHES_AT_ONCE = 50
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each link once from either end."""
@@ -28,9 +31,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch's edges by stars to the smallest node that they connect."""
-    for batch in batches:
-        ends = np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()])
+    """Replace the edges of several batches by stars to the smallest node that they connect."""
+    batches = iter(batches)
+    while held := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(held)
+        ends = np.stack([edges["a"].to_numpy(), edges["b"].to_numpy()])
         nodes, places = np.unique(ends, return_inverse=True)
         a, b = places.reshape(2, -1)
         root = np.arange(len(nodes))

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,7 @@ SMALL_INPUT_BYTES = 16 * 2**20
 
 _SCRATCH_NAME = f"skillpanel-scratch-{uuid.uuid4().hex}"
 _own_checkpoints: list[str] = []
+_tables_of_step: ContextVar[list[str]] = ContextVar("tables_of_step")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,10 +49,25 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = files.join(shared_dir(spark), _SCRATCH_NAME, uuid.uuid4().hex)
+    _tables_of_step.get([]).append(path)
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize the result of a step, and remove the scratch tables that it made on the way."""
+    made: list[str] = []
+    outer = _tables_of_step.set(made)
+    try:
+        result = step(*arguments)
+    finally:
+        _tables_of_step.reset(outer)
+    stored = materialize(result)
+    for path in made:
+        files.delete(stored.sparkSession, path)
+    return stored
+
+
 def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """As :func:`materialize`, also taking the named SQL aggregates in the same pass."""
     observation = Observation()

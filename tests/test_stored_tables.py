@@ -112,6 +112,13 @@ def test_clearing_scratch_space_spares_everything_else(spark, tmp_path, monkeypa
     assert [path.name for path in tmp_path.iterdir()] == ["of another job"]
 
 
+def test_a_step_leaves_only_its_result_and_its_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "shared_dir", lambda _: str(tmp_path))
+    given = runtime.materialize(spark.range(5))
+    result = runtime.materialize_step(lambda rows: runtime.materialize(rows).limit(2), given)
+    assert (given.count(), result.count(), len(list(tmp_path.glob("*/*")))) == (5, 2, 2)
+
+
 def test_commands_list_and_run_named_jobs(spark, messy_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "employer_concentration" in capsys.readouterr().out
