@@ -22,7 +22,7 @@ from skillpanel.llm.mixing import cyclic_weights, mix_sources
 from skillpanel.llm.near_duplicates import drop_near_duplicates
 from skillpanel.llm.packing import assemble_sequences, pack_documents
 from skillpanel.llm.suffix_dedup import remove_repeated_bytes
-from skillpanel.runtime import materialize, spread_if_small
+from skillpanel.runtime import materialize_step, spread_if_small
 from skillpanel.sources.tables import read_table, store_table
 
 # Text whose matches with its best language are shorter on average is in none of the languages.
@@ -94,7 +94,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet to the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(stage, spark, docs, sf_dir)
     return docs
 
 
