@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from skillpanel.llm import jobs
 from skillpanel.llm.__main__ import main
-from skillpanel.runtime import materialize
+from skillpanel.runtime import materialize, materialize_step
 from skillpanel.sources.tables import read_table
 from tests.builders import bag
 from tests.llm.corpora import (
@@ -48,9 +48,12 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, tmp_path, monkeypat
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
     stored = []
-    monkeypatch.setattr(
-        corpus_pipeline, "materialize", lambda docs: stored.append(materialize(docs)) or stored[-1]
-    )
+
+    def store_and_remember(*step):
+        stored.append(materialize_step(*step))
+        return stored[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "materialize_step", store_and_remember)
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert all(docs.dtypes == documents(spark, []).dtypes for docs in stored[:-1])
     identified, distinct, cut, mixed, _ = (docs.collect() for docs in stored)
