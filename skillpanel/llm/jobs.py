@@ -90,7 +90,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language, from references that hold no text of the held-out quarter."""
+    """Each document's language, from specimens that hold no text of the held-out quarter."""
     docs = _documents(spark, folder)
     predicted = identify_languages(docs, train_languages(docs.where(~held_out())))
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

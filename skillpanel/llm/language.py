@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. Each
-phrase costs the bits of a pointer into that reference, and the total estimates the text's cross
-entropy. The suffix automaton of the reference finds every longest match in one step per byte.
+A text is cut greedily into the longest phrases that occur in a language's specimen text. Each
+phrase costs the bits of a pointer into that specimen, and the total estimates the text's cross
+entropy. The suffix automaton of the specimen finds every longest match in one step per byte.
 """
 
 import math
@@ -33,10 +33,10 @@ def spelling(text: str) -> bytes:
     return b" ".join([b"", *text.lower().encode().translate(_TO_SPACES).split(), b""])
 
 
-def suffix_automaton(reference: bytes) -> np.ndarray:
-    """The edges of the automaton whose paths from state 0 spell the reference's substrings."""
+def suffix_automaton(specimen: bytes) -> np.ndarray:
+    """The edges of the automaton whose paths from state 0 spell the specimen's substrings."""
     edges, link, depth, last = [{}], [-1], [0], 0
-    for byte in reference:
+    for byte in specimen:
         state, last = last, len(edges)
         edges.append({})
         link.append(0)
@@ -61,16 +61,16 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Language:
-    """A language's ``name``, the size of its reference text and the automaton of that text."""
+    """A language's ``name``, the size of its specimen text and the automaton of that text."""
 
     name: str
-    reference_bytes: int
+    specimen_bytes: int
     edges: np.ndarray
 
     @property
     def phrase_bits(self) -> float:
-        """The cost of one phrase: a place in the reference, or a literal byte."""
-        return math.log2(self.reference_bytes + 256)
+        """The cost of one phrase: a place in the specimen, or a literal byte."""
+        return math.log2(self.specimen_bytes + 256)
 
     def count_phrases(self, columns: list[np.ndarray]) -> np.ndarray:
         """The phrases of each lane. Column ``i`` has byte ``i`` of the lanes that are so long."""
@@ -78,7 +78,7 @@ class Language:
         symbols, width = np.zeros(256, np.int32), len(alphabet) + 1
         symbols[alphabet] = np.arange(1, width)
         # A move is the next state's row, doubled, plus 1 if the match ends and a phrase begins.
-        # A byte that the reference lacks leads to a last state without edges.
+        # A byte that the specimen lacks leads to a last state without edges.
         stuck, from_root = self.edges["target"].max() + 1, self.edges[self.edges["state"] == 0]
         restarts = np.full(width, stuck, np.int32)
         restarts[symbols[from_root["byte"]]] = from_root["target"]
@@ -110,9 +110,9 @@ def cross_parse(texts: list[bytes], languages: list[Language]) -> np.ndarray:
 
 
 def _automata(passages: pa.Array) -> pa.Array:
-    references = [spelling(text) for text in passages.to_pylist()]
-    edges = [suffix_automaton(reference).tobytes() for reference in references]
-    sizes = [len(reference) for reference in references]
+    specimens = [spelling(text) for text in passages.to_pylist()]
+    edges = [suffix_automaton(specimen).tobytes() for specimen in specimens]
+    sizes = [len(specimen) for specimen in specimens]
     return pa.record_batch({"size": sizes, "edges": edges}).to_struct_array()
 
 
@@ -121,7 +121,7 @@ def train_languages(
 ) -> list[Language]:
     """An automaton for each ``lang`` of the labelled ``text``, in order of names.
 
-    The sample is bounded: a language's reference joins one passage of ``passage_chars`` from each
+    The sample is bounded: a language's specimen joins one passage of ``passage_chars`` from each
     of at most ``max_passages`` distinct texts, drawn by their hashes. Rows with a null label or
     without a letter are skipped, and copies count once. More than :data:`MAX_LANGUAGES` labels are
     refused, which bounds the model that is sent to the executors.
@@ -140,12 +140,12 @@ def train_languages(
     shares = F.create_map(*[F.lit(x) for lang, n in counts for x in (lang, 2 * max_passages / n)])
     start = f"1 + pmod(hash(draw), greatest(length(text) - {passage_chars} + 1, 1))"
     drawn = f"collect_set(struct(draw, substring(text, {start}, {passage_chars}) AS passage))"
-    references = (
+    specimens = (
         rows.where(F.col("draw") < shares[F.col("lang")])
         .groupBy("lang")
         .agg(F.expr(f"array_join(slice(sort_array({drawn}), 1, {max_passages}).passage, ' ') text"))
     )
-    built = references.select("lang", F.arrow_udf(_automata, "size long, edges binary")("text"))
+    built = specimens.select("lang", F.arrow_udf(_automata, "size long, edges binary")("text"))
     return [
         Language(lang, size, np.frombuffer(edges, _EDGE))
         for lang, (size, edges) in sorted(built.collect())
@@ -172,7 +172,7 @@ def _predictions(texts: pa.Array, languages: list[Language]) -> dict:
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     """Add ``lang_pred``, the language that needs the fewest normalised phrases for the whole text.
 
-    Counts are normalised by the cost of a phrase, so that a larger reference has no advantage.
+    Counts are normalised by the cost of a phrase, so that a larger specimen has no advantage.
     ``score`` is the winner's share of the odds, where every further phrase divides a language's
     odds by e. ``match_length`` is the mean bytes of its phrases: near 1 for an unknown script.
 

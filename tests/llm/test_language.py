@@ -27,13 +27,13 @@ from tests.llm.corpora import (
 SYLLABLES = {"aa": "ba de ki lo mu", "bb": "ab ed ik ol um", "cc": "жи ло да ну"}
 
 
-def phrases_by_brute_force(text, reference):
+def phrases_by_brute_force(text, specimen):
     count = 0
     for lane in (text[at : at + LANE_BYTES] for at in range(0, len(text), LANE_BYTES)):
         count, phrase = count + 1, b""
         for byte in lane:
             phrase += bytes([byte])
-            if phrase not in reference:
+            if phrase not in specimen:
                 count, phrase = count + 1, bytes([byte])
     return count
 
@@ -47,10 +47,10 @@ def languages(spark):
 
 @settings(max_examples=100, deadline=None)
 @given(st.text("abc", min_size=1), st.lists(st.text("abcd", min_size=1), min_size=1))
-def test_the_automaton_finds_the_longest_matches(reference, texts):
-    reference, texts = reference.encode(), [text.encode() for text in [*texts, texts[0] * 300]]
-    found = cross_parse(texts, [Language("xx", len(reference), suffix_automaton(reference))])
-    assert found[:, 0].tolist() == [phrases_by_brute_force(text, reference) for text in texts]
+def test_the_automaton_finds_the_longest_matches(specimen, texts):
+    specimen, texts = specimen.encode(), [text.encode() for text in [*texts, texts[0] * 300]]
+    found = cross_parse(texts, [Language("xx", len(specimen), suffix_automaton(specimen))])
+    assert found[:, 0].tolist() == [phrases_by_brute_force(text, specimen) for text in texts]
 
 
 def test_job_is_right_on_held_out_documents(spark, data_dir):
@@ -76,15 +76,15 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, languages):
     assert found[6].match_length < 1.5 < found[2].match_length
 
 
-def test_copies_do_not_crowd_out_a_reference(languages):
+def test_copies_do_not_crowd_out_a_specimen(languages):
     assert [language.name for language in languages] == ["aa", "bb", "cc"]
-    assert languages[0].reference_bytes == pytest.approx(languages[1].reference_bytes, rel=0.05)
+    assert languages[0].specimen_bytes == pytest.approx(languages[1].specimen_bytes, rel=0.05)
 
 
 def test_the_sample_is_bounded_and_ties_go_to_the_first_language(spark):
     docs = documents(spark, [(i, prose(i, 80), name) for i in range(200) for name in ("yy", "xx")])
     twins = train_languages(docs, max_passages=10, passage_chars=50)
-    assert all(400 < language.reference_bytes <= 511 for language in twins)
+    assert all(400 < language.specimen_bytes <= 511 for language in twins)
     found = identify_languages(docs, twins).collect()
     assert {(row.lang_pred, row.score) for row in found} == {("xx", 0.5)}
 
