@@ -207,7 +207,7 @@ def restore_spans(spans: list[str], model: np.ndarray) -> list[str]:
                 parts.append(span[start : start + _MAX_SPAN])
                 places.append(place)
     decoded = []
-    for portion in portions(np.array([len(part) for part in parts]), 2**17):
+    for portion in portions(np.array([len(part) for part in parts]), 2**15):
         decoded += _decode(parts[portion], model)
     cuts = run_offsets(np.array(places)).tolist()
     for start, end in zip(cuts, cuts[1:]):
@@ -245,4 +245,4 @@ def deobfuscate(docs: DataFrame, model: np.ndarray) -> DataFrame:
     def restore(texts: pa.Array) -> dict:
         return {"restored": restore_texts(texts, shared.value)}
 
-    return with_text_results(docs, restore, "restored string", 2**23)
+    return with_text_results(docs, restore, "restored string", 2**22)

@@ -25,7 +25,7 @@ from skillpanel.llm.arrays import (
     sized_tables,
     sorted_distinct,
 )
-from skillpanel.llm.deobfuscation import deobfuscate, restore_texts, train_character_model
+from skillpanel.llm.deobfuscation import restore_texts, train_character_model
 from skillpanel.llm.frames import uniform, with_text_results
 from skillpanel.llm.minhash import SKETCH, Similarity, sketch_texts
 from skillpanel.llm.words import numbered_words
@@ -119,10 +119,13 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
     return joined.groupBy("draw", "toxic").agg(F.max("text").alias("text"))
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """Thin out groups of near copies, whose every word would look like independent evidence."""
-    sketched = with_text_results(examples, lambda t: sketch_texts(t, _COPIES), SKETCH, 2**19)
-    stored = materialize(sketched)
+def _restored_originals(examples: DataFrame, characters: np.ndarray) -> DataFrame:
+    """Restore the texts, and thin out near copies, whose words would look like fresh evidence."""
+
+    def restore(texts: pa.Array) -> dict:
+        return {"text": restore_texts(texts, characters), **sketch_texts(texts, _COPIES)}
+
+    stored = materialize(with_text_results(examples, restore, f"text string, {SKETCH}", 2**21))
     banded = stored.select("draw", "toxic", F.explode(_COPIES.buckets()).alias("bucket"))
     firsts = banded.groupBy("toxic", "bucket").agg(F.min("draw").alias("draw"))
     originals = firsts.groupBy("draw").count().where(F.col("count") == _COPIES.bands)
@@ -130,7 +133,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _count_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in sized_tables(batches, 2**21):
+    for rows in sized_tables(batches, 2**20):
         hits = _Hits(rows["text"])
         votes, in_toxic = hits.counts.clip(max=_MAX_VOTES), rows["toxic"].to_numpy()[hits.text]
         tallies = {"n_texts": np.ones(len(votes)), "n": votes, "n_toxic": votes * in_toxic}
@@ -205,11 +208,10 @@ def train_toxicity(
     require_columns(docs, ["doc_id", "text"], "documents")
     require_columns(labels, ["doc_id", "toxic"], "labels")
     characters = train_character_model(docs)
-    restored = deobfuscate(_examples(docs, labels, max_examples, seed), characters)
-    examples = _without_copies(restored.selectExpr("draw", "toxic", "restored AS text"))
+    examples = _restored_originals(_examples(docs, labels, max_examples, seed), characters)
     cues = _select_cues(examples.select("toxic", "text"), max_cues)
 
-    judged = with_text_results(examples, lambda t: _Hits(t, cues).evidence(), _EVIDENCE, 2**22)
+    judged = with_text_results(examples, lambda t: _Hits(t, cues).evidence(), _EVIDENCE, 2**21)
     sample = judged.select("draw", "toxic", "cues", "n_hits", "n_words").toArrow().sort_by("draw")
     chances, leak = fit_noisy_or(sample, len(cues))
     weights = fit_weights(_features(sample, chances, leak), sample["toxic"].to_numpy())

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skillpanel.llm import deobfuscation, jobs
-from skillpanel.llm.deobfuscation import lattice, restore_texts, viterbi
+from skillpanel.llm.deobfuscation import deobfuscate, lattice, restore_texts, viterbi
 from skillpanel.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -59,6 +59,12 @@ def test_disguises_are_undone_and_plain_text_stays(model, written, meant):
     assert restore_texts(pa.array([written]), model.characters).to_pylist() == [meant]
 
 
+def test_every_row_gets_its_restored_text(spark, model):
+    docs = documents(spark, [(1, "Bade 1d10t"), (2, None), (3, "")])
+    restored = deobfuscate(docs, model.characters).select("doc_id", "restored")
+    assert dict(restored.collect()) == {1: "bade idiot", 2: "", 3: ""}
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text("io1.d$ ", min_size=1, max_size=6), min_size=1, max_size=4))
 def test_viterbi_finds_the_cheapest_of_all_paths(model, spans):
