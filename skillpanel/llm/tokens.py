@@ -6,24 +6,27 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from skillpanel.errors import InputError
-from skillpanel.llm.arrays import as_binary, flat_bytes, offsets_of, portions, text_costs
+from skillpanel.llm.arrays import as_binary, excerpts, flat_bytes, offsets_of, portions, text_costs
 from skillpanel.llm.words import numbered_words
 
 TOKEN = np.dtype("<u4")
 
 _WORDS_PER_CALL = 256
 _MAX_CACHED_WORDS = 600_000
+_SENTENCE_MARKS = ".,;:!?"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's ``definition`` in JSON, and the ``end_id`` that closes every document.
 
-    Set ``by_words`` only for a tokenizer that drops white space and never looks across it. Each
-    distinct word is then encoded once, which gives the same ids several times faster.
+    Set ``by_words`` only for a tokenizer that drops white space, and neither looks across it nor
+    from an ASCII letter to a sentence mark. Each distinct word is then encoded once, which gives
+    the same ids several times faster.
     """
 
     definition: str
@@ -51,6 +54,10 @@ class Encoder:
         self._end = np.array([vocabulary.end_id], TOKEN).tobytes()
         self._by_words = vocabulary.by_words
         self._cache: dict[str, bytes] = {}
+        ids = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[ids[token] for token in ids if token.endswith(suffix)]] = True
 
     def documents(self, texts: pa.ChunkedArray) -> list[bytes]:
         """Each text's ids and the end id, as :data:`TOKEN` values. A null text is empty."""
@@ -64,24 +71,40 @@ class Encoder:
         return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encoded]
 
     def _word_by_word(self, texts: pa.ChunkedArray) -> list[bytes]:
-        words = numbered_words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        known = [self._cache.get(word) for word in distinct]
-        unknown = [place for place, ids in enumerate(known) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            new_words = [distinct[place] for place in places]
-            new_ids = self._each(new_words)
-            for place, ids in zip(places, new_ids):
-                known[place] = ids
-            if len(self._cache) < _MAX_CACHED_WORDS:
-                self._cache.update(zip(new_words, new_ids))
-        data, word_offsets = flat_bytes(pa.array(known, pa.binary()).take(words.ids))
-        return as_binary(data, word_offsets[words.offsets]).to_pylist()
-
-    def _each(self, words: list[str]) -> list[bytes]:
+        ids, offsets, words = numbered_words(texts)
+        trimmed = pc.ascii_rtrim(words, _SENTENCE_MARKS)
+        # Some other letters are normalised into a combining accent, which joins the mark.
+        stems = pc.if_else(pc.ascii_is_alpha(pc.utf8_slice_codeunits(trimmed, -1)), trimmed, words)
+        data, bounds = flat_bytes(words)
+        marks = excerpts(data, bounds[:-1] + pc.binary_length(stems).to_numpy(), bounds[1:])
+        parts = self._looked_up(stems), self._looked_up(marks.view(pa.string()))
+        data, bounds = flat_bytes(pc.binary_join_element_wise(*parts, b"").take(ids))
+        return as_binary(data, bounds[offsets]).to_pylist()
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, from the cache where possible."""
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        known = np.array(list(map(self._cache.get, distinct)), object)
+        is_new = np.equal(known, None)
+        is_plain = pc.utf8_is_alpha(encoded.dictionary).to_numpy(zero_copy_only=False)
+        for encode, suited in ((self._together, is_plain), (self._apart, ~is_plain)):
+            places = np.flatnonzero(is_new & suited)
+            for start in range(0, len(places), _WORDS_PER_CALL):
+                some = places[start : start + _WORDS_PER_CALL]
+                known[some] = encode(distinct[some].tolist()).to_numpy(zero_copy_only=False)
+        if len(self._cache) < _MAX_CACHED_WORDS:
+            self._cache.update(zip(distinct[is_new], known[is_new]))
+        return pa.array(known, pa.binary()).take(encoded.indices)
+
+    def _together(self, words: list[str]) -> pa.Array:
+        """Encode words of letters as one text, which is faster, if its tokens mark their ends."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return as_binary(ids, np.append(0, ends)) if len(ends) == len(words) else self._apart(words)
+
+    def _apart(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, TOKEN).tobytes()
         counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-        cuts = (offsets_of(counts) * TOKEN.itemsize).tolist()
-        return [data[start:end] for start, end in zip(cuts, cuts[1:])]
+        return as_binary(np.array(encoding.ids, TOKEN), offsets_of(counts))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -57,6 +57,7 @@ def gapless(pieces, key, position):
 
 
 @settings(max_examples=200, deadline=None)
+@example(["İ. \u095a, it's. <|endoftext|>. 1a!? ... \u0301."])
 @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text() | st.none(), min_size=1))
 def test_cached_words_give_the_ids_of_the_whole_text(encoders, texts):
     cached, plain = encoders
