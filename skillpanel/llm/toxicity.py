@@ -1,6 +1,6 @@
 """Toxicity scores of deobfuscated text, from cues that are learned from labels.
 
-A *cue* is a word or the first letters of one. One clear insult makes a document toxic however long
+A *cue* is a word, or the stem of longer ones. One clear insult makes a document toxic however long
 it is, so the cues combine as a noisy OR: each raises the *alarm* with a chance of its own. A small
 logistic regression then weighs the alarm against the density of the cues, because a word that can
 be innocent will turn up once in many a long text.
@@ -62,14 +62,15 @@ class _Hits:
         parts = pc.split_pattern_regex(tokens.filter(~is_word), r"[^\pL\pM]+")
         words = pa.concat_arrays([tokens.filter(is_word), parts.flatten()]).cast(pa.string())
         split = np.flatnonzero(~is_word)[parts.value_parent_indices()]
-        whole = pc.binary_join_element_wise(words, " ", "")
-        stems = [pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS]
-        offered = pa.concat_arrays([whole, *stems])
+        token, n_letters = np.append(np.flatnonzero(is_word), split), pc.utf8_length(words)
+        longer = {length: n_letters.to_numpy() > length for length in STEM_LENGTHS}
+        stems = [pc.utf8_slice_codeunits(words.filter(longer[n]), 0, n) for n in STEM_LENGTHS]
+        offered = pa.concat_arrays([pc.binary_join_element_wise(words, " ", ""), *stems])
+        token = np.concatenate([token, *(token[longer[n]] for n in STEM_LENGTHS)])
         self.cues = offered.unique() if cues is None else pa.array(cues, pa.string())
         self.cues = self.cues.filter(pc.not_equal(self.cues, " "))
 
         cue = pc.index_in(offered, self.cues).fill_null(-1).to_numpy()
-        token = np.tile(np.append(np.flatnonzero(is_word), split), 1 + len(stems))
         by_token = sorted_distinct((token << 32 | cue)[cue >= 0])
         n_cues = np.bincount(by_token >> 32, minlength=len(tokens))
         is_hit = n_cues[ids] > 0
