@@ -117,8 +117,11 @@ def export_panel(panel: Panel, output_dir: str) -> Panel:
     def export(kinds: list[str]) -> DataFrame:
         tables = [table for table in shape.tables if table.row_kind in kinds]
         columns = dict.fromkeys(name for table in tables for name in table.columns)
-        rows = panel.rows.where(F.col("row_kind").isin(kinds)).orderBy(order)
-        ordered = checkpoint(rows.select("row_kind", *columns))
+        rows = panel.rows.where(F.col("row_kind").isin(kinds))
+        if ENTITY in kinds:
+            # A sort reads its input twice, and the summaries are still to be computed.
+            rows = checkpoint(rows)
+        ordered = checkpoint(rows.orderBy(order).select("row_kind", *columns))
         writes = [partial(write_tsv, t.select(ordered), folder, prefix + t.name) for t in tables]
         run_together(spark, writes)
         return ordered

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM only interprets methods beyond this size, which is slower than unfused operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs of many steps would otherwise evict generated code, and compile it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, every class that generated code names is sought remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -34,7 +34,9 @@ def _in_order(table: pa.Table) -> pa.Table:
     for name, column in zip(table.column_names, table.columns):
         if pa.types.is_floating(column.type):
             rounded[name] = column.cast(pa.float32(), safe=False)
-        elif not pa.types.is_nested(column.type):
+        elif pa.types.is_nested(column.type):
+            exact[name] = pa.array(map(repr, column.to_pylist()), pa.string())
+        else:
             exact[name] = column
     keys = pa.table(exact | rounded)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
