@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from skillpanel.runtime import clear_scratch
 from skillpanel.session import build_session
 from tests.builders import write_messy_copy
 
@@ -26,6 +27,7 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     yield session
+    clear_scratch(session)
     session.stop()
 
 

@@ -100,15 +100,18 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_clearing_scratch_space_spares_everything_else(spark, tmp_path, monkeypatch):
+    assert runtime.shared_dir(spark)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     monkeypatch.setattr(runtime, "shared_dir", lambda _: str(tmp_path))
     (tmp_path / "of another job").mkdir()
     assert runtime.materialize(spark.range(3)).count() == 3
     assert len(list(tmp_path.iterdir())) == 2
-    own, foreign = runtime.checkpoint(spark.range(3)), spark.range(4).checkpoint()
-    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
-    assert own.count() == 3 and len(list(checkpoints.iterdir())) >= 2
+    foreign, earlier = spark.range(4).checkpoint(), set(checkpoints.iterdir())
+    own = runtime.checkpoint(spark.range(3))
+    (own_folder,) = set(checkpoints.iterdir()) - earlier
+    assert own.count() == 3
     runtime.clear_scratch(spark)
-    assert foreign.count() == 4 and len(list(checkpoints.iterdir())) == 1
+    assert foreign.count() == 4 and not own_folder.exists()
     assert [path.name for path in tmp_path.iterdir()] == ["of another job"]
 
 
