@@ -59,7 +59,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Characters stay whole, and a document goes if the cuts leave it no word. Null ids come last,
     rows with one id do not cut each other, and null or empty texts pass unchanged.
     """
-    cut = remove_repeated_bytes(_boxed(docs, "doc_id", "text"), min_bytes=50)
+    # The operator stores and shuffles whole rows, so the box must not hold the text a second time.
+    emptied = F.col("row").withField("text", F.lit(""))
+    cut = remove_repeated_bytes(_boxed(docs, "doc_id", "text").withColumn("row", emptied), 50)
     left = cut.where(r"n_removed = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
     return unboxed(left.withColumn("n_chars", F.length("text").cast("long")), "text", "n_chars")
 
