@@ -44,7 +44,7 @@ from skillpanel.runtime import materialize
 
 # The nodes on one side of a tile; and the nodes and shingles on one side of a cell, at most.
 TILE_NODES = 256
-CELL_NODES = 128
+CELL_NODES = 64
 CELL_SHINGLES = 2**18
 
 _TEXT_BYTES_AT_ONCE = 2**21
@@ -212,8 +212,13 @@ def _links_between_stars(nodes: DataFrame, texts: DataFrame, similarity: Similar
     """Links that connect all stars which have a linked pair of candidates between them."""
     screen = partial(_screen_tiles, similarity=similarity, checkpoints=similarity.checkpoints())
     tiles = _tiles(nodes).repartition("tile").sortWithinPartitions("tile", "side")
-    pairs = materialize(tiles.mapInArrow(screen, "cell long, a array<long>, b array<long>"))
-    needed = pairs.selectExpr("cell", "explode(array_union(a, b)) AS node").distinct()
+    pairs = materialize(
+        tiles.mapInArrow(screen, "cell long, a array<long>, b array<long>")
+        .groupBy("cell")
+        .agg(F.expr("collect_list(struct(a, b)) AS lists"))
+        .selectExpr("cell", "flatten(lists.a) AS a", "flatten(lists.b) AS b")
+    )
+    needed = pairs.selectExpr("cell", "explode(array_union(a, b)) AS node")
     members = needed.join(nodes.select("node", "star"), "node").join(texts, "node")
     cells = pairs.unionByName(members, allowMissingColumns=True)
     verify = partial(_verify_cells, similarity=similarity)
