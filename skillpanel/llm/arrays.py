@@ -13,6 +13,12 @@ import pyarrow.compute as pc
 _ROW_BYTES = 64
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and NumPy each keep their own, in reused workers."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of consecutive items with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -122,6 +128,7 @@ def sized_tables(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.T
     """Regroup rows into tables with about ``limit`` bytes of ``text``, in their order."""
     held, room = [], limit
     for batch in batches:
+        release_memory()
         costs, start = offsets_of(text_costs(batch["text"])), 0
         while start < len(batch):
             end = min(int(np.searchsorted(costs, costs[start] + room)), len(batch))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillpanel.llm.arrays import portions, text_costs
+from skillpanel.llm.arrays import portions, release_memory, text_costs
 
 
 def boxed(rows: DataFrame, /, **working: Column) -> DataFrame:
@@ -33,6 +33,7 @@ def with_text_results(
     """
 
     def results(texts: pa.Array) -> pa.Array:
+        release_memory()
         parts = [texts[part] for part in portions(text_costs(texts), portion_bytes)]
         return pa.concat_arrays([pa.record_batch(compute(p)).to_struct_array() for p in parts])
 

@@ -14,14 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skillpanel.errors import InputError, require_columns
-from skillpanel.llm.arrays import sized_tables
+from skillpanel.llm.arrays import release_memory, sized_tables
 from skillpanel.llm.frames import parts_for
 from skillpanel.llm.sharding import stored_bytes
 from skillpanel.llm.tokens import TOKEN, Encoder, Vocabulary
 
 # Bytes of text that one task tokenizes, and that are packed together.
 TASK_BYTES = 2**26
-POOL_BYTES = 2**24
+POOL_BYTES = 2**23
 
 PIECES = """
     doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long,
@@ -160,6 +160,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, layout: Layout = Lay
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first_id = Encoder(shared.value), TaskContext.get().partitionId() << 36
         for pool in sized_tables(batches, POOL_BYTES):
+            release_memory()
             doc_ids = pool["doc_id"].to_pylist()
             pieces = _placed_pieces(doc_ids, encoder.documents(pool["text"]), layout, first_id)
             while rows := list(itertools.islice(pieces, 512)):

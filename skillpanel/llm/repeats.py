@@ -42,6 +42,7 @@ from skillpanel.llm.arrays import (
     plain,
     portions,
     ranges,
+    release_memory,
     run_offsets,
     scramble,
     sized_tables,
@@ -176,6 +177,7 @@ def _store_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.
 
 
 def _open_block(stored: pa.Scalar) -> pa.Table:
+    release_memory()
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(stored.as_buffer(), options=options).read_all()
 
@@ -297,6 +299,7 @@ def _send_stretches(
 
 
 def _judge_shard(shard: pa.Table, matcher: Matcher) -> pa.Table:
+    release_memory()
     stretches, cuts = _inflated(shard["stretches"], _STRETCH)
     texts = as_binary(_inflated(shard["text"], np.uint8)[0], offsets_of(stretches["n_bytes"]))
     flagged = matcher.match(texts, stretches["count"], stretches["rank"].copy())

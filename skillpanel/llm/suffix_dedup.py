@@ -12,7 +12,7 @@ from skillpanel.llm.arrays import flat_bytes, numbers_at, offsets_of, ranges
 from skillpanel.llm.repeats import Matcher, remove_repeats
 from skillpanel.llm.suffix_array import SuffixSorter
 
-SHARD_BYTES = 2**23
+SHARD_BYTES = 2**22
 
 
 class _Bytes:

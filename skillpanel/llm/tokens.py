@@ -10,13 +10,22 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from skillpanel.errors import InputError
-from skillpanel.llm.arrays import as_binary, excerpts, flat_bytes, offsets_of, portions, text_costs
+from skillpanel.llm.arrays import (
+    as_binary,
+    excerpts,
+    flat_bytes,
+    offsets_of,
+    plain,
+    portions,
+    text_costs,
+)
 from skillpanel.llm.words import numbered_words
 
 TOKEN = np.dtype("<u4")
 
 _WORDS_PER_CALL = 256
-_MAX_CACHED_WORDS = 600_000
+_MAX_CACHE_BYTES = 2**25
+_CACHE = pa.schema([("word", pa.string()), ("ids", pa.binary())])
 _SENTENCE_MARKS = ".,;:!?"
 
 
@@ -53,7 +62,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end = np.array([vocabulary.end_id], TOKEN).tobytes()
         self._by_words = vocabulary.by_words
-        self._cache: dict[str, bytes] = {}
+        self._cache = _CACHE.empty_table()
         ids = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(ids.values()) + 1, bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
@@ -62,7 +71,7 @@ class Encoder:
     def documents(self, texts: pa.ChunkedArray) -> list[bytes]:
         """Each text's ids and the end id, as :data:`TOKEN` values. A null text is empty."""
         encode = self._word_by_word if self._by_words else self._whole
-        parts = portions(text_costs(texts), 2**22)
+        parts = portions(text_costs(texts), 2**21)
         return [ids + self._end for part in parts for ids in encode(texts[part])]
 
     def _whole(self, texts: pa.ChunkedArray) -> list[bytes]:
@@ -71,31 +80,34 @@ class Encoder:
         return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encoded]
 
     def _word_by_word(self, texts: pa.ChunkedArray) -> list[bytes]:
-        ids, offsets, words = numbered_words(texts)
+        ids, offsets, words = numbered_words(texts.cast(pa.string()))
         trimmed = pc.ascii_rtrim(words, _SENTENCE_MARKS)
         # Some other letters are normalised into a combining accent, which joins the mark.
         stems = pc.if_else(pc.ascii_is_alpha(pc.utf8_slice_codeunits(trimmed, -1)), trimmed, words)
         data, bounds = flat_bytes(words)
         marks = excerpts(data, bounds[:-1] + pc.binary_length(stems).to_numpy(), bounds[1:])
-        parts = self._looked_up(stems), self._looked_up(marks.view(pa.string()))
-        data, bounds = flat_bytes(pc.binary_join_element_wise(*parts, b"").take(ids))
+        parts = self._looked_up(pa.concat_arrays([stems, marks.view(pa.string())]))
+        joined = pc.binary_join_element_wise(parts[: len(words)], parts[len(words) :], b"")
+        data, bounds = flat_bytes(joined.take(ids))
         return as_binary(data, bounds[offsets]).to_pylist()
 
     def _looked_up(self, words: pa.Array) -> pa.Array:
         """The ids of each word, from the cache where possible."""
-        encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        known = np.array(list(map(self._cache.get, distinct)), object)
-        is_new = np.equal(known, None)
-        is_plain = pc.utf8_is_alpha(encoded.dictionary).to_numpy(zero_copy_only=False)
-        for encode, suited in ((self._together, is_plain), (self._apart, ~is_plain)):
-            places = np.flatnonzero(is_new & suited)
-            for start in range(0, len(places), _WORDS_PER_CALL):
-                some = places[start : start + _WORDS_PER_CALL]
-                known[some] = encode(distinct[some].tolist()).to_numpy(zero_copy_only=False)
-        if len(self._cache) < _MAX_CACHED_WORDS:
-            self._cache.update(zip(distinct[is_new], known[is_new]))
-        return pa.array(known, pa.binary()).take(encoded.indices)
+        distinct = words.unique()
+        known = self._cache.filter(pc.is_in(self._cache["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        is_plain, batches = pc.utf8_is_alpha(new), []
+        for encode, suited in ((self._together, is_plain), (self._apart, pc.invert(is_plain))):
+            waiting = new.filter(suited)
+            for start in range(0, len(waiting), _WORDS_PER_CALL):
+                some = waiting[start : start + _WORDS_PER_CALL]
+                ids = encode(some.to_numpy(zero_copy_only=False).tolist())
+                batches.append(pa.record_batch([some, ids], _CACHE))
+        fresh = pa.Table.from_batches(batches, _CACHE).combine_chunks()
+        if self._cache.nbytes < _MAX_CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, fresh])
+        both = pa.concat_tables([known, fresh])
+        return plain(both["ids"]).take(pc.index_in(words, both["word"]))
 
     def _together(self, words: list[str]) -> pa.Array:
         """Encode words of letters as one text, which is faster, if its tokens mark their ends."""
