@@ -198,9 +198,13 @@ def _decode(spans: list[str], model: np.ndarray) -> list[str]:
 
 
 def restore_spans(spans: list[str], model: np.ndarray) -> list[str]:
-    """Decode the spans that have a letter and several readings; the others stay as they are."""
-    restored, parts, places = list(spans), [], []
-    for place, span in enumerate(spans):
+    """Decode the spans that have a letter and several readings.
+
+    In all spans, wide, bold and circled letters first become plain ones.
+    """
+    restored = [s if s.isascii() else unicodedata.normalize("NFKC", s).lower() for s in spans]
+    parts, places = [], []
+    for place, span in enumerate(restored):
         if _SUSPECT.search(span) and any(map(str.isalpha, span)):
             restored[place] = ""
             for start in range(0, len(span), _MAX_SPAN):

@@ -35,8 +35,10 @@ STEM_LENGTHS = range(4, 10)
 
 # Examples that agree on one of these bands count as copies of each other.
 _COPIES = Similarity(shingle_words=3, bands=12, band_rows=4)
-# An example vouches for a cue at most this often, so that a repeated line proves nothing.
-_MAX_VOTES = 2
+# An example vouches for a cue at most this often, so that one long text proves nothing.
+_MAX_VOTES = 4
+# The prior deviation of the weights on density; that of the alarm's weight is 1.
+_DENSITY_SPREAD = 3.0
 _EVIDENCE = "cues array<long>, n_hits long, n_words long"
 
 
@@ -54,7 +56,11 @@ class ToxicityModel:
 
 
 class _Hits:
-    """Where the ``cues`` occur in restored texts. Without a list, every possible cue counts."""
+    """Where the ``cues`` occur in restored texts. Without a list, every possible cue counts.
+
+    A ``text`` gives a ``cue`` as many ``votes`` as it has different words with that cue. Repeating
+    a single word earns only one more, however often a line is copied.
+    """
 
     def __init__(self, restored: pa.Array, cues: list[str] | None = None):
         ids, offsets, tokens = numbered_words(restored)
@@ -74,11 +80,15 @@ class _Hits:
         by_token = sorted_distinct((token << 32 | cue)[cue >= 0])
         n_cues = np.bincount(by_token >> 32, minlength=len(tokens))
         is_hit = n_cues[ids] > 0
-        text, token = owners(offsets)[is_hit], ids[is_hit]
+        text = owners(offsets)[is_hit]
+        uses, repeats = np.unique(text << 32 | ids[is_hit], return_counts=True)
+        token = uses & 0xFFFFFFFF
         cue = by_token[ranges(offsets_of(n_cues)[token], n_cues[token])] & 0xFFFFFFFF
-        pairs = np.repeat(text, n_cues[token]) << 32 | cue
-        found, self.counts = np.unique(pairs, return_counts=True)
+        use = owners(offsets_of(n_cues[token]))
+        pairs = (uses - token)[use] | cue
+        found, first, n_forms = np.unique(pairs, return_index=True, return_counts=True)
         self.text, self.cue = found >> 32, found & 0xFFFFFFFF
+        self.votes = np.maximum(n_forms, repeats[use[first]].clip(max=2)).clip(max=_MAX_VOTES)
         self._n_hits, self._n_words = np.bincount(text, minlength=len(restored)), np.diff(offsets)
 
     def evidence(self) -> dict:
@@ -136,7 +146,7 @@ def _restored_originals(examples: DataFrame, characters: np.ndarray) -> DataFram
 def _count_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in sized_tables(batches, 2**20):
         hits = _Hits(rows["text"])
-        votes, in_toxic = hits.counts.clip(max=_MAX_VOTES), rows["toxic"].to_numpy()[hits.text]
+        votes, in_toxic = hits.votes, rows["toxic"].to_numpy()[hits.text]
         tallies = {"n_texts": np.ones(len(votes)), "n": votes, "n_toxic": votes * in_toxic}
         sums = {name: np.bincount(hits.cue, v, len(hits.cues)) for name, v in tallies.items()}
         yield pa.record_batch({"cue": hits.cues, **sums})
@@ -183,10 +193,11 @@ def fit_noisy_or(examples: pa.Table, n_cues: int, passes: int = 100) -> tuple[np
 def fit_weights(features: np.ndarray, toxic: np.ndarray, passes: int = 50) -> np.ndarray:
     """Logistic weights by damped Newton steps, shrunk towards taking the alarm as it is."""
     prior = weights = np.eye(features.shape[1])[0]
+    pull = np.where(prior, 1, _DENSITY_SPREAD**-2)
     for _ in range(passes):
         chance = _logistic(features @ weights)
-        slope = features.T @ (toxic - chance) - (weights - prior)
-        curvature = features.T * (chance * (1 - chance)) @ features + np.eye(len(prior))
+        slope = features.T @ (toxic - chance) - pull * (weights - prior)
+        curvature = features.T * (chance * (1 - chance)) @ features + np.diag(pull)
         step = np.linalg.solve(curvature, slope)
         weights = weights + step / (1 + np.linalg.norm(step))
     return weights

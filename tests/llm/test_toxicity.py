@@ -51,6 +51,8 @@ def model(spark):
         ("w-0-r-t-h-l-3-$-$", "worthless"),
         ("stuuuuupiiid", "stupid"),
         ("worthlesssss", "worthless"),
+        ("ＭＯＲ０Ｎ", "moron"),
+        ("ⓘ ⓓ ⓘ ⓞ ⓣ", "idiot"),
         ("moron$$$ idiot!!", "moron$$$ idiot!!"),
         ("Coffee,\n\t2024 bade-kilo", "coffee, 2024 bade-kilo"),
     ],
@@ -100,6 +102,16 @@ def test_disguised_and_buried_insults_are_caught_and_clean_texts_are_not(spark,
     assert "idiot " in found[0].cues and all(0 <= row.score <= 1 for row in found)
 
 
+def test_three_texts_teach_a_stem_by_its_forms_but_not_a_word_by_its_repeats(spark):
+    texts = [prose(i, 60) + (" idiot" if i % 4 == 0 else "") for i in range(200)]
+    for i, endings in ((1, "abcd"), (2, "efgh"), (3, "ijkl")):
+        texts[i] += "".join(f" wrunx{ending}" for ending in endings) + " footer" * 50
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 or i < 4)) for i in range(200)], LABELS)
+    learned = train_toxicity(documents(spark, list(enumerate(texts))), labels)
+    scored = score_toxicity(documents(spark, [(1, "wrunxz wrunxy"), (2, "footer")]), learned)
+    assert {row.doc_id: row.score >= 0.3 for row in scored.collect()} == {1: True, 2: False}
+
+
 def test_nothing_to_learn_or_to_score(spark, model):
     empty = documents(spark, [])
     assert score_toxicity(empty, model).collect() == []
@@ -122,4 +134,4 @@ def test_job_is_right_on_held_out_labels_and_never_reads_them(spark, data_dir, t
     assert all(row.held_out for row in rows if row.doc_id in hidden)
     flagged = {row.doc_id for row in rows if row.predicted} & hidden
     toxic = {i for i in hidden if labels[i]}
-    assert len(flagged & toxic) >= 0.9 * len(flagged) and len(flagged & toxic) >= 0.6 * len(toxic)
+    assert len(flagged & toxic) >= 0.9 * len(flagged) and len(flagged & toxic) >= 0.85 * len(toxic)
