@@ -108,26 +108,35 @@ def export_panel(panel: Panel, output_dir: str) -> Panel:
     """Replace the eight tab-separated tables, each ordered by period, dimensions and item.
 
     The rows of each kind are sorted once, and read only by the tables of that kind. The returned
-    panel reads those results, so using it repeats no work.
+    panel reads the stored cells and summaries, so using it repeats no work.
     """
     shape, spark = panel.shape, panel.rows.sparkSession
     folder, prefix = files.join(output_dir, shape.config.folder_name), shape.config.table_prefix
     order = ["t", *shape.config.dims, "item"]
 
-    def export(kinds: list[str]) -> DataFrame:
+    def of_kinds(*kinds: str) -> tuple[DataFrame, list[Table]]:
         tables = [table for table in shape.tables if table.row_kind in kinds]
-        columns = dict.fromkeys(name for table in tables for name in table.columns)
-        rows = panel.rows.where(F.col("row_kind").isin(kinds))
-        if ENTITY in kinds:
-            # A sort reads its input twice, and the summaries are still to be computed.
-            rows = checkpoint(rows)
-        ordered = checkpoint(rows.orderBy(order).select("row_kind", *columns))
+        columns = dict.fromkeys([*shape.keys, *(name for t in tables for name in t.columns)])
+        return panel.rows.where(F.col("row_kind").isin(*kinds)).select(*columns), tables
+
+    def write(ordered: DataFrame, tables: list[Table]) -> None:
         writes = [partial(write_tsv, t.select(ordered), folder, prefix + t.name) for t in tables]
         run_together(spark, writes)
-        return ordered
 
-    groups = [[ENTITY, PERIOD], *([level.kind] for level in LEVELS)]
-    parts = run_together(spark, [partial(export, kinds) for kinds in groups])
+    def export_demand(kind: str) -> DataFrame:
+        rows, tables = of_kinds(kind)
+        write(checkpoint(rows.orderBy(order)), tables)
+        return rows
+
+    def export_summaries() -> DataFrame:
+        rows, tables = of_kinds(ENTITY, PERIOD)
+        # A sort reads its input twice, and the summaries are still to be computed.
+        rows = checkpoint(rows)
+        write(rows.orderBy(order), tables)
+        return rows
+
+    exports = [export_summaries, *(partial(export_demand, level.kind) for level in LEVELS)]
+    parts = run_together(spark, exports)
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return Panel(stacked.selectExpr(*shape.columns), shape)
 
