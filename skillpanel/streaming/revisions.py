@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from skillpanel.functions.periods import year_of
 from skillpanel.operators.postings import POSTING_KEY, civilian, keyed_postings
 from skillpanel.operators.skills import classified_skills, clean_skills, collapse_copies
+from skillpanel.runtime import spread_by
 from skillpanel.sources import files
 from skillpanel.sources.versioned import VersionedTable
 from skillpanel.streaming.running import StreamJob
@@ -33,6 +34,7 @@ def _remember(
 
     ``is_new`` marks the batch's own rows. A batch that is run again overwrites its own folders.
     Files are sorted, so their statistics let the scan skip other months and ranges of ids.
+    The rows come in tasks of bounded size, by period and id: grouping by those needs no shuffle.
     """
     bucket = F.expr(f"int(pmod(posting_id DIV {IDS_PER_RUN}, {ID_BUCKETS}))")
     layout = {"t": year_of(F.col("ym")), "bucket": bucket, "batch": F.lit(batch)}
@@ -58,8 +60,12 @@ def _remember(
         .where(F.col("posting_id").between(*touched["ids"]))
         .withColumn("is_new", F.col("batch") == batch)
     )
-    ids = rows.where("is_new").select(period, "posting_id").distinct()
-    return rows.join(ids, ids.columns, "left_semi")
+    return (
+        spread_by(rows, rows.count(), period, "posting_id")
+        .withColumn("is_touched", F.max("is_new").over(Window.partitionBy(period, "posting_id")))
+        .where("is_touched")
+        .drop("is_touched")
+    )
 
 
 def cluster_demand(postings: DataFrame, skills: DataFrame, folder: str) -> StreamJob:

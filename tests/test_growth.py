@@ -8,7 +8,10 @@ import pytest
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.panel import joined_rows
 from skillpanel.sources.tables import read_postings_and_skills
-from tests.builders import posting, skill, write_tables
+from skillpanel.sources.versioned import VersionedTable
+from skillpanel.streaming import revisions
+from tests.builders import bag, posting, skill, write_tables
+from tests.test_streaming import Inbox
 
 
 @pytest.fixture
@@ -39,3 +42,29 @@ PANELS = {
 def test_a_task_of_a_panel_gets_a_bounded_number_of_rows(inputs, small_tasks, config):
     tasks = Counter(joined_rows(*inputs, config).selectExpr("spark_partition_id()").collect())
     assert tasks.total() == 1_800 and max(tasks.values()) <= 150
+
+
+@pytest.fixture
+def batch_shuffles(monkeypatch):
+    """For each batch of a stream, the shuffles by posting id behind its changes to the totals."""
+    seen, add = [], VersionedTable.add
+
+    def watched(table, changes, *arguments):
+        seen.append([shuffle for shuffle in shuffles(changes) if "posting_id" in shuffle])
+        add(table, changes, *arguments)
+
+    monkeypatch.setattr(VersionedTable, "add", watched)
+    return seen
+
+
+def test_a_longer_history_is_revised_in_more_tasks(spark, tmp_path, small_tasks, batch_shuffles):
+    inbox, cores = Inbox(spark, tmp_path / "inbox"), spark.sparkContext.defaultParallelism
+    job = revisions.skill_weights(inbox.stream("posting_skills"), str(tmp_path))
+    n = 100 * (cores + 1)
+    inbox.deliver("posting_skills", *[skill(i, "a") for i in range(2 * n)])
+    job.catch_up()
+    inbox.deliver("posting_skills", *[skill(2 * i, "b") for i in range(n)])
+    job.catch_up()
+    assert bag(job.result()) == Counter([(2015, "a", 2 * n, 1.5 * n), (2015, "b", n, 0.5 * n)])
+    (first,), (second,) = batch_shuffles
+    assert f", {2 * n // 100})" in first and f", {3 * n // 100})" in second
