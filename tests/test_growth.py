@@ -35,6 +35,7 @@ def shuffles(rows):
 
 PANELS = {
     "occupation family": PanelConfig(dims=("soc2",)),
+    "employer": PanelConfig(dims=("employer",)),
 }
 
 
