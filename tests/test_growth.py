@@ -36,6 +36,7 @@ def shuffles(rows):
 PANELS = {
     "occupation family": PanelConfig(dims=("soc2",)),
     "employer": PanelConfig(dims=("employer",)),
+    "monthly": PanelConfig(dims=("soc4",), grain="m"),
 }
 
 
