@@ -9,7 +9,12 @@ from skillpanel.operators.graph import name_groups
 from skillpanel.operators.lookups import left_join_skewed
 from skillpanel.operators.postings import civilian, complete_postings
 from skillpanel.operators.similarity import approximate_neighbours, one_edit_links, sparse_vectors
-from skillpanel.operators.skills import classified_skills, clean_skills, match_postings
+from skillpanel.operators.skills import (
+    classified_skills,
+    clean_skills,
+    join_classified,
+    match_postings,
+)
 from skillpanel.runtime import checkpoint, materialize
 
 # Count column -> occupation type.
@@ -152,7 +157,7 @@ def demand_profiles(
     postings: DataFrame, skills: DataFrame, level: str, min_postings: int = 5
 ) -> DataFrame:
     """Postings ``n`` per employer and cluster or family, if its ``n_postings`` are enough."""
-    matched = match_postings(postings, classified_skills(skills, level), "employer_clean")
+    matched = join_classified(postings, skills, level, "employer_clean")
     return (
         postings_per_item(matched, ["employer_clean"], level)
         .withColumn("n_postings", F.max("n").over(Window.partitionBy("employer_clean")))

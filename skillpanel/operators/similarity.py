@@ -5,7 +5,7 @@ number of rows and hands on only its best matches, so pairs never become rows.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +30,60 @@ def sparse_vectors(counts: DataFrame, entity: str, feature: str) -> DataFrame:
     return vectors.withColumnRenamed(entity, "entity")
 
 
+def _pack(codes: Sequence[int], values: Sequence[float]) -> bytes:
+    """A vector in the narrowest number types that hold it exactly, named by its first two bytes."""
+    codes, values = np.asarray(codes), np.asarray(values, dtype=float)
+    codes = codes.astype(np.min_scalar_type(codes.max()))
+    if np.array_equal(values, values.round().clip(0, 2**32 - 1)):
+        values = values.astype(np.min_scalar_type(int(values.max())))
+    return (codes.dtype.char + values.dtype.char).encode() + codes.tobytes() + values.tobytes()
+
+
+def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes, values = (batch[name].to_numpy(zero_copy_only=False) for name in ("code", "value"))
+        packed = pa.array(map(_pack, codes, values), pa.binary())
+        yield pa.record_batch({"entity": batch["entity"], "packed": packed})
+
+
+def _unpack(vector: bytes) -> tuple[np.ndarray, np.ndarray]:
+    code, value = np.dtype(chr(vector[0])), np.dtype(chr(vector[1]))
+    n = (len(vector) - 2) // (code.itemsize + value.itemsize)
+    return np.frombuffer(vector, code, n, 2), np.frombuffer(vector, value, n, 2 + n * code.itemsize)
+
+
+def _stored(vectors: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Store the vectors as given and ``packed``, the form that is copied to blocks; count them."""
+    vectors, size = materialize_measured(vectors, n="count(*)")
+    entries = vectors.selectExpr("entity", "inline(vector)")
+    codes = with_row_numbers(entries.select("feature").distinct(), ["feature"], "code")
+    packed = (
+        entries.join(materialize(codes), "feature")
+        .groupBy("entity")
+        .agg(F.expr("collect_list(struct(code, value)) AS entries"))
+        .select("entity", "entries.code", "entries.value")
+        .mapInArrow(_pack_batches, "entity string, packed binary")
+    )
+    return vectors, materialize(packed).withColumn("to_beat", F.lit(0.0)), size["n"]
+
+
+def _raise_bars(packed: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Set ``to_beat`` to each entity's ``k``-th cosine so far: a lower one cannot get a place."""
+    bars = best.where(f"place = {k}").selectExpr("entity", "rounded AS to_beat")
+    return packed.drop("to_beat").join(bars, "entity", "left").fillna({"to_beat": 0.0})
+
+
 def _best_matches(block: pa.Table, k: int) -> pa.Table:
-    """For each seeking row of a block, the ``k`` most similar other rows on offer."""
+    """For each seeking row of a block, the ``k`` most similar other rows on offer.
+
+    Matches below the row's ``to_beat`` stay behind.
+    """
     block = block.sort_by("entity").combine_chunks()
-    entries = pc.list_flatten(block["vector"])
-    _, columns = np.unique(pc.struct_field(entries, "feature").to_numpy(), return_inverse=True)
+    codes, values = zip(*map(_unpack, block["packed"].to_pylist()))
+    _, columns = np.unique(np.concatenate(codes), return_inverse=True)
     dense = np.zeros((len(block), columns.max() + 1))
-    rows = pc.list_parent_indices(block["vector"]).to_numpy()
-    dense[rows, columns] = pc.struct_field(entries, "value").to_numpy()
+    rows = np.repeat(np.arange(len(block)), list(map(len, codes)))
+    dense[rows, columns] = np.concatenate(values)
 
     seeking = np.flatnonzero(block["seeks"].to_numpy())
     offered = np.flatnonzero(block["offered"].to_numpy())
@@ -47,7 +93,9 @@ def _best_matches(block: pa.Table, k: int) -> pa.Table:
     cosines[identity[seeking, None] == identity[offered]] = 0
     rounded = cosines.round(TIE_DECIMALS)
     best = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
-    who, place = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
+    to_beat = block["to_beat"].to_numpy()[seeking, None]
+    has_chance = np.take_along_axis(rounded, best, axis=1) >= to_beat
+    who, place = np.nonzero(has_chance & (np.take_along_axis(cosines, best, axis=1) > 0))
     whom = best[who, place]
     present = dense != 0
     return pa.table(
@@ -94,12 +142,14 @@ def exact_neighbours(vectors: DataFrame, k: int = 5, block_size: int = 256) -> D
 
     Meant for a code list such as occupations or skills; see :func:`approximate_neighbours`.
     """
-    vectors, size = materialize_measured(vectors, n="count(*)")
-    blocks = size["n"] // block_size + 1
-    return _exact(vectors, blocks, vectors, blocks, k)
+    _, packed, n = _stored(vectors)
+    blocks = n // block_size + 1
+    return _exact(packed, blocks, packed, blocks, k)
 
 
-def _match_nearby(vectors: DataFrame, orderings: range, k: int, block_size: int) -> DataFrame:
+def _match_nearby(
+    vectors: DataFrame, packed: DataFrame, orderings: range, k: int, block_size: int
+) -> DataFrame:
     """Match entities within the consecutive blocks of several similarity-preserving orderings.
 
     An ordering sorts entities by their first features in a weighted random draw that all entities
@@ -119,7 +169,7 @@ def _match_nearby(vectors: DataFrame, orderings: range, k: int, block_size: int)
     )
     numbered = with_row_numbers(checkpoint(signed), ["ordering", "signature", "tiebreak"])
     blocks = numbered.selectExpr("entity", "ordering", f"(row_no - 1) DIV {block_size} AS block")
-    rows = blocks.join(vectors, "entity").selectExpr("*", "true AS seeks", "true AS offered")
+    rows = blocks.join(packed, "entity").selectExpr("*", "true AS seeks", "true AS offered")
     return _match_within(rows, ["ordering", "block"], k)
 
 
@@ -154,21 +204,23 @@ def approximate_neighbours(
     cosines reach ``quality`` of their true total. ``patience`` passes in a row that gain nothing
     are an error.
     """
-    vectors, size = materialize_measured(vectors, n="count(*)")
-    blocks = size["n"] // block_size + 1
-    probe_vectors = materialize(vectors.orderBy(F.xxhash64("entity")).limit(probes))
+    vectors, packed, n = _stored(vectors)
+    blocks = n // block_size + 1
+    probe_vectors = materialize(packed.orderBy(F.xxhash64("entity")).limit(probes))
 
     def probed_total(matches: DataFrame) -> float:
         probed = matches.join(probe_vectors, "entity", "left_semi")
         return round(probed.agg(F.sum("cosine")).first()[0] or 0.0, TIE_DECIMALS)
 
-    attainable = probed_total(_exact(probe_vectors, 1, vectors, blocks, k))
+    attainable = probed_total(_exact(probe_vectors, 1, packed, blocks, k))
     best, attained = None, []
     while len(attained) <= patience or attained[-1] > attained[-1 - patience]:
         first = len(attained) * orderings_per_pass
-        found = _match_nearby(vectors, range(first, first + orderings_per_pass), k, block_size)
+        orderings = range(first, first + orderings_per_pass)
+        seekers = packed if best is None else _raise_bars(packed, best, k)
+        found = _match_nearby(vectors, seekers, orderings, k, block_size)
         if best is not None:
-            acquainted = _match_acquainted(vectors, best, blocks * (2 * k + 1), k)
+            acquainted = _match_acquainted(seekers, best, blocks * (2 * k + 1), k)
             found = found.unionByName(acquainted).unionByName(best.drop("place"))
         distinct = found.repartition("entity").dropDuplicates(["entity", "neighbour"])
         best = materialize(_ranked(distinct, k))

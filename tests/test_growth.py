@@ -5,6 +5,8 @@ from collections import Counter
 
 import pytest
 
+from skillpanel.analysis.employers import demand_profiles
+from skillpanel.operators import similarity
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.panel import joined_rows
 from skillpanel.sources.tables import read_postings_and_skills
@@ -70,3 +72,30 @@ def test_a_longer_history_is_revised_in_more_tasks(spark, tmp_path, small_tasks,
     assert bag(job.result()) == Counter([(2015, "a", 2 * n, 1.5 * n), (2015, "b", n, 0.5 * n)])
     (first,), (second,) = batch_shuffles
     assert f", {2 * n // 100})" in first and f", {3 * n // 100})" in second
+
+
+def test_employer_profiles_shuffle_posting_ids_once(inputs, as_on_a_cluster):
+    profiles = demand_profiles(*inputs, "skill_cluster")
+    assert sum("posting_id" in shuffle for shuffle in shuffles(profiles)) == 1
+    assert bag(profiles) == Counter((f"firm {i}", c, 120, 120) for i in range(5) for c in "CD")
+
+
+@pytest.mark.parametrize(
+    ("values", "size"),
+    [([1, 255], 8), ([0, 256], 10), ([1, 2**32], 22), ([-1, 2], 22), ([0.1, 2], 22)],
+)
+def test_vectors_are_packed_tightly_and_without_loss(values, size):
+    packed = similarity._pack([300, 1], values)
+    assert [list(part) for part in similarity._unpack(packed)] == [[300, 1], values]
+    assert len(packed) == size
+
+
+def test_matches_that_cannot_get_a_place_stay_in_their_block(spark):
+    rows = [(name, f, n) for name, g in zip("abc", (1, 2, 9)) for f, n in (("f", 1), ("g", g))]
+    counts = spark.createDataFrame(rows, "name string, feature string, n int")
+    _, packed, _ = similarity._stored(similarity.sparse_vectors(counts, "name", "feature"))
+    known = [("a", 2, round(3 / 10**0.5, 9)), ("b", 1, 1.0)]
+    best = spark.createDataFrame(known, "entity string, place int, rounded double")
+    found = similarity._exact(similarity._raise_bars(packed, best, 2), 1, packed, 1, 2)
+    pairs = {row.entity + row.neighbour for row in found.collect()}
+    assert pairs == {"ab", "ba", "bc", "ca", "cb"}
