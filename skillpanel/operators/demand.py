@@ -15,11 +15,14 @@ from skillpanel.operators.moments import (
     state_aggregates,
     with_anchors,
 )
-from skillpanel.operators.skills import BREADTHS, LEVELS, SKILL
+from skillpanel.operators.skills import BREADTHS, CLUSTER, FAMILY, LEVELS, SKILL
+from skillpanel.runtime import spread_by
 
 ENTITY = "entity"
 PERIOD = "period"
 ROW_KINDS = (*(level.kind for level in LEVELS), ENTITY, PERIOD)
+# The kinds that count distinct postings, and so must remember ids. All others only add up.
+_KINDS_BY_ID = (CLUSTER.kind, FAMILY.kind)
 
 _IS_SUMMARY = f"kind >= {len(LEVELS)}"
 _ROW_KIND = f"array{ROW_KINDS}[kind] AS row_kind"
@@ -31,7 +34,12 @@ def _entry(kind: str, **fields: str) -> str:
     return f"({ROW_KINDS.index(kind)} AS kind, {values})"
 
 
-def panel_cells(fact: DataFrame, dims: Sequence[str], wages: Sequence[str] = ()) -> DataFrame:
+def panel_cells(
+    fact: DataFrame,
+    dims: Sequence[str],
+    wages: Sequence[str] = (),
+    kinds: Sequence[str] = ROW_KINDS,
+) -> DataFrame:
     """Reduce the joined rows to all that a panel needs, in one pass and one aggregate.
 
     ``kind`` is a place in :data:`ROW_KINDS`. The cells of a summary are a histogram of breadths
@@ -51,6 +59,8 @@ def panel_cells(fact: DataFrame, dims: Sequence[str], wages: Sequence[str] = ())
     ]
     entries.append(_entry(ENTITY, n=f"if({has_entity}, n_joined, NULL)", **breadths))
     entries.append(_entry(PERIOD, n="n_joined", **breadths))
+    entries = [entry for kind, entry in zip(ROW_KINDS, entries) if kind in kinds]
+    n_postings = "count(DISTINCT posting_id)" if set(kinds) & set(_KINDS_BY_ID) else "0L"
     scoped = {
         **{dim: F.expr(f"if(kind = {ROW_KINDS.index(PERIOD)}, NULL, {dim})") for dim in dims},
         **{wage: F.expr(f"if({_IS_SUMMARY}, {wage}, NULL)") for wage in wages},
@@ -62,7 +72,7 @@ def panel_cells(fact: DataFrame, dims: Sequence[str], wages: Sequence[str] = ())
         .withColumns(scoped)
         .groupBy("kind", *dims, "t", "item", *BREADTHS, *(["each"] if wages else []))
         .agg(
-            F.expr("count(DISTINCT posting_id) AS n_postings"),
+            F.expr(f"{n_postings} AS n_postings"),
             F.expr("sum(n) AS n"),
             F.expr("sum(share) AS weight"),
             *[part for wage in wages for part in state_aggregates(wage, f"{wage}_", "each")],
@@ -70,6 +80,17 @@ def panel_cells(fact: DataFrame, dims: Sequence[str], wages: Sequence[str] = ())
     )
 
 
+def scanned_cells(fact: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """The :func:`panel_cells` of stored rows, which are cheap to scan but not partitioned by id.
+
+    Sums are taken where the rows lie. Only clusters and families are shuffled with their ids.
+    """
+    sums = panel_cells(fact, dims, kinds=[kind for kind in ROW_KINDS if kind not in _KINDS_BY_ID])
+    classified = fact.where(f"{CLUSTER.column} IS NOT NULL OR {FAMILY.column} IS NOT NULL")
+    by_id = spread_by(classified, classified.count(), "posting_id")
+    return sums.unionByName(panel_cells(by_id, dims, kinds=_KINDS_BY_ID))
+
+
 def demand_rows(cells: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Count and weight per ``row_kind``, entity, period ``t`` and ``item``.
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from skillpanel.errors import InputError
 from skillpanel.functions.periods import in_months
+from skillpanel.operators.demand import scanned_cells
 from skillpanel.operators.postings import keyed_postings
 from skillpanel.operators.skills import BREADTHS, NAME_COLUMNS, explode_mentions, join_profiles
 from skillpanel.plans.config import PanelConfig
-from skillpanel.plans.panel import measure_panel, with_period
+from skillpanel.plans.panel import panel_of_cells, with_period
 from skillpanel.plans.panel_tables import Panel, PanelShape
 from skillpanel.sources.tables import store_table
 
@@ -21,13 +22,13 @@ def build_fact(raw_postings: DataFrame, raw_skills: DataFrame) -> DataFrame:
     """One row per pair of a posting row and a skill row of the same id and month.
 
     No posting is dropped for a missing dimension. The tables are joined once, with their repeats
-    counted. While still nested, the result is gathered by year into tasks of even size, so that it
-    is stored in few files; only then are the repeats spelled out again.
+    counted. The tasks that join them, which are of even size, also spell the repeats out again,
+    so the joined rows cross no shuffle.
     """
     postings = keyed_postings(raw_postings, "t", *FACT_DIMENSIONS)
     profiled = join_profiles(postings, raw_postings, raw_skills)
     return (
-        explode_mentions(profiled.hint("rebalance", "t"))
+        explode_mentions(profiled)
         .withColumn("done", F.expr(f"explode(sequence(0L, copies - 1, {_AT_ONCE}L))"))
         .withColumn("copy", F.expr(f"explode(sequence(1L, least(copies - done, {_AT_ONCE})))"))
         .select("posting_id", "ym", "t", *FACT_DIMENSIONS, *NAME_COLUMNS, *BREADTHS)
@@ -49,4 +50,4 @@ def build_panel_from_fact(fact: DataFrame, config: PanelConfig) -> Panel:
         name, excluded = exclusions.get(required, (required, ()))
         rows = rows.where(F.col(name).isNotNull() & ~F.col(name).isin(*excluded))
     rows = with_period(rows, config).selectExpr("*", "1L AS copies", "1L AS n_joined")
-    return measure_panel(rows, PanelShape(config))
+    return panel_of_cells(scanned_cells(rows, config.dims), PanelShape(config))

@@ -94,8 +94,13 @@ def prepare_postings(
 
 def measure_panel(fact: DataFrame, shape: PanelShape) -> Panel:
     """The long form of the joined rows, which are read once and stored as small cells by kind."""
+    return panel_of_cells(panel_cells(fact, shape.config.dims, shape.wages), shape)
+
+
+def panel_of_cells(cells: DataFrame, shape: PanelShape) -> Panel:
+    """Store the cells of a panel by kind, and derive its long form from them."""
     dims = shape.config.dims
-    cells = materialize(panel_cells(fact, dims, shape.wages), partition_by=["kind"])
+    cells = materialize(cells, partition_by=["kind"])
     summaries = summary_rows(cells, dims, shape.wages)
     if shape.survey_wages:
         is_period = F.col("row_kind") == PERIOD

@@ -8,11 +8,14 @@ import pytest
 from skillpanel.analysis.employers import demand_profiles
 from skillpanel.operators import similarity
 from skillpanel.plans.config import PanelConfig
-from skillpanel.plans.panel import joined_rows
+from skillpanel.plans.fact import build_fact, build_panel_from_fact, store_fact
+from skillpanel.plans.panel import build_panel, joined_rows
+from skillpanel.runtime import materialize
 from skillpanel.sources.tables import read_postings_and_skills
 from skillpanel.sources.versioned import VersionedTable
 from skillpanel.streaming import revisions
 from tests.builders import bag, posting, skill, write_tables
+from tests.comparison import assert_same_table
 from tests.test_streaming import Inbox
 
 
@@ -99,3 +102,20 @@ def test_matches_that_cannot_get_a_place_stay_in_their_block(spark):
     found = similarity._exact(similarity._raise_bars(packed, best, 2), 1, packed, 1, 2)
     pairs = {row.entity + row.neighbour for row in found.collect()}
     assert pairs == {"ab", "ba", "bc", "ca", "cb"}
+
+
+def test_the_fact_table_is_built_in_one_shuffle(inputs, as_on_a_cluster):
+    assert len(shuffles(build_fact(*inputs))) == 1
+
+
+def test_a_panel_of_stored_facts_shuffles_no_cell_per_posting(inputs, tmp_path, monkeypatch):
+    seen, expected = [], build_panel(*inputs, PanelConfig())
+
+    def watched(rows, **options):
+        seen.extend(shuffles(rows))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr("skillpanel.plans.panel.materialize", watched)
+    panel = build_panel_from_fact(store_fact(*inputs, str(tmp_path)), PanelConfig())
+    assert seen and not any("item" in shuffle and "posting_id" in shuffle for shuffle in seen)
+    assert_same_table(panel.rows, expected.rows)
