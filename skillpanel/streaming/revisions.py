@@ -80,13 +80,16 @@ def cluster_demand(postings: DataFrame, skills: DataFrame, folder: str) -> Strea
 
     def count_first_matches(arrived: DataFrame, batch: int) -> None:
         rows = _remember(spark, arrived.distinct(), history, batch, "t")
-        asked = rows.where("skill_cluster IS NOT NULL").selectExpr(
-            *POSTING_KEY, "skill_cluster", "is_new AS newly_asked"
-        )
+        # Both sides of a posting already share a task, so they are paired without a join.
+        sides = [
+            F.expr(f"collect_set(({name}, is_new)) FILTER (WHERE {name} IS NOT NULL) AS {side}")
+            for name, side in (("soc6", "posted"), ("skill_cluster", "asked"))
+        ]
         first_matches = (
-            rows.where("soc6 IS NOT NULL")
-            .drop("skill_cluster")
-            .join(asked, list(POSTING_KEY))
+            rows.groupBy("t", *POSTING_KEY)
+            .agg(*sides)
+            .selectExpr("t", "posting_id", "asked", "inline(posted) AS (soc6, is_new)")
+            .selectExpr("*", "inline(asked) AS (skill_cluster, newly_asked)")
             .groupBy(*keys, "posting_id")
             .agg(F.expr("every(is_new OR newly_asked) AS is_first"))
             .where("is_first")

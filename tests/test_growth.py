@@ -119,3 +119,16 @@ def test_a_panel_of_stored_facts_shuffles_no_cell_per_posting(inputs, tmp_path,
     panel = build_panel_from_fact(store_fact(*inputs, str(tmp_path)), PanelConfig())
     assert seen and not any("item" in shuffle and "posting_id" in shuffle for shuffle in seen)
     assert_same_table(panel.rows, expected.rows)
+
+
+def test_joined_streams_shuffle_their_history_once(
+    spark, tmp_path, as_on_a_cluster, batch_shuffles
+):
+    inbox = Inbox(spark, tmp_path / "inbox")
+    streams = inbox.stream("postings"), inbox.stream("posting_skills")
+    job = revisions.cluster_demand(*streams, str(tmp_path))
+    inbox.deliver("postings", posting(1), posting(1, soc="11-1021"), posting(2), posting(3))
+    inbox.deliver("posting_skills", *[skill(i, name, "C") for i in (1, 2, 4) for name in "ab"])
+    job.catch_up()
+    assert bag(job.result()) == Counter([("151132", 2015, "C", 2), ("111021", 2015, "C", 1)])
+    assert list(map(len, batch_shuffles)) == [1]
