@@ -42,6 +42,7 @@ PANELS = {
     "occupation family": PanelConfig(dims=("soc2",)),
     "employer": PanelConfig(dims=("employer",)),
     "monthly": PanelConfig(dims=("soc4",), grain="m"),
+    "employer group": PanelConfig(dims=("employer_group",)),
 }
 
 
