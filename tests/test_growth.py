@@ -43,6 +43,7 @@ PANELS = {
     "employer": PanelConfig(dims=("employer",)),
     "monthly": PanelConfig(dims=("soc4",), grain="m"),
     "employer group": PanelConfig(dims=("employer_group",)),
+    "industry and occupation": PanelConfig(),
 }
 
 
