@@ -44,6 +44,7 @@ PANELS = {
     "monthly": PanelConfig(dims=("soc4",), grain="m"),
     "employer group": PanelConfig(dims=("employer_group",)),
     "industry and occupation": PanelConfig(),
+    "county": PanelConfig(dims=("fips",)),
 }
 
 
