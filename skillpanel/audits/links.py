@@ -9,13 +9,28 @@ from skillpanel.audits.values import stack_by_table
 from skillpanel.functions.codes import MILITARY_SOC2
 from skillpanel.functions.text import strip_controls
 from skillpanel.operators.postings import POSTING_KEY, clean_postings, identified
-from skillpanel.operators.skills import collapse_copies, usable_skill_rows
+from skillpanel.operators.skills import (
+    MAX_SKILL_ROWS_PER_ID,
+    collapse_copies,
+    has_hot_id,
+    usable_skill_rows,
+)
+from skillpanel.runtime import spread_by
 
 LINK_OUTCOMES = ("matched", "without_skills", "late", "early", "orphan")
 FUNNEL_STEPS = ("no_soc", "military", "no_industry", "no_id", "no_skills", "kept")
+# In sizing tasks, a row counts once for every so many columns.
+_NARROW_ROW_COLUMNS = 8
 
 
-def _repeated_keys(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+def _repeated_keys(raw: DataFrame, rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """Count the copies and variants of each key among ``rows``, the keyed part of ``raw``.
+
+    Normally the rows cross one shuffle, by posting, and are compared where they arrive. With a hot
+    id they are collapsed first and spread by all their columns, so that no task gets them all.
+    """
+    if not has_hot_id(raw, MAX_SKILL_ROWS_PER_ID):
+        rows = spread_by(rows, raw.count() * len(raw.columns) // _NARROW_ROW_COLUMNS, *POSTING_KEY)
     return (
         collapse_copies(rows)
         .groupBy("ym", *key)
@@ -35,8 +50,8 @@ def duplicate_keys(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Per table and month, the keys that come more than once and those whose rows disagree."""
     skill_key = ["posting_id", strip_controls(F.col("skill"))]
     return stack_by_table(
-        _repeated_keys(identified(postings), ["posting_id"]),
-        _repeated_keys(usable_skill_rows(skills), skill_key),
+        _repeated_keys(postings, identified(postings), ["posting_id"]),
+        _repeated_keys(skills, usable_skill_rows(skills), skill_key),
     )
 
 

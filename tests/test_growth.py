@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from skillpanel.analysis.employers import demand_profiles
+from skillpanel.audits.links import duplicate_keys
 from skillpanel.operators import similarity
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.fact import build_fact, build_panel_from_fact, store_fact
@@ -135,3 +136,20 @@ def test_joined_streams_shuffle_their_history_once(
     job.catch_up()
     assert bag(job.result()) == Counter([("151132", 2015, "C", 2), ("111021", 2015, "C", 1)])
     assert list(map(len, batch_shuffles)) == [1]
+
+
+def test_the_key_audit_shuffles_each_table_once(inputs, as_on_a_cluster):
+    audit = duplicate_keys(*inputs)
+    assert sum("posting_id" in shuffle for shuffle in shuffles(audit)) == 2
+    assert bag(audit) == Counter(
+        [("postings", 201501, 600, 600, 0, 0, 1), ("posting_skills", 201501, 1_800, 1_800, 0, 0, 1)]
+    )
+
+
+def test_the_key_audit_collapses_a_hot_id_before_any_shuffle(spark, as_on_a_cluster):
+    rows = spark.range(40_000).selectExpr(
+        "201501 AS ym", "7L AS posting_id", "'a' AS skill", "id % 2 AS is_software"
+    )
+    audit = duplicate_keys(rows, rows)
+    assert not any("REPARTITION" in shuffle for shuffle in shuffles(audit))
+    assert bag(audit.drop("table_name")) == {(201501, 40_000, 1, 1, 1, 40_000): 2}
