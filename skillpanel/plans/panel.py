@@ -35,7 +35,7 @@ from skillpanel.plans.panel_tables import (
     export_panel,
 )
 from skillpanel.plans.reports import write_report
-from skillpanel.runtime import materialize
+from skillpanel.runtime import materialize, run_together, sized_for
 from skillpanel.sources import files
 
 
@@ -116,15 +116,19 @@ def joined_rows(
     raw_skills: DataFrame,
     config: PanelConfig,
     wages: WageSources = NO_WAGE_SOURCES,
+    counts: Sequence[int] = (),
 ) -> DataFrame:
     """The postings of all configured months with their skills, after a check for hot posting ids.
 
     Postings without skills, and skills filed in another month than their posting, drop out.
+    ``counts`` gives the rows of both raw tables in those months, if they are already known.
     """
     postings = prepare_postings(raw_postings, config, wages)
     require_columns(raw_skills, [*POSTING_KEY, *NAME_COLUMNS], "the skill rows")
     wanted = in_months(config.file_months)
-    profiled = join_profiles(postings, raw_postings.where(wanted), raw_skills.where(wanted))
+    profiled = join_profiles(
+        postings, raw_postings.where(wanted), raw_skills.where(wanted), counts=counts
+    )
     return explode_mentions(profiled)
 
 
@@ -134,9 +138,17 @@ def build_panel(
     config: PanelConfig,
     wages: WageSources = NO_WAGE_SOURCES,
 ) -> Panel:
-    """Compute the panel of all configured months, in one pass over their :func:`joined_rows`."""
+    """Compute the panel of all configured months, in one pass over their :func:`joined_rows`.
+
+    With fine dimensions there are about as many cells as input rows, so the tasks follow those.
+    """
     shape = PanelShape(config, survey_wages=wages.survey is not None)
-    return measure_panel(joined_rows(raw_postings, raw_skills, config, wages), shape)
+    require_columns(raw_postings, ["ym"], "the postings")
+    require_columns(raw_skills, ["ym"], "the skill rows")
+    spark, wanted = raw_postings.sparkSession, in_months(config.file_months)
+    counts = run_together(spark, [raw.where(wanted).count for raw in (raw_postings, raw_skills)])
+    with sized_for(spark, sum(counts)):
+        return measure_panel(joined_rows(raw_postings, raw_skills, config, wages, counts), shape)
 
 
 def months_without_predicted_wages(

@@ -2,9 +2,11 @@
 
 import re
 from collections import Counter
+from contextlib import ExitStack
 
 import pytest
 
+from skillpanel import runtime
 from skillpanel.analysis.employers import demand_profiles
 from skillpanel.audits.links import duplicate_keys
 from skillpanel.operators import similarity
@@ -55,6 +57,62 @@ def test_a_task_of_a_panel_gets_a_bounded_number_of_rows(inputs, small_tasks, co
     assert tasks.total() == 1_800 and max(tasks.values()) <= 150
 
 
+@pytest.fixture
+def varied_inputs(spark, tmp_path, small_tasks):
+    """800 made-up postings with three skills each; no two share an employer, county or soc4."""
+    ads = [
+        posting(i, employer=f"Firm {i}", fips=f"{10_000 + i}", soc=f"{11 + i // 80}-{i % 80:02}00")
+        for i in range(800)
+    ]
+    asked = [skill(i, *names, "F") for i in range(800) for names in zip("abc", "CCD")]
+    folder = write_tables(tmp_path, postings=ads, posting_skills=asked)
+    # Tasks of 100 rows would otherwise be merged just for being tiny.
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    usual = spark.conf.get(smallest)
+    spark.conf.set(smallest, "1")
+    yield read_postings_and_skills(spark, folder)
+    spark.conf.set(smallest, usual)
+
+
+def assert_cells_were_merged_in_small_tasks(panel):
+    """Each task that merges cells stores those of the skills in a file of its own."""
+    cells = panel.rows.where("row_kind = 'skill'").selectExpr("input_file_name()", "n").collect()
+    assert [n for _, n in cells] == [1] * 2_400
+    assert max(Counter(name for name, _ in cells).values()) <= 150
+
+
+FINE_PANELS = ["employer"]
+
+
+@pytest.mark.parametrize("name", FINE_PANELS)
+def test_more_cells_are_merged_in_more_tasks(varied_inputs, name):
+    assert_cells_were_merged_in_small_tasks(build_panel(*varied_inputs, PANELS[name]))
+
+
+def test_sized_blocks_may_overlap_or_fail_and_leave_the_session_as_it_was(spark, small_tasks):
+    def tasks():
+        names = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+        return {int(spark.conf.get(name)) for name in names}
+
+    own = spark.conf.getAll
+    with pytest.raises(ConnectionError), ExitStack() as earlier:
+        earlier.enter_context(runtime.sized_for(spark, 900_000))
+        with runtime.sized_for(spark, 500_000):
+            assert tasks() == {9_000}
+            earlier.close()
+            assert tasks() == {5_000}
+            raise ConnectionError
+    assert spark.conf.getAll == own
+
+
+def test_a_sized_block_never_lowers_the_partitions_of_a_session(spark, small_tasks):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 7_000)
+    with runtime.sized_for(wide, 1_000):
+        (shuffle,) = shuffles(wide.range(9).selectExpr("id % 2").distinct())
+    assert ", 7000)" in shuffle
+
+
 @pytest.fixture
 def batch_shuffles(monkeypatch):
     """For each batch of a stream, the shuffles by posting id behind its changes to the totals."""
