@@ -108,7 +108,7 @@ def panel_of_cells(cells: DataFrame, shape: PanelShape) -> Panel:
             {name: F.when(is_period, F.col(name)) for name in PERIOD_ONLY_MEASURES}
         )
     rows = demand_rows(cells, dims).unionByName(summaries, allowMissingColumns=True)
-    return Panel(rows.selectExpr(*shape.columns), shape)
+    return Panel(rows.selectExpr(*shape.columns), shape, cells.count())
 
 
 def joined_rows(

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from skillpanel.operators.demand import ENTITY, PERIOD
 from skillpanel.operators.skills import BREADTHS, LEVELS
 from skillpanel.plans.config import DIMENSIONS, PanelConfig
-from skillpanel.runtime import checkpoint, run_together
+from skillpanel.runtime import checkpoint, run_together, sized_for
 from skillpanel.sources import files
 from skillpanel.sources.delimited import read_tsv, write_tsv
 
@@ -94,10 +94,11 @@ class PanelShape:
 
 @dataclass(frozen=True)
 class Panel:
-    """A panel in long form."""
+    """A panel in long form. ``n_cells`` counts the stored cells behind its rows, if it has any."""
 
     rows: DataFrame
     shape: PanelShape
+    n_cells: int = 0
 
     def tables(self) -> dict[str, DataFrame]:
         """The eight tables by name."""
@@ -107,8 +108,9 @@ class Panel:
 def export_panel(panel: Panel, output_dir: str) -> Panel:
     """Replace the eight tab-separated tables, each ordered by period, dimensions and item.
 
-    The rows of each kind are sorted once, and read only by the tables of that kind. The returned
-    panel reads the stored cells and summaries, so using it repeats no work.
+    The rows of each kind are sorted once, and read only by the tables of that kind. More cells are
+    summarized and sorted in more tasks. The returned panel reads the stored cells and summaries,
+    so using it repeats no work.
     """
     shape, spark = panel.shape, panel.rows.sparkSession
     folder, prefix = files.join(output_dir, shape.config.folder_name), shape.config.table_prefix
@@ -136,9 +138,10 @@ def export_panel(panel: Panel, output_dir: str) -> Panel:
         return rows
 
     exports = [export_summaries, *(partial(export_demand, level.kind) for level in LEVELS)]
-    parts = run_together(spark, exports)
+    with sized_for(spark, panel.n_cells):
+        parts = run_together(spark, exports)
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return Panel(stacked.selectExpr(*shape.columns), shape)
+    return Panel(stacked.selectExpr(*shape.columns), shape, panel.n_cells)
 
 
 def read_panel_tables(

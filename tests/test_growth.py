@@ -12,13 +12,14 @@ from skillpanel.audits.links import duplicate_keys
 from skillpanel.operators import similarity
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.fact import build_fact, build_panel_from_fact, store_fact
-from skillpanel.plans.panel import build_panel, joined_rows
+from skillpanel.plans.panel import build_panel, joined_rows, run_panel
 from skillpanel.runtime import materialize
 from skillpanel.sources.tables import read_postings_and_skills
 from skillpanel.sources.versioned import VersionedTable
 from skillpanel.streaming import revisions
 from tests.builders import bag, posting, skill, write_tables
 from tests.comparison import assert_same_table
+from tests.test_panel import read_exported
 from tests.test_streaming import Inbox
 
 
@@ -81,7 +82,7 @@ def assert_cells_were_merged_in_small_tasks(panel):
     assert max(Counter(name for name, _ in cells).values()) <= 150
 
 
-FINE_PANELS = ["employer"]
+FINE_PANELS = ["employer", "monthly"]
 
 
 @pytest.mark.parametrize("name", FINE_PANELS)
@@ -113,6 +114,16 @@ def test_a_sized_block_never_lowers_the_partitions_of_a_session(spark, small_tas
     assert ", 7000)" in shuffle
 
 
+@pytest.mark.parametrize("name", FINE_PANELS)
+def test_longer_tables_are_sorted_in_more_tasks(varied_inputs, tmp_path, name):
+    config = PANELS[name]
+    run_panel(*varied_inputs, config, str(tmp_path))
+    folder = tmp_path / config.folder_name / "skill_counts"
+    _, rows = read_exported(folder)
+    assert len(rows) == 2_400 and rows == sorted(rows)
+    assert max(len(part.read_text().splitlines()) for part in folder.glob("part-*")) <= 150
+
+
 @pytest.fixture
 def batch_shuffles(monkeypatch):
     """For each batch of a stream, the shuffles by posting id behind its changes to the totals."""
