@@ -8,14 +8,19 @@ from skillpanel.operators.demand import distinct_postings, postings_per_item
 from skillpanel.operators.graph import name_groups
 from skillpanel.operators.lookups import left_join_skewed
 from skillpanel.operators.postings import civilian, complete_postings
-from skillpanel.operators.similarity import approximate_neighbours, one_edit_links, sparse_vectors
+from skillpanel.operators.similarity import (
+    approximate_neighbours,
+    count_edit_patterns,
+    one_edit_links,
+    sparse_vectors,
+)
 from skillpanel.operators.skills import (
     classified_skills,
     clean_skills,
     join_classified,
     match_postings,
 )
-from skillpanel.runtime import checkpoint, materialize
+from skillpanel.runtime import checkpoint, materialize, sized_for
 
 # Count column -> occupation type.
 HIRING_COUNTS = {
@@ -46,8 +51,10 @@ def typo_groups(postings: DataFrame, min_length: int = 8) -> DataFrame:
         .where("employer_clean <> ''")
     )
     nodes = checkpoint(names).withColumn("node", F.monotonically_increasing_id())
-    links = one_edit_links(nodes.where(f"length(employer_clean) >= {min_length}"), "employer_clean")
-    return name_groups(nodes, links, "employer_clean", precedence="(-n, employer_clean)")
+    compared = nodes.where(f"length(employer_clean) >= {min_length}")
+    with sized_for(postings.sparkSession, count_edit_patterns(compared, "employer_clean")):
+        links = one_edit_links(compared, "employer_clean")
+        return name_groups(nodes, links, "employer_clean", precedence="(-n, employer_clean)")
 
 
 def with_employer_groups(postings: DataFrame) -> DataFrame:

@@ -231,6 +231,11 @@ def approximate_neighbours(
     raise RuntimeError(f"the search stalled at {attained[-1] / attainable:.1%} of the true cosines")
 
 
+def count_edit_patterns(names: DataFrame, name: str) -> int:
+    """The rows that :func:`one_edit_links` shuffles: one per character and gap of each name."""
+    return names.selectExpr(f"nvl(sum(2L * length({name}) + 1), 0)").first()[0]
+
+
 def one_edit_links(names: DataFrame, name: str) -> DataFrame:
     """Edges that connect the ``node``s whose names are one insertion, deletion or change apart.
 

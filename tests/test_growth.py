@@ -7,7 +7,7 @@ from contextlib import ExitStack
 import pytest
 
 from skillpanel import runtime
-from skillpanel.analysis.employers import demand_profiles
+from skillpanel.analysis.employers import demand_profiles, typo_groups
 from skillpanel.audits.links import duplicate_keys
 from skillpanel.operators import similarity
 from skillpanel.plans.config import PanelConfig
@@ -124,6 +124,22 @@ def test_longer_tables_are_sorted_in_more_tasks(varied_inputs, tmp_path, name):
     assert max(len(part.read_text().splitlines()) for part in folder.glob("part-*")) <= 150
 
 
+def test_more_names_are_compared_for_typing_errors_in_more_tasks(spark, small_tasks, monkeypatch):
+    seen = []
+
+    def watched(rows):
+        seen.extend(shuffle for shuffle in shuffles(rows) if "(pattern#" in shuffle)
+        return materialize(rows)
+
+    monkeypatch.setattr("skillpanel.operators.graph.materialize", watched)
+    tasks = max(spark.sparkContext.defaultParallelism, 8) + 1
+    # Made-up names in pairs that differ in their last digit. Twelve characters make 25 patterns.
+    name = "printf('%04d-%04d-x%d', id DIV 2, id DIV 2, id % 2) AS employer"
+    groups = typo_groups(spark.range(4 * tasks).selectExpr(name))
+    assert bag(groups.select("group_size")) == {(2,): 4 * tasks}
+    assert seen and all(f", {tasks})" in shuffle for shuffle in seen)
+
+
 @pytest.fixture
 def batch_shuffles(monkeypatch):
     """For each batch of a stream, the shuffles by posting id behind its changes to the totals."""
