@@ -11,6 +11,7 @@ from skillpanel.operators.skills import BREADTHS, NAME_COLUMNS, explode_mentions
 from skillpanel.plans.config import PanelConfig
 from skillpanel.plans.panel import panel_of_cells, with_period
 from skillpanel.plans.panel_tables import Panel, PanelShape
+from skillpanel.runtime import sized_for
 from skillpanel.sources.tables import store_table
 
 FACT_DIMENSIONS = ("soc6", "soc4", "soc2", "occ_type", "naics3", "naics2", "employer", "fips")
@@ -50,4 +51,5 @@ def build_panel_from_fact(fact: DataFrame, config: PanelConfig) -> Panel:
         name, excluded = exclusions.get(required, (required, ()))
         rows = rows.where(F.col(name).isNotNull() & ~F.col(name).isin(*excluded))
     rows = with_period(rows, config).selectExpr("*", "1L AS copies", "1L AS n_joined")
-    return panel_of_cells(scanned_cells(rows, config.dims), PanelShape(config))
+    with sized_for(fact.sparkSession, rows.count()):
+        return panel_of_cells(scanned_cells(rows, config.dims), PanelShape(config))

@@ -82,7 +82,7 @@ def assert_cells_were_merged_in_small_tasks(panel):
     assert max(Counter(name for name, _ in cells).values()) <= 150
 
 
-FINE_PANELS = ["employer", "monthly"]
+FINE_PANELS = ["employer", "monthly", "industry and occupation"]
 
 
 @pytest.mark.parametrize("name", FINE_PANELS)
@@ -140,6 +140,11 @@ def test_more_names_are_compared_for_typing_errors_in_more_tasks(spark, small_ta
     assert seen and all(f", {tasks})" in shuffle for shuffle in seen)
 
 
+def test_more_cells_of_stored_facts_are_merged_in_more_tasks(varied_inputs, tmp_path):
+    fact = store_fact(*varied_inputs, str(tmp_path))
+    assert_cells_were_merged_in_small_tasks(build_panel_from_fact(fact, PanelConfig()))
+
+
 @pytest.fixture
 def batch_shuffles(monkeypatch):
     """For each batch of a stream, the shuffles by posting id behind its changes to the totals."""
