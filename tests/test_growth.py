@@ -82,7 +82,7 @@ def assert_cells_were_merged_in_small_tasks(panel):
     assert max(Counter(name for name, _ in cells).values()) <= 150
 
 
-FINE_PANELS = ["employer", "monthly", "industry and occupation"]
+FINE_PANELS = ["employer", "monthly", "industry and occupation", "county"]
 
 
 @pytest.mark.parametrize("name", FINE_PANELS)
